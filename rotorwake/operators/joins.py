@@ -1,0 +1,21 @@
+"""Joins against lookup tables that are usually small but have no fixed size."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rotorwake.storage import materialise
+
+BROADCAST_LIMIT_BYTES = 32 * 2**20
+
+
+def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join a table with one row per key onto `rows`, of which one key may hold a large share.
+
+    The lookup is computed and measured first. Within the limit it is broadcast and `rows` stay
+    where they are. Beyond it the join shuffles, and adaptive execution splits the hot keys.
+    """
+    lookup = materialise(lookup)
+    size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return rows.join(lookup.hint("broadcast" if size <= BROADCAST_LIMIT_BYTES else "merge"), list(keys), how)
