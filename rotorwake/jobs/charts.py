@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from rotorwake.functions.file_names import is_window_file
 from rotorwake.jobs.reporting import warn_of_each
 from rotorwake.operators import series
-from rotorwake.schemas import DEFAULT_LABELS
+from rotorwake.operators.csv_records import to_pages
+from rotorwake.schemas import DEFAULT_LABELS, MetricLabel
 from rotorwake.sinks.tables import write_table
-from rotorwake.sources.files import read_pages
+from rotorwake.sources.files import read_files, read_pages
 from rotorwake.sources.tables import read_labels
 from rotorwake.storage import materialise
 
@@ -24,14 +25,22 @@ _PROBLEM = """CASE status
 END"""
 
 
+def _labels(spark: SparkSession, labels_path: str | None) -> Sequence[MetricLabel]:
+    return read_labels(spark, labels_path) if labels_path else DEFAULT_LABELS
+
+
+def check_folders(spark: SparkSession, path: str, labels_path: str | None = None) -> DataFrame:
+    """Tell for each folder below `path` whether it can be charted: its data files, columns and absent metrics."""
+    return series.folder_report(series.folder_check(to_pages(read_files(spark, path)), _labels(spark, labels_path)))
+
+
 def chart_series(spark: SparkSession, folders: Sequence[str], labels_path: str | None = None) -> DataFrame:
     """One labelled series in time order per folder and metric, with repeated windows dropped.
 
     A folder that cannot be charted, or lacks a metric, is reported and does not stop the others.
     Without `labels_path` the five averages are charted.
     """
-    labels = read_labels(spark, labels_path) if labels_path else DEFAULT_LABELS
-    pages = read_pages(spark, folders)
+    pages, labels = read_pages(spark, folders), _labels(spark, labels_path)
     check = materialise(series.folder_check(pages, labels))
     folder_count, data_files = check.selectExpr("count(*)", "coalesce(sum(data_files), 0)").first()
     log.log(logging.INFO if data_files else logging.WARNING, "found %d data files in %d folders", data_files, folder_count)

@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rotorwake.functions.file_names import is_log
+from rotorwake.functions.file_names import is_csv, is_log
 from rotorwake.jobs.reporting import report_counts, warn_of_each
 from rotorwake.operators import logs
 from rotorwake.operators.summaries import summarise
@@ -27,6 +27,16 @@ def summarise_logs(spark: SparkSession, log_path: str) -> DataFrame:
     return summary
 
 
+def list_log_files(spark: SparkSession, log_path: str) -> DataFrame:
+    """Every file in the log folders with its kind, flight, size, record count and condition."""
+    return logs.file_inventory(read_files(spark, log_path))
+
+
+def list_headers(spark: SparkSession, log_path: str) -> DataFrame:
+    """The distinct headers of the CSV files, and how each differs from today's layout."""
+    return logs.header_variants(read_pages(spark, log_path, is_csv()))
+
+
 def harmonise_logs(spark: SparkSession, log_path: str, output_path: str) -> DataFrame:
     """Load logs of all header generations into one typed table, replacing that of an earlier run."""
     return write_table(logs.harmonise(read_pages(spark, log_path, is_log())), output_path)

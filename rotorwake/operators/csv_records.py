@@ -1,8 +1,8 @@
 """From CSV files to records whose cells are bound by each file's own header.
 
 Files are first cut into *pages*: rows with the file's `header_line`, an array `lines` of consecutive
-records and `records_before`, the number of records on earlier pages. An ordinary file is one page;
-`rotorwake.sources.files` cuts very long ones into many. Every file has a page, even an empty one.
+records and `records_before`, the number of records on earlier pages. An ordinary file is one page,
+even if it is empty; a very long one is many.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from rotorwake.functions.csv_text import parse_numbers, split_cells, split_lines
 from rotorwake.functions.evaluation import once
+from rotorwake.operators.timeline import BLOCK, Timeline, earliest, running_sum
 
-PAGE_COLUMNS = ("header_line", "lines", "records_before")
+_LINES_PER_PAGE = 10_000
+_PAGES = Timeline(keys=("file_path",), order=("page_no",))
 
 # Output column -> the header names that can supply it, the preferred one first.
 Bindings = Mapping[str, Sequence[str]]
@@ -34,6 +36,25 @@ def to_pages(files: DataFrame) -> DataFrame:
     )
 
 
+def pages_of_lines(lines: DataFrame) -> DataFrame:
+    """The pages of files that were read in splits: each `line` has its `split_start` and a `place` rising in it."""
+    pages = (
+        lines.where("line <> ''")
+        .withColumnRenamed("split_start", BLOCK)
+        .repartition(*_PAGES.block_keys)
+        .groupBy(*_PAGES.block_keys, "modified_at", F.expr(f"place DIV {_LINES_PER_PAGE} AS page_no"))
+        .agg(F.expr("sort_array(collect_list(struct(place, line))).line AS lines"))
+    )
+    placed = _PAGES.scan(pages, header_line=earliest(F.expr("lines[0]")), lines_so_far=running_sum(F.size("lines")))
+    return placed.selectExpr(
+        "file_path",
+        "modified_at",
+        "header_line",
+        "if(lines_so_far = size(lines), slice(lines, 2, size(lines)), lines) AS lines",
+        "greatest(lines_so_far - size(lines) - 1, 0) AS records_before",
+    )
+
+
 def header_names() -> Column:
     return split_cells("header_line")
 

@@ -22,7 +22,8 @@ ARRIVAL_ORDER = ("record_time", "partition_id", "msg_offset")
 
 def event_payload() -> Column:
     """The JSON text of the event in the columns `epoch_s`, `height`, `pitch`, `roll`, `yaw` and `battery`."""
-    return json_text.json_object([F.col("epoch_s").alias("timestamp"), *MEASURES])
+    # As a decimal the time is written as 1730000000.250000; as a double it would be 1.73000000025E9.
+    return json_text.json_object([F.expr("CAST(epoch_s AS DECIMAL(18, 6)) AS timestamp"), *MEASURES])
 
 
 def _with_fields(messages: DataFrame) -> DataFrame:

@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rotorwake.functions.file_names import is_window_file
-from rotorwake.jobs.charts import chart_series, compact_windows
+from rotorwake.jobs.charts import chart_series, check_folders, compact_windows
 from rotorwake.operators import series
 from rotorwake.plans.data_folder import LABELS, WINDOW_FILES, labels, table_path, window_pages
 from rotorwake.storage import scratch_folder
@@ -16,12 +15,12 @@ def window_metric_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def window_folder_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each folder can be charted: its data files, columns and absent metrics."""
-    return series.folder_report(series.folder_check(window_pages(spark, data_dir), labels(spark, data_dir)))
+    return check_folders(spark, table_path(data_dir, WINDOW_FILES), table_path(data_dir, LABELS))
 
 
 def window_file_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data files behind each folder's charts, with the records that each contributes."""
-    return series.data_file_listing(window_pages(spark, data_dir, is_window_file()))
+    return series.data_file_listing(window_pages(spark, data_dir))
 
 
 def compact_window_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,9 +30,9 @@ def compact_window_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def window_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holes in each folder's series of windows."""
-    return series.coverage_gaps(window_pages(spark, data_dir, is_window_file()))
+    return series.coverage_gaps(window_pages(spark, data_dir))
 
 
 def series_downsample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series thinned to at most four points an hour, keeping its peaks and ends."""
-    return series.downsample(window_pages(spark, data_dir, is_window_file()), labels(spark, data_dir))
+    return series.downsample(window_pages(spark, data_dir), labels(spark, data_dir))

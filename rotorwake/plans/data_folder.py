@@ -1,7 +1,8 @@
 """The standard tables of a data folder."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from rotorwake.functions.file_names import is_window_file
 from rotorwake.schemas import MetricLabel
 from rotorwake.sources.files import read_pages
 from rotorwake.sources.tables import read_archive, read_labels
@@ -28,8 +29,8 @@ def messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return open_topic(spark, table_path(data_dir, MESSAGES)).read()
 
 
-def window_pages(spark: SparkSession, data_dir: str, wanted: Column | None = None) -> DataFrame:
-    return read_pages(spark, table_path(data_dir, WINDOW_FILES), wanted)
+def window_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_pages(spark, table_path(data_dir, WINDOW_FILES), is_window_file())
 
 
 def labels(spark: SparkSession, data_dir: str) -> list[MetricLabel]:

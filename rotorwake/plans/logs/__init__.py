@@ -2,14 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rotorwake.functions.file_names import is_csv
 from rotorwake.jobs.archive import merge_logs
 from rotorwake.jobs.chains import logs_to_windows
-from rotorwake.jobs.logs import harmonise_logs, quarantine_logs, summarise_logs, upload_logs
+from rotorwake.jobs.logs import (
+    harmonise_logs,
+    list_headers,
+    list_log_files,
+    quarantine_logs,
+    summarise_logs,
+    upload_logs,
+)
 from rotorwake.jobs.publishing import replay_logs
-from rotorwake.operators.logs import file_inventory, header_variants
 from rotorwake.plans.data_folder import ARCHIVE, LOG_FILES, table_path
-from rotorwake.sources.files import read_files, read_pages
 from rotorwake.storage import scratch_folder
 
 
@@ -25,12 +29,12 @@ def harmonise_flight_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_header_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which CSV headers exist, how much data each holds and how each differs from today's layout."""
-    return header_variants(read_pages(spark, table_path(data_dir, LOG_FILES), is_csv()))
+    return list_headers(spark, table_path(data_dir, LOG_FILES))
 
 
 def log_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every file in the log folders with its kind, flight, size, record count and condition."""
-    return file_inventory(read_files(spark, table_path(data_dir, LOG_FILES)))
+    return list_log_files(spark, table_path(data_dir, LOG_FILES))
 
 
 def quarantine_log_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,28 +2,33 @@
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-DEFAULT_SETTINGS = {
-    "spark.app.name": "rotorwake",
+START_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Recording the Python call site of each column expression makes building a plan several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# These apply only where neither the cluster nor the caller has chosen a value.
+SQL_DEFAULTS = {
     # Only printed times depend on the session's zone; results never do.
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     # Shuffled telemetry is narrow and compresses well, so even a small partition is real work.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Split the hot keys of a join even where that costs a later step one more shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the INT96 default, this type has Parquet statistics, which let time filters skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Recording the Python call site of each column expression triples the time to build a plan.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with `DEFAULT_SETTINGS`, overridden by `settings`."""
-    conf = SparkConf().setAll(list({**DEFAULT_SETTINGS, **(settings or {})}.items()))
-    if master:
-        conf.setMaster(master)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    """Start a session. Without `master` it runs wherever `spark-submit` put it."""
+    builder = SparkSession.builder.appName("rotorwake").config(map={**START_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    chosen = spark.sparkContext.getConf()
+    for key, value in SQL_DEFAULTS.items():
+        if not chosen.contains(key):
+            spark.conf.set(key, value)
+    return spark

@@ -1,21 +1,15 @@
 """Files whose names matter, which Spark's own writers cannot choose: flight logs and store objects.
 
-Tasks write them through Arrow's file systems (local or mounted folders, S3, GCS, HDFS). A file is
-written under a hidden name and then moved into place, so a lost executor leaves no half file, and
-a repeated task writes the same file again.
+Tasks write them side by side. A task that is repeated writes the same files again.
 """
 
 import hashlib
-import posixpath
-import re
-import uuid
 from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import chain, groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,38 +17,11 @@ from rotorwake.functions.csv_text import csv_line
 from rotorwake.functions.file_names import CSV_SUFFIX
 from rotorwake.schemas import LOG_COLUMNS
 from rotorwake.storage import full_uri, materialise
+from rotorwake.task_files import TaskFolder
 
 ROWS_PER_LOG_FILE = 1_000_000  # almost six days of logging
 
 _LINE_END = "\r\n"
-_WRITE_BUFFER_BYTES = 2**16
-
-
-class _Folder:
-    """A folder as a task sees it."""
-
-    def __init__(self, uri: str):
-        self.files, self.root = fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
-
-    def read(self, name: str) -> bytes | None:
-        path = f"{self.root}/{name}"
-        if not self.files.get_file_info(path).is_file:
-            return None
-        with self.files.open_input_stream(path, compression=None) as stream:
-            return stream.read()
-
-    def write(self, name: str, chunks: Iterable[bytes]) -> None:
-        path = f"{self.root}/{name}"
-        parent = posixpath.dirname(path)
-        unfinished = f"{parent}/.{uuid.uuid4().hex}.tmp"
-        self.files.create_dir(parent)
-        with self.files.open_output_stream(unfinished, compression=None, buffer_size=_WRITE_BUFFER_BYTES) as stream:
-            stream.writelines(chunks)
-        try:
-            self.files.move(unfinished, path)
-        except OSError:
-            self.files.delete_file(unfinished)
-            raise
 
 
 def _rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -63,7 +30,7 @@ def _rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
 
 
 def _write_logs(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    folder, header, written = _Folder(uri), (",".join(LOG_COLUMNS) + _LINE_END).encode(), 0
+    folder, header, written = TaskFolder(uri), (",".join(LOG_COLUMNS) + _LINE_END).encode(), 0
     for name, rows in groupby(_rows_of(batches), key=itemgetter(0)):
         folder.write(name, chain([header], map(itemgetter(1), rows)))
         written += 1
@@ -91,20 +58,22 @@ def write_flight_logs(rows: DataFrame, folder: str, rows_per_file: int = ROWS_PE
     return written.agg(F.sum("files")).first()[0] or 0
 
 
-def _put(folder: _Folder, key: str, content: bytes) -> tuple[int | None, str | None, str | None]:
+def _put(folder: TaskFolder, key: str, content: bytes) -> tuple[int | None, str | None, str | None]:
     """Store one object unless it is there already: (size, checksum, None) as read back, or the error."""
     try:
         stored = folder.read(key)
         if stored != content:
             folder.write(key, [content])
             stored = folder.read(key)
+        if stored != content:
+            raise OSError("the stored object differs from the file")
         return len(stored), hashlib.sha256(stored).hexdigest(), None
     except (OSError, pa.ArrowException) as error:
         return None, None, str(error)
 
 
 def _put_objects(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    folder = _Folder(uri)
+    folder = TaskFolder(uri)
     outcome_type = pa.struct({"size_bytes": pa.int64(), "sha256": pa.string(), "error": pa.string()})
     for batch in batches:
         outcomes = [_put(folder, key.as_py(), body.as_py()) for key, body in zip(batch["object_key"], batch["content"])]

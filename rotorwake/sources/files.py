@@ -4,15 +4,21 @@ A path that ends in `.parquet` is a file table with `file_path`, `modified_at` a
 path is a file, a folder that is searched recursively, or a glob, on any Hadoop file system.
 """
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Iterator, Sequence
+from functools import cache, reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rotorwake.operators.csv_records import to_pages
+from rotorwake.operators.csv_records import pages_of_lines, to_pages
 from rotorwake.schemas import FILE_SCHEMA
-from rotorwake.sources.tables import read_for_parsing, read_table_stream
+from rotorwake.sources.tables import literal_table, read_for_parsing, read_table_stream
+from rotorwake.storage import is_small, matching_uris
+from rotorwake.task_files import TaskFolder
+
+# A longer file is not read by one task, but split like any large text file.
+WHOLE_FILE_BYTES = 32 * 2**20
 
 _BINARY_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 # By default a file stream ignores files saved over a week before its newest; copied logs often are.
@@ -23,24 +29,80 @@ def _is_file_table(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
 
+def _read_file_table(spark: SparkSession, path: str) -> DataFrame:
+    return read_for_parsing(spark, path, FILE_SCHEMA, ["file_path"])
+
+
 def _as_files(binary: DataFrame) -> DataFrame:
-    return binary.selectExpr(
-        "path AS file_path", "modificationTime AS modified_at", "string(content) AS body"
+    return binary.selectExpr("path AS file_path", "modificationTime AS modified_at", "string(content) AS body")
+
+
+def _list_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for root in batch["root"].to_pylist():
+            folder = TaskFolder(root)
+            entries = [
+                {"root": root, "name": name, "file_path": folder.spark_path(name), "micros": micros}
+                for name, micros in folder.walk()
+            ]
+            if entries:
+                yield pa.RecordBatch.from_pylist(entries)
+
+
+def _read_contents(roots: pa.Array, names: pa.Array) -> pa.Array:
+    folder = cache(TaskFolder)
+    return pa.array([folder(root).read(name) for root, name in zip(roots.to_pylist(), names.to_pylist())], pa.binary())
+
+
+def read_files(spark: SparkSession, path: str) -> DataFrame:
+    """Every file, with `file_path`, `modified_at` and its text as `body`; null if it cannot be read.
+
+    Spark's file sources pass over empty and hidden files and stop at an unreadable one. Jobs that
+    must account for each file therefore have tasks list and read the folders.
+    """
+    if _is_file_table(path):
+        return _read_file_table(spark, path)
+    roots = literal_table(spark, [(uri,) for uri in matching_uris(spark, path)], "root STRING")
+    listing = roots.mapInArrow(_list_files, "root STRING, name STRING, file_path STRING, micros BIGINT")
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return listing.repartition(partitions, "file_path").select(
+        "file_path",
+        F.timestamp_micros("micros").alias("modified_at"),
+        F.arrow_udf(_read_contents, "binary")("root", "name").cast("string").alias("body"),
     )
 
 
-def read_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """One row per file: `file_path`, `modified_at` and its whole text as `body`."""
-    paths = [paths] if isinstance(paths, str) else list(paths)
-    parts = [read_for_parsing(spark, path, FILE_SCHEMA, ["file_path"]) for path in paths if _is_file_table(path)]
-    if folders := [path for path in paths if not _is_file_table(path)]:
-        parts.append(_as_files(spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folders)))
-    return reduce(DataFrame.unionByName, parts)
+def _folder_pages(spark: SparkSession, paths: list[str], wanted: Column, whole_file_bytes: int) -> DataFrame:
+    whole = spark.read.format("binaryFile").load(paths, recursiveFileLookup=True)
+    pages = to_pages(_as_files(whole.where(F.col("length") <= whole_file_bytes)).where(wanted))
+    if all(is_small(spark, path, whole_file_bytes) for path in paths):
+        return pages
+    lines = (
+        spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
+        .where(F.col("_metadata.file_size") > whole_file_bytes)
+        .selectExpr(
+            "url_decode(replace(_metadata.file_path, '+', '%2B')) AS file_path",
+            "_metadata.file_modification_time AS modified_at",
+            "_metadata.file_block_start AS split_start",
+            "monotonically_increasing_id() AS place",
+            r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line",
+        )
+    )
+    return pages.unionByName(pages_of_lines(lines.where(wanted)))
 
 
-def read_pages(spark: SparkSession, paths: str | Sequence[str], wanted: Column | None = None) -> DataFrame:
-    """The files whose path meets `wanted`, cut into pages of CSV lines."""
-    return to_pages(read_files(spark, paths).where(F.lit(True) if wanted is None else wanted))
+def read_pages(
+    spark: SparkSession,
+    paths: str | Sequence[str],
+    wanted: Column | None = None,
+    whole_file_bytes: int = WHOLE_FILE_BYTES,
+) -> DataFrame:
+    """The files whose `file_path` meets `wanted`, cut into the pages of `operators.csv_records`."""
+    paths, wanted = [paths] if isinstance(paths, str) else paths, F.lit(True) if wanted is None else wanted
+    parts = [to_pages(_read_file_table(spark, path).where(wanted)) for path in paths if _is_file_table(path)]
+    if folders := [path for path in paths if not _is_file_table(path)]:
+        parts.append(_folder_pages(spark, folders, wanted, whole_file_bytes))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def read_files_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:

@@ -75,6 +75,12 @@ def full_uri(spark: SparkSession, path: str) -> str:
     return files.makeQualified(location).toUri().toASCIIString()
 
 
+def matching_uris(spark: SparkSession, pattern: str) -> list[str]:
+    """The `full_uri` of each file or folder that a path or glob names."""
+    files, location = _locate(spark, pattern)
+    return [status.getPath().toUri().toASCIIString() for status in files.globStatus(location) or []]
+
+
 def path_digest(spark: SparkSession, path: str) -> str:
     """A name that stands for `path` and is safe to use inside another path."""
     return uuid.uuid5(uuid.NAMESPACE_URL, full_uri(spark, path)).hex

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rotorwake.functions import file_names
+from rotorwake.functions.times import iso_text
 from rotorwake.operators.csv_records import to_pages
 from rotorwake.operators.logs import harmonise, newest_copies
 from rotorwake.operators.summaries import STATISTICS_SCHEMA, summarise_with_counts
@@ -19,7 +20,7 @@ def _loaded_records(spark: SparkSession, output_path: str) -> AppendTable:
 
 
 def _loaded_files(spark: SparkSession, output_path: str) -> KeyedTable:
-    schema = "flight_id STRING, source_path STRING, modified_at TIMESTAMP, load_no BIGINT"
+    schema = "flight_id STRING, source_path STRING, modified_at TIMESTAMP, load_no BIGINT, loaded_at STRING"
     return KeyedTable(spark, f"{output_path}/flights", schema, ("flight_id",))
 
 
@@ -46,10 +47,11 @@ def start_log_ingest(
             .join(loaded, "flight_id", "left")
             .where("loaded IS NULL OR (modified_at, file_path) > loaded")
         )
-        load_no = F.lit(batch_id).cast("long").alias("load_no")
+        load_no = F.lit(batch_id).cast("long")
         with cached(newer.select("flight_id", "file_path", "modified_at", "body")) as newer:
-            records.append(harmonise(to_pages(newer)).select("*", load_no), batch_id)
-            flights.upsert(newer.select("*", F.col("file_path").alias("source_path"), load_no), batch_id)
+            records.append(harmonise(to_pages(newer)).withColumn("load_no", load_no), batch_id)
+            stamps = {"source_path": F.col("file_path"), "load_no": load_no, "loaded_at": iso_text()}
+            flights.upsert(newer.withColumns(stamps), batch_id)
 
     logs = read_files_stream(spark, log_path, files_per_batch).where(file_names.is_log())
     return [start_batches(logs, load_batch, checkpoint_path, every)]
@@ -74,7 +76,7 @@ def read_ingested_flights(spark: SparkSession, output_path: str) -> DataFrame:
             F.avg("speed_cms").alias("avg_speed_cms"),
         )
     )
-    flights = _loaded_files(spark, output_path).read()
+    flights = _loaded_files(spark, output_path).read().drop("loaded_at")
     return flights.join(figures, ["flight_id", "load_no"], "left").drop("load_no").fillna({"record_count": 0})
 
 
