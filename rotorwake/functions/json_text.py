@@ -31,29 +31,30 @@ def parse_flat_numbers(text: str, keys: Sequence[str]) -> Column:
     return F.when(plain, F.from_json(text, schema, _STRICT))
 
 
-def parse_any_object(text: str, keys: Sequence[str]) -> Column:
-    """The thorough way, for values of any type: an array to pass to `sole_object`.
+def _is_one_object(text: str) -> Column:
+    """Whether the text is one complete JSON object, with `NaN` and `Infinity` as its only liberties.
 
-    The text is read as the first element of a list whose second is an end mark. Only exactly one
-    complete JSON value leaves that list intact.
+    It is read as the first element of a list whose second is an end mark. Only exactly one complete
+    value leaves that list intact.
     """
+    listed = F.concat(F.lit("["), F.col(text), F.lit(f',{{"{_END_KEY}":"end"}}]'))
+    marks = F.transform(
+        F.from_json(listed, f"ARRAY<STRUCT<{_END_KEY}: STRING>>", _STRICT),
+        lambda item: F.when(item.isNotNull(), item[_END_KEY].eqNullSafe("end")),
+    )
     foreign_infinity = F.regexp_replace(text, _STRING, "").rlike(r"INF|\+Infinity")
-    fields = ", ".join(f"{key}: VARIANT" for key in (*keys, _END_KEY))
-    listed = F.concat(F.lit("["), F.col(text), F.lit(f',{{"{_END_KEY}":0}}]'))
-    return F.when(~foreign_infinity, F.from_json(listed, f"ARRAY<STRUCT<{fields}>>", _STRICT))
+    return (marks == F.lit([False, True])) & ~foreign_infinity
+
 
+def parse_any_object(text: str, keys: Sequence[str]) -> Column:
+    """The thorough way: a struct of the keys' values for `value_as_number`; null unless it is one object.
 
-def sole_object(parsed: str) -> Column:
-    """The struct of variants that `parse_any_object` found; null if the text was not one object."""
-    return F.expr(f"if(size({parsed}) = 2 AND get({parsed}, 1).{_END_KEY} IS NOT NULL, get({parsed}, 0), NULL)")
+    Values come as text, so quoted ones are first turned into `true`, lest they pass for numbers.
+    """
+    unquoted = F.regexp_replace(text, rf'\G((?:[^"]++|{_STRING}\s*+:)*+){_STRING}', "$1true")
+    return F.when(_is_one_object(text), F.from_json(unquoted, ", ".join(f"{key} STRING" for key in keys), _STRICT))
 
 
-def variant_number(value: str) -> Column:
-    """A JSON value as a double: null if it is absent or null, NaN if it is not a number."""
-    return F.expr(
-        f"""CASE
-            WHEN {value} IS NULL OR is_variant_null({value}) THEN NULL
-            WHEN schema_of_variant({value}) RLIKE '^(BIGINT|DECIMAL|DOUBLE)' THEN try_cast({value} AS DOUBLE)
-            ELSE double('nan')
-        END"""
-    )
+def value_as_number(value: str) -> Column:
+    """A value from `parse_any_object` as a double: null if it is absent or null, NaN if it is no number."""
+    return F.expr(f"if({value} IS NULL, NULL, coalesce(try_cast({value} AS DOUBLE), double('nan')))")

@@ -11,6 +11,7 @@ from rotorwake.sinks.incremental import KeyedTable
 from rotorwake.sinks.tables import write_table, write_text
 from rotorwake.sources.files import read_pages
 from rotorwake.sources.tables import read_archive
+from rotorwake.storage import require_apart
 
 _SAMPLE_KEY = ("flight_id", "elapsed_s")
 
@@ -42,11 +43,13 @@ def merge_logs(spark: SparkSession, archive_path: str, log_path: str, table_path
 
 def mask_archive(spark: SparkSession, archive_path: str, output_path: str) -> DataFrame:
     """Write a cleaned archive in which sentinels and unknown colours are null."""
+    require_apart(spark, output_path, archive_path)
     return write_table(quality.mask_sentinels(read_archive(spark, archive_path)), output_path)
 
 
 def export_archive(spark: SparkSession, archive_path: str, output_path: str, every_n: int = 1) -> DataFrame:
     """Write every Nth sample of each flight as a line of JSON."""
+    require_apart(spark, output_path, archive_path)
     lines = quality.json_lines(read_archive(spark, archive_path), every_n)
     write_text(lines.select("json_line"), output_path)
     return lines

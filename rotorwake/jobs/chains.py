@@ -5,10 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rotorwake.jobs.charts import chart_series
 from rotorwake.jobs.publishing import publish_polls, replay_logs
 from rotorwake.jobs.topic import aggregate_topic
-from rotorwake.schemas import LABEL_SCHEMA
-from rotorwake.sources.tables import literal_table
 from rotorwake.sources.topics import DEFAULT_TOPIC
-from rotorwake.storage import exists
 
 
 def polls_to_series(
@@ -22,8 +19,6 @@ def polls_to_series(
     """Publish sensor polls, aggregate the topic into a CSV folder and build chart series from that."""
     publish_polls(spark, polls_path, target, topic)
     aggregate_topic(spark, target, window_folder, topic, check_times=False)
-    if not exists(spark, window_folder):
-        return literal_table(spark, [], f"{LABEL_SCHEMA}, start_time TIMESTAMP, metric_value DOUBLE")
     return chart_series(spark, [window_folder], labels_path).drop("folder")
 
 

@@ -14,7 +14,7 @@ from rotorwake.schemas import DEFAULT_LABELS, MetricLabel
 from rotorwake.sinks.tables import write_table
 from rotorwake.sources.files import read_files, read_pages
 from rotorwake.sources.tables import read_labels
-from rotorwake.storage import materialise
+from rotorwake.storage import has_content, materialise, require_apart
 
 log = logging.getLogger(__name__)
 
@@ -40,14 +40,18 @@ def chart_series(spark: SparkSession, folders: Sequence[str], labels_path: str |
     A folder that cannot be charted, or lacks a metric, is reported and does not stop the others.
     Without `labels_path` the five averages are charted.
     """
-    pages, labels = read_pages(spark, folders), _labels(spark, labels_path)
+    filled = [folder for folder in folders if has_content(spark, folder)]
+    for folder in sorted(set(folders) - set(filled)):
+        log.warning("%s has no data files", folder)
+    pages, labels = read_pages(spark, filled), _labels(spark, labels_path)
     check = materialise(series.folder_check(pages, labels))
     folder_count, data_files = check.selectExpr("count(*)", "coalesce(sum(data_files), 0)").first()
-    log.log(logging.INFO if data_files else logging.WARNING, "found %d data files in %d folders", data_files, folder_count)
+    log.info("found %d data files in %d folders", data_files, folder_count)
     warn_of_each(check.where("status <> 'ok' OR size(absent) > 0"), F.expr(_PROBLEM))
     return series.metric_series(pages, labels, check).orderBy("folder", "metric", "start_time")
 
 
 def compact_windows(spark: SparkSession, folders: Sequence[str], output_path: str) -> DataFrame:
     """Write the windows of all data files as one typed table, each once. The files stay as they are."""
+    require_apart(spark, output_path, *folders)
     return write_table(series.compact_windows(read_pages(spark, folders, is_window_file())), output_path)

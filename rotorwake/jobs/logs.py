@@ -13,7 +13,7 @@ from rotorwake.schemas import SUMMARY_INPUTS
 from rotorwake.sinks.named_files import put_objects
 from rotorwake.sinks.tables import preview, write_table
 from rotorwake.sources.files import read_files, read_pages
-from rotorwake.storage import materialise
+from rotorwake.storage import materialise, require_apart
 
 log = logging.getLogger(__name__)
 
@@ -39,6 +39,7 @@ def list_headers(spark: SparkSession, log_path: str) -> DataFrame:
 
 def harmonise_logs(spark: SparkSession, log_path: str, output_path: str) -> DataFrame:
     """Load logs of all header generations into one typed table, replacing that of an earlier run."""
+    require_apart(spark, output_path, log_path)
     return write_table(logs.harmonise(read_pages(spark, log_path, is_log())), output_path)
 
 
@@ -47,6 +48,7 @@ def quarantine_logs(spark: SparkSession, log_path: str, output_path: str) -> Dat
 
     Both are written in one commit, so no record can end up in both or in neither.
     """
+    require_apart(spark, output_path, log_path)
     judged = logs.validate(read_pages(spark, log_path, is_log())).withColumn(
         "verdict", F.expr("if(reason IS NULL, 'accepted', 'quarantined')")
     )

@@ -11,12 +11,18 @@ from rotorwake.operators import events, windows
 from rotorwake.schemas import MEASURES, WINDOW_COLUMNS, WINDOW_S
 from rotorwake.sinks.incremental import KeyedTable
 from rotorwake.sinks.tables import preview, write_table, write_window_csv
-from rotorwake.sources.topics import DEFAULT_TOPIC, open_topic
-from rotorwake.storage import materialise
+from rotorwake.sources.topics import DEFAULT_TOPIC, KAFKA_SCHEME, open_topic
+from rotorwake.storage import materialise, require_apart
 
 log = logging.getLogger(__name__)
 
 
+def _messages(spark: SparkSession, source: str, topic: str, output_path: str) -> DataFrame:
+    if not source.startswith(KAFKA_SCHEME):
+        require_apart(spark, output_path, source)
+    return open_topic(spark, source, topic).read()
+
+
 def aggregate_topic(
     spark: SparkSession,
     source: str,
@@ -32,7 +38,7 @@ def aggregate_topic(
     A rerun replaces the folder; an empty topic leaves it untouched. Unless `check_times` is off,
     events dated before 1970 or after 2096 are taken for faulty and dropped.
     """
-    messages = open_topic(spark, source, topic).read()
+    messages = _messages(spark, source, topic, output_path)
     decoded = events.decode_events(messages, events.PLAUSIBLE_EPOCHS if check_times else events.ANY_EPOCH)
     averages = windows.window_averages(decoded, width_s=window_s)
     if not with_counts:
@@ -47,7 +53,7 @@ def aggregate_topic(
 
 def decode_topic(spark: SparkSession, source: str, output_path: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Write the topic's events as a typed table, partitioned by UTC day."""
-    decoded = events.decode_events(open_topic(spark, source, topic).read()).select(
+    decoded = events.decode_events(_messages(spark, source, topic, output_path)).select(
         "partition_id", "msg_offset", "msg_key", "event_time", utc_day("event_time").alias("utc_day"), *MEASURES
     )
     # Rebalancing gives a quiet day one file and spreads a busy day over many tasks.
@@ -56,7 +62,7 @@ def decode_topic(spark: SparkSession, source: str, output_path: str, topic: str
 
 def quarantine_topic(spark: SparkSession, source: str, output_path: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Write the messages that are no events to a table, with the reason and their original bytes."""
-    stored = write_table(events.dead_letters(open_topic(spark, source, topic).read()).hint("rebalance"), output_path)
+    stored = write_table(events.dead_letters(_messages(spark, source, topic, output_path)).hint("rebalance"), output_path)
     report_counts(stored, "reason", "dead letters")
     return stored
 
@@ -77,7 +83,7 @@ def backfill_windows(
 
     The merge always starts from the published windows, so repeating it counts no event twice.
     """
-    decoded = events.decode_events(open_topic(spark, source, topic).read())
+    decoded = events.decode_events(_messages(spark, source, topic, table_path))
     totals = materialise(windows.window_totals(decoded.withColumn("timely", events.is_timely(tolerance_s)), ["timely"]))
     table, averages = published_windows(spark, table_path), windows.averages_of_totals()
     table.upsert(totals.where("timely").select("*", *averages, F.expr("0L AS added_count")), 0)

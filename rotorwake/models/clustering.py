@@ -31,9 +31,11 @@ def fit_clusters(
     if not count:
         return rows.withColumn("cluster", F.lit(0)), []
     vectors = rows.withColumn("features", array_to_vector(F.array(*features)))
+    # The default block solver fails when there are fewer distinct points than clusters.
+    kmeans = KMeans(k=k, maxIter=100, tol=tolerance, solver="row", predictionCol="cluster")
     fits = []
     for seed in _SEEDS:
-        model = KMeans(k=k, seed=seed, maxIter=100, tol=tolerance, predictionCol="cluster").fit(vectors)
+        model = kmeans.setSeed(seed).fit(vectors)
         empty, cost = _shortcomings(model)
         fits.append((empty, cost, seed, model))
         if not empty and cost <= _UNEXPLAINED_SHARE * count * variance:

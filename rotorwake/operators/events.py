@@ -33,11 +33,10 @@ def _with_fields(messages: DataFrame) -> DataFrame:
         messages.withColumn("text", once(F.expr("try_validate_utf8(string(msg_value))")))
         .withColumn("plain", once(json_text.parse_flat_numbers("text", EVENT_FIELDS)))
         .withColumn("unusual", once(F.when(~is_plain, json_text.parse_any_object("text", EVENT_FIELDS))))
-        .withColumn("unusual", json_text.sole_object("unusual"))
     )
     fields = F.when(is_plain, F.struct(*(f"plain.{name}" for name in EVENT_FIELDS))).when(
         F.isnotnull("unusual"),
-        F.struct(*(json_text.variant_number(f"unusual.{name}").alias(name) for name in EVENT_FIELDS)),
+        F.struct(*(json_text.value_as_number(f"unusual.{name}").alias(name) for name in EVENT_FIELDS)),
     )
     return parsed.select(*messages.columns, once(fields).alias("fields"))
 

@@ -25,7 +25,7 @@ _BINARY_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, conten
 _ANY_AGE = "36500d"
 
 
-def _is_file_table(path: str) -> bool:
+def is_file_table(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
 
@@ -60,7 +60,7 @@ def read_files(spark: SparkSession, path: str) -> DataFrame:
     Spark's file sources pass over empty and hidden files and stop at an unreadable one. Jobs that
     must account for each file therefore have tasks list and read the folders.
     """
-    if _is_file_table(path):
+    if is_file_table(path):
         return _read_file_table(spark, path)
     roots = literal_table(spark, [(uri,) for uri in matching_uris(spark, path)], "root STRING")
     listing = roots.mapInArrow(_list_files, "root STRING, name STRING, file_path STRING, micros BIGINT")
@@ -99,15 +99,15 @@ def read_pages(
 ) -> DataFrame:
     """The files whose `file_path` meets `wanted`, cut into the pages of `operators.csv_records`."""
     paths, wanted = [paths] if isinstance(paths, str) else paths, F.lit(True) if wanted is None else wanted
-    parts = [to_pages(_read_file_table(spark, path).where(wanted)) for path in paths if _is_file_table(path)]
-    if folders := [path for path in paths if not _is_file_table(path)]:
+    parts = [to_pages(_read_file_table(spark, path).where(wanted)) for path in paths if is_file_table(path)]
+    if folders := [path for path in paths if not is_file_table(path)]:
         parts.append(_folder_pages(spark, folders, wanted, whole_file_bytes))
-    return reduce(DataFrame.unionByName, parts)
+    return reduce(DataFrame.unionByName, parts or [to_pages(literal_table(spark, [], FILE_SCHEMA))])
 
 
 def read_files_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """The files that appear at `path`, as a stream with the columns of `read_files`."""
-    if _is_file_table(path):
+    if is_file_table(path):
         return read_table_stream(spark, path, FILE_SCHEMA, files_per_batch)
     reader = spark.readStream.format("binaryFile").schema(_BINARY_SCHEMA)
     reader = reader.options(recursiveFileLookup=True, maxFileAge=_ANY_AGE)

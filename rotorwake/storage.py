@@ -44,6 +44,18 @@ def is_small(spark: SparkSession, path: str, limit_bytes: int, max_files: int =
     return False
 
 
+def has_content(spark: SparkSession, pattern: str) -> bool:
+    """Whether Spark would find anything to read at a path or glob: a file that is neither hidden nor empty."""
+    files, location = _locate(spark, pattern)
+
+    def holds_content(status) -> bool:
+        if status.getPath().getName().startswith(("_", ".")):
+            return False
+        return any(map(holds_content, files.listStatus(status.getPath()))) if status.isDirectory() else status.getLen() > 0
+
+    return any(map(holds_content, files.globStatus(location) or []))
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside `folder`; none if it does not exist."""
     files, location = _locate(spark, folder)
@@ -81,6 +93,14 @@ def matching_uris(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toUri().toASCIIString() for status in files.globStatus(location) or []]
 
 
+def require_apart(spark: SparkSession, output_path: str, *input_paths: str) -> None:
+    """Refuse an output that is one of the inputs or holds one, since a rerun replaces it."""
+    output = f"{full_uri(spark, output_path).rstrip('/')}/"
+    for path in input_paths:
+        if f"{full_uri(spark, path)}/".startswith(output):
+            raise ValueError(f"the output {output_path} overlaps the input {path}")
+
+
 def path_digest(spark: SparkSession, path: str) -> str:
     """A name that stands for `path` and is safe to use inside another path."""
     return uuid.uuid5(uuid.NAMESPACE_URL, full_uri(spark, path)).hex

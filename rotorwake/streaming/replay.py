@@ -1,7 +1,7 @@
 """CSV logs replayed to a topic a few files at a time, with a ledger of what was sent."""
 
 import logging
-import time
+from time import monotonic, sleep
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -91,7 +91,7 @@ def replay_in_batches(
             log.warning("there is no CSV file in %s; nothing was sent", log_path)
 
     def send_batch(files: DataFrame, batch_id: int) -> None:
-        started = time.monotonic()
+        started = monotonic()
         parsed = timed_records(to_pages(files), MEASURE_BINDINGS)
         with cached(parsed.select("file_path", "file_no", "record_no", "event_time", *MEASURES)) as records:
             with cached(_ledger_entries(files, records)) as entries:
@@ -99,7 +99,7 @@ def replay_in_batches(
                 ledger.append(entries, batch_id)
         log.info("batch %d replayed %d messages to topic %s", batch_id, sent, topic)
         if rate_hz is not None:
-            time.sleep(max(0.0, started + sent / max(rate_hz, SLOWEST_RATE_HZ) - time.monotonic()))
+            sleep(max(0.0, started + sent / max(rate_hz, SLOWEST_RATE_HZ) - monotonic()))
 
     def send_released() -> None:
         released = read_table_stream(spark, feed.inbox, f"{FILE_SCHEMA}, file_no BIGINT")

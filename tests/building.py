@@ -173,7 +173,7 @@ def _awkward_csv(chance: random.Random, header: list[str], times: list[str]) ->
         line = ",".join(chance.choice([cells] * 8 + [cells[:2], [*cells, "9"]]))
         lines += chance.choice([[line]] * 10 + [[line, line], [line, ""], [lines[0]], [" "]])
     end = chance.choice(["\n", "\r\n"])
-    return chance.choice(["", "", "﻿", end]) + end.join(lines) + chance.choice([end, ""])
+    return chance.choice(["", "", "\ufeff", end]) + end.join(lines) + chance.choice([end, ""])
 
 
 def awkward_files(names: list[str], headers: list[list[str]], seed: int = 4) -> list[dict]:
@@ -186,6 +186,6 @@ def awkward_files(names: list[str], headers: list[list[str]], seed: int = 4) ->
         for name in chance.sample(names, chance.randint(1, len(names))):
             header = chance.choice(headers)
             header = chance.choice([header, header, chance.sample(header, len(header)), [*header, header[2], ""]])
-            body = chance.choice([_awkward_csv(chance, header, times)] * 10 + ["", None, "﻿\r\n"])
+            body = chance.choice([_awkward_csv(chance, header, times)] * 10 + ["", None, "\ufeff\r\n"])
             rows.append({"file_path": folder + name, "modified_at": instant(EPOCH + chance.randrange(3)), "body": body})
     return rows
