@@ -25,8 +25,9 @@ class TaskFolder:
         return f"{self._root}/{name}" if name else self._root
 
     def spark_path(self, name: str) -> str:
-        """A file's path as Spark's own file sources report it."""
-        return f"{unquote(self._uri)}/{name}" if name else unquote(self._uri)
+        """A file's path as Spark's own file sources report it: decoded, and without an empty host."""
+        folder = unquote(self._uri.replace(":///", ":/", 1))
+        return f"{folder}/{name}" if name else folder
 
     def walk(self) -> list[tuple[str, int]]:
         """Name and modification time, in epoch microseconds, of every file at or below the URI."""

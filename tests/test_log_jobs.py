@@ -70,8 +70,10 @@ def test_harmonising_again_replaces_the_table(spark, folder, tmp_path):
 
 def test_a_folder_that_is_no_earlier_output_is_never_replaced(spark, folder, tmp_path):
     with pytest.raises(FileExistsError):
+        logs.harmonise_logs(spark, folder, save_files(tmp_path / "other", {"notes.txt": "kept"}))
+    with pytest.raises(ValueError, match="overlaps"):
         logs.harmonise_logs(spark, folder, folder)
-    assert (tmp_path / "logs" / "notes.txt").exists()
+    assert (tmp_path / "other" / "notes.txt").exists() and (tmp_path / "logs" / "notes.txt").exists()
 
 
 def test_long_files_read_in_splits_give_the_same_results(spark, tmp_path):
