@@ -9,14 +9,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rotorwake.functions.readings import finite_sql
-
 BYTE_ORDER_MARK = "\ufeff"
 
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _CELL = rf",({_QUOTED}(?=,|\z)|[^,]*+)"
-_DECIMAL = r"\A *+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+ *+\z"
-_NUMBER_LOOKALIKE = r"[\x00-\x1fdDfFpP](?<=[\x00-\x1f]|[\d.].)"
+_DECIMAL = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+"
+_NUMBER_CELL = rf'\A("?+) *+{_DECIMAL} *+\1\z'
 
 
 def split_lines(body: str) -> Column:
@@ -26,26 +24,21 @@ def split_lines(body: str) -> Column:
 
 
 def split_cells(line: str) -> Column:
-    """The cells of a line. Quotes around a whole cell hide commas; any other quote is plain text."""
-    unquoted = rf"""if(startswith(cell, '"') AND cell RLIKE r'\A{_QUOTED}\z',
-        replace(substring(cell, 2, length(cell) - 2), '""', '"'), cell)"""
+    """The cells of a line, with their quotes. Quotes around a whole cell hide commas; any other is plain text."""
     return F.expr(
-        f"""if(contains({line}, '"'),
-            transform(regexp_extract_all(concat(',', {line}), r'{_CELL}', 1), cell -> {unquoted}),
-            split({line}, ','))"""
+        f"""if(contains({line}, '"'), regexp_extract_all(concat(',', {line}), r'{_CELL}', 1), split({line}, ','))"""
     )
 
 
-def parse_numbers(cells: str, line: str) -> Column:
-    """An array of cells from `line` as doubles, with null for each that is no finite decimal.
+def unquote(cell: Column) -> Column:
+    """A cell without the quotes around it, within which a doubled quote stands for one."""
+    inside = F.replace(F.substring(cell, 2, F.length(cell) - 2), F.lit('""'), F.lit('"'))
+    return F.when(cell.startswith('"') & cell.rlike(rf"\A{_QUOTED}\z"), inside).otherwise(cell)
+
 
-    A cast also accepts `1d`, `0x1p3` and padding by tabs. Matching every cell against a pattern
-    would double the cost of a load, so that is kept for the rare lines that hold such text.
-    """
-    checked = f"transform({cells}, cell -> if(cell RLIKE r'{_DECIMAL}', cell, NULL))"
-    castable = f"if({line} RLIKE r'{_NUMBER_LOOKALIKE}', {checked}, {cells})"
-    doubles = f"transform({castable}, cell -> if(cell = '', NULL, try_cast(cell AS DOUBLE)))"
-    return F.expr(f"transform({doubles}, number -> {finite_sql('number')})")
+def parse_number(cell: str) -> Column:
+    """A cell as a double; null unless it is a decimal. A cast alone would also accept `1d`, `0x1p3` and `nan`."""
+    return F.expr(f"""CASE WHEN {cell} RLIKE r'{_NUMBER_CELL}' THEN double(replace({cell}, '"')) END""")
 
 
 def csv_line(columns: Sequence[str]) -> Column:

@@ -1,8 +1,12 @@
 """Control over how often an expensive expression is evaluated."""
 
-from pyspark.sql import Column
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_COLUMNS_PER_STEP = 6
+
 
 def once(value: Column) -> Column:
     """`value`, computed a single time per row however often later steps refer to it.
@@ -11,3 +15,15 @@ def once(value: Column) -> Column:
     would parse a line again for every field that is tested. It never moves one below a generator.
     """
     return F.explode(F.array(value))
+
+
+def with_columns_once(rows: DataFrame, values: Mapping[str, Column]) -> DataFrame:
+    """`withColumns` for many expensive new columns, each computed `once`.
+
+    They are added a few at a time. In one step their code would exceed the 8,000 bytes beyond which
+    the JVM does not compile a method, and run at a third of the speed.
+    """
+    named = [value.alias(name) for name, value in values.items()]
+    for start in range(0, len(named), _COLUMNS_PER_STEP):
+        rows = rows.select("*", F.inline(F.array(F.struct(*named[start : start + _COLUMNS_PER_STEP]))))
+    return rows

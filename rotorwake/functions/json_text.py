@@ -38,12 +38,10 @@ def _is_one_object(text: str) -> Column:
     value leaves that list intact.
     """
     listed = F.concat(F.lit("["), F.col(text), F.lit(f',{{"{_END_KEY}":"end"}}]'))
-    marks = F.transform(
-        F.from_json(listed, f"ARRAY<STRUCT<{_END_KEY}: STRING>>", _STRICT),
-        lambda item: F.when(item.isNotNull(), item[_END_KEY].eqNullSafe("end")),
-    )
+    marks = F.from_json(listed, f"ARRAY<STRUCT<{_END_KEY}: STRING>>", _STRICT)
+    intact = F.expr(f"array(named_struct('{_END_KEY}', string(NULL)), named_struct('{_END_KEY}', 'end'))")
     foreign_infinity = F.regexp_replace(text, _STRING, "").rlike(r"INF|\+Infinity")
-    return (marks == F.lit([False, True])) & ~foreign_infinity
+    return (marks == intact) & ~foreign_infinity
 
 
 def parse_any_object(text: str, keys: Sequence[str]) -> Column:

@@ -22,6 +22,11 @@ def finite(reading: str) -> Column:
     return F.expr(finite_sql(reading))
 
 
+def all_finite(readings: Iterable[str]) -> Column:
+    """Whether none of the readings is missing."""
+    return F.expr(" AND ".join(f"{finite_sql(reading)} IS NOT NULL" for reading in readings))
+
+
 def is_sentinel(distance: str) -> Column:
     """Whether a height or range is the device's code for "too near" or "too far"."""
     return F.expr(f"coalesce({distance} IN ({_SENTINEL_LIST}), false)")

@@ -3,15 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rotorwake.functions.file_names import is_log
+from rotorwake.functions.file_names import flight_id, is_log
 from rotorwake.operators import quality
 from rotorwake.operators.logs import newest_samples
+from rotorwake.operators.samples import whole_samples
 from rotorwake.schemas import SAMPLE_SCHEMA
 from rotorwake.sinks.incremental import KeyedTable
 from rotorwake.sinks.tables import write_table, write_text
 from rotorwake.sources.files import read_pages
 from rotorwake.sources.tables import read_archive
-from rotorwake.storage import require_apart
+from rotorwake.storage import materialise, require_apart
 
 _SAMPLE_KEY = ("flight_id", "elapsed_s")
 
@@ -29,12 +30,17 @@ def merge_logs(spark: SparkSession, archive_path: str, log_path: str, table_path
     """
     table = merged_archive(spark, table_path)
     if table.next_batch_id() == 0:
-        samples = read_archive(spark, archive_path).distinct()
-        table.upsert(samples.selectExpr("*", "0L AS merge_no", "false AS matched"), 0)
+        samples = whole_samples(read_archive(spark, archive_path))
+        table.start_with(samples.selectExpr("*", "0L AS merge_no", "false AS matched"))
 
-    merge_no = table.next_batch_id()
-    known = table.read().select(*_SAMPLE_KEY, F.lit(True).alias("matched"))
-    arrived = newest_samples(read_pages(spark, log_path, is_log())).join(known.hint("merge"), list(_SAMPLE_KEY), "left")
+    merge_no, pages = table.next_batch_id(), read_pages(spark, log_path, is_log())
+    # Only the archived flights that a log names are shuffled to look for matches.
+    known = (
+        table.read()
+        .join(pages.select(flight_id().alias("flight_id")).distinct(), "flight_id", "left_semi")
+        .select(*_SAMPLE_KEY, F.lit(True).alias("matched"))
+    )
+    arrived = newest_samples(pages).join(known.hint("merge"), list(_SAMPLE_KEY), "left")
     table.upsert(arrived.fillna({"matched": False}).withColumn("merge_no", F.lit(merge_no).cast("long")), merge_no)
 
     outcome = f"CASE WHEN merge_no < {merge_no} THEN 'kept' WHEN matched THEN 'matched' ELSE 'inserted' END"
@@ -47,9 +53,16 @@ def mask_archive(spark: SparkSession, archive_path: str, output_path: str) -> Da
     return write_table(quality.mask_sentinels(read_archive(spark, archive_path)), output_path)
 
 
-def export_archive(spark: SparkSession, archive_path: str, output_path: str, every_n: int = 1) -> DataFrame:
-    """Write every Nth sample of each flight as a line of JSON."""
+def export_archive(
+    spark: SparkSession, archive_path: str, output_path: str, every_n: int = 1, keep_rows: bool = False
+) -> DataFrame:
+    """Write every Nth sample of each flight as a line of JSON, and return the lines with their samples.
+
+    If they are going to be read, `keep_rows` stores them so that they are not computed a second time.
+    """
     require_apart(spark, output_path, archive_path)
     lines = quality.json_lines(read_archive(spark, archive_path), every_n)
+    if keep_rows:
+        lines = materialise(lines)
     write_text(lines.select("json_line"), output_path)
     return lines

@@ -14,7 +14,7 @@ from rotorwake.schemas import DEFAULT_LABELS, MetricLabel
 from rotorwake.sinks.tables import write_table
 from rotorwake.sources.files import read_files, read_pages
 from rotorwake.sources.tables import read_labels
-from rotorwake.storage import has_content, materialise, require_apart
+from rotorwake.storage import has_content, materialise_and_measure, require_apart
 
 log = logging.getLogger(__name__)
 
@@ -44,9 +44,10 @@ def chart_series(spark: SparkSession, folders: Sequence[str], labels_path: str |
     for folder in sorted(set(folders) - set(filled)):
         log.warning("%s has no data files", folder)
     pages, labels = read_pages(spark, filled), _labels(spark, labels_path)
-    check = materialise(series.folder_check(pages, labels))
-    folder_count, data_files = check.selectExpr("count(*)", "coalesce(sum(data_files), 0)").first()
-    log.info("found %d data files in %d folders", data_files, folder_count)
+    check, found = materialise_and_measure(
+        series.folder_check(pages, labels), folders=F.count("*"), data_files=F.sum("data_files")
+    )
+    log.info("found %d data files in %d folders", found["data_files"] or 0, found["folders"])
     warn_of_each(check.where("status <> 'ok' OR size(absent) > 0"), F.expr(_PROBLEM))
     return series.metric_series(pages, labels, check).orderBy("folder", "metric", "start_time")
 

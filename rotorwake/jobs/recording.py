@@ -8,19 +8,25 @@ from rotorwake.operators import recording
 from rotorwake.operators.landing import DEFAULT_RULE, LandingRule
 from rotorwake.sinks.named_files import write_flight_logs
 from rotorwake.sources.tables import read_polls
+from rotorwake.storage import materialise
 
 log = logging.getLogger(__name__)
 
 
-def _write_logs(numbered_polls: DataFrame, output_folder: str) -> DataFrame:
-    rows = recording.log_rows(numbered_polls)
+def _write_logs(rows: DataFrame, output_folder: str) -> None:
     log.info("wrote %d flight logs to %s", write_flight_logs(rows, output_folder), output_folder)
-    return rows.drop("row_no")
 
 
-def record_logs(spark: SparkSession, polls_path: str, output_folder: str) -> DataFrame:
-    """Write each run's polls as a 22-column CSV log, and return the rows."""
-    return _write_logs(recording.number_polls(read_polls(spark, polls_path)), output_folder)
+def record_logs(spark: SparkSession, polls_path: str, output_folder: str, keep_rows: bool = False) -> DataFrame:
+    """Write each run's polls as a 22-column CSV log, and return the rows.
+
+    If they are going to be read, `keep_rows` stores them so that they are not computed a second time.
+    """
+    rows = recording.log_rows(recording.number_polls(read_polls(spark, polls_path)))
+    if keep_rows:
+        rows = materialise(rows)
+    _write_logs(rows, output_folder)
+    return rows.drop("row_no")
 
 
 def record_logs_until_stop(
@@ -34,7 +40,7 @@ def record_logs_until_stop(
     hold_s: float = DEFAULT_RULE.hold_s,
 ) -> DataFrame:
     """Log each run until its time limit, if any, or until the drone has landed; return why each stopped."""
-    polls = read_polls(spark, polls_path)
     rule = LandingRule(max_height_cm, max_speed_cms, hold_s) if stop_when_landed else None
-    _write_logs(recording.polls_until_stop(polls, time_limit_s, rule), output_folder)
-    return recording.stop_report(polls, time_limit_s, rule)
+    polls = recording.polls_until_stop(read_polls(spark, polls_path), time_limit_s, rule)
+    _write_logs(recording.log_rows(polls.where("NOT overdue")), output_folder)
+    return recording.stop_report(polls)

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rotorwake.functions.readings import finite
-from rotorwake.operators.joins import join_lookup
 from rotorwake.operators.samples import distinct_samples
+from rotorwake.operators.skew import join_lookup
 from rotorwake.schemas import ACCELERATION
 
 MIN_SAMPLES = 30

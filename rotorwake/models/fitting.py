@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rotorwake.operators.samples import FLIGHTS
+from rotorwake.session import shuffle_partitions
 from rotorwake.storage import materialise
 
 # Flights whose id ends in one of these are never learned from, so they can score a model.
@@ -33,8 +33,8 @@ def fit_and_predict(samples: DataFrame, estimator: Estimator) -> DataFrame:
     training = samples.where("NOT held_out AND label IS NOT NULL")
     if training.isEmpty():
         return samples.withColumn("prediction", F.lit(None).cast("double"))
-    partitions = int(samples.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    training = training.repartition(partitions, *FLIGHTS.block_keys).sortWithinPartitions("elapsed_s", "flight_id")
+    key = ("elapsed_s", "flight_id")
+    training = training.repartition(shuffle_partitions(samples.sparkSession), *key).sortWithinPartitions(*key)
     return estimator.fit(training.select("features", "label")).transform(samples)
 
 

@@ -1,12 +1,12 @@
 """The flight state learned from the sensors, for logs and samples that lack it."""
 
 from pyspark.ml.classification import DecisionTreeClassifier
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from rotorwake.functions.readings import finite, positive, true_distance
 from rotorwake.models.fitting import clamp, fit_and_predict
-from rotorwake.operators.samples import FLIGHTS, drop_margin, samples_with_margin
+from rotorwake.operators.samples import drop_margin, samples_with_margin
 from rotorwake.schemas import FLIGHT_STATES, SENTINELS
 
 _NEAR_MS = 1_200
@@ -16,9 +16,9 @@ _MISSING = -1e6
 _LIMIT = 1e5
 
 
-def _inputs() -> list[Column]:
+def _inputs(in_flight: WindowSpec) -> list[Column]:
     def mean(name: str, from_ms: int, to_ms: int) -> Column:
-        return F.avg(name).over(FLIGHTS.in_block.rangeBetween(from_ms, to_ms))
+        return F.avg(name).over(in_flight.rangeBetween(from_ms, to_ms))
 
     height, battery = F.col("height"), F.col("battery")
     return [
@@ -55,13 +55,13 @@ def learn_flight_state(archive: DataFrame, max_depth: int = 8) -> DataFrame:
         **{name: clamp(reading, -_LIMIT, _LIMIT) for name, reading in readings.items()},
     )
     states = F.lit(list(FLIGHT_STATES))
-    described = samples.select(
-        *FLIGHTS.block_keys,
-        "ms",
+    described = samples.rows.select(
+        "flight_id",
+        "in_margin",
         "elapsed_s",
         "known_state",
         (F.array_position(states, F.col("known_state")) - 1.0).alias("label"),
-        F.array(*(F.coalesce(value, F.lit(_MISSING)) for value in _inputs())).alias("inputs"),
+        F.array(*(F.coalesce(value, F.lit(_MISSING)) for value in _inputs(samples.in_block))).alias("inputs"),
     )
     predicted = fit_and_predict(drop_margin(described), DecisionTreeClassifier(maxDepth=max_depth, maxBins=64, seed=1))
     return predicted.select(

@@ -9,8 +9,8 @@ from rotorwake.functions.readings import finite, shortest_turn, true_distance
 from rotorwake.models.clustering import fit_clusters
 from rotorwake.models.fitting import clamp
 from rotorwake.operators.motion import BREAK_MS
-from rotorwake.operators.samples import FLIGHTS, drop_margin, samples_with_margin
-from rotorwake.operators.timeline import run_no
+from rotorwake.operators.samples import drop_margin, samples_with_margin
+from rotorwake.operators.timeline import Timeline, run_no
 from rotorwake.schemas import FLYING, LANDING, TAKING_OFF
 from rotorwake.storage import materialise
 
@@ -35,7 +35,7 @@ def _name(centre: Sequence[float]) -> str:
     return " with ".join(words) or ("cruise" if centre[-1] >= _NAMED_FROM / 2 else "hover")
 
 
-def _slices(archive: DataFrame) -> DataFrame:
+def _slices(archive: DataFrame) -> Timeline:
     """The mean rates of climbing, turning and moving in each two seconds in the air."""
     in_air = F.coalesce(F.col("state").isin(TAKING_OFF, FLYING, LANDING), true_distance("height_cm") > _AIRBORNE_CM)
     samples = samples_with_margin(
@@ -45,17 +45,17 @@ def _slices(archive: DataFrame) -> DataFrame:
         yaw=finite("angle_yaw_deg"),
         speed=F.when(F.col("speed_cms").between(0.0, _TOP_SPEED_CMS), F.col("speed_cms")),
     )
-    before = {name: F.lag(name).over(FLIGHTS.in_block) for name in ("ms", "height", "yaw")}
+    before = {name: F.lag(name).over(samples.in_block) for name in ("ms", "height", "yaw")}
     step_s = F.when(F.col("ms") - before["ms"] <= BREAK_MS, (F.col("ms") - before["ms"]) / 1000)
-    rates = samples.withColumns(
+    rates = samples.rows.withColumns(
         {
             "climb": (F.col("height") - before["height"]) / step_s,
             "turn": shortest_turn(before["yaw"], F.col("yaw")) / step_s,
         }
     )
-    return (
+    slices = (
         drop_margin(rates)
-        .groupBy(*FLIGHTS.block_keys, F.expr(f"ms DIV {SLICE_MS} * {SLICE_MS} AS ms"))
+        .groupBy(*samples.block_keys, F.expr(f"ms DIV {SLICE_MS} * {SLICE_MS} AS ms"))
         .agg(
             F.expr("min(elapsed_s) AS start_s"),
             F.expr("max(elapsed_s) AS end_s"),
@@ -66,6 +66,7 @@ def _slices(archive: DataFrame) -> DataFrame:
         )
         .dropna(how="all", subset=list(_MOTIONS))
     )
+    return samples.with_rows(materialise(slices))
 
 
 def discover_manoeuvres(archive: DataFrame, kinds: int = 8) -> DataFrame:
@@ -77,11 +78,13 @@ def discover_manoeuvres(archive: DataFrame, kinds: int = 8) -> DataFrame:
         F.coalesce(clamp(F.col(name) / brisk, -_CAPPED_AT, _CAPPED_AT), F.lit(0.0))
         for name, (brisk, _, _) in _MOTIONS.items()
     ]
-    slices, centres = fit_clusters(materialise(_slices(archive)), features, kinds, tolerance=0.02)
+    slices = _slices(archive)
+    clustered, centres = fit_clusters(slices.rows, features, kinds, tolerance=0.02)
     ends = F.expr(f"before.cluster <> point.cluster OR point.ms - before.ms > {SLICE_MS}")
     names = F.lit([_name(centre) for centre in centres]).cast("array<string>")
     return (
-        FLIGHTS.scan(FLIGHTS.gather(slices), point=F.struct("ms", "cluster"), occurrence_no=run_no(ends))
+        slices.with_rows(clustered)
+        .scan(point=F.struct("ms", "cluster"), occurrence_no=run_no(ends))
         .groupBy("flight_id", "occurrence_no", F.col("cluster").alias("manoeuvre_id"))
         .agg(
             F.get(names, F.min("cluster")).alias("manoeuvre"),

@@ -1,12 +1,12 @@
 """Height where the range sensor failed, and the battery level half a minute ahead."""
 
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from rotorwake.functions.readings import finite, positive, true_distance
 from rotorwake.models.fitting import clamp, fit_and_predict
-from rotorwake.operators.samples import FLIGHTS, drop_margin, samples_with_margin
+from rotorwake.operators.samples import drop_margin, samples_with_margin
 from rotorwake.schemas import FLYING, READY
 
 FORECAST_MS = 30_000
@@ -30,16 +30,16 @@ def learn_missing_height(archive: DataFrame) -> DataFrame:
         z=clamp(F.col("rel_z"), -_CEILING_CM, _CEILING_CM),
         grounded=F.col("state").eqNullSafe(READY).cast("double"),
     )
-    steady_z = F.avg("z").over(FLIGHTS.in_block.rangeBetween(-1_000, 1_000))
-    described = drop_margin(samples.withColumn("inputs", F.array("z", steady_z, "grounded"))).drop("z", "grounded")
-    return fit_and_predict(described, _least_squares()).selectExpr(
+    steady_z = F.avg("z").over(samples.in_block.rangeBetween(-1_000, 1_000))
+    described = samples.rows.withColumn("inputs", F.array("z", steady_z, "grounded")).drop("z", "grounded")
+    return fit_and_predict(drop_margin(described), _least_squares()).selectExpr(
         "flight_id", "elapsed_s", "held_out", "label AS known_height_cm", "round(prediction, 3) AS predicted_height_cm"
     )
 
 
-def _recent_drain(history_ms: int) -> list[Column]:
+def _recent_drain(in_flight: WindowSpec, history_ms: int) -> list[Column]:
     """The charge lost since its highest level within `history_ms`, and how much of that time is on record."""
-    history = FLIGHTS.in_block.rangeBetween(-history_ms, 0)
+    history = in_flight.rangeBetween(-history_ms, 0)
     lost = F.max("battery_percent").over(history) - F.col("battery_percent")
     return [clamp(lost, 0.0, 100.0), (F.col("ms") - F.min("ms").over(history)) / history_ms]
 
@@ -52,13 +52,10 @@ def learn_battery_forecast(archive: DataFrame) -> DataFrame:
     airborne = archive.where((F.col("state") == FLYING) & positive("battery_percent").isNotNull())
     samples = samples_with_margin(airborne, max(FORECAST_MS + FORECAST_SLACK_MS, *_HISTORIES_MS), "battery_percent")
     now = F.col("battery_percent")
-    later = F.first(now).over(FLIGHTS.in_block.rangeBetween(FORECAST_MS, FORECAST_MS + FORECAST_SLACK_MS))
-    described = samples.withColumns(
-        {
-            "battery_later": F.when(later <= now, later),
-            "inputs": F.array(*(value for history_ms in _HISTORIES_MS for value in _recent_drain(history_ms))),
-        }
-    ).withColumn("label", clamp(now - F.col("battery_later"), 0.0, 100.0))
+    later = F.first(now).over(samples.in_block.rangeBetween(FORECAST_MS, FORECAST_MS + FORECAST_SLACK_MS))
+    inputs = F.array(*(value for history_ms in _HISTORIES_MS for value in _recent_drain(samples.in_block, history_ms)))
+    described = samples.rows.withColumns({"battery_later": F.when(later <= now, later), "inputs": inputs})
+    described = described.withColumn("label", clamp(now - F.col("battery_later"), 0.0, 100.0))
     return fit_and_predict(drop_margin(described), _least_squares()).select(
         "flight_id",
         "elapsed_s",

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rotorwake.operators.recurrence import Numbers, recur
-from rotorwake.operators.samples import FLIGHTS, ordered_samples
+from rotorwake.operators.samples import ordered_samples
 from rotorwake.operators.timeline import previous, previous_max, row_no
 from rotorwake.storage import materialise
 
@@ -22,7 +22,8 @@ def cadence_report(archive: DataFrame, period_ms: int = PERIOD_MS, jitter_ms: in
     late = f"FILTER (WHERE gap_ms > {period_ms + jitter_ms})"
     duration_s = "(max(ms) - min(ms)) / 1000D"
     return (
-        FLIGHTS.scan(ordered_samples(archive), ms_before=previous("ms"))
+        ordered_samples(archive)
+        .scan(ms_before=previous("ms"))
         .withColumn("gap_ms", F.expr("ms - ms_before"))
         .groupBy("flight_id")
         .agg(
@@ -88,11 +89,11 @@ def schedule_resets(archive: DataFrame, period_ms: int = PERIOD_MS, jitter_ms: i
     Only a sample that has slipped further than all before it can be one. The others, nearly all of
     a healthy flight, are filtered out before the sequential part.
     """
-    numbered = FLIGHTS.scan(ordered_samples(archive), row_no=row_no())
-    slipped = numbered.withColumn("slip", F.expr(f"ms - {period_ms} * row_no"))
-    candidates = FLIGHTS.scan(slipped, worst=previous_max("slip")).where("worst IS NULL OR slip > worst")
-    candidates = materialise(candidates.select(*FLIGHTS.block_keys, "ms", "slip"))
-    return recur(candidates, FLIGHTS, ["ms", "slip"], _Schedule(jitter_ms)).selectExpr(
+    samples = ordered_samples(archive)
+    slipped = samples.scan(row_no=row_no()).withColumn("slip", F.expr(f"ms - {period_ms} * row_no"))
+    candidates = samples.with_rows(slipped).scan(worst=previous_max("slip")).where("worst IS NULL OR slip > worst")
+    candidates = materialise(candidates.select(*samples.block_keys, "ms", "slip"))
+    return recur(samples.with_rows(candidates), ["ms", "slip"], _Schedule(jitter_ms)).selectExpr(
         "flight_id",
         "reset_no",
         "ms / 1000D AS elapsed_s",

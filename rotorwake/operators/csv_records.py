@@ -10,18 +10,19 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rotorwake.functions.csv_text import parse_numbers, split_cells, split_lines
-from rotorwake.functions.evaluation import once
+from rotorwake.functions.csv_text import parse_number, split_cells, split_lines, unquote
+from rotorwake.functions.evaluation import once, with_columns_once
+from rotorwake.functions.readings import finite_sql
 from rotorwake.operators.timeline import BLOCK, Timeline, earliest, running_sum
 
 _LINES_PER_PAGE = 10_000
-_PAGES = Timeline(keys=("file_path",), order=("page_no",))
 
 # Output column -> the header names that can supply it, the preferred one first.
 Bindings = Mapping[str, Sequence[str]]
 
 
 def by_own_name(names: Sequence[str]) -> dict[str, tuple[str, ...]]:
+    """Bindings for columns that are called in the header what they are called in the result."""
     return {name: (name,) for name in names}
 
 
@@ -41,11 +42,12 @@ def pages_of_lines(lines: DataFrame) -> DataFrame:
     pages = (
         lines.where("line <> ''")
         .withColumnRenamed("split_start", BLOCK)
-        .repartition(*_PAGES.block_keys)
-        .groupBy(*_PAGES.block_keys, "modified_at", F.expr(f"place DIV {_LINES_PER_PAGE} AS page_no"))
+        .repartition("file_path", BLOCK)
+        .groupBy("file_path", BLOCK, "modified_at", F.expr(f"place DIV {_LINES_PER_PAGE} AS page_no"))
         .agg(F.expr("sort_array(collect_list(struct(place, line))).line AS lines"))
     )
-    placed = _PAGES.scan(pages, header_line=earliest(F.expr("lines[0]")), lines_so_far=running_sum(F.size("lines")))
+    files = Timeline(pages, ("file_path",), ("page_no",), is_split=F.lit(True))
+    placed = files.scan(header_line=earliest(F.expr("lines[0]")), lines_so_far=running_sum(F.size("lines")))
     return placed.selectExpr(
         "file_path",
         "modified_at",
@@ -56,7 +58,8 @@ def pages_of_lines(lines: DataFrame) -> DataFrame:
 
 
 def header_names() -> Column:
-    return split_cells("header_line")
+    """The names in a page's header, in order."""
+    return F.transform(split_cells("header_line"), unquote)
 
 
 def is_first_page() -> Column:
@@ -83,18 +86,19 @@ def to_records(pages: DataFrame, text: Bindings, numbers: Bindings) -> DataFrame
     """
     records = (
         pages.withColumn("header", header_names())
-        .withColumns({"text_at": _cell_indexes(text), "numbers_at": _cell_indexes(numbers)})
+        .withColumn("cell_at", _cell_indexes({**text, **numbers}))
         .select("*", F.posexplode_outer("lines").alias("line_index", "line"))
         .where("line IS NOT NULL")
         .withColumn("cells", once(split_cells("line")))
-        .withColumn("numbers", once(parse_numbers("transform(numbers_at, at -> get(cells, at))", "line")))
     )
-    return records.selectExpr(
+    cells = {name: f"get(cells, cell_at[{place}])" for place, name in enumerate([*text, *numbers])}
+    values = {name: unquote(F.expr(cell)) if name in text else parse_number(cell) for name, cell in cells.items()}
+    return with_columns_once(records, values).selectExpr(
         *(name for name in pages.columns if name != "lines"),
         "records_before + line_index + 1 AS record_no",
         "header",
         "line",
         "cells",
-        *(f"nullif(get(cells, text_at[{index}]), '') AS {name}" for index, name in enumerate(text)),
-        *(f"numbers[{index}] AS {name}" for index, name in enumerate(numbers)),
+        *(f"nullif({name}, '') AS {name}" for name in text),
+        *(f"{finite_sql(name)} AS {name}" for name in numbers),
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rotorwake.functions.readings import finite, positive, true_distance, vector_length
-from rotorwake.operators.samples import FLIGHTS, drop_margin, ordered_samples, samples_with_margin
+from rotorwake.operators.samples import drop_margin, ordered_samples, samples_with_margin
 from rotorwake.operators.timeline import latest, previous, run_no
 from rotorwake.schemas import ACCELERATION, FLYING, LANDING, READY
 
@@ -13,7 +13,7 @@ def flight_phases(archive: DataFrame) -> DataFrame:
     """The runs of one state in each flight. A phase ends where the next starts; null states are skipped."""
     samples = ordered_samples(archive.where("state IS NOT NULL"), "state", height=true_distance("height_cm"))
     changes = F.expr("before.state <> point.state")
-    numbered = FLIGHTS.scan(samples, point=F.struct("state"), own_phase=run_no(changes))
+    numbered = samples.scan(point=F.struct("state"), own_phase=run_no(changes))
     # The sample that starts a phase is also handed to the phase before, to tell it how it ends.
     phases = F.when(changes, F.expr("array(own_phase, own_phase - 1)")).otherwise(F.array("own_phase"))
     own, following = "FILTER (WHERE own_phase = phase_no)", "FILTER (WHERE own_phase > phase_no)"
@@ -40,7 +40,7 @@ def battery_discharges(archive: DataFrame, swap_points: float = 10.0, pause_ms:
     is_new = (F.expr("point.battery - before.battery") >= swap_points) | (F.expr("point.ms - before.ms") > pause_ms)
     samples = ordered_samples(airborne, battery=F.col("battery_percent"))
     return (
-        FLIGHTS.scan(samples, point=F.struct("ms", "battery"), discharge_no=run_no(is_new))
+        samples.scan(point=F.struct("ms", "battery"), discharge_no=run_no(is_new))
         .groupBy("flight_id", "discharge_no")
         .agg(
             F.count("*").alias("samples"),
@@ -58,7 +58,7 @@ def obstacle_approaches(archive: DataFrame, near_cm: float = 30.0, clear_cm: flo
     samples = ordered_samples(archive.where(positive("front_range_cm").isNotNull()), "front_range_cm")
     distance, ms = F.col("front_range_cm"), F.col("ms")
     is_clear = distance >= clear_cm
-    marked = FLIGHTS.scan(samples, near_ms=latest(F.when(distance < near_cm, ms)), clear_ms=previous(F.when(is_clear, ms)))
+    marked = samples.scan(near_ms=latest(F.when(distance < near_cm, ms)), clear_ms=previous(F.when(is_clear, ms)))
     # An episode's samples, and the one that clears it, share the clear reading that came before it.
     return (
         marked.where("near_ms > coalesce(clear_ms, -1)")
@@ -77,9 +77,10 @@ def obstacle_approaches(archive: DataFrame, near_cm: float = 30.0, clear_cm: flo
 def touchdowns(archive: DataFrame, reach_ms: int = 1_000) -> DataFrame:
     """Each change from landing to ready, with the greatest acceleration within `reach_ms` of it."""
     samples = samples_with_margin(archive, reach_ms, "state", accel=vector_length(map(finite, ACCELERATION)))
-    peaks = samples.withColumn("peak", F.max("accel").over(FLIGHTS.in_block.rangeBetween(-reach_ms, reach_ms)))
+    peaks = samples.rows.withColumn("peak", F.max("accel").over(samples.in_block.rangeBetween(-reach_ms, reach_ms)))
     return (
-        FLIGHTS.scan(drop_margin(peaks), was_landing=previous(F.col("state") == LANDING))
+        samples.with_rows(drop_margin(peaks))
+        .scan(was_landing=previous(F.col("state") == LANDING))
         .where((F.col("state") == READY) & F.col("was_landing") & F.isnotnull("peak"))
         .selectExpr("flight_id", "elapsed_s AS touchdown_s", "round(peak, 6) AS peak_accel")
     )

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from rotorwake.functions.readings import finite
 from rotorwake.functions.times import has_lasted
-from rotorwake.operators.samples import FLIGHTS, ordered_samples
-from rotorwake.operators.timeline import Running, Timeline, row_no, run_start
+from rotorwake.operators.samples import ordered_samples
+from rotorwake.operators.timeline import Running, Timeline, previous_max, row_no, run_start
 from rotorwake.schemas import LOG_COLUMNS
 
 
@@ -26,9 +26,7 @@ class LandingRule:
 DEFAULT_RULE = LandingRule()
 
 
-def sustained(
-    rows: DataFrame, timeline: Timeline, condition: str, seconds: str, hold_s: float, **running: Running
-) -> DataFrame:
+def sustained(timeline: Timeline, condition: str, seconds: str, hold_s: float, **running: Running) -> DataFrame:
     """Find where the boolean column `condition` has held for `hold_s` on consecutive rows.
 
     Adds `since`, a struct with the order columns and `seconds` of the row at which the condition
@@ -37,21 +35,27 @@ def sustained(
     """
     point = F.struct(*dict.fromkeys((*timeline.order, seconds, condition)))
     changes = F.col(f"before.{condition}") != F.col(f"point.{condition}")
-    marked = timeline.scan(rows, point=point, since=run_start(changes), **running)
+    marked = timeline.scan(point=point, since=run_start(changes), **running)
     held = has_lasted(F.col(f"since.{seconds}"), F.col(seconds), hold_s)
     return marked.withColumn("sustained", F.col(condition) & held)
 
 
-def _marked(archive: DataFrame, rule: LandingRule) -> DataFrame:
-    samples = ordered_samples(archive, landed=rule.is_landed(finite("height_cm"), finite("speed_cms")))
-    return sustained(samples, FLIGHTS, "landed", "elapsed_s", rule.hold_s, row_no=row_no())
+def until_sustained(timeline: Timeline, condition: str, seconds: str, hold_s: float, **running: Running) -> DataFrame:
+    """The rows of `sustained` up to and including each key's first sustained one; all if it has none."""
+    marked = timeline.with_rows(sustained(timeline, condition, seconds, hold_s, **running))
+    return marked.scan(ended=previous_max("sustained")).where("ended IS NOT TRUE").drop("ended")
+
+
+def _sample_is_landed(rule: LandingRule) -> Column:
+    return rule.is_landed(finite("height_cm"), finite("speed_cms"))
 
 
 def landing_triggers(archive: DataFrame, rule: LandingRule = DEFAULT_RULE) -> DataFrame:
     """Per flight, the first sample at which the rule is met, and how many samples lie up to and after it."""
+    samples = ordered_samples(archive, landed=_sample_is_landed(rule))
     kept = "coalesce(min(row_no) FILTER (WHERE sustained), count(*))"
     return (
-        _marked(archive, rule)
+        sustained(samples, "landed", "elapsed_s", rule.hold_s, row_no=row_no())
         .groupBy("flight_id")
         .agg(
             F.expr("min(since.elapsed_s) FILTER (WHERE sustained) AS landed_since_s"),
@@ -63,14 +67,8 @@ def landing_triggers(archive: DataFrame, rule: LandingRule = DEFAULT_RULE) -> Da
 
 
 def truncate_after_landing(archive: DataFrame, rule: LandingRule = DEFAULT_RULE) -> DataFrame:
-    """Each flight up to and including its trigger; whole if it has none.
-
-    The triggers are found on three columns, so the full rows are shuffled once and never sorted.
-    """
-    triggers = FLIGHTS.key_minimum(_marked(archive, rule), F.when(F.col("sustained"), F.col("ms")), "trigger_ms")
-    samples = ordered_samples(archive, *(name for name in LOG_COLUMNS if name != "elapsed_s"))
-    return (
-        FLIGHTS.attach(samples, triggers)
-        .where("trigger_ms IS NULL OR ms <= trigger_ms")
-        .selectExpr("flight_id", *LOG_COLUMNS, "ms <=> trigger_ms AS is_trigger")
-    )
+    """Each flight up to and including its trigger; whole if it has none."""
+    # Packed into one struct, the log columns pass through each window as a single block of bytes.
+    samples = ordered_samples(archive, landed=_sample_is_landed(rule), logged=F.struct(*LOG_COLUMNS))
+    kept = until_sustained(samples, "landed", "elapsed_s", rule.hold_s)
+    return kept.select("flight_id", "logged.*", F.col("sustained").alias("is_trigger"))

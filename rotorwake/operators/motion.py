@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rotorwake.functions.readings import finite, finite_sql, shortest_turn, true_distance, vector_length
-from rotorwake.operators.samples import FLIGHTS, ordered_samples
-from rotorwake.operators.timeline import earliest, previous, step_sum
+from rotorwake.functions.readings import all_finite, finite, shortest_turn, true_distance, vector_length
+from rotorwake.operators.samples import ordered_samples
+from rotorwake.operators.timeline import Timeline, earliest, previous, step_sum
 from rotorwake.schemas import POSITION
 
 # A longer pause between two readings is a break in the record, which nothing bridges.
@@ -17,41 +17,34 @@ def _reading(name: str) -> Column:
     return F.when(F.isnotnull(name), F.struct("ms", F.col(name).alias("value")))
 
 
-def with_rates(samples: DataFrame) -> DataFrame:
-    """Add `climb_cms`, `turn_rate_dps` and `unwrapped_yaw_deg` to ordered samples with `height` and `yaw`.
+def kinematics(archive: DataFrame) -> DataFrame:
+    """Climb rate, turn rate and a heading that does not wrap, for every sample.
 
-    Each reading is compared with the previous non-null one, however long ago that was.
+    Each valid reading is compared with the previous valid one, however long ago that was.
     """
     turn = shortest_turn(F.col("before.value"), F.col("point.value"))
-    steps = FLIGHTS.scan(
-        samples,
+    steps = ordered_samples(archive, height=true_distance("height_cm"), yaw=finite("angle_yaw_deg")).scan(
         point=_reading("yaw"),
         heading=step_sum(F.coalesce(turn, "point.value")),
         height_before=previous(_reading("height")),
     )
     return steps.select(
-        *samples.columns,
+        "flight_id",
+        "elapsed_s",
         F.expr("(height - height_before.value) / ((ms - height_before.ms) / 1000D) AS climb_cms"),
         (turn / F.expr("(ms - before.ms) / 1000D")).alias("turn_rate_dps"),
         F.expr("if(yaw IS NULL, NULL, heading) AS unwrapped_yaw_deg"),
     )
 
 
-def kinematics(archive: DataFrame) -> DataFrame:
-    """Climb rate, turn rate and a heading that does not wrap, for every sample."""
-    samples = ordered_samples(archive, height=true_distance("height_cm"), yaw=finite("angle_yaw_deg"))
-    return with_rates(samples).select("flight_id", "elapsed_s", "climb_cms", "turn_rate_dps", "unwrapped_yaw_deg")
-
-
 def resample(archive: DataFrame, step_ms: int = 500, bridge_ms: int = BREAK_MS) -> DataFrame:
     """Height and battery on multiples of `step_ms`, interpolated between readings up to `bridge_ms` apart."""
     readings = {
         "height_cm": true_distance("height_cm"),
         "battery_percent": F.nullif(finite("battery_percent"), F.lit(0.0)),
     }
-    samples = FLIGHTS.scan(
-        ordered_samples(archive, **readings), **{f"{name}_before": previous(_reading(name)) for name in readings}
-    )
+    predecessors = {f"{name}_before": previous(_reading(name)) for name in readings}
+    samples = ordered_samples(archive, **readings).scan(**predecessors)
     by_sensor = ", ".join(f"'{name}', {name}, {name}_before" for name in readings)
     # Each reading supplies the grid points after its predecessor, up to its own time.
     first_point = f"if(ms - before.ms <= {bridge_ms}, before.ms + {step_ms}, ms + {step_ms - 1}) DIV {step_ms}"
@@ -71,9 +64,9 @@ def resample(archive: DataFrame, step_ms: int = 500, bridge_ms: int = BREAK_MS)
     )
 
 
-def path_points(archive: DataFrame) -> DataFrame:
+def path_points(archive: DataFrame) -> Timeline:
     """The ordered samples that have a full position."""
-    return ordered_samples(archive.where(" AND ".join(f"{finite_sql(axis)} IS NOT NULL" for axis in POSITION)), *POSITION)
+    return ordered_samples(archive.where(all_finite(POSITION)), *POSITION)
 
 
 def path_distance(archive: DataFrame, break_ms: int = BREAK_MS) -> DataFrame:
@@ -85,7 +78,8 @@ def path_distance(archive: DataFrame, break_ms: int = BREAK_MS) -> DataFrame:
     point = F.struct("ms", *POSITION)
     is_break = F.expr(f"ms - before.ms > {break_ms}")
     return (
-        FLIGHTS.scan(path_points(archive), before=previous(point), origin=earliest(point))
+        path_points(archive)
+        .scan(before=previous(point), origin=earliest(point))
         .withColumn("radius", distance_from("origin"))
         .groupBy("flight_id")
         .agg(

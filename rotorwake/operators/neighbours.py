@@ -12,7 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rotorwake.operators.joins import join_lookup
+from rotorwake.operators.skew import join_lookup
 from rotorwake.storage import materialise
 
 CELL_CAPACITY = 2_048

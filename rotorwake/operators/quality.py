@@ -6,7 +6,13 @@ from pyspark.sql import functions as F
 from rotorwake.functions.json_text import json_object
 from rotorwake.functions.readings import finite, first_available, is_sentinel, planar_speed, total, true_distance, valid
 from rotorwake.functions.times import parse_instant, utc_day, utc_offset_minutes
-from rotorwake.operators.samples import FLIGHTS, distinct_samples, drop_margin, ordered_samples, samples_with_margin
+from rotorwake.operators.samples import (
+    distinct_samples,
+    drop_margin,
+    ordered_samples,
+    samples_with_margin,
+    whole_samples,
+)
 from rotorwake.operators.timeline import previous, row_no, run_start
 from rotorwake.schemas import COLOR_COLUMNS, FLYING, LOG_COLUMNS, RANGE_SENSORS, SENSORS, TEXT_COLUMNS, UNKNOWN_COLOR
 
@@ -25,7 +31,7 @@ def mask_sentinels(archive: DataFrame) -> DataFrame:
     cleaned = {name: valid(name) for name in SENSORS}
     cleaned |= {name: F.nullif(name, F.lit(UNKNOWN_COLOR)) for name in COLOR_COLUMNS}
     cleaned["masked_count"] = total(flag.cast("int") for flag in masked)
-    return archive.select("flight_id", *LOG_COLUMNS).distinct().withColumns(cleaned)
+    return whole_samples(archive).withColumns(cleaned)
 
 
 def json_lines(archive: DataFrame, every_n: int = 1) -> DataFrame:
@@ -34,7 +40,7 @@ def json_lines(archive: DataFrame, every_n: int = 1) -> DataFrame:
         raise ValueError(f"every_n must be at least 1, not {every_n}")
     samples = ordered_samples(archive, *TEXT_COLUMNS, **{name: finite(name) for name in SENSORS})
     return (
-        FLIGHTS.scan(samples, row_no=row_no())
+        samples.scan(row_no=row_no())
         .where(F.col("row_no") % every_n == 0)
         .select("flight_id", "row_no", "elapsed_s", json_object(LOG_COLUMNS).alias("json_line"))
     )
@@ -57,10 +63,11 @@ def speed_consistency(archive: DataFrame, tolerance_cms: float = SPEED_TOLERANCE
 def clock_drift(archive: DataFrame, jump_ms: int = CLOCK_JUMP_MS) -> DataFrame:
     """Per flight, how its wall clock moved against its elapsed time: in total, and in sudden jumps."""
     samples = ordered_samples(archive, time=parse_instant("ts_iso"), utc_offset=utc_offset_minutes("ts_iso"))
-    skewed = samples.withColumn("skew_ms", F.expr("floor((unix_micros(time) + 500) / 1000D) - ms"))
+    skewed = samples.rows.withColumn("skew_ms", F.expr("floor((unix_micros(time) + 500) / 1000D) - ms"))
     timed = "FILTER (WHERE time IS NOT NULL)"
     return (
-        FLIGHTS.scan(skewed, skew_before=previous("skew_ms"))
+        samples.with_rows(skewed)
+        .scan(skew_before=previous("skew_ms"))
         .groupBy("flight_id")
         .agg(
             F.count_if(F.isnull("time")).alias("untimed"),
@@ -88,7 +95,7 @@ def sensor_health(archive: DataFrame) -> DataFrame:
         for name, reading in zip(SENSORS, map(valid, SENSORS))
     ]
     return (
-        samples.groupBy("flight_id", "utc_day")
+        samples.rows.groupBy("flight_id", "utc_day")
         .agg(F.count("*").alias("samples"), F.array(*health).alias("health"))
         .selectExpr("utc_day", "samples", "inline_outer(health)")
         .groupBy("utc_day", "sensor")
@@ -109,8 +116,7 @@ def stuck_sensor_runs(archive: DataFrame, min_samples: int = 10) -> DataFrame:
         raise ValueError(f"min_samples must be at least 2, not {min_samples}")
     sensors, flying = STUCK_CHECKED_SENSORS, F.col("state") == FLYING
     repeats = {name: f"coalesce(before.{name} = point.{name}, false)" for name in sensors}
-    steps = FLIGHTS.scan(
-        ordered_samples(archive, **{name: F.when(flying, valid(name)) for name in sensors}),
+    steps = ordered_samples(archive, **{name: F.when(flying, valid(name)) for name in sensors}).scan(
         point=F.struct("elapsed_s", *sensors),
         **{f"{name}_since": run_start(F.expr(f"NOT {repeats[name]}"), "elapsed_s") for name in sensors},
     )
@@ -130,9 +136,9 @@ def height_spikes(
 ) -> DataFrame:
     """Heights more than `jump_cm` from the median of the heights within `reach_ms` of them."""
     samples = samples_with_margin(archive.where(true_distance("height_cm").isNotNull()), reach_ms, "height_cm")
-    around = F.collect_list("height_cm").over(FLIGHTS.in_block.rangeBetween(-reach_ms, reach_ms))
+    around = F.collect_list("height_cm").over(samples.in_block.rangeBetween(-reach_ms, reach_ms))
     return (
-        drop_margin(samples.withColumn("around", around))
+        drop_margin(samples.rows.withColumn("around", around))
         .where(F.size("around") >= min_neighbours)
         .where(F.array_max("around") - F.array_min("around") > jump_cm)
         .withColumn("around", F.sort_array("around"))

@@ -7,8 +7,8 @@ from rotorwake.functions.file_names import flight_id_at
 from rotorwake.functions.readings import finite, first_available, planar_speed
 from rotorwake.functions.times import epoch_seconds, has_lasted, iso_text
 from rotorwake.operators.events import event_payload
-from rotorwake.operators.landing import DEFAULT_RULE, LandingRule, sustained
-from rotorwake.operators.timeline import BLOCK, Running, Timeline, earliest, row_no
+from rotorwake.operators.landing import DEFAULT_RULE, LandingRule, until_sustained
+from rotorwake.operators.timeline import Running, Timeline, earliest, row_no
 from rotorwake.schemas import LOG_COLUMNS, MEASURES, TEXT_COLUMNS
 
 # The reading of a poll that each of these log columns copies.
@@ -40,13 +40,14 @@ TIME_LIMIT_S = 120.0
 LIVE_DURATION_S = 60.0
 LIVE_MIN_MESSAGES = 120
 
-RUNS = Timeline(keys=("run_id",), order=("monotonic_s", "poll_id"))
+POLL_ORDER = ("monotonic_s", "poll_id")
+
 _BLOCK_S = 600
 
 
-def with_poll_blocks(polls: DataFrame) -> DataFrame:
-    """Add the blocks of `RUNS`: ten minutes of the steady clock each."""
-    return polls.withColumn(BLOCK, F.floor(F.col("monotonic_s") / _BLOCK_S))
+def ordered_polls(polls: DataFrame) -> Timeline:
+    """The polls as a timeline of runs. Long runs are cut into blocks of ten minutes of the steady clock."""
+    return Timeline.of(polls, "run_id", POLL_ORDER, F.floor(F.col("monotonic_s") / _BLOCK_S))
 
 
 def _flow(axis: str) -> Column:
@@ -59,6 +60,7 @@ def _speed() -> Column:
 
 
 def poll_is_landed(rule: LandingRule) -> Column:
+    """Whether a poll shows the drone low and still, going by its unrounded speed."""
     return rule.is_landed(finite("height"), _speed())
 
 
@@ -72,7 +74,7 @@ def _run_has_lasted(duration_s: float) -> Column:
 
 def number_polls(polls: DataFrame) -> DataFrame:
     """Add each poll's `row_no` within its run, and the clocks of the run's `first` poll."""
-    return RUNS.scan(with_poll_blocks(polls), **_run_progress())
+    return ordered_polls(polls).scan(**_run_progress())
 
 
 def log_rows(numbered: DataFrame) -> DataFrame:
@@ -96,57 +98,28 @@ def log_rows(numbered: DataFrame) -> DataFrame:
     )
 
 
-def _with_stop_marks(polls: DataFrame, time_limit_s: float | None, rule: LandingRule | None) -> DataFrame:
-    """A narrow row per poll that tells whether it is `overdue` and whether it `ends_run` by landing."""
-    landed = poll_is_landed(rule) if rule else F.lit(False)
-    narrow = RUNS.gather(with_poll_blocks(polls.select("run_id", *RUNS.order, landed.alias("landed"))))
-    marked = sustained(
-        narrow,
-        RUNS,
-        "landed",
-        "monotonic_s",
-        rule.hold_s if rule else 0.0,
-        first=earliest(F.struct("monotonic_s")),
-        row_no=row_no(),
-    )
-    overdue = F.lit(False) if time_limit_s is None else _run_has_lasted(time_limit_s)
-    return marked.withColumns({"overdue": overdue, "ends_run": F.col("sustained") & ~overdue})
-
-
-def stop_report(
+def polls_until_stop(
     polls: DataFrame, time_limit_s: float | None = TIME_LIMIT_S, rule: LandingRule | None = DEFAULT_RULE
 ) -> DataFrame:
-    """Per run: why recording stops, after how many rows, and the last poll written.
+    """The numbered polls of each run until it has landed. Those that are `overdue` are not to be written.
 
     The time limit stops before the poll that reaches it; landing stops after the poll that completes
-    it. Pass None to switch either rule off.
+    it, which is marked `sustained`. Pass None to switch either rule off.
     """
-    place = "struct(row_no, poll_id)"
-    return (
-        _with_stop_marks(polls, time_limit_s, rule)
-        .groupBy("run_id")
-        .agg(
-            F.expr(f"min({place}) FILTER (WHERE ends_run) AS landing"),
-            F.expr(f"max({place}) FILTER (WHERE NOT overdue) AS last_in_time"),
-            F.bool_or("overdue").alias("overdue"),
-        )
-        .selectExpr(
-            "run_id",
-            """CASE WHEN landing IS NOT NULL THEN 'landed' WHEN overdue THEN 'time_limit' ELSE 'end_of_input' END
-                AS stop_reason""",
-            "coalesce(landing.row_no, last_in_time.row_no, 0) AS rows_written",
-            "coalesce(landing.poll_id, last_in_time.poll_id) AS last_poll_id",
-        )
-    )
+    landed, hold_s = (poll_is_landed(rule), rule.hold_s) if rule else (F.lit(False), 0.0)
+    runs = ordered_polls(polls.withColumn("landed", landed))
+    overdue = F.lit(False) if time_limit_s is None else _run_has_lasted(time_limit_s)
+    return until_sustained(runs, "landed", "monotonic_s", hold_s, **_run_progress()).withColumn("overdue", overdue)
 
 
-def polls_until_stop(
-    polls: DataFrame, time_limit_s: float | None = TIME_LIMIT_S, rule: LandingRule | None = DEFAULT_RULE
-) -> DataFrame:
-    """The numbered polls that are written under the rules of `stop_report`."""
-    last_row = F.expr("CASE WHEN overdue THEN row_no - 1 WHEN ends_run THEN row_no END")
-    stops = RUNS.key_minimum(_with_stop_marks(polls, time_limit_s, rule), last_row, "last_row")
-    return RUNS.attach(number_polls(polls), stops).where("last_row IS NULL OR row_no <= last_row").drop("last_row")
+def stop_report(until_stop: DataFrame) -> DataFrame:
+    """Per run of `polls_until_stop`: why recording stops, after how many rows, and the last poll written."""
+    reason = F.when(F.bool_or("overdue"), "time_limit").when(F.bool_or("sustained"), "landed").otherwise("end_of_input")
+    return until_stop.groupBy("run_id").agg(
+        reason.alias("stop_reason"),
+        F.expr("count_if(NOT overdue) AS rows_written"),
+        F.expr("max_by(poll_id, row_no) FILTER (WHERE NOT overdue) AS last_poll_id"),
+    )
 
 
 def live_messages(

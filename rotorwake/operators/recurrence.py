@@ -1,11 +1,12 @@
 """Calculations in which every row depends on the outcome of the row before.
 
-No window function can express these, yet they need not take a whole key through one task. Each block
-is reduced to a short *summary* of what it does to any state that enters it. Chaining the summaries
-gives every block its true entry state, and then all blocks are worked through side by side.
+No window function can express these, yet they need not take a long key through one task. Each of its
+blocks is reduced to a short *summary* of what it does to any state that enters it. Chaining the
+summaries gives every block its true entry state, and then all blocks are worked through side by side.
 """
 
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 from typing import Protocol
 
 import numpy as np
@@ -15,11 +16,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from rotorwake.arrow_groups import whole_groups
 from rotorwake.operators.timeline import Timeline
 
 Numbers = Sequence[float]
 
 _NUMBER_LIST = pa.list_(pa.float64())
+_NO_NUMBERS = "CAST(NULL AS ARRAY<DOUBLE>) AS numbers"
 
 
 class Recurrence(Protocol):
@@ -40,56 +43,68 @@ class Recurrence(Protocol):
         """The output rows of a block that is entered in `state`; NaN stands for null."""
 
 
-def _series_of_blocks(batch: pa.RecordBatch, inputs: Sequence[str]) -> Iterator[tuple[list[float], ...]]:
-    values = [batch[name].flatten().to_numpy(zero_copy_only=False) for name in inputs]
-    ends = np.cumsum(batch[inputs[0]].value_lengths().to_numpy())
-    for start, end in zip([0, *ends], ends):
-        yield tuple(column[start:end].tolist() for column in values)
+def _series_of_blocks(batch: pa.RecordBatch, edges: np.ndarray, inputs: Sequence[str]) -> Iterator[list[Numbers]]:
+    columns = [batch[name].to_numpy(zero_copy_only=False).tolist() for name in inputs]
+    for start, end in pairwise(edges):
+        yield [column[start:end] for column in columns]
 
 
-def recur(rows: DataFrame, timeline: Timeline, inputs: Sequence[str], recurrence: Recurrence) -> DataFrame:
-    """Run `recurrence` along each key over the `inputs` columns; returns the keys and its output."""
-    keys, block_keys = list(timeline.keys), timeline.block_keys
-    per_block_schema = rows.select(*block_keys, F.lit(None).cast("array<double>").alias("numbers")).schema
-    result_schema = StructType([*rows.select(*keys).schema, *StructType.fromDDL(recurrence.output_schema)])
-    output_fields = list(to_arrow_schema(result_schema))[len(keys) :]
+def _entry_states(timeline: Timeline, inputs: Sequence[str], recurrence: Recurrence) -> DataFrame:
+    """For each block of a split key, the state in which it is entered, as `numbers`."""
+    keys, block_keys = timeline.keys, timeline.block_keys
 
-    def with_numbers(batch: pa.RecordBatch, numbers: list[Numbers]) -> pa.RecordBatch:
-        return batch.select(block_keys).append_column("numbers", pa.array(numbers, _NUMBER_LIST))
+    def with_numbers(blocks: pa.RecordBatch, numbers: list[Numbers]) -> pa.RecordBatch:
+        return blocks.select(block_keys).append_column("numbers", pa.array(numbers, _NUMBER_LIST))
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield with_numbers(batch, [recurrence.summarise(*series) for series in _series_of_blocks(batch, inputs)])
+        for batch, edges in whole_groups(batches, block_keys):
+            summaries = [recurrence.summarise(*series) for series in _series_of_blocks(batch, edges, inputs)]
+            yield with_numbers(batch.take(edges[:-1]), summaries)
 
     def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current_key = state = None
         for batch in batches:
-            entry_states = []
+            states = []
             for *key, summary in zip(*(batch[name].to_pylist() for name in (*keys, "numbers"))):
                 if key != current_key:
                     current_key, state = key, recurrence.initial()
-                entry_states.append(state)
+                states.append(state)
                 state = recurrence.advance(state, summary)
-            yield with_numbers(batch, entry_states)
+            yield with_numbers(batch, states)
+
+    schema = timeline.rows.selectExpr(*block_keys, _NO_NUMBERS).schema
+    return (
+        timeline.rows.where(timeline.is_split)
+        .sortWithinPartitions(*block_keys, *timeline.order)
+        .mapInArrow(summarise, schema)
+        .repartition(*keys)
+        .sortWithinPartitions(*block_keys)
+        .mapInArrow(chain, schema)
+    )
+
+
+def recur(timeline: Timeline, inputs: Sequence[str], recurrence: Recurrence) -> DataFrame:
+    """Run `recurrence` along each key over the `inputs` columns; returns the keys and its output."""
+    keys, block_keys = list(timeline.keys), timeline.block_keys
+    schema = StructType([*timeline.rows.select(*keys).schema, *StructType.fromDDL(recurrence.output_schema)])
+    output_fields = list(to_arrow_schema(schema))[len(keys) :]
 
     def replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            entered = zip(batch["numbers"].to_pylist(), _series_of_blocks(batch, inputs))
+        for batch, edges in whole_groups(batches, block_keys):
+            states = (state or recurrence.initial() for state in batch["numbers"].take(edges[:-1]).to_pylist())
             outputs = [
-                np.fromiter(recurrence.replay(state, *series), (float, len(output_fields))) for state, series in entered
+                np.fromiter(recurrence.replay(state, *series), (float, len(output_fields)))
+                for state, series in zip(states, _series_of_blocks(batch, edges, inputs))
             ]
-            result = batch.select(keys).take(np.repeat(np.arange(len(outputs)), [len(part) for part in outputs]))
+            result = batch.select(keys).take(np.repeat(edges[:-1], [len(part) for part in outputs]))
             for field, column in zip(output_fields, np.concatenate(outputs).T):
                 result = result.append_column(field, pa.array(column, from_pandas=True).cast(field.type))
             yield result
 
-    in_order = F.sort_array(F.collect_list(F.struct(*dict.fromkeys((*timeline.order, *inputs)))))
-    blocks = rows.groupBy(*block_keys).agg(in_order.alias("rows"))
-    blocks = blocks.select(*block_keys, *(f"rows.{name}" for name in inputs))
-    entry_states = (
-        blocks.mapInArrow(summarise, per_block_schema)
-        .repartition(*keys)
-        .sortWithinPartitions(*block_keys)
-        .mapInArrow(chain, per_block_schema)
-    )
-    return timeline.attach(blocks, entry_states).mapInArrow(replay, result_schema)
+    rows = timeline.rows.select(*dict.fromkeys((*block_keys, *timeline.order, *inputs))).repartition(*block_keys)
+    if timeline.is_split is None:
+        entered = rows.selectExpr("*", _NO_NUMBERS)
+    else:
+        blocks = timeline.with_rows(rows)
+        entered = blocks.attach(_entry_states(blocks, inputs, recurrence))
+    return entered.sortWithinPartitions(*block_keys, *timeline.order).mapInArrow(replay, schema)

@@ -1,6 +1,6 @@
 """Stored CSV logs and captures as a numbered sequence of events."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rotorwake.functions import file_names
@@ -8,8 +8,9 @@ from rotorwake.functions.evaluation import once
 from rotorwake.functions.times import epoch_seconds, parse_instant
 from rotorwake.operators.csv_records import Bindings, to_records
 from rotorwake.operators.events import event_payload
-from rotorwake.operators.timeline import BLOCK, Timeline, row_no, running_sum, with_range_blocks
+from rotorwake.operators.numbering import number_rows
 from rotorwake.schemas import MEASURE_SCHEMA, MEASURES
+from rotorwake.session import shuffle_partitions
 
 # The log column that supplies each measure of an event.
 LOG_COLUMN_OF_MEASURE = {
@@ -26,61 +27,49 @@ MESSAGE_LEDGER_SCHEMA = f"""
 
 # A capture has the event's own names in its header; a log has the long ones.
 _TIME_BINDING = {"time_text": ("timestamp", "ts_iso")}
-MEASURE_BINDINGS = {measure: (measure, column) for measure, column in LOG_COLUMN_OF_MEASURE.items()}
+_MEASURE_BINDINGS = {measure: (measure, column) for measure, column in LOG_COLUMN_OF_MEASURE.items()}
 
-_PAGE = ("file_path", "records_before")
-# These have no key, so their block summaries meet in one task: one row per range partition.
-_FILES_BY_NAME = Timeline(keys=(), order=("file_name", "file_path"))
-_PAGES_BY_NAME = Timeline(keys=(), order=("file_name", *_PAGE))
 
-
-def timed_records(pages: DataFrame, measures: Bindings | None = None) -> DataFrame:
+def _timed_records(pages: DataFrame, measures: Bindings) -> DataFrame:
     """Every record with its `event_time`, which is null if it cannot be read, and the given measures."""
-    return to_records(pages, _TIME_BINDING, measures or {}).withColumn("event_time", once(parse_instant("time_text")))
+    return to_records(pages, _TIME_BINDING, measures).withColumn("event_time", once(parse_instant("time_text")))
 
 
 def number_files(files: DataFrame) -> DataFrame:
-    """`file_path` and `file_no`, its place from 1 by file name, then path. No file body is read."""
-    names = with_range_blocks(files.select("file_path", file_names.file_name().alias("file_name")), _FILES_BY_NAME)
-    return _FILES_BY_NAME.scan(names, file_no=row_no()).select("file_path", "file_no")
-
+    """The files with `file_no`, their place from 1 by file name, then path."""
+    return number_rows(files.orderBy(file_names.file_name(), "file_path"), "file_no")
 
-def _sent_before_each_page(pages: DataFrame) -> DataFrame:
-    counts = (
-        timed_records(pages)
-        .groupBy(*_PAGE)
-        .agg(F.count("event_time").alias("sent"))
-        .withColumn("file_name", file_names.file_name())
-    )
-    totals = _PAGES_BY_NAME.scan(with_range_blocks(counts, _PAGES_BY_NAME), sent_so_far=running_sum("sent"))
-    return totals.drop(BLOCK).selectExpr(*_PAGE, "sent_so_far - sent AS sent_before")
 
+def replay_messages(pages: DataFrame) -> DataFrame:
+    """One message per record with a readable time; `send_no` counts by file name, path and record.
 
-def replay_events(pages: DataFrame) -> DataFrame:
-    """One event with its JSON `payload` for each record that has a readable time."""
-    return (
-        timed_records(pages, MEASURE_BINDINGS)
+    Pages are sorted while they are still compact text. Their records then come out in sending order
+    and are parsed once, so the messages themselves are never shuffled.
+    """
+    order = (file_names.file_name(), "file_path", "records_before")
+    in_order = pages.repartitionByRange(shuffle_partitions(pages.sparkSession), *order).sortWithinPartitions(*order)
+    events = (
+        _timed_records(in_order, _MEASURE_BINDINGS)
         .where("event_time IS NOT NULL")
-        .select(*_PAGE, "record_no", epoch_seconds("event_time").alias("epoch_s"), *MEASURES)
+        .select("file_path", "record_no", epoch_seconds("event_time").alias("epoch_s"), *MEASURES)
+    )
+    return number_rows(events, "send_no").select(
+        "file_path", "record_no", "send_no", "epoch_s", *MEASURES, event_payload().alias("payload")
     )
 
 
-def replay_messages(pages: DataFrame) -> DataFrame:
-    """One message per record with a readable time; `send_no` counts by file name, path and record.
-
-    The messages themselves are never sorted as a whole. Only the pages' counts are added up in file
-    order, and each page numbers its own records from there.
-    """
-    in_page = Window.partitionBy(*_PAGE).orderBy("record_no")
+def replay_counts(pages: DataFrame) -> DataFrame:
+    """Per numbered file: the records that a replay sends and skips, and the span of the times it sends."""
+    # Each page adds a row of its own, so that a file without records is listed too.
     return (
-        replay_events(pages)
-        .join(_sent_before_each_page(pages).hint("shuffle_hash"), list(_PAGE))
-        .select(
-            "file_path",
-            "record_no",
-            (F.col("sent_before") + F.row_number().over(in_page)).alias("send_no"),
-            "epoch_s",
-            *MEASURES,
-            event_payload().alias("payload"),
+        _timed_records(pages, {})
+        .select("file_path", "file_no", "record_no", "event_time")
+        .unionByName(pages.select("file_path", "file_no"), allowMissingColumns=True)
+        .groupBy("file_path", "file_no")
+        .agg(
+            F.expr("count(event_time) AS sent_count"),
+            F.expr("count(record_no) - count(event_time) AS skipped_count"),
+            F.expr("min(event_time) AS first_time"),
+            F.expr("max(event_time) AS last_time"),
         )
     )

@@ -1,49 +1,56 @@
 """The archive as samples: each distinct row once, and ordered within its flight where that matters.
 
 Rows of the archive that agree in `flight_id` and `elapsed_s` are copies of each other, and
-`elapsed_s` is in whole milliseconds. A block of ten minutes thus holds at most 600,000 samples
-(1,200 at the usual pace), however long the flight is.
+`elapsed_s` is in whole milliseconds. Long flights are cut into blocks of ten minutes.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rotorwake.functions.times import milliseconds
+from rotorwake.operators.skew import long_keys
 from rotorwake.operators.timeline import BLOCK, Timeline
+from rotorwake.schemas import LOG_COLUMNS
 
 BLOCK_MS = 600_000
 
-FLIGHTS = Timeline(keys=("flight_id",), order=("ms",))
-
 
 def _narrow(archive: DataFrame, kept: tuple[str, ...], derived: dict[str, Column]) -> DataFrame:
     return archive.select("flight_id", "elapsed_s", *kept, *(value.alias(name) for name, value in derived.items()))
 
 
-def _timed(samples: DataFrame) -> DataFrame:
-    return samples.withColumn("ms", milliseconds("elapsed_s"))
-
-
 def distinct_samples(archive: DataFrame, *kept: str, **derived: Column) -> DataFrame:
     """One row per sample: `flight_id`, `elapsed_s`, the `kept` columns and the `derived` ones."""
     return _narrow(archive, kept, derived).distinct()
 
 
-def ordered_samples(archive: DataFrame, *kept: str, **derived: Column) -> DataFrame:
-    """As `distinct_samples`, with the elapsed time as integer `ms`, laid out for `FLIGHTS`."""
-    samples = _timed(_narrow(archive, kept, derived))
-    return FLIGHTS.gather(samples.withColumn(BLOCK, F.expr(f"ms DIV {BLOCK_MS}")))
+def ordered_samples(archive: DataFrame, *kept: str, **derived: Column) -> Timeline:
+    """The rows of `distinct_samples` as a timeline of flights, with the elapsed time as integer `ms`."""
+    rows = _narrow(archive, kept, {**derived, "ms": milliseconds("elapsed_s")})
+    return Timeline.of(rows, "flight_id", ("ms",), F.expr(f"ms DIV {BLOCK_MS}")).without_copies()
+
+
+def whole_samples(archive: DataFrame) -> DataFrame:
+    """Each sample with all its columns. A flight's rows come out together and in order, so they store well."""
+    return ordered_samples(archive, logged=F.struct(*LOG_COLUMNS)).rows.select("flight_id", "logged.*")
 
 
-def samples_with_margin(archive: DataFrame, margin_ms: int, *kept: str, **derived: Column) -> DataFrame:
+def samples_with_margin(archive: DataFrame, margin_ms: int, *kept: str, **derived: Column) -> Timeline:
     """As `ordered_samples`, but each block also holds the samples within `margin_ms` of its edges.
 
-    A window over `FLIGHTS.in_block` that reaches no further than the margin is then complete for
-    the block's own samples. Call `drop_margin` after it.
+    A window over `in_block` that reaches no further than the margin is then complete for the block's
+    own samples. Call `drop_margin` after it. A block has at most one sample per millisecond.
     """
-    blocks = f"sequence(greatest(ms - {margin_ms}, 0) DIV {BLOCK_MS}, (ms + {margin_ms}) DIV {BLOCK_MS})"
-    return FLIGHTS.gather(_timed(_narrow(archive, kept, derived)).withColumn(BLOCK, F.explode(F.expr(blocks))))
+    rows = _narrow(archive, kept, {**derived, "ms": milliseconds("elapsed_s"), "in_margin": F.lit(False)})
+    is_long = long_keys(rows, "flight_id")
+    if is_long is not None:
+        reached = f"sequence(greatest(ms - {margin_ms}, 0) DIV {BLOCK_MS}, (ms + {margin_ms}) DIV {BLOCK_MS})"
+        spread = rows.where(is_long).distinct().withColumn(BLOCK, F.explode(F.expr(reached)))
+        whole = rows.where(~is_long).withColumn(BLOCK, F.lit(0))
+        rows = whole.unionByName(spread.withColumn("in_margin", F.expr(f"{BLOCK} <> ms DIV {BLOCK_MS}")))
+    return Timeline(rows, ("flight_id",), ("ms",), is_long).without_copies()
 
 
 def drop_margin(samples: DataFrame) -> DataFrame:
-    return samples.where(f"{BLOCK} = ms DIV {BLOCK_MS}")
+    """Leave each sample of `samples_with_margin` in its own block only."""
+    return samples.where("NOT in_margin").drop("in_margin")

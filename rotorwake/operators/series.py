@@ -9,11 +9,11 @@ from rotorwake.functions import file_names
 from rotorwake.functions.evaluation import once
 from rotorwake.functions.times import MICROS_PER_SECOND, SECONDS_PER_DAY, parse_instant, period_no
 from rotorwake.operators.csv_records import by_own_name, header_names, is_first_page, to_records
-from rotorwake.operators.joins import join_lookup
-from rotorwake.operators.timeline import BLOCK, Timeline, run_no
+from rotorwake.operators.skew import join_lookup
+from rotorwake.operators.timeline import Timeline, run_no
 from rotorwake.schemas import AVERAGES, WINDOW_S, MetricLabel
+from rotorwake.storage import materialise
 
-_FOLDERS = Timeline(keys=("folder",), order=("micros",))
 _WINDOW_MICROS = WINDOW_S * MICROS_PER_SECOND
 _POINT_TYPE = "array<struct<metric: string, axis_label: string, chart_title: string, metric_value: double>>"
 
@@ -154,13 +154,12 @@ def compact_windows(pages: DataFrame) -> DataFrame:
 
 def coverage_gaps(pages: DataFrame) -> DataFrame:
     """The holes between the stored windows of each folder, and the unbroken windows ahead of each."""
-    starts = _window_records(pages, {}).select(
-        "folder", F.unix_micros("start_time").alias("micros"), period_no("start_time", SECONDS_PER_DAY).alias(BLOCK)
-    )
+    starts = materialise(_window_records(pages, {}).select("folder", F.unix_micros("start_time").alias("micros")))
+    folders = Timeline.of(starts, "folder", ("micros",), F.expr(f"micros DIV {SECONDS_PER_DAY * MICROS_PER_SECOND}"))
     is_gap = F.expr(f"point.micros - before.micros > {_WINDOW_MICROS}")
     # Without its own step, a window after a gap falls in with the run before it. That run's first
     # window has left in the same way, so each group has the size of a run and ends with its gap.
-    steps = _FOLDERS.scan(_FOLDERS.gather(starts), point=F.struct("micros"), run=run_no(is_gap, with_current=False))
+    steps = folders.without_copies().scan(point=F.struct("micros"), run=run_no(is_gap, with_current=False))
     return (
         steps.groupBy("folder", "run")
         .agg(F.max("before.micros").alias("earlier"), F.max("micros").alias("later"), F.count("*").alias("windows"))

@@ -13,25 +13,22 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rotorwake.arrow_groups import whole_groups
 from rotorwake.functions.readings import total, vector_length
-from rotorwake.operators.joins import join_lookup
 from rotorwake.operators.motion import BREAK_MS, path_points
-from rotorwake.operators.samples import FLIGHTS
+from rotorwake.operators.skew import join_lookup, task_rows
 from rotorwake.operators.timeline import row_no, run_no
 from rotorwake.schemas import POSITION
 from rotorwake.storage import materialise
 
-TASK_POINTS = 200_000
-
 _PIECE = ["flight_id", "piece_no"]
-_RESULT_SCHEMA = "flight_id STRING, piece_no BIGINT, elapsed_s DOUBLE, rel_x DOUBLE, rel_y DOUBLE, rel_z DOUBLE"
+_RESULT_COLUMNS = ["flight_id", "elapsed_s", "piece_no", *POSITION]
 
 
-def _kept_points(positions: np.ndarray, lengths: np.ndarray, tolerance_cm: float) -> np.ndarray:
+def _kept_points(positions: np.ndarray, edges: np.ndarray, tolerance_cm: float) -> np.ndarray:
     """Which points to keep of many segments laid end to end. Each turn splits all of them once."""
     kept = np.zeros(len(positions), dtype=bool)
-    ends = np.cumsum(lengths)
-    kept[ends - lengths] = kept[ends - 1] = True
+    kept[edges[:-1]] = kept[edges[1:] - 1] = True
     undecided = np.flatnonzero(~kept)
     while undecided.size:
         anchors = np.flatnonzero(kept)
@@ -51,18 +48,19 @@ def _kept_points(positions: np.ndarray, lengths: np.ndarray, tolerance_cm: float
 
 
 def _simplify_batches(tolerance_cm: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        points, lengths = batch["points"].flatten(), batch["points"].value_lengths().to_numpy()
-        kept = _kept_points(np.column_stack([points.field(axis) for axis in POSITION]), lengths, tolerance_cm)
-        pieces = batch.select(_PIECE).take(np.repeat(np.arange(len(batch)), lengths)[kept])
-        yield pa.record_batch([*pieces.columns, *points.filter(kept).flatten()], [*_PIECE, "elapsed_s", *POSITION])
+    for batch, edges in whole_groups(batches, [*_PIECE, "segment"]):
+        kept = _kept_points(np.column_stack([batch[axis] for axis in POSITION]), edges, tolerance_cm)
+        yield batch.select(_RESULT_COLUMNS).filter(kept)
 
 
-def _finish(points: DataFrame, segment_keys: list[str], tolerance_cm: float) -> DataFrame:
-    """Simplify segments that are known to fit into a task."""
-    in_order = F.sort_array(F.collect_list(F.struct("elapsed_s", *POSITION)))
-    segments = points.groupBy(*segment_keys).agg(in_order.alias("points")).select(*_PIECE, "points")
-    return segments.mapInArrow(partial(_simplify_batches, tolerance_cm), _RESULT_SCHEMA)
+def _finish(points: DataFrame, tolerance_cm: float, segment: Column | int = 0) -> DataFrame:
+    """Simplify pieces, or each `segment` of them, that are known to fit into a task."""
+    return (
+        points.select(*_RESULT_COLUMNS, F.lit(segment).alias("segment"))
+        .repartition(*_PIECE, "segment")
+        .sortWithinPartitions(*_PIECE, "segment", "elapsed_s")
+        .mapInArrow(partial(_simplify_batches, tolerance_cm), points.select(*_RESULT_COLUMNS).schema)
+    )
 
 
 def _point() -> Column:
@@ -108,31 +106,25 @@ def _simplify_long_pieces(pieces: DataFrame, points: DataFrame, tolerance_cm: fl
         "NOT straight OR point_no IN (first.point_no, last.point_no)"
     )
     # Neighbouring segments share the point at which they were split.
-    return _finish(remaining, [*_PIECE, "first.point_no"], tolerance_cm).distinct()
+    return _finish(remaining, tolerance_cm, segment=F.col("first.point_no")).distinct()
 
 
-def simplify_paths(
-    archive: DataFrame, tolerance_cm: float = 10.0, break_ms: int = BREAK_MS, task_points: int = TASK_POINTS
-) -> DataFrame:
+def simplify_paths(archive: DataFrame, tolerance_cm: float = 10.0, break_ms: int = BREAK_MS) -> DataFrame:
     """The points needed to draw each path within `tolerance_cm`; a pause above `break_ms` starts a new piece."""
-    numbered = FLIGHTS.scan(
-        path_points(archive),
-        point=F.struct("ms"),
-        piece_no=run_no(F.expr(f"point.ms - before.ms > {break_ms}")),
-        point_no=row_no(),
-    )
-    points = materialise(numbered.select(*_PIECE, "point_no", "elapsed_s", *POSITION))
+    flights, task_points = path_points(archive), task_rows(archive.sparkSession)
+    pauses = F.expr(f"point.ms - before.ms > {break_ms}")
+    points = flights.scan(point=F.struct("ms"), piece_no=run_no(pauses), point_no=row_no())
+    if flights.is_split is None:
+        return _finish(points, tolerance_cm)
+
+    of_long_flights = materialise(points.where(flights.is_split).select(*_RESULT_COLUMNS, "point_no"))
     long_pieces = materialise(
-        points.groupBy(*_PIECE)
+        of_long_flights.groupBy(*_PIECE)
         .agg(F.min(_point()).alias("first"), F.max(_point()).alias("last"))
         .where(f"last.point_no - first.point_no >= {task_points}")
     )
-    if long_pieces.isEmpty():
-        kept = _finish(points, _PIECE, tolerance_cm)
-    else:
-        short_points = join_lookup(points, long_pieces, _PIECE, "left_anti")
-        long_points = materialise(join_lookup(points, long_pieces, _PIECE, "left_semi"))
-        kept = _finish(short_points, _PIECE, tolerance_cm).unionByName(
-            _simplify_long_pieces(long_pieces, long_points, tolerance_cm, task_points)
-        )
-    return kept.select("flight_id", "elapsed_s", "piece_no", *POSITION)
+    short = points.where(~flights.is_split).select(*of_long_flights.columns)
+    short = short.unionByName(join_lookup(of_long_flights, long_pieces, _PIECE, "left_anti"))
+    return _finish(short, tolerance_cm).unionByName(
+        _simplify_long_pieces(long_pieces, of_long_flights, tolerance_cm, task_points)
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rotorwake.functions.evaluation import once
 from rotorwake.functions.readings import finite_sql, is_sentinel, positive, true_distance
 from rotorwake.functions.times import parse_instant
-from rotorwake.operators.samples import FLIGHTS, distinct_samples, ordered_samples
+from rotorwake.operators.samples import distinct_samples, ordered_samples
 from rotorwake.schemas import SUMMARY_INPUTS
 
 PROFILE_BUCKET_S = 10
@@ -75,9 +75,8 @@ def elapsed_time_profile(archive: DataFrame) -> DataFrame:
     """Height and battery by ten seconds of elapsed time, as means of each flight's own means."""
     samples = ordered_samples(archive, height=true_distance("height_cm"), battery=positive("battery_percent"))
     bucket = F.expr(f"ms DIV {PROFILE_BUCKET_S * 1000} * {PROFILE_BUCKET_S} AS bucket_s")
-    # A bucket never straddles two blocks, so grouping by block as well saves a shuffle.
     return (
-        samples.groupBy(*FLIGHTS.block_keys, bucket)
+        samples.rows.groupBy("flight_id", bucket)
         .agg(F.avg("height").alias("height"), F.avg("battery").alias("battery"))
         .groupBy("bucket_s")
         .agg(

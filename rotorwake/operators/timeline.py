@@ -1,24 +1,31 @@
 """Ordered computations over keys that may be far too large for one task.
 
-A window over a whole flight, run or topic partition puts all its rows into one task, and a test rig
-that logs for months is one flight. A `Timeline` therefore cuts every key into consecutive *blocks*
-of bounded size. Windows run inside blocks; each block is also reduced to one summary row; and a
-second window over those few rows tells each block what came before it. The outcome is exactly that
-of a window over the whole key.
+A window over a whole flight, run or topic partition puts all its rows into one task. That is right
+for an ordinary flight, but a test rig that logs for months is one flight too. A `Timeline` therefore
+counts the rows of each key and cuts the long keys into consecutive *blocks* of bounded size.
+
+Windows run inside blocks. Each block of a long key is also reduced to one summary row, and a second
+window over those few rows tells it what came before. The outcome is exactly that of a window over
+the whole key, and ordinary keys pay for nothing but that window.
 """
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from rotorwake.operators.skew import long_keys, task_rows
 from rotorwake.storage import materialise
 
 BLOCK = "block"
 POINT = "point"
 BEFORE = "before"
 
+_CARRIED = "_carried"
+_LEAST_BLOCK = -(2**63)
+
 
 @dataclass(frozen=True)
 class Fold:
@@ -52,6 +59,11 @@ class Running:
     with_current: bool = True
     of_steps: bool = False
 
+    @property
+    def contribution(self) -> Column:
+        """What a row adds to the fold. A row without a point makes no step."""
+        return F.when(F.isnotnull(POINT), self.value) if self.of_steps else self.value
+
 
 def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
@@ -78,6 +90,7 @@ def previous_max(value: Column | str) -> Running:
 
 
 def running_sum(value: Column | str) -> Running:
+    """The sum up to and including this row."""
     return Running(SUM, _column(value))
 
 
@@ -105,107 +118,121 @@ def run_start(breaks: Column, field: str | None = None) -> Running:
     return Running(LAST, F.when(_opens_run(breaks), F.col(f"{POINT}.{field}" if field else POINT)), of_steps=True)
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Timeline:
-    """Rows that belong together by `keys` and follow each other by `order`.
+    """`rows` that belong together by `keys`, which are never null, and follow each other by `order`.
 
-    Its methods expect a column `block` that never falls along the order and that holds a bounded
-    number of a key's rows per value, such as the time divided by ten minutes. Keys are never null.
+    `is_split` holds for the keys that are cut into blocks. Unless it is None, the rows have a column
+    `block` that never falls along the order, and that is 0 for all other keys.
     """
 
+    rows: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
+    is_split: Column | None = None
+
+    @classmethod
+    def of(cls, rows: DataFrame, key: str, order: tuple[str, ...], grid: Column) -> Self:
+        """Lay out `rows` so that no block has more than `task_rows`. They are read more than once.
+
+        `grid` proposes blocks for long keys, such as the time divided by ten minutes. Where it fails,
+        as with a frozen clock or a flood of copies, the long keys are sorted and cut by row count.
+        """
+        is_long = long_keys(rows, key)
+        if is_long is None:
+            return cls(rows, (key,), order)
+        blocks, limit = rows.withColumn(BLOCK, F.when(is_long, grid).otherwise(0)), task_rows(rows.sparkSession)
+        if not _grid_fits(blocks.where(is_long), key, limit):
+            blocks = blocks.where(~is_long).unionByName(_counted_blocks(rows.where(is_long), [key, *order], limit))
+        return cls(blocks, (key,), order, is_long)
 
     @property
     def block_keys(self) -> list[str]:
-        return [*self.keys, BLOCK]
+        """The columns whose values name one block."""
+        return list(self.keys) if self.is_split is None else [*self.keys, BLOCK]
 
     @property
     def in_block(self) -> WindowSpec:
         return Window.partitionBy(*self.block_keys).orderBy(*self.order)
 
-    @property
-    def _place(self) -> Column:
-        return F.struct(*self.order) if len(self.order) > 1 else F.col(self.order[0])
+    def with_rows(self, rows: DataFrame) -> Self:
+        """The same layout over rows that were derived from these and still have their `block_keys`."""
+        return replace(self, rows=rows)
 
-    @property
-    def _earlier_blocks(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    def preceded_by(self, earlier: DataFrame) -> Self:
+        """Add a few rows per key that come before all its others. Columns that either side lacks are null."""
+        if self.is_split is not None:
+            earlier = earlier.withColumn(BLOCK, F.when(self.is_split, _LEAST_BLOCK).otherwise(0))
+        return self.with_rows(self.rows.unionByName(earlier, allowMissingColumns=True))
 
-    def _so_far(self, with_current: bool) -> WindowSpec:
-        return self.in_block.rowsBetween(Window.unboundedPreceding, 0 if with_current else -1)
+    def without_copies(self) -> Self:
+        """One row for each place in the order. This needs no shuffle or sort beyond that of a scan."""
+        is_copy = F.lag(self._place).over(self.in_block).eqNullSafe(self._place)
+        return self.with_rows(self.rows.withColumn("_is_copy", is_copy).where("NOT _is_copy").drop("_is_copy"))
 
-    def gather(self, rows: DataFrame) -> DataFrame:
-        """The distinct rows, partitioned by block, for the price of a single shuffle.
+    def attach(self, per_block: DataFrame) -> DataFrame:
+        """The rows with one row of facts, if any, about their block. A task hashes those of its own blocks."""
+        return self.rows.join(per_block.hint("shuffle_hash"), self.block_keys, "left")
 
-        Copies collapse before the shuffle, and a set never holds more than one block. Every later
-        window, summary and join of this timeline reads that same shuffle.
-        """
-        values = [name for name in rows.columns if name not in self.block_keys]
-        # Stated here so that joins do not add it to just one of their sides, which would scan twice.
-        rows = rows.where(" AND ".join(f"{name} IS NOT NULL" for name in self.block_keys))
-        blocks = rows.groupBy(*self.block_keys).agg(F.collect_set(F.struct(*values)).alias("rows"))
-        return blocks.select(*self.block_keys, F.inline("rows"))
-
-    def attach(self, rows: DataFrame, per_block: DataFrame) -> DataFrame:
-        """Join one row of facts per block. A task hashes only the facts of its own blocks."""
-        return rows.join(per_block.hint("shuffle_hash"), self.block_keys)
-
-    def key_minimum(self, rows: DataFrame, value: Column, name: str) -> DataFrame:
-        """The least `value` of each whole key, repeated for each of its blocks, to `attach`."""
-        per_block = rows.groupBy(*self.block_keys).agg(F.min(value).alias(name))
-        return per_block.withColumn(name, F.min(name).over(Window.partitionBy(*self.keys)))
-
-    def scan(self, rows: DataFrame, point: Column | None = None, **running: Running) -> DataFrame:
-        """Add one column for each keyword, holding its running value.
+    def scan(self, point: Column | None = None, **running: Running) -> DataFrame:
+        """The rows with one more column for each keyword, holding its running value.
 
         With `point`, each row also gets the columns `point` and `before`, the last non-null point
-        ahead of it. The two form a *step*, which `step_sum`, `run_no` and `run_start` fold in this
-        same pass. Rows with a null point make no step.
+        ahead of it. The two form a *step*, which `step_sum`, `run_no` and `run_start` fold.
         """
+        rows = self.rows
         if point is not None:
             rows = rows.withColumns({POINT: point, BEFORE: LAST.window(point).over(self._so_far(False))})
-        rows = self.attach(rows, self._carried(rows, running, has_steps=point is not None))
+        results = {
+            name: item.fold.window(item.contribution).over(self._so_far(item.with_current))
+            for name, item in running.items()
+        }
+        if self.is_split is None:
+            return rows.withColumns(results)
+
+        rows = self.with_rows(rows).attach(self._carried(rows.where(self.is_split), running, point is not None))
         if point is not None:
-            rows = rows.withColumn(BEFORE, F.coalesce(BEFORE, f"_carried.{BEFORE}"))
-
-        frames = {flag: self._so_far(flag) for flag in {item.with_current for item in running.values()}}
-        results = {}
+            rows = rows.withColumn(BEFORE, F.coalesce(BEFORE, f"{_CARRIED}.{BEFORE}"))
         for name, item in running.items():
-            in_block = item.fold.window(_contribution(item)).over(frames[item.with_current])
-            results[name] = item.fold.combine(F.col(f"_carried.{name}"), in_block)
-        return rows.withColumns(results).drop("_carried")
+            results[name] = item.fold.combine(F.col(f"{_CARRIED}.{name}"), results[name])
+        return rows.withColumns(results).drop(_CARRIED)
+
+    @property
+    def _place(self) -> Column:
+        return F.struct(*self.order) if len(self.order) > 1 else F.col(self.order[0])
+
+    def _so_far(self, with_current: bool) -> WindowSpec:
+        return self.in_block.rowsBetween(Window.unboundedPreceding, 0 if with_current else -1)
 
     def _carried(self, rows: DataFrame, running: Mapping[str, Running], has_steps: bool) -> DataFrame:
-        """For each block, the struct `_carried`: every running value as the block is entered."""
-        place, earlier = self._place, self._earlier_blocks
+        """For each block, a struct of every running value as the block is entered."""
+        earlier = Window.partitionBy(*self.keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
         aggregates, carried = [], []
         for name, item in running.items():
-            value, block_total = _contribution(item), F.col(name)
+            value, block_total = item.contribution, F.col(name)
             if item.of_steps:
                 # A block's first step reaches into an earlier block, so it is taken on the summaries.
                 value, block_total = F.when(F.isnotnull(BEFORE), value), item.fold.combine(value, block_total)
-            aggregates.append(item.fold.aggregate(value, place).alias(name))
+            aggregates.append(item.fold.aggregate(value, self._place).alias(name))
             carried.append(item.fold.window(block_total).over(earlier).alias(name))
         if has_steps:
-            aggregates.append(FIRST.aggregate(F.col(POINT), place).alias(POINT))
-            aggregates.append(LAST.aggregate(F.col(POINT), place).alias("_last_point"))
+            aggregates.append(FIRST.aggregate(F.col(POINT), self._place).alias(POINT))
+            aggregates.append(LAST.aggregate(F.col(POINT), self._place).alias("_last_point"))
             carried.append(F.col(BEFORE))
 
         summaries = rows.groupBy(*self.block_keys).agg(*aggregates)
         if has_steps:
             summaries = summaries.withColumn(BEFORE, LAST.window(F.col("_last_point")).over(earlier))
-        return summaries.select(*self.block_keys, F.struct(*carried).alias("_carried"))
-
+        return summaries.select(*self.block_keys, F.struct(*carried).alias(_CARRIED))
 
-def _contribution(item: Running) -> Column:
-    return F.when(F.isnotnull(POINT), item.value) if item.of_steps else item.value
 
+def _grid_fits(blocks: DataFrame, key: str, limit: int) -> bool:
+    """Whether no block has more than `limit` rows, and no key more than `limit` blocks."""
+    per_key = blocks.groupBy(key, BLOCK).count().groupBy(key).agg(F.greatest(F.max("count"), F.count("*")).alias("most"))
+    return per_key.orderBy(F.desc("most")).first()["most"] <= limit
 
-def with_range_blocks(rows: DataFrame, timeline: Timeline) -> DataFrame:
-    """Add `block` for an order without a natural grid, such as file names: one per range partition.
 
-    The ranges come from a sample, so the rows are materialised to keep them in the same blocks.
-    """
-    ranged = rows.repartitionByRange(*timeline.keys, *timeline.order)
-    return materialise(ranged.withColumn(BLOCK, F.spark_partition_id()))
+def _counted_blocks(rows: DataFrame, order: list[str], size: int) -> DataFrame:
+    """The distinct rows in blocks of at most `size`. They are materialised, as a second sort might cut elsewhere."""
+    in_order = rows.distinct().orderBy(*order)
+    return materialise(in_order.withColumn(BLOCK, F.expr(f"monotonically_increasing_id() DIV {size}")))

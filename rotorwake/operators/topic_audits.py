@@ -9,13 +9,13 @@ from rotorwake.functions.readings import finite, true_distance
 from rotorwake.functions.times import MICROS_PER_SECOND, parse_instant, period_start, utc_day
 from rotorwake.operators.events import decode_events, delay_micros, inspect_messages, value_bytes
 from rotorwake.operators.replay import LOG_COLUMN_OF_MEASURE
-from rotorwake.operators.samples import FLIGHTS, ordered_samples
-from rotorwake.operators.timeline import BLOCK, Timeline, previous_max
+from rotorwake.operators.samples import ordered_samples
+from rotorwake.operators.timeline import Timeline, previous_max
 from rotorwake.schemas import MEASURES
+from rotorwake.storage import materialise
 
 ALLOWANCES_S = (1, 10, 60, 600, 3_600, 86_400)
 
-_PARTITIONS = Timeline(keys=("partition_id",), order=("msg_offset",))
 _OFFSETS_PER_BLOCK = 16_384
 _OFFSETS_PER_WORD = 62
 _SKETCH_BITS = 14  # 2^14 registers: a standard error of 0.8%
@@ -73,12 +73,14 @@ def lateness_profile(events: DataFrame, allowances_s: Sequence[int] = ALLOWANCES
     arrivals = events.select(
         "partition_id",
         "msg_offset",
-        F.expr(f"msg_offset DIV {_OFFSETS_PER_BLOCK}").alias(BLOCK),
         F.isnotnull("msg_key").alias("keyed"),
         F.unix_micros("event_time").alias("micros"),
         delay_micros().alias("delay"),
     )
-    arrivals = _PARTITIONS.scan(_PARTITIONS.gather(arrivals), newest=previous_max("micros"))
+    grid = F.expr(f"msg_offset DIV {_OFFSETS_PER_BLOCK}")
+    arrivals = Timeline.of(materialise(arrivals), "partition_id", ("msg_offset",), grid).scan(
+        newest=previous_max("micros")
+    )
     counts = [
         f"""named_struct(
             'allowance_s', {allowance}, 'event_count', count(*),
@@ -101,10 +103,9 @@ def replay_delivery(archive: DataFrame, messages: DataFrame) -> DataFrame:
         *(finite(LOG_COLUMN_OF_MEASURE[name]).alias(name) for name in MEASURES),
     )
     # Equal readings of a block, as from a frozen logger, are counted before the join shuffles them.
-    readings = (
-        ordered_samples(archive, reading=sent)
-        .groupBy(*FLIGHTS.block_keys, "reading")
-        .agg(F.count("reading.event_time").alias("sendable"), F.min("elapsed_s").alias("first_s"))
+    samples = ordered_samples(archive, reading=sent)
+    readings = samples.rows.groupBy(*samples.block_keys, "reading").agg(
+        F.count("reading.event_time").alias("sendable"), F.min("elapsed_s").alias("first_s")
     )
     received = (
         decode_events(messages.where("msg_key IS NULL"))

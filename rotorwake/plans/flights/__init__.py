@@ -20,7 +20,7 @@ from rotorwake.storage import scratch_folder
 
 def export_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sample as the compact JSON line that is exported for it."""
-    return export_archive(spark, table_path(data_dir, ARCHIVE), scratch_folder(spark, "export"))
+    return export_archive(spark, table_path(data_dir, ARCHIVE), scratch_folder(spark, "export"), keep_rows=True)
 
 
 def mask_sentinels(spark: SparkSession, data_dir: str) -> DataFrame:

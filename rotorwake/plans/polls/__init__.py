@@ -11,7 +11,7 @@ from rotorwake.storage import scratch_folder
 
 def record_flight_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every poll as the 22-column row that is written to its run's CSV log."""
-    return record_logs(spark, table_path(data_dir, POLLS), scratch_folder(spark, "logs"))
+    return record_logs(spark, table_path(data_dir, POLLS), scratch_folder(spark, "logs"), keep_rows=True)
 
 
 def record_logs_with_auto_stop(spark: SparkSession, data_dir: str) -> DataFrame:

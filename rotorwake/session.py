@@ -32,3 +32,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
         if not chosen.contains(key):
             spark.conf.set(key, value)
     return spark
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's width of a shuffle. Naming it keeps Spark from merging partitions that are small but costly."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -6,6 +6,7 @@ it again after a failure therefore gives the same table, which makes streaming j
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -62,54 +63,65 @@ class KeyedTable:
     keys: tuple[str, ...]
     compact_every: int = 50
 
+    def start_with(self, rows: DataFrame) -> None:
+        """Fill a new table with rows whose keys are all different. They count as batch 0."""
+        self._write(self._stored_form(rows), SNAPSHOT, 0)
+
     def upsert(self, rows: DataFrame, batch_id: int, removed: DataFrame | None = None) -> None:
         """Store `rows` in place of those with their keys. Other keys in `removed` leave the table."""
-        changes = rows.select(*self._columns, F.lit(False).alias("_removed"))
+        changes = self._stored_form(rows)
         if removed is not None:
             markers = removed.select(*self.keys, F.lit(True).alias("_removed"))
             changes = changes.unionByName(markers, allowMissingColumns=True)
-        self._write(changes, BATCH, batch_id)
+        self._write(changes.sortWithinPartitions(*self.keys), BATCH, batch_id)
         if batch_id and batch_id % self.compact_every == 0:
-            whole = self.read(before=batch_id + 1).withColumn("_removed", F.lit(False))
-            self._write(whole.orderBy(*self.keys), SNAPSHOT, batch_id)
+            self._write(self._stored_form(self.read(before=batch_id + 1)).orderBy(*self.keys), SNAPSHOT, batch_id)
 
     def next_batch_id(self) -> int:
         """The number after that of the last batch that was completely written."""
-        numbers = reversed(numbered_folders(self.spark, self.path, BATCH))
-        return next((no + 1 for no in numbers if is_complete(self.spark, self._folder(BATCH, no))), 0)
+        folders = [(no, kind) for kind in (BATCH, SNAPSHOT) for no in numbered_folders(self.spark, self.path, kind)]
+        return next((no + 1 for no, kind in sorted(folders, reverse=True) if self._has(kind, no)), 0)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as batch `before` found it; by default as it is now.
 
-        Filters and semi-joins on the keys are applied before the batches are merged.
+        Files are sorted by the keys, so a filter on the first key skips most of what is stored.
         """
-        folders = []
+        newer = []
         for batch_id in reversed(range(self.next_batch_id() if before is None else before)):
-            if is_complete(self.spark, self._folder(SNAPSHOT, batch_id)):
-                folders.append(self._folder(SNAPSHOT, batch_id))
-                break
-            if is_complete(self.spark, self._folder(BATCH, batch_id)):
-                folders.append(self._folder(BATCH, batch_id))
-        return self._merged(folders)
-
-    def changes(self, batch_id: int) -> DataFrame:
-        """The rows that one batch stored."""
-        return self._merged([self._folder(BATCH, batch_id)])
-
-    @property
+            if self._has(SNAPSHOT, batch_id):
+                changed_keys = self._stored(BATCH, newer).select(*self.keys)
+                unchanged = self._stored(SNAPSHOT, [batch_id]).join(changed_keys, list(self.keys), "left_anti")
+                return unchanged.select(*self._columns).unionByName(self.changes(*newer))
+            if self._has(BATCH, batch_id):
+                newer.append(batch_id)
+        return self.changes(*newer)
+
+    def changes(self, *batch_ids: int) -> DataFrame:
+        """The rows that these batches stored, for each key that of the newest."""
+        stored = self._stored(BATCH, batch_ids)
+        if len(batch_ids) > 1:
+            newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_batch_id"), "_removed")
+            stored = stored.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
+        return stored.where("NOT _removed").selectExpr(*self._columns)
+
+    @cached_property
     def _columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names
 
     def _folder(self, kind: str, batch_id: int) -> str:
         return f"{self.path}/{kind}={batch_id}"
 
+    def _has(self, kind: str, batch_id: int) -> bool:
+        return is_complete(self.spark, self._folder(kind, batch_id))
+
+    def _stored_form(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(*self._columns, "false AS _removed")
+
+    def _stored(self, kind: str, batch_ids: Sequence[int]) -> DataFrame:
+        folders = [self._folder(kind, batch_id) for batch_id in batch_ids]
+        return _read_folders(self.spark, folders, f"{self.schema}, _removed BOOLEAN, _batch_id BIGINT")
+
     def _write(self, changes: DataFrame, kind: str, batch_id: int) -> None:
         stamped = changes.withColumn("_batch_id", F.lit(batch_id).cast("long"))
         stamped.write.mode("overwrite").parquet(self._folder(kind, batch_id))
-
-    def _merged(self, folders: Sequence[str]) -> DataFrame:
-        changes = _read_folders(self.spark, folders, f"{self.schema}, _removed BOOLEAN, _batch_id BIGINT")
-        if len(folders) > 1:
-            newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_batch_id"), "_removed")
-            changes = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-        return changes.where("NOT _removed").selectExpr(*self._columns)

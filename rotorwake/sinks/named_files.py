@@ -4,36 +4,33 @@ Tasks write them side by side. A task that is repeated writes the same files aga
 """
 
 import hashlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import partial
-from itertools import chain, groupby
-from operator import itemgetter
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rotorwake.arrow_groups import whole_groups
 from rotorwake.functions.csv_text import csv_line
 from rotorwake.functions.file_names import CSV_SUFFIX
 from rotorwake.schemas import LOG_COLUMNS
 from rotorwake.storage import full_uri, materialise
 from rotorwake.task_files import TaskFolder
 
-ROWS_PER_LOG_FILE = 1_000_000  # almost six days of logging
+ROWS_PER_LOG_FILE = 250_000  # about 35 hours of logging
 
 _LINE_END = "\r\n"
 
 
-def _rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    for batch in batches:
-        yield from zip(*(column.to_pylist() for column in batch.columns))
-
-
 def _write_logs(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     folder, header, written = TaskFolder(uri), (",".join(LOG_COLUMNS) + _LINE_END).encode(), 0
-    for name, rows in groupby(_rows_of(batches), key=itemgetter(0)):
-        folder.write(name, chain([header], map(itemgetter(1), rows)))
-        written += 1
+    for batch, edges in whole_groups(batches, ["name"]):
+        bodies = pc.binary_join(pa.ListArray.from_arrays(edges, batch["line"]), pa.scalar(b"", batch["line"].type))
+        for name, body in zip(batch["name"].take(edges[:-1]), bodies):
+            folder.write(name.as_py(), header + body.as_py())
+        written += len(bodies)
     yield pa.record_batch({"files": [written]})
 
 
@@ -63,7 +60,7 @@ def _put(folder: TaskFolder, key: str, content: bytes) -> tuple[int | None, str
     try:
         stored = folder.read(key)
         if stored != content:
-            folder.write(key, [content])
+            folder.write(key, content)
             stored = folder.read(key)
         if stored != content:
             raise OSError("the stored object differs from the file")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from rotorwake.operators.csv_records import pages_of_lines, to_pages
 from rotorwake.schemas import FILE_SCHEMA
+from rotorwake.session import shuffle_partitions
 from rotorwake.sources.tables import literal_table, read_for_parsing, read_table_stream
 from rotorwake.storage import is_small, matching_uris
 from rotorwake.task_files import TaskFolder
@@ -20,6 +21,7 @@ from rotorwake.task_files import TaskFolder
 # A longer file is not read by one task, but split like any large text file.
 WHOLE_FILE_BYTES = 32 * 2**20
 
+_ROW_GROUP_BYTES = 128 * 2**20
 _BINARY_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 # By default a file stream ignores files saved over a week before its newest; copied logs often are.
 _ANY_AGE = "36500d"
@@ -30,7 +32,7 @@ def is_file_table(path: str) -> bool:
 
 
 def _read_file_table(spark: SparkSession, path: str) -> DataFrame:
-    return read_for_parsing(spark, path, FILE_SCHEMA, ["file_path"])
+    return read_for_parsing(spark, path, FILE_SCHEMA, ["file_path"], _ROW_GROUP_BYTES)
 
 
 def _as_files(binary: DataFrame) -> DataFrame:
@@ -64,8 +66,7 @@ def read_files(spark: SparkSession, path: str) -> DataFrame:
         return _read_file_table(spark, path)
     roots = literal_table(spark, [(uri,) for uri in matching_uris(spark, path)], "root STRING")
     listing = roots.mapInArrow(_list_files, "root STRING, name STRING, file_path STRING, micros BIGINT")
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return listing.repartition(partitions, "file_path").select(
+    return listing.repartition(shuffle_partitions(spark), "file_path").select(
         "file_path",
         F.timestamp_micros("micros").alias("modified_at"),
         F.arrow_udf(_read_contents, "binary")("root", "name").cast("string").alias("body"),

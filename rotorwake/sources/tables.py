@@ -12,10 +12,9 @@ from rotorwake.storage import exists, is_small
 
 MAX_LABELS = 1_000
 
-_SPREAD_BYTES_PER_CORE = 16 * 2**20
-
 
 def read_table(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    """The Parquet table at `path`."""
     return spark.read.schema(schema).parquet(path)
 
 
@@ -32,20 +31,30 @@ def read_table_stream(spark: SparkSession, path: str, schema: str, files_per_bat
     return reader.parquet(path)
 
 
-def read_for_parsing(spark: SparkSession, path: str, schema: str, unique_key: Sequence[str]) -> DataFrame:
+def read_table_tree(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet files anywhere below `path`: all that `read_table_stream` would deliver."""
+    return spark.read.schema(schema).parquet(path, recursiveFileLookup=True)
+
+
+def read_for_parsing(
+    spark: SparkSession, path: str, schema: str, unique_key: Sequence[str], row_group_bytes: int
+) -> DataFrame:
     """Read a table whose rows are costly to work on, making sure that every core gets some.
 
-    A small table may be a single row group, which is one task. A large one is left as it is split.
+    A row group is read by one task, so a table with fewer of them than there are cores is spread out
+    first. A larger one is left as it is split.
     """
-    rows, cores = read_table(spark, path, schema), spark.sparkContext.defaultParallelism
-    return rows.repartition(cores, *unique_key) if is_small(spark, path, cores * _SPREAD_BYTES_PER_CORE) else rows
+    rows, cores = read_table_tree(spark, path, schema), spark.sparkContext.defaultParallelism
+    return rows.repartition(cores, *unique_key) if is_small(spark, path, cores * row_group_bytes) else rows
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
+    """The typed log rows of all flights. Rows may be there more than once."""
     return read_table(spark, path, SAMPLE_SCHEMA)
 
 
 def read_polls(spark: SparkSession, path: str) -> DataFrame:
+    """What the sensors answered on each turn of a recording loop."""
     return read_table(spark, path, POLL_SCHEMA)
 
 

@@ -12,13 +12,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.listener import SourceProgress
 
 from rotorwake.schemas import MESSAGE_SCHEMA
-from rotorwake.sources.tables import literal_table, read_for_parsing, read_table, read_table_stream, require_columns
-from rotorwake.storage import exists, is_complete
+from rotorwake.sources.tables import (
+    literal_table,
+    read_for_parsing,
+    read_table_stream,
+    read_table_tree,
+    require_columns,
+)
+from rotorwake.storage import complete_folders, exists
 
 DEFAULT_TOPIC = "drone_telemetry"
 KAFKA_SCHEME = "kafka://"
 
-_DELIVERY = "delivery"
+_DELIVERY = "delivery="
+_ROW_GROUP_BYTES = 8 * 2**20
 
 
 def _counted(messages: DataFrame) -> tuple[DataFrame, Observation]:
@@ -97,7 +104,7 @@ class TableTopic:
         """Every message; none if nothing was ever published."""
         if not exists(self.spark, self.path):
             return literal_table(self.spark, [], MESSAGE_SCHEMA)
-        return read_for_parsing(self.spark, self.path, MESSAGE_SCHEMA, ["partition_id", "msg_offset"]).drop(_DELIVERY)
+        return read_for_parsing(self.spark, self.path, MESSAGE_SCHEMA, ["partition_id", "msg_offset"], _ROW_GROUP_BYTES)
 
     def read_stream(self, batch_limit: int | None = None) -> DataFrame:
         """The messages as a stream, at most `batch_limit` files of them per batch."""
@@ -109,13 +116,14 @@ class TableTopic:
         Offsets follow `send_no` within each `partition_id` and lie above all earlier ones. A
         `delivery` name that was completed before is not stored again. One publisher at a time.
         """
-        folder = f"{self.path}/{_DELIVERY}={delivery or uuid.uuid4().hex}"
-        if is_complete(self.spark, folder):
+        earlier, delivery = complete_folders(self.spark, self.path, _DELIVERY), delivery or uuid.uuid4().hex
+        if any(name.endswith(f"_{delivery}") for name in earlier):
             return 0
+        folder = f"{self.path}/{_DELIVERY}{len(earlier):09d}_{delivery}"
         messages, sent = _counted(messages)
         messages.select(
             F.col("partition_id").cast("long"),
-            (F.col("send_no") + self._last_offset()).cast("long").alias("msg_offset"),
+            (F.col("send_no") + self._last_offset(earlier)).cast("long").alias("msg_offset"),
             F.lit(self.name).alias("topic"),
             F.lit(None).cast("string").alias("msg_key"),
             F.col("payload").cast("binary").alias("msg_value"),
@@ -126,12 +134,16 @@ class TableTopic:
 
     def backlog(self, progress: SourceProgress, read_so_far: int) -> int:
         """The messages in the table that a stream has not read yet; counted from file footers."""
-        return read_table(self.spark, self.path, MESSAGE_SCHEMA).count() - read_so_far
-
-    def _last_offset(self) -> int:
-        if not exists(self.spark, self.path):
-            return -1
-        return read_table(self.spark, self.path, MESSAGE_SCHEMA).selectExpr("coalesce(max(msg_offset), -1)").first()[0]
+        return read_table_tree(self.spark, self.path, MESSAGE_SCHEMA).count() - read_so_far
+
+    def _last_offset(self, deliveries: list[str]) -> int:
+        """Offsets only rise, so the whole table is searched only if its newest delivery has no message."""
+        for path in (*(f"{self.path}/{name}" for name in deliveries[-1:]), self.path):
+            if exists(self.spark, path):
+                (offset,) = read_table_tree(self.spark, path, MESSAGE_SCHEMA).agg(F.max("msg_offset")).first()
+                if offset is not None:
+                    return offset
+        return -1
 
 
 Topic = KafkaTopic | TableTopic

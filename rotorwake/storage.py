@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
 
@@ -64,6 +65,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in files.listStatus(location)]
 
 
+def complete_folders(spark: SparkSession, folder: str, prefix: str) -> list[str]:
+    """The sorted names in `folder` that start with `prefix` and whose write has run to its end."""
+    names = (name for name in list_names(spark, folder) if name.startswith(prefix))
+    return sorted(name for name in names if is_complete(spark, f"{folder}/{name}"))
+
+
 def numbered_folders(spark: SparkSession, folder: str, label: str) -> list[int]:
     """The numbers N, ascending, of the folders `label=N` inside `folder`."""
     prefix = f"{label}="
@@ -140,3 +147,10 @@ def materialise(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def materialise_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """`materialise`, and the values of small aggregates over the rows, taken in that same pass."""
+    measures = Observation()
+    stored = materialise(rows.observe(measures, *(value.alias(name) for name, value in aggregates.items())))
+    return stored, measures.get

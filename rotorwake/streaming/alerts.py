@@ -5,15 +5,15 @@ is a table instead, holding the one or two rows of each key that the future depe
 in front of the next batch, which then runs through the same block-wise operators as a batch job.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rotorwake.functions.readings import positive
 from rotorwake.functions.times import has_lasted, period_no
 from rotorwake.operators.events import ARRIVAL_ORDER, drone_events
 from rotorwake.operators.landing import DEFAULT_RULE, LandingRule, sustained
-from rotorwake.operators.recording import RUNS, poll_is_landed, with_poll_blocks
-from rotorwake.operators.timeline import BLOCK, Timeline, running_sum, step_sum
+from rotorwake.operators.recording import POLL_ORDER, ordered_polls, poll_is_landed
+from rotorwake.operators.timeline import Timeline, running_sum, step_sum
 from rotorwake.schemas import POLL_SCHEMA
 from rotorwake.sinks.incremental import AppendTable, KeyedTable
 from rotorwake.sources.tables import read_table_stream
@@ -23,7 +23,6 @@ from rotorwake.streaming.running import Queries, cached, start_batches
 LOW_BATTERY = 20.0
 RECHARGED_BATTERY = 50.0
 
-_ARRIVALS = Timeline(keys=("msg_key",), order=ARRIVAL_ORDER)
 _ARRIVAL_BLOCK_S = 60
 
 _LANDING_SCHEMA = "run_id BIGINT, alert_no BIGINT, poll_id BIGINT, polled_at TIMESTAMP, since_poll_id BIGINT"
@@ -40,20 +39,40 @@ def _alerts(spark: SparkSession, output_path: str, schema: str) -> AppendTable:
     return AppendTable(spark, f"{output_path}/alerts", schema)
 
 
+def _remembered(state: KeyedTable, batch: DataFrame, batch_id: int) -> DataFrame:
+    """The state of the keys that occur in this batch, as the batch before left it."""
+    return state.read(before=batch_id).join(batch.select(*state.keys).distinct(), list(state.keys), "left_semi")
+
+
+def _alerts_and_last_rows(timeline: Timeline, marked: DataFrame) -> DataFrame:
+    """The few rows that the outputs need: those with `is_alert`, and the last of each block."""
+    ends_block = F.lead(timeline.keys[0]).over(timeline.in_block).isNull()
+    return marked.withColumn("ends_block", ends_block).where("is_alert OR ends_block")
+
+
+def _store(marked: DataFrame, alerts: AppendTable, state: KeyedTable, last_row: Column, batch_id: int) -> None:
+    """Append a batch's alerts, then keep the fields of each key's `last_row` for the next batch."""
+    with cached(marked):
+        alerts.append(marked.where("is_alert"), batch_id)
+        latest = marked.groupBy(*state.keys).agg(F.max("alert_no").alias("alerts_before"), last_row.alias("last"))
+        state.upsert(latest.select("*", "last.*"), batch_id)
+
+
 def _landings(polls: DataFrame, remembered: DataFrame, hold_s: float) -> DataFrame:
     """The polls that are alerts or end a block, with `is_alert`, `alert_no` and their stretch's start."""
-    carried = remembered.selectExpr("run_id", "landed", "alerts_before", "posexplode(polls) AS (place, poll)").selectExpr(
+    carried = remembered.select("*", F.posexplode("polls").alias("place", "poll")).selectExpr(
         "run_id", "poll.*", "landed", "if(place = 0, alerts_before, 0) AS alerts_before"
     )
-    rows = RUNS.gather(with_poll_blocks(polls.unionByName(carried, allowMissingColumns=True)))
+    runs = ordered_polls(polls).preceded_by(carried)
     held_before = F.col("before.landed") & has_lasted(F.col("since.monotonic_s"), F.col("before.monotonic_s"), hold_s)
-    marked = sustained(rows, RUNS, "landed", "monotonic_s", hold_s).withColumns(
+    marked = sustained(runs, "landed", "monotonic_s", hold_s).withColumns(
         {
             "is_alert": F.col("sustained") & ~held_before.eqNullSafe(True) & F.isnull("alerts_before"),
-            "ends_block": F.lead("poll_id").over(RUNS.in_block).isNull(),
+            "since_poll_id": F.col("since.poll_id"),
         }
     )
-    return marked.where("is_alert OR ends_block OR alerts_before > 0")
+    numbered = runs.with_rows(marked).scan(alert_no=running_sum(F.expr("coalesce(alerts_before, int(is_alert))")))
+    return _alerts_and_last_rows(runs, numbered)
 
 
 def start_landing_alerts(
@@ -73,19 +92,11 @@ def start_landing_alerts(
     stretch = "array_distinct(array(struct(since.monotonic_s, since.poll_id), struct(monotonic_s, poll_id)))"
 
     def check_batch(polls: DataFrame, batch_id: int) -> None:
-        remembered = state.read(before=batch_id).join(polls.select("run_id").distinct(), "run_id", "left_semi")
-        with cached(_landings(polls, remembered, hold_s)) as marked:
-            counted = marked.withColumn("raised", F.expr("coalesce(alerts_before, int(is_alert))"))
-            numbered = RUNS.scan(counted.where("raised > 0"), alert_no=running_sum("raised"))
-            alerts.append(numbered.where("is_alert").withColumn("since_poll_id", F.col("since.poll_id")), batch_id)
-            latest = counted.groupBy("run_id").agg(
-                F.expr("sum(raised) AS alerts_before"),
-                F.expr(f"max_by(struct(landed, {stretch} AS polls), struct(monotonic_s, poll_id)) AS latest"),
-            )
-            state.upsert(latest.select("run_id", "alerts_before", "latest.*"), batch_id)
+        last_row = F.max_by(F.expr(f"struct(landed, {stretch} AS polls)"), F.struct(*POLL_ORDER))
+        _store(_landings(polls, _remembered(state, polls, batch_id), hold_s), alerts, state, last_row, batch_id)
 
     landed = poll_is_landed(LandingRule(max_height_cm, max_speed_cms, hold_s)).alias("landed")
-    polls = read_table_stream(spark, polls_path, POLL_SCHEMA).select("run_id", *RUNS.order, "polled_at", landed)
+    polls = read_table_stream(spark, polls_path, POLL_SCHEMA).select("run_id", *POLL_ORDER, "polled_at", landed)
     return [start_batches(polls, check_batch, checkpoint_path, every)]
 
 
@@ -93,6 +104,19 @@ def read_landing_alerts(spark: SparkSession, output_path: str) -> DataFrame:
     return _alerts(spark, output_path, _LANDING_SCHEMA).read()
 
 
+def _discharges(events: DataFrame, remembered: DataFrame) -> DataFrame:
+    """The events that are alerts or end a block, with `is_alert` and `alert_no`."""
+    # A remembered row has no place in the arrival order, and nulls sort first.
+    drones = Timeline.of(events, "msg_key", ARRIVAL_ORDER, period_no("record_time", _ARRIVAL_BLOCK_S))
+    drones = drones.preceded_by(remembered)
+    is_alert = F.expr("point.low AND point.alerts_before IS NULL AND before.low IS NOT TRUE")
+    numbered = drones.scan(
+        point=F.struct("low", "alerts_before"),
+        alert_no=step_sum(F.coalesce("point.alerts_before", is_alert.cast("int"))),
+    )
+    return _alerts_and_last_rows(drones, numbered.withColumn("is_alert", is_alert))
+
+
 def start_battery_alerts(
     spark: SparkSession,
     source: str,
@@ -109,36 +133,15 @@ def start_battery_alerts(
     """
     alerts = _alerts(spark, output_path, _BATTERY_SCHEMA)
     state = KeyedTable(spark, f"{output_path}/state", _DRONE_STATE_SCHEMA, ("msg_key",))
-    is_alert = "point.low AND point.alerts_before IS NULL AND NOT coalesce(before.low, false)"
 
     def check_batch(events: DataFrame, batch_id: int) -> None:
+        last_row = F.max_by(F.struct("low"), F.struct(*ARRIVAL_ORDER))
         with cached(events):
-            remembered = state.read(before=batch_id).join(events.select("msg_key").distinct(), "msg_key", "left_semi")
-            first_block = F.lit(-(2**63))
-            rows = events.unionByName(remembered.withColumn(BLOCK, first_block), allowMissingColumns=True)
-            numbered = _ARRIVALS.scan(
-                _ARRIVALS.gather(rows),
-                point=F.struct("low", "alerts_before"),
-                alert_no=step_sum(F.expr(f"coalesce(point.alerts_before, int({is_alert}))")),
-            )
-            with cached(numbered):
-                alerts.append(numbered.where(is_alert), batch_id)
-                latest = numbered.groupBy("msg_key").agg(
-                    F.max("alert_no").alias("alerts_before"),
-                    F.max_by("low", F.struct(BLOCK, *ARRIVAL_ORDER)).alias("low"),
-                )
-                state.upsert(latest, batch_id)
+            _store(_discharges(events, _remembered(state, events, batch_id)), alerts, state, last_row, batch_id)
 
     level = positive("battery")
     events = drone_events(open_topic(spark, source, topic).read_stream()).where((level <= low) | (level >= recharged))
-    decisive = events.select(
-        "msg_key",
-        *ARRIVAL_ORDER,
-        "event_time",
-        "battery",
-        (level <= low).alias("low"),
-        period_no("record_time", _ARRIVAL_BLOCK_S).alias(BLOCK),
-    )
+    decisive = events.select("msg_key", *ARRIVAL_ORDER, "event_time", "battery", (level <= low).alias("low"))
     return [start_batches(decisive, check_batch, checkpoint_path, every)]
 
 

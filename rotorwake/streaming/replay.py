@@ -3,23 +3,21 @@
 import logging
 from time import monotonic, sleep
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rotorwake.functions.file_names import is_csv
-from rotorwake.functions.times import epoch_seconds
 from rotorwake.operators.csv_records import to_pages
-from rotorwake.operators.events import event_payload
-from rotorwake.operators.replay import MEASURE_BINDINGS, number_files, timed_records
+from rotorwake.operators.replay import number_files, replay_counts, replay_messages
 from rotorwake.operators.timeline import BLOCK, Timeline, running_sum
-from rotorwake.schemas import FILE_SCHEMA, MEASURES
+from rotorwake.schemas import FILE_SCHEMA
 from rotorwake.sinks.incremental import AppendTable
 from rotorwake.sources.files import read_files
 from rotorwake.sources.tables import read_table_stream
 from rotorwake.sources.topics import DEFAULT_TOPIC, open_topic
 from rotorwake.storage import path_digest
 from rotorwake.streaming.feed import Feed
-from rotorwake.streaming.running import cached, start_batches, wait_for
+from rotorwake.streaming.running import start_batches, wait_for
 
 log = logging.getLogger(__name__)
 
@@ -28,44 +26,13 @@ SLOWEST_RATE_HZ = 0.1
 _LEDGER_SCHEMA = """
     file_path STRING, file_no BIGINT, sent_count BIGINT, skipped_count BIGINT, first_time TIMESTAMP, last_time TIMESTAMP
 """
-# It has no key, so its block summaries meet in one task: one row per 100,000 files.
-_FILES = Timeline(keys=(), order=("file_no",))
+_FILES_PER_BLOCK = 100_000
 
 
 def _ledger(spark: SparkSession, work_path: str) -> AppendTable:
     return AppendTable(spark, f"{work_path}/ledger", _LEDGER_SCHEMA)
 
 
-def _with_total_sent(entries: DataFrame) -> DataFrame:
-    blocks = entries.withColumn(BLOCK, F.expr("file_no DIV 100000"))
-    return _FILES.scan(blocks, total_sent=running_sum("sent_count")).drop(BLOCK)
-
-
-def _ledger_entries(files: DataFrame, records: DataFrame) -> DataFrame:
-    """One entry per file. Each file adds a row of its own, so that one without records is listed too."""
-    return (
-        records.unionByName(files.select("file_path", "file_no"), allowMissingColumns=True)
-        .groupBy("file_path", "file_no")
-        .agg(
-            F.expr("count(event_time) AS sent_count"),
-            F.expr("count(record_no) - count(event_time) AS skipped_count"),
-            F.expr("min(event_time) AS first_time"),
-            F.expr("max(event_time) AS last_time"),
-        )
-    )
-
-
-def _messages(records: DataFrame, entries: DataFrame) -> DataFrame:
-    offsets = _with_total_sent(entries).selectExpr("file_no", "total_sent - sent_count AS sent_before")
-    send_no = F.col("sent_before") + F.row_number().over(Window.partitionBy("file_no").orderBy("record_no"))
-    return (
-        records.where("event_time IS NOT NULL")
-        .join(offsets.hint("shuffle_hash"), "file_no")
-        .withColumn("epoch_s", epoch_seconds("event_time"))
-        .select(F.lit(0).alias("partition_id"), send_no.alias("send_no"), event_payload().alias("payload"))
-    )
-
-
 def replay_in_batches(
     spark: SparkSession,
     log_path: str,
@@ -85,18 +52,16 @@ def replay_in_batches(
     feed, ledger, destination = Feed(spark, work_path), _ledger(spark, work_path), open_topic(spark, target, topic)
     if not feed.is_filled():
         files = read_files(spark, log_path).where(is_csv())
-        numbered = files.join(number_files(files).hint("shuffle_hash"), "file_path")
+        numbered = files.join(number_files(files.select("file_path")).hint("shuffle_hash"), "file_path")
         feed.fill(numbered, F.expr(f"(file_no - 1) DIV {files_per_batch}"))
         if not feed.waiting():
             log.warning("there is no CSV file in %s; nothing was sent", log_path)
 
     def send_batch(files: DataFrame, batch_id: int) -> None:
-        started = monotonic()
-        parsed = timed_records(to_pages(files), MEASURE_BINDINGS)
-        with cached(parsed.select("file_path", "file_no", "record_no", "event_time", *MEASURES)) as records:
-            with cached(_ledger_entries(files, records)) as entries:
-                sent = destination.publish(_messages(records, entries), f"{path_digest(spark, work_path)}-{batch_id}")
-                ledger.append(entries, batch_id)
+        started, pages = monotonic(), to_pages(files)
+        messages = replay_messages(pages).withColumn("partition_id", F.lit(0))
+        sent = destination.publish(messages, delivery=f"{path_digest(spark, work_path)}-{batch_id}")
+        ledger.append(replay_counts(pages), batch_id)
         log.info("batch %d replayed %d messages to topic %s", batch_id, sent, topic)
         if rate_hz is not None:
             sleep(max(0.0, started + sent / max(rate_hz, SLOWEST_RATE_HZ) - monotonic()))
@@ -115,6 +80,8 @@ def replay_in_batches(
 
 def read_replay_ledger(spark: SparkSession, work_path: str) -> DataFrame:
     """One row per file that was replayed, with the running `total_sent`."""
-    return _with_total_sent(_ledger(spark, work_path).read()).select(
+    entries = _ledger(spark, work_path).read().withColumn(BLOCK, F.expr(f"file_no DIV {_FILES_PER_BLOCK}"))
+    in_order = Timeline(entries, keys=(), order=("file_no",), is_split=F.lit(True))
+    return in_order.scan(total_sent=running_sum("sent_count")).select(
         "file_path", "file_no", "sent_count", "skipped_count", "total_sent", "first_time", "last_time"
     )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rotorwake.functions.times import utc_day
 from rotorwake.operators.events import TIMELY_S, decode_events, drone_events, is_timely
 from rotorwake.operators.windows import (
     MERGEABLE_WINDOW_SCHEMA,
@@ -75,7 +76,8 @@ def read_closed_windows(spark: SparkSession, output_path: str) -> DataFrame:
 
 
 def _drone_windows(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, path, f"msg_key STRING, {MERGEABLE_WINDOW_SCHEMA}", ("start_time", "msg_key"))
+    schema = f"utc_day DATE, msg_key STRING, {MERGEABLE_WINDOW_SCHEMA}"
+    return KeyedTable(spark, path, schema, ("utc_day", "start_time", "msg_key"))
 
 
 def start_catch_up(
@@ -84,16 +86,19 @@ def start_catch_up(
     """Add the messages that came since the last start to the per-drone windows, then stop.
 
     Windows per drone grow with the fleet, so Spark keeps no state here: a batch's totals are added
-    to those of the stored windows that it touches.
+    to those of the stored windows that it touches. Only the days of its events are read back.
     """
-    table = _drone_windows(spark, output_path)
+    table, by = _drone_windows(spark, output_path), ["utc_day", "msg_key"]
 
     def add_batch(events: DataFrame, batch_id: int) -> None:
-        with cached(window_totals(events, ["msg_key"])) as added:
-            merged = add_totals(table.read(before=batch_id), added, ["msg_key"])
+        with cached(window_totals(events.withColumn("utc_day", utc_day("event_time")), by)) as added:
+            # Plausible event times lie within 46,297 days, and those of one batch within a few.
+            (days,) = added.agg(F.collect_set("utc_day")).first()
+            merged = add_totals(table.read(before=batch_id).where(F.col("utc_day").isin(days)), added, by)
             table.upsert(merged.select("*", *averages_of_totals()), batch_id)
 
-    return [start_batches(drone_events(open_topic(spark, source, topic).read_stream()), add_batch, checkpoint_path, None)]
+    arriving = drone_events(open_topic(spark, source, topic).read_stream())
+    return [start_batches(arriving, add_batch, checkpoint_path, None)]
 
 
 def read_drone_windows(spark: SparkSession, output_path: str) -> DataFrame:

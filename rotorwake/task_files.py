@@ -6,13 +6,10 @@ They go through Arrow's file systems: local or mounted folders, S3, GCS and HDFS
 import posixpath
 import re
 import uuid
-from collections.abc import Iterable
 from urllib.parse import unquote
 
 from pyarrow import fs
 
-_WRITE_BUFFER_BYTES = 2**16
-
 
 class TaskFolder:
     """The folder at an absolute, percent-encoded URI. Files are named relative to it."""
@@ -44,13 +41,13 @@ class TaskFolder:
         except OSError:
             return None
 
-    def write(self, name: str, chunks: Iterable[bytes]) -> None:
+    def write(self, name: str, content: bytes) -> None:
         """Write under a hidden name and then move into place, so that a lost task leaves no half file."""
         parent = posixpath.dirname(self._path(name))
         unfinished = f"{parent}/.{uuid.uuid4().hex}.tmp"
         self._files.create_dir(parent)
-        with self._files.open_output_stream(unfinished, compression=None, buffer_size=_WRITE_BUFFER_BYTES) as stream:
-            stream.writelines(chunks)
+        with self._files.open_output_stream(unfinished, compression=None) as stream:
+            stream.write(content)
         try:
             self._files.move(unfinished, self._path(name))
         except OSError:

@@ -3,6 +3,8 @@
 import json
 import math
 from collections.abc import Sequence
+from contextlib import redirect_stdout
+from io import StringIO
 
 import duckdb
 import pyarrow as pa
@@ -20,6 +22,13 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as `explain` prints it."""
+    with redirect_stdout(StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
+
+
 def _values(name: str, column: pa.ChunkedArray) -> list:
     if pa.types.is_timestamp(column.type):
         return column.cast(pa.int64()).to_pylist()

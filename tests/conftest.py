@@ -2,6 +2,7 @@ import os
 
 import pytest
 
+from rotorwake.operators.skew import TASK_ROWS_SETTING
 from rotorwake.plans import data_folder
 from rotorwake.schemas import (
     DEFAULT_LABELS,
@@ -33,6 +34,20 @@ def spark():
     session.stop()
 
 
+@pytest.fixture
+def limit_task_rows(spark):
+    """Lowers the rows per task for one test, so that small keys are treated like huge ones."""
+    yield lambda limit: spark.conf.set(TASK_ROWS_SETTING, limit)
+    spark.conf.unset(TASK_ROWS_SETTING)
+
+
+@pytest.fixture(params=[None, 280, 40], ids=["whole keys", "blocks by time", "blocks by count"])
+def any_layout(request, limit_task_rows):
+    """Runs a test for each way in which a timeline can lay out the made-up tables."""
+    if request.param:
+        limit_task_rows(request.param)
+
+
 @pytest.fixture(scope="session")
 def small_data():
     return f"{os.environ['TEST_DATA_DIR']}/sf0.001"

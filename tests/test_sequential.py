@@ -52,7 +52,7 @@ def expected_resets(rows):
             due += 500
 
 
-def test_schedule_resets(spark, rows):
+def test_schedule_resets(spark, rows, any_layout):
     assert_same_rows(schedule_resets(frame(spark, rows)), list(expected_resets(rows)))
 
 
@@ -68,7 +68,7 @@ def expected_smoothing(rows):
             yield flight_id, sample["elapsed_s"], x, p
 
 
-def test_smooth_height(spark, rows):
+def test_smooth_height(spark, rows, any_layout):
     assert_same_rows(smooth_height(frame(spark, rows)), list(expected_smoothing(rows)), LAST_DECIMAL)
 
 
@@ -107,7 +107,7 @@ def test_simplify_paths(spark, rows):
     assert_same_rows(simplify_paths(frame(spark, rows)), list(expected_paths(rows)))
 
 
-def test_paths_too_long_for_a_task_are_split_by_the_same_rule(spark):
+def test_paths_too_long_for_a_task_are_split_by_the_same_rule(spark, limit_task_rows):
     def flight(name, position):
         return [{"flight_id": name, "elapsed_s": n / 2, **dict(zip(POSITION, position(n)))} for n in range(4000)]
 
@@ -117,7 +117,9 @@ def test_paths_too_long_for_a_task_are_split_by_the_same_rule(spark):
         *flight("out and back, with ties", lambda n: (float(min(n, 3999 - n, 900)), 0.0, 0.0)),
         *flight("short", lambda n: (n * n % 47.0, 0.0, 0.0))[:50],
     ]
-    assert_same_rows(simplify_paths(frame(spark, rows), task_points=3000), list(expected_paths(rows)))
+    rows += awkward_samples(lengths=[5000])
+    limit_task_rows(3000)
+    assert_same_rows(simplify_paths(frame(spark, rows)), list(expected_paths(rows)))
 
 
 def expected_clipping(rows):

@@ -7,13 +7,52 @@ from tests.comparing import assert_same_rows, rows_of, run_sql
 
 STATEMENTS = stated_results()
 
+# These depend on the order within a key, so they are also run with their long keys cut into blocks.
+ORDERED = (
+    "battery_drain_rates",
+    "cadence_report",
+    "clock_drift_audit",
+    "elapsed_time_profile",
+    "event_lateness_profile",
+    "export_json_lines",
+    "flight_kinematics",
+    "flight_path_distance",
+    "flight_phases",
+    "hardest_landings",
+    "height_spikes",
+    "landing_triggers",
+    "mask_sentinels",
+    "obstacle_approaches",
+    "publish_live_events",
+    "record_flight_logs",
+    "record_logs_with_auto_stop",
+    "replay_delivery_audit",
+    "resample_flights",
+    "sensor_health_by_day",
+    "stream_landing_alerts",
+    "stream_low_battery_alerts",
+    "stuck_sensor_runs",
+    "truncate_after_landing",
+    "window_coverage_gaps",
+)
 
-@pytest.mark.parametrize("name", STATEMENTS)
-@pytest.mark.parametrize("data", ["sample_data", "awkward_data"])
-def test_query_returns_what_its_sql_states(spark, request, data, name):
-    data_dir = request.getfixturevalue(data)
+
+def assert_as_stated(spark, data_dir, name):
     expected = run_sql(STATEMENTS[name], data_dir)
     result = named_queries()[name](spark, data_dir)
     assert result.columns == expected.column_names
     assert expected.num_rows > 0
     assert_same_rows(result, rows_of(expected))
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+@pytest.mark.parametrize("data", ["sample_data", "awkward_data"])
+def test_query_returns_what_its_sql_states(spark, request, data, name):
+    assert_as_stated(spark, request.getfixturevalue(data), name)
+
+
+@pytest.mark.parametrize("name", ORDERED)
+@pytest.mark.parametrize("limit", [280, 7], ids=["blocks by time", "blocks by count"])
+def test_splitting_long_keys_changes_no_result(spark, awkward_data, limit_task_rows, limit, name):
+    limit_task_rows(limit)
+    assert_as_stated(spark, awkward_data, name)

@@ -6,13 +6,13 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
-from rotorwake.operators import timeline
+from rotorwake.operators import skew, timeline
+from rotorwake.operators.numbering import number_rows
 from rotorwake.operators.timeline import BLOCK, Timeline
 from tests.building import frame
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, plan_of
 
 SCHEMA = "key STRING, place BIGINT, value BIGINT"
-BY_KEY = Timeline(keys=("key",), order=("place",))
 
 
 @pytest.fixture(scope="module")
@@ -40,8 +40,7 @@ def expected_scan(rows):
             yield key, row["place"], row_no, *inclusive, *exclusive, runs, run_start
 
 
-@pytest.mark.parametrize("block_size", [1, 4, 50, 10_000])
-def test_scan_does_not_depend_on_the_block_size(spark, rows, block_size):
+def assert_scans_like_a_loop(laid_out, rows):
     changes = F.col("before.value") != F.col("point.value")
     running = {
         "row_no": timeline.row_no(),
@@ -53,14 +52,49 @@ def test_scan_does_not_depend_on_the_block_size(spark, rows, block_size):
         "run_no": timeline.run_no(changes),
         "run_start": timeline.run_start(changes, "place"),
     }
-    blocks = BY_KEY.gather(frame(spark, rows + rows[::3], SCHEMA).withColumn(BLOCK, F.expr(f"place DIV {block_size}")))
-    scanned = BY_KEY.scan(blocks, point=F.when(F.isnotnull("value"), F.struct("place", "value")), **running)
+    point = F.when(F.isnotnull("value"), F.struct("place", "value"))
+    scanned = laid_out.without_copies().scan(point=point, **running)
     assert_same_rows(scanned.select("key", "place", *running), list(expected_scan(rows)))
 
 
-def test_range_blocks_number_text_by_code_point(spark):
+@pytest.mark.parametrize("block_size", [1, 4, 50, 10_000])
+def test_scan_does_not_depend_on_the_block_size(spark, rows, block_size):
+    blocks = frame(spark, rows + rows[::3], SCHEMA).withColumn(BLOCK, F.expr(f"place DIV {block_size}"))
+    assert_scans_like_a_loop(Timeline(blocks, ("key",), ("place",), is_split=F.lit(True)), rows)
+
+
+def test_keys_that_fit_a_task_are_shuffled_once_and_never_joined(spark, rows):
+    laid_out = Timeline.of(frame(spark, rows + rows[::3], SCHEMA), "key", ("place",), F.col("place"))
+    assert_scans_like_a_loop(laid_out, rows)
+    plan = plan_of(laid_out.without_copies().scan(row_no=timeline.row_no()))
+    assert plan.count("Exchange") == plan.count("Sort ") == 1 and "Join" not in plan
+
+
+@pytest.mark.parametrize(
+    ("grid", "copies", "is_counted"),
+    [("place DIV 40", 1, False), ("place DIV 40", 500, True), ("0", 1, True), ("place", 1, True)],
+    ids=["fitting grid", "flood of copies", "frozen clock", "too many blocks"],
+)
+def test_no_block_exceeds_the_limit_whatever_the_grid(spark, rows, limit_task_rows, grid, copies, is_counted):
+    limit_task_rows(50)
+    laid_out = Timeline.of(frame(spark, rows + rows[7:8] * copies, SCHEMA), "key", ("place",), F.expr(grid))
+    sizes = laid_out.rows.groupBy(*laid_out.block_keys).count().collect()
+    assert max(size["count"] for size in sizes) <= 50 and len(sizes) <= 50
+    assert [size.block for size in sizes if size.key != "a"] == [0, 0]
+    assert ("Union" in plan_of(laid_out.rows)) == is_counted
+    assert_scans_like_a_loop(laid_out, rows)
+
+
+def test_all_keys_are_split_when_too_many_are_long_to_name(spark, rows, limit_task_rows, monkeypatch):
+    limit_task_rows(5)
+    monkeypatch.setattr(skew, "MAX_NAMED_KEYS", 1)
+    laid_out = Timeline.of(frame(spark, rows, SCHEMA), "key", ("place",), F.col("place"))
+    assert laid_out.rows.where(~laid_out.is_split).isEmpty()
+    assert_scans_like_a_loop(laid_out, rows)
+
+
+def test_rows_are_numbered_across_partitions_by_code_point(spark):
     names = [f"{prefix}{number}" for prefix in ("a", "B", "é", "\U0001f681", "～") for number in range(200)]
-    by_name = Timeline(keys=(), order=("key",))
-    blocks = timeline.with_range_blocks(frame(spark, [{"key": name} for name in names], SCHEMA), by_name)
-    numbered = by_name.scan(blocks, row_no=timeline.row_no()).select("row_no", "key")
+    ordered = frame(spark, [{"key": name} for name in names], "key STRING").repartitionByRange(7, "key")
+    numbered = number_rows(ordered.sortWithinPartitions("key"), "row_no").select("row_no", "key")
     assert_same_rows(numbered, list(enumerate(sorted(names), 1)))
