@@ -15,6 +15,7 @@ from rotorwake.session import build_session
 from rotorwake.sinks.tables import preview, write_table
 from rotorwake.streaming import alerts, drones, progress, replay, windows
 from rotorwake.streaming import logs as log_streams
+from rotorwake.streaming.publishing import start_publishing
 from rotorwake.streaming.running import wait_for
 
 
@@ -30,6 +31,7 @@ REPORTS = (
     logs.list_headers,
     charts.check_folders,
     charts.chart_series,
+    charts.draw_charts,
     chains.polls_to_series,
 )
 JOBS = (
@@ -49,11 +51,13 @@ JOBS = (
     topic.quarantine_topic,
     topic.backfill_windows,
     charts.compact_windows,
+    chains.polls_to_summary,
     chains.logs_to_windows,
     replay.replay_in_batches,
     progress.monitor_window_averages,
 )
 STREAMS = (
+    start_publishing,
     windows.start_window_averages,
     windows.start_closed_windows,
     windows.start_catch_up,
@@ -94,6 +98,7 @@ def _job_parameters(job: Callable) -> list[inspect.Parameter]:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """The parser, with the commands and options that the jobs' signatures imply."""
     parser = argparse.ArgumentParser("rotorwake", description="Drone telemetry analytics on Spark.")
     parser.add_argument("--master", help="the Spark master, unless spark-submit has set it")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -112,6 +117,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Run a parsed command: wait for a stream, or show and save a batch job's result as asked."""
     job = arguments.job
     result = job(spark, **{parameter.name: getattr(arguments, parameter.name) for parameter in _job_parameters(job)})
     if job in STREAMS:
@@ -124,6 +130,7 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command in a session of its own."""
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("rotorwake").setLevel(logging.INFO)

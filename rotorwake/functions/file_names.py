@@ -14,22 +14,27 @@ _STAMPED_LOG = rf"\A{LOG_PREFIX}((?!0000)\d{{4}})(\d\d)(\d\d)_(?:[01]\d|2[0-3])[
 
 
 def file_name() -> Column:
+    """What follows the last slash."""
     return F.substring_index("file_path", "/", -1)
 
 
 def folder_name() -> Column:
+    """What precedes the last slash; empty if there is none."""
     return F.regexp_extract("file_path", r"(?s)\A(.*)/", 1)
 
 
 def is_csv() -> Column:
+    """Whether the name ends in `.csv`. Case matters here and below."""
     return F.col("file_path").endswith(CSV_SUFFIX)
 
 
 def is_log() -> Column:
+    """Whether the name is `flight_*.csv`."""
     return is_csv() & file_name().startswith(LOG_PREFIX)
 
 
 def is_window_file() -> Column:
+    """Whether the name is `part-*.csv`, as opposed to a marker, checksum or hand-made file."""
     return is_csv() & file_name().startswith(WINDOW_FILE_PREFIX)
 
 

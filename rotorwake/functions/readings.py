@@ -57,7 +57,15 @@ def planar_speed(flow_x: Column, flow_y: Column) -> Column:
     return F.hypot(flow_x, flow_y)
 
 
+def to_decimals(value: Column, places: int) -> Column:
+    """`value` rounded, with halves going either way. `round` takes each value through text, at many times the cost."""
+    scale = 10.0**places
+    # Greater values have no digits that far behind the point.
+    return F.when(F.abs(value) < 2**52 / scale, F.rint(value * scale) / scale).otherwise(value)
+
+
 def total(terms: Iterable[Column]) -> Column:
+    """The sum of the terms; null if any is."""
     return reduce(add, terms)
 
 

@@ -29,6 +29,7 @@ def utc_offset_minutes(text: str) -> Column:
 
 
 def epoch_seconds(instant: str) -> Column:
+    """An instant as seconds since 1970, with its fraction."""
     return F.expr(f"unix_micros({instant}) / 1e6")
 
 
@@ -50,10 +51,12 @@ def period_no(instant: str, seconds: int) -> Column:
 
 
 def period_start(instant: str, seconds: int) -> Column:
+    """The start of the period that `period_no` counts."""
     return F.timestamp_seconds(period_no(instant, seconds) * seconds)
 
 
 def utc_day(instant: str) -> Column:
+    """The instant's date in UTC."""
     return F.date_from_unix_date(period_no(instant, SECONDS_PER_DAY).cast("int"))
 
 
@@ -72,6 +75,7 @@ def iso_text(instant: str = "current_timestamp()", offset_minutes: str = "0") ->
 
 
 def milliseconds(seconds: str) -> Column:
+    """Seconds as whole milliseconds, in which differences and thresholds are exact."""
     return F.expr(f"bigint(rint({seconds} * 1000))")
 
 

@@ -1,11 +1,23 @@
-"""Jobs that run all stages from telemetry to windows or charts, by way of a topic."""
+"""Jobs that run all stages from telemetry to a summary, windows or charts."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rotorwake.jobs.charts import chart_series
+from rotorwake.jobs.logs import summarise_logs, upload_logs
 from rotorwake.jobs.publishing import publish_polls, replay_logs
+from rotorwake.jobs.recording import record_logs
 from rotorwake.jobs.topic import aggregate_topic
 from rotorwake.sources.topics import DEFAULT_TOPIC
+from rotorwake.storage import make_folder
+
+
+def polls_to_summary(spark: SparkSession, polls_path: str, log_folder: str, store_path: str | None = None) -> DataFrame:
+    """Record sensor polls as CSV logs, upload them if there is a store, and summarise the log folder."""
+    make_folder(spark, log_folder)
+    record_logs(spark, polls_path, log_folder)
+    if store_path:
+        upload_logs(spark, log_folder, store_path)
+    return summarise_logs(spark, log_folder)
 
 
 def polls_to_series(

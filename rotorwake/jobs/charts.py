@@ -10,7 +10,9 @@ from rotorwake.functions.file_names import is_window_file
 from rotorwake.jobs.reporting import warn_of_each
 from rotorwake.operators import series
 from rotorwake.operators.csv_records import to_pages
+from rotorwake.operators.plotting import line_charts
 from rotorwake.schemas import DEFAULT_LABELS, MetricLabel
+from rotorwake.sinks.named_files import put_objects
 from rotorwake.sinks.tables import write_table
 from rotorwake.sources.files import read_files, read_pages
 from rotorwake.sources.tables import read_labels
@@ -23,6 +25,8 @@ _PROBLEM = """CASE status
     WHEN 'no_start_time' THEN concat(folder, ' has no start_time; its columns are: ', array_join(columns, ', '))
     ELSE concat(folder, ' lacks ', array_join(absent, ', '), '; its other metrics are charted')
 END"""
+# The end of a folder's name helps to find its charts; the digest keeps folders with the same end apart.
+_CHART_PATH = r"concat(regexp_extract(folder, r'[\w-]{0,80}\z', 0), '_', md5(folder), '/', url_encode(metric), '.svg')"
 
 
 def _labels(spark: SparkSession, labels_path: str | None) -> Sequence[MetricLabel]:
@@ -34,12 +38,7 @@ def check_folders(spark: SparkSession, path: str, labels_path: str | None = None
     return series.folder_report(series.folder_check(to_pages(read_files(spark, path)), _labels(spark, labels_path)))
 
 
-def chart_series(spark: SparkSession, folders: Sequence[str], labels_path: str | None = None) -> DataFrame:
-    """One labelled series in time order per folder and metric, with repeated windows dropped.
-
-    A folder that cannot be charted, or lacks a metric, is reported and does not stop the others.
-    Without `labels_path` the five averages are charted.
-    """
+def _checked_series(spark: SparkSession, folders: Sequence[str], labels_path: str | None) -> DataFrame:
     filled = [folder for folder in folders if has_content(spark, folder)]
     for folder in sorted(set(folders) - set(filled)):
         log.warning("%s has no data files", folder)
@@ -49,7 +48,26 @@ def chart_series(spark: SparkSession, folders: Sequence[str], labels_path: str |
     )
     log.info("found %d data files in %d folders", found["data_files"] or 0, found["folders"])
     warn_of_each(check.where("status <> 'ok' OR size(absent) > 0"), F.expr(_PROBLEM))
-    return series.metric_series(pages, labels, check).orderBy("folder", "metric", "start_time")
+    return series.metric_series(pages, labels, check)
+
+
+def chart_series(spark: SparkSession, folders: Sequence[str], labels_path: str | None = None) -> DataFrame:
+    """One labelled series in time order per folder and metric, with repeated windows dropped.
+
+    A folder that cannot be charted, or lacks a metric, is reported and does not stop the others.
+    Without `labels_path` the five averages are charted.
+    """
+    return _checked_series(spark, folders, labels_path).orderBy("folder", "metric", "start_time")
+
+
+def draw_charts(
+    spark: SparkSession, folders: Sequence[str], output_path: str, labels_path: str | None = None
+) -> DataFrame:
+    """Draw each series of `chart_series` as an SVG file below `output_path`; return what each chart shows."""
+    charts = line_charts(_checked_series(spark, folders, labels_path))
+    stored = put_objects(charts.withColumn("object_key", F.expr(_CHART_PATH)), output_path, content="svg")
+    warn_of_each(stored.where("error IS NOT NULL"), F.format_string("%s was not written: %s", "object_key", "error"))
+    return stored.where("error IS NULL").selectExpr(*charts.drop("svg").columns, "object_key AS chart_path")
 
 
 def compact_windows(spark: SparkSession, folders: Sequence[str], output_path: str) -> DataFrame:

@@ -13,11 +13,13 @@ from rotorwake.storage import materialise
 log = logging.getLogger(__name__)
 
 
-def _write_logs(rows: DataFrame, output_folder: str) -> None:
-    log.info("wrote %d flight logs to %s", write_flight_logs(rows, output_folder), output_folder)
+def _write_logs(rows: DataFrame, output_folder: str, crlf: bool) -> None:
+    log.info("wrote %d flight logs to %s", write_flight_logs(rows, output_folder, crlf=crlf), output_folder)
 
 
-def record_logs(spark: SparkSession, polls_path: str, output_folder: str, keep_rows: bool = False) -> DataFrame:
+def record_logs(
+    spark: SparkSession, polls_path: str, output_folder: str, crlf: bool = True, keep_rows: bool = False
+) -> DataFrame:
     """Write each run's polls as a 22-column CSV log, and return the rows.
 
     If they are going to be read, `keep_rows` stores them so that they are not computed a second time.
@@ -25,7 +27,7 @@ def record_logs(spark: SparkSession, polls_path: str, output_folder: str, keep_r
     rows = recording.log_rows(recording.number_polls(read_polls(spark, polls_path)))
     if keep_rows:
         rows = materialise(rows)
-    _write_logs(rows, output_folder)
+    _write_logs(rows, output_folder, crlf)
     return rows.drop("row_no")
 
 
@@ -38,9 +40,10 @@ def record_logs_until_stop(
     max_height_cm: float = DEFAULT_RULE.max_height_cm,
     max_speed_cms: float = DEFAULT_RULE.max_speed_cms,
     hold_s: float = DEFAULT_RULE.hold_s,
+    crlf: bool = True,
 ) -> DataFrame:
     """Log each run until its time limit, if any, or until the drone has landed; return why each stopped."""
     rule = LandingRule(max_height_cm, max_speed_cms, hold_s) if stop_when_landed else None
     polls = recording.polls_until_stop(read_polls(spark, polls_path), time_limit_s, rule)
-    _write_logs(recording.log_rows(polls.where("NOT overdue")), output_folder)
+    _write_logs(recording.log_rows(polls.where("NOT overdue")), output_folder, crlf)
     return recording.stop_report(polls)

@@ -43,7 +43,7 @@ def aggregate_topic(
     averages = windows.window_averages(decoded, width_s=window_s)
     if not with_counts:
         averages = averages.drop("event_count")
-    if messages.isEmpty():
+    if open_topic(spark, source, topic).is_empty():
         log.warning("topic %s at %s is empty; %s was left as it is", topic, source, output_path)
         return averages.limit(0)
     written = write_window_csv(averages, output_path, single_file)
@@ -62,7 +62,8 @@ def decode_topic(spark: SparkSession, source: str, output_path: str, topic: str
 
 def quarantine_topic(spark: SparkSession, source: str, output_path: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Write the messages that are no events to a table, with the reason and their original bytes."""
-    stored = write_table(events.dead_letters(_messages(spark, source, topic, output_path)).hint("rebalance"), output_path)
+    letters = events.dead_letters(_messages(spark, source, topic, output_path))
+    stored = write_table(letters.hint("rebalance"), output_path)
     report_counts(stored, "reason", "dead letters")
     return stored
 

@@ -7,14 +7,14 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rotorwake.session import shuffle_partitions
-from rotorwake.storage import materialise
+from rotorwake.storage import materialise_and_measure
 
 # Flights whose id ends in one of these are never learned from, so they can score a model.
 HELD_OUT_ENDINGS = ("0", "5")
 
 
 def is_held_out() -> Column:
+    """Whether the row's flight is kept out of training."""
     return F.right("flight_id", F.lit(1)).isin(*HELD_OUT_ENDINGS)
 
 
@@ -26,16 +26,15 @@ def clamp(value: Column, low: float, high: float) -> Column:
 def fit_and_predict(samples: DataFrame, estimator: Estimator) -> DataFrame:
     """Learn `label` from the array `inputs`, and add `held_out` and `prediction` to every sample.
 
-    The prediction is null if there is nothing to learn from. Training rows are put into a fixed
-    layout first, so that a seeded estimator sees the same data whatever the held-out flights hold.
+    The prediction is null if there is nothing to learn from. The samples keep their partitions and
+    order, so a seeded estimator sees the same training rows whatever the held-out flights hold.
     """
-    samples = materialise(samples).withColumns({"held_out": is_held_out(), "features": array_to_vector("inputs")})
-    training = samples.where("NOT held_out AND label IS NOT NULL")
-    if training.isEmpty():
+    is_example = F.expr("NOT held_out AND label IS NOT NULL")
+    samples, found = materialise_and_measure(samples.withColumn("held_out", is_held_out()), n=F.count_if(is_example))
+    if not found["n"]:
         return samples.withColumn("prediction", F.lit(None).cast("double"))
-    key = ("elapsed_s", "flight_id")
-    training = training.repartition(shuffle_partitions(samples.sparkSession), *key).sortWithinPartitions(*key)
-    return estimator.fit(training.select("features", "label")).transform(samples)
+    vectors = samples.withColumn("features", array_to_vector("inputs"))
+    return estimator.fit(vectors.where(is_example).select("features", "label")).transform(vectors)
 
 
 def standardise(rows: DataFrame, columns: Sequence[str]) -> list[Column]:

@@ -13,7 +13,8 @@ FORECAST_MS = 30_000
 FORECAST_SLACK_MS = 1_000
 
 _CEILING_CM = 1_000.0  # the range sensor sees no further, so a greater position is a glitch
-_HISTORIES_MS = (15_000, 60_000)
+_HISTORY_MS = 60_000
+_LOOK_BACKS = (112, 64, 32, 16)  # in samples
 
 
 def _least_squares() -> LinearRegression:
@@ -33,34 +34,48 @@ def learn_missing_height(archive: DataFrame) -> DataFrame:
     steady_z = F.avg("z").over(samples.in_block.rangeBetween(-1_000, 1_000))
     described = samples.rows.withColumn("inputs", F.array("z", steady_z, "grounded")).drop("z", "grounded")
     return fit_and_predict(drop_margin(described), _least_squares()).selectExpr(
-        "flight_id", "elapsed_s", "held_out", "label AS known_height_cm", "round(prediction, 3) AS predicted_height_cm"
+        "flight_id", "elapsed_s", "held_out", "label AS known_height_cm", "prediction AS predicted_height_cm"
     )
 
 
-def _recent_drain(in_flight: WindowSpec, history_ms: int) -> list[Column]:
-    """The charge lost since its highest level within `history_ms`, and how much of that time is on record."""
-    history = in_flight.rangeBetween(-history_ms, 0)
-    lost = F.max("battery_percent").over(history) - F.col("battery_percent")
-    return [clamp(lost, 0.0, 100.0), (F.col("ms") - F.min("ms").over(history)) / history_ms]
+def _longest_look_back(in_flight: WindowSpec) -> Column:
+    """The longest of `_LOOK_BACKS` on record, as its `samples` and the `loss` to expect at the pace since then.
+
+    It is null if there is none. No look-back reaches across a swap of the pack.
+    """
+    on_record = []
+    for samples in _LOOK_BACKS:
+        lost = F.lag("battery_percent", samples).over(in_flight) - F.col("battery_percent")
+        since_ms = F.col("ms") - F.lag("ms", samples).over(in_flight)
+        loss = F.least(lost * FORECAST_MS / since_ms, F.lit(100.0))
+        look_back = F.struct(F.lit(samples).alias("samples"), loss.alias("loss"))
+        on_record.append(F.when((since_ms <= _HISTORY_MS) & (lost >= 0), look_back))
+    return F.coalesce(*on_record)
 
 
 def learn_battery_forecast(archive: DataFrame) -> DataFrame:
     """Every flying sample with the battery level 30 s later, where known, and a forecast of it.
 
-    The model predicts the coming loss of charge from the flight's recent losses.
+    The model predicts the coming loss of charge from the recent pace. Each length of look-back has
+    two inputs of its own, so that it learns how far to trust a short history.
     """
     airborne = archive.where((F.col("state") == FLYING) & positive("battery_percent").isNotNull())
-    samples = samples_with_margin(airborne, max(FORECAST_MS + FORECAST_SLACK_MS, *_HISTORIES_MS), "battery_percent")
+    samples = samples_with_margin(airborne, max(FORECAST_MS + FORECAST_SLACK_MS, _HISTORY_MS), "battery_percent")
     now = F.col("battery_percent")
     later = F.first(now).over(samples.in_block.rangeBetween(FORECAST_MS, FORECAST_MS + FORECAST_SLACK_MS))
-    inputs = F.array(*(value for history_ms in _HISTORIES_MS for value in _recent_drain(samples.in_block, history_ms)))
-    described = samples.rows.withColumns({"battery_later": F.when(later <= now, later), "inputs": inputs})
-    described = described.withColumn("label", clamp(now - F.col("battery_later"), 0.0, 100.0))
+    inputs = (f"if(recent.samples = {length}, {term}, 0D)" for length in _LOOK_BACKS for term in ("1D", "recent.loss"))
+    described = (
+        samples.rows.withColumns({"later": later, "recent": _longest_look_back(samples.in_block)})
+        .withColumn("battery_later", F.when(F.col("later") <= now, F.col("later")))
+        .withColumn("label", clamp(now - F.col("battery_later"), 0.0, 100.0))
+        .withColumn("inputs", F.array(*map(F.expr, inputs)))
+        .drop("later", "recent")
+    )
     return fit_and_predict(drop_margin(described), _least_squares()).select(
         "flight_id",
         "elapsed_s",
         "held_out",
         "battery_percent",
         "battery_later",
-        F.round(clamp(now - F.col("prediction"), 0.0, 100.0), 3).alias("predicted_battery"),
+        clamp(now - F.col("prediction"), 0.0, 100.0).alias("predicted_battery"),
     )

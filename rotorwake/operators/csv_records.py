@@ -15,7 +15,7 @@ from rotorwake.functions.evaluation import once, with_columns_once
 from rotorwake.functions.readings import finite_sql
 from rotorwake.operators.timeline import BLOCK, Timeline, earliest, running_sum
 
-_LINES_PER_PAGE = 10_000
+_LINES_PER_PAGE = 2_000
 
 # Output column -> the header names that can supply it, the preferred one first.
 Bindings = Mapping[str, Sequence[str]]
@@ -37,6 +37,14 @@ def to_pages(files: DataFrame) -> DataFrame:
     )
 
 
+def cut_pages(pages: DataFrame) -> DataFrame:
+    """Pages of at most `_LINES_PER_PAGE` records, which several tasks can share."""
+    starts = f"sequence(0, greatest(size(lines) - 1, 0), {_LINES_PER_PAGE})"
+    page = f"struct(slice(lines, start + 1, {_LINES_PER_PAGE}) AS lines, records_before + start AS records_before)"
+    kept = [name for name in pages.columns if name not in ("lines", "records_before")]
+    return pages.selectExpr(*kept, f"inline_outer(transform({starts}, start -> {page}))")
+
+
 def pages_of_lines(lines: DataFrame) -> DataFrame:
     """The pages of files that were read in splits: each `line` has its `split_start` and a `place` rising in it."""
     pages = (
@@ -77,6 +85,16 @@ def _cell_indexes(bindings: Bindings) -> Column:
     return F.transform(F.lit([list(names) for names in bindings.values()]).cast("array<array<string>>"), index_of)
 
 
+def to_lines(pages: DataFrame) -> DataFrame:
+    """One row per record, unparsed: its `record_no` and raw `line`, beside the columns of its page."""
+    kept = [name for name in pages.columns if name != "lines"]
+    return (
+        pages.select(*kept, F.posexplode_outer("lines").alias("line_index", "line"))
+        .where("line IS NOT NULL")
+        .selectExpr(*kept, "records_before + line_index + 1 AS record_no", "line")
+    )
+
+
 def to_records(pages: DataFrame, text: Bindings, numbers: Bindings) -> DataFrame:
     """One row per record, with a string column for each of `text` and a double for each of `numbers`.
 
@@ -84,18 +102,13 @@ def to_records(pages: DataFrame, text: Bindings, numbers: Bindings) -> DataFrame
     its raw `line`, its `cells`, the `header` names and the columns of its page. Headers are looked
     up once per page, and nothing is shuffled.
     """
-    records = (
-        pages.withColumn("header", header_names())
-        .withColumn("cell_at", _cell_indexes({**text, **numbers}))
-        .select("*", F.posexplode_outer("lines").alias("line_index", "line"))
-        .where("line IS NOT NULL")
-        .withColumn("cells", once(split_cells("line")))
-    )
+    bound = pages.withColumn("header", header_names()).withColumn("cell_at", _cell_indexes({**text, **numbers}))
+    records = to_lines(bound).withColumn("cells", once(split_cells("line")))
     cells = {name: f"get(cells, cell_at[{place}])" for place, name in enumerate([*text, *numbers])}
     values = {name: unquote(F.expr(cell)) if name in text else parse_number(cell) for name, cell in cells.items()}
     return with_columns_once(records, values).selectExpr(
         *(name for name in pages.columns if name != "lines"),
-        "records_before + line_index + 1 AS record_no",
+        "record_no",
         "header",
         "line",
         "cells",

@@ -17,15 +17,23 @@ def flight_phases(archive: DataFrame) -> DataFrame:
     # The sample that starts a phase is also handed to the phase before, to tell it how it ends.
     phases = F.when(changes, F.expr("array(own_phase, own_phase - 1)")).otherwise(F.array("own_phase"))
     own, following = "FILTER (WHERE own_phase = phase_no)", "FILTER (WHERE own_phase > phase_no)"
+    # Grouping by the state first keeps text out of the large aggregation, which could not hash otherwise.
     return (
         numbered.withColumn("phase_no", F.explode(phases))
+        .groupBy("flight_id", "phase_no", "own_phase", "state")
+        .agg(
+            F.min("elapsed_s").alias("start_s"),
+            F.max("elapsed_s").alias("end_s"),
+            F.count("*").alias("samples"),
+            F.max("height").alias("height"),
+        )
         .groupBy("flight_id", "phase_no")
         .agg(
             F.expr(f"max(state) {own} AS state"),
             F.expr(f"max(state) {following} AS next_state"),
-            F.expr("min(elapsed_s) AS start_s"),
-            F.expr("max(elapsed_s) AS end_s"),
-            F.expr(f"count(*) {own} AS samples"),
+            F.expr("min(start_s) AS start_s"),
+            F.expr("max(end_s) AS end_s"),
+            F.expr(f"sum(samples) {own} AS samples"),
             F.expr(f"max(height) {own} AS max_height_cm"),
         )
     )

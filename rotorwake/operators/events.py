@@ -84,6 +84,7 @@ def dead_letters(messages: DataFrame) -> DataFrame:
 
 
 def value_bytes() -> Column:
+    """The length of a message's value; 0 if it is null."""
     return F.expr("bigint(coalesce(octet_length(msg_value), 0))").alias("value_bytes")
 
 

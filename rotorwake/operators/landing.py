@@ -14,6 +14,8 @@ from rotorwake.schemas import LOG_COLUMNS
 
 @dataclass(frozen=True)
 class LandingRule:
+    """How low and how still a drone must be, and for how long."""
+
     max_height_cm: float = 5.0
     max_speed_cms: float = 5.0
     hold_s: float = 3.0

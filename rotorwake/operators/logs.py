@@ -2,13 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rotorwake.functions import file_names
 from rotorwake.functions.csv_text import split_lines
+from rotorwake.functions.evaluation import once
+from rotorwake.functions.readings import all_finite
 from rotorwake.functions.times import parse_instant
-from rotorwake.operators.csv_records import by_own_name, header_names, is_first_page, to_records
+from rotorwake.operators.csv_records import by_own_name, header_names, is_first_page, to_lines, to_records
+from rotorwake.operators.skew import join_lookup
 from rotorwake.schemas import LOG_COLUMNS, NUMBER_COLUMNS, SUMMARY_INPUTS, TEXT_COLUMNS
 
 # The header name that marks each logger generation, newest first. Without any, it is the first.
@@ -60,21 +63,31 @@ def harmonise(pages: DataFrame) -> DataFrame:
     return typed_records(pages).select(*HARMONISED_COLUMNS)
 
 
+def _repeated_lines(pages: DataFrame) -> DataFrame:
+    """The few lines that a file has more than once, each with the `first_no` at which it stands."""
+    return (
+        to_lines(pages)
+        .groupBy("file_path", "line")
+        .agg(F.min("record_no").alias("first_no"), F.count("*").alias("copies"))
+        .where("copies > 1")
+        .drop("copies")
+    )
+
+
 def validate(pages: DataFrame) -> DataFrame:
     """The harmonised records with `reason`, their first fault, and the `raw_line` of faulty ones."""
-    same_line = Window.partitionBy("file_path", "line").orderBy("record_no")
     reason = (
         F.when(F.expr("line = header_line"), "repeated_header")
         .when(F.col("wrong_width"), "cell_count")
         .when(parse_instant("ts_iso").isNull(), "bad_time")
         .when(F.isnull("elapsed_s"), "bad_elapsed")
-        .when(F.expr(" OR ".join(f"{name} IS NULL" for name in SUMMARY_INPUTS)), "missing_measure")
-    )
-    records = typed_records(pages).withColumn("wrong_width", F.size("cells") != F.size("header"))
-    judged = records.select(*HARMONISED_COLUMNS, "line", reason.alias("reason")).withColumn(
-        "reason", F.coalesce("reason", F.when(F.row_number().over(same_line) > 1, "repeated_record"))
+        .when(~all_finite(SUMMARY_INPUTS), "missing_measure")
+        .when(F.expr("record_no > first_no"), "repeated_record")
     )
-    return judged.select(*HARMONISED_COLUMNS, "reason", F.when(F.isnotnull("reason"), F.col("line")).alias("raw_line"))
+    wrong_width = once(F.size("cells") != F.size("header")).alias("wrong_width")
+    records = typed_records(pages).select(*HARMONISED_COLUMNS, "line", "header_line", wrong_width)
+    judged = join_lookup(records, _repeated_lines(pages), ["file_path", "line"], "left").withColumn("reason", reason)
+    return judged.selectExpr(*HARMONISED_COLUMNS, "reason", "if(reason IS NULL, NULL, line) AS raw_line")
 
 
 def newest_samples(pages: DataFrame) -> DataFrame:

@@ -13,7 +13,8 @@ def number_rows(ordered: DataFrame, name: str) -> DataFrame:
     Ids are consecutive within a partition, so each partition only needs to be shifted. The rows are
     materialised first, since a second sort might divide them differently.
     """
-    placed = materialise(ordered.selectExpr("*", "spark_partition_id() AS _part", "monotonically_increasing_id() AS _id"))
+    places = {"_part": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
+    placed = materialise(ordered.withColumns(places))
     shifts, next_no = [], 1
     # What is collected and broadcast is one row per partition.
     for part, first_id, count in sorted(placed.groupBy("_part").agg(F.min("_id"), F.count("*")).collect()):

@@ -121,9 +121,10 @@ def stuck_sensor_runs(archive: DataFrame, min_samples: int = 10) -> DataFrame:
         **{f"{name}_since": run_start(F.expr(f"NOT {repeats[name]}"), "elapsed_s") for name in sensors},
     )
     by_sensor = ", ".join(f"'{name}', {name}, {name}_since, {repeats[name]}" for name in sensors)
+    stacked = f"stack({len(sensors)}, {by_sensor}) AS (sensor, value, start_s, repeats)"
     # Only repeats are shuffled; the sample that began each run is added to its count.
     return (
-        steps.selectExpr("flight_id", "elapsed_s", f"stack({len(sensors)}, {by_sensor}) AS (sensor, value, start_s, repeats)")
+        steps.selectExpr("flight_id", "elapsed_s", stacked)
         .where("repeats")
         .groupBy("flight_id", "sensor", "start_s")
         .agg(F.max("elapsed_s").alias("end_s"), F.expr("count(*) + 1 AS samples"), F.max("value").alias("stuck_value"))

@@ -122,18 +122,15 @@ def stop_report(until_stop: DataFrame) -> DataFrame:
     )
 
 
-def live_messages(
-    polls: DataFrame, duration_s: float | None = LIVE_DURATION_S, min_messages: int = LIVE_MIN_MESSAGES
-) -> DataFrame:
-    """Each run's polls as events, until it has both lasted `duration_s` and sent `min_messages`.
+def messages_until_done(numbered: DataFrame, duration_s: float | None, min_messages: int) -> DataFrame:
+    """Numbered polls as events, until their run has both lasted `duration_s` and sent `min_messages`.
 
     Both conditions stay true once they are, so a filter finds the same end as a loop would. With
     `duration_s` None every run is sent whole.
     """
-    sent = number_polls(polls)
     if duration_s is not None:
-        sent = sent.where(~_run_has_lasted(duration_s) | (F.col("row_no") <= min_messages))
-    events = sent.select(
+        numbered = numbered.where(~_run_has_lasted(duration_s) | (F.col("row_no") <= min_messages))
+    events = numbered.select(
         "poll_id",
         "run_id",
         F.col("row_no").alias("send_no"),
@@ -141,3 +138,10 @@ def live_messages(
         *(finite(READING_OF_MEASURE[name]).alias(name) for name in MEASURES),
     )
     return events.withColumn("payload", event_payload())
+
+
+def live_messages(
+    polls: DataFrame, duration_s: float | None = LIVE_DURATION_S, min_messages: int = LIVE_MIN_MESSAGES
+) -> DataFrame:
+    """The `messages_until_done` of whole runs."""
+    return messages_until_done(number_polls(polls), duration_s, min_messages)

@@ -11,6 +11,7 @@ from rotorwake.functions.times import milliseconds
 from rotorwake.operators.skew import long_keys
 from rotorwake.operators.timeline import BLOCK, Timeline
 from rotorwake.schemas import LOG_COLUMNS
+from rotorwake.session import shuffle_partitions
 
 BLOCK_MS = 600_000
 
@@ -39,7 +40,8 @@ def samples_with_margin(archive: DataFrame, margin_ms: int, *kept: str, **derive
     """As `ordered_samples`, but each block also holds the samples within `margin_ms` of its edges.
 
     A window over `in_block` that reaches no further than the margin is then complete for the block's
-    own samples. Call `drop_margin` after it. A block has at most one sample per millisecond.
+    own samples. Call `drop_margin` after it. A block has at most one sample per millisecond, and
+    which task gets it does not depend on any reading.
     """
     rows = _narrow(archive, kept, {**derived, "ms": milliseconds("elapsed_s"), "in_margin": F.lit(False)})
     is_long = long_keys(rows, "flight_id")
@@ -48,7 +50,9 @@ def samples_with_margin(archive: DataFrame, margin_ms: int, *kept: str, **derive
         spread = rows.where(is_long).distinct().withColumn(BLOCK, F.explode(F.expr(reached)))
         whole = rows.where(~is_long).withColumn(BLOCK, F.lit(0))
         rows = whole.unionByName(spread.withColumn("in_margin", F.expr(f"{BLOCK} <> ms DIV {BLOCK_MS}")))
-    return Timeline(rows, ("flight_id",), ("ms",), is_long).without_copies()
+    flights = Timeline(rows, ("flight_id",), ("ms",), is_long)
+    laid_out = rows.repartition(shuffle_partitions(rows.sparkSession), *flights.block_keys)
+    return flights.with_rows(laid_out).without_copies()
 
 
 def drop_margin(samples: DataFrame) -> DataFrame:

@@ -89,10 +89,11 @@ def _split_once(segment_points: DataFrame, tolerance_cm: float) -> DataFrame:
     """The two halves of each segment, or the segment marked `straight` if no point lies far enough."""
     distance = _distance_from_segment()
     halves = "array((first, far AS last, false AS straight), (far AS first, last, false AS straight))"
+    whole = "array((first, last, true AS straight))"
     return (
         segment_points.groupBy(*_PIECE, "first", "last")
         .agg(F.max(distance).alias("distance"), F.max_by(_point(), F.struct(distance, -F.col("point_no"))).alias("far"))
-        .selectExpr(*_PIECE, f"inline(if(distance > {tolerance_cm}D, {halves}, array((first, last, true AS straight))))")
+        .selectExpr(*_PIECE, f"inline(if(distance > {tolerance_cm}D, {halves}, {whole}))")
     )
 
 

@@ -21,19 +21,24 @@ def task_rows(spark: SparkSession) -> int:
     return limit
 
 
-def long_keys(rows: DataFrame, key: str) -> Column | None:
-    """A condition that holds for every `key` with more than `task_rows` rows; None if there is no such key.
+def oversized_keys(sizes: DataFrame, key: str, size: str) -> Column | None:
+    """A condition that holds for every `key` whose `size` exceeds `task_rows`; None if there is no such key.
 
-    Only the key column is read, and counted before it is shuffled. A few long keys are named, which
-    lets a scan skip the files of all others. If there are too many to name, all keys count as long.
+    A few keys are named, which lets a scan skip the files of all others. If there are too many to
+    name, the condition holds for all keys.
     """
-    counts = rows.groupBy(key).count().where(F.col("count") > task_rows(rows.sparkSession))
-    found = [row[key] for row in counts.orderBy(key).take(MAX_NAMED_KEYS + 1)]
+    oversized = sizes.where(F.col(size) > task_rows(sizes.sparkSession))
+    found = [row[key] for row in oversized.orderBy(key).take(MAX_NAMED_KEYS + 1)]
     if not found:
         return None
     return F.col(key).isin(found) if len(found) <= MAX_NAMED_KEYS else F.lit(True)
 
 
+def long_keys(rows: DataFrame, key: str) -> Column | None:
+    """The `oversized_keys` by their number of rows. Only the key is read, and counted before it is shuffled."""
+    return oversized_keys(rows.groupBy(key).count(), key, "count")
+
+
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join a table with one row per key onto `rows`, of which one key may hold a large share.
 

@@ -5,8 +5,9 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from rotorwake.functions.readings import true_distance
+from rotorwake.functions.readings import to_decimals, true_distance
 from rotorwake.operators.recurrence import Numbers, recur
 from rotorwake.operators.samples import ordered_samples
 
@@ -73,6 +74,5 @@ def smooth_height(archive: DataFrame, drift_cm2_per_s: float = 100.0, noise_cm2:
     Through sentinels and failed reads the estimate is carried on while its variance grows.
     """
     samples = ordered_samples(archive, height=true_distance("height_cm"))
-    return recur(samples, ["ms", "elapsed_s", "height"], _HeightFilter(drift_cm2_per_s, noise_cm2)).selectExpr(
-        "flight_id", "elapsed_s", "round(smooth_cm, 6) AS smooth_cm", "round(variance_cm2, 6) AS variance_cm2"
-    )
+    filtered = recur(samples, ["ms", "elapsed_s", "height"], _HeightFilter(drift_cm2_per_s, noise_cm2))
+    return filtered.withColumns({name: to_decimals(F.col(name), 6) for name in ("smooth_cm", "variance_cm2")})

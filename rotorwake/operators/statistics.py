@@ -2,17 +2,17 @@
 
 import math
 from collections.abc import Mapping, Sequence
-from itertools import combinations
-from typing import NamedTuple
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from rotorwake.functions.readings import finite, valid
 from rotorwake.operators.samples import distinct_samples
+from rotorwake.operators.skew import task_rows
 from rotorwake.schemas import SENSORS
 from rotorwake.sources.tables import literal_table
-from rotorwake.storage import materialise
+from rotorwake.storage import materialise_and_measure
 
 PERCENTS = (1, 5, 25, 50, 75, 95, 99)
 CLIPPED_SENSORS = ("height_cm", "speed_cms", "accel_z", "temp_c")
@@ -42,47 +42,51 @@ def sensor_quantiles(archive: DataFrame, percents: Sequence[int] = PERCENTS, acc
     )
 
 
-def sensor_correlations(archive: DataFrame) -> DataFrame:
-    """Pearson's coefficient for every two sensors, over the samples in which both are valid."""
-    pairs = list(combinations(sorted(SENSORS), 2))
-    stacked = ", ".join(f"{pair_no}, {a}, {b}" for pair_no, (a, b) in enumerate(pairs))
-    samples = distinct_samples(archive, **{name: valid(name) for name in SENSORS})
-    # `corr` fails on a constant sensor under ANSI rules, so the coefficient is built from its parts.
-    coefficient = "try_divide(regr_sxy(y, x), sqrt(regr_sxx(y, x)) * sqrt(regr_syy(y, x)))"
-    measured = (
-        samples.selectExpr(f"stack({len(pairs)}, {stacked}) AS (pair_no, x, y)")
-        .where("x IS NOT NULL AND y IS NOT NULL")
-        .groupBy("pair_no")
-        .agg(
-            F.count("*").alias("pair_count"),
-            F.expr(f"if(min(x) < max(x) AND min(y) < max(y), round({coefficient}, 9), NULL) AS correlation"),
-        )
-    )
-    names = literal_table(
-        archive.sparkSession,
-        [(pair_no, *pair) for pair_no, pair in enumerate(pairs)],
-        "pair_no INT, sensor_a STRING, sensor_b STRING",
-    )
-    return names.join(F.broadcast(measured), "pair_no", "left").drop("pair_no").fillna({"pair_count": 0})
-
-
-class _Kept(NamedTuple):
-    """The readings of a sensor that are left: those from `low` to `high`. `centre` lies among them."""
-
-    low: float
-    high: float
-    centre: float
-
-
-def _moments(histogram: DataFrame, kept: Mapping[str, _Kept]) -> list[Row]:
-    """Count, mean, deviation and extremes of the kept readings: one row per sensor."""
+@dataclass
+class _Clipping:
+    """How far one sensor has got: its readings from `low` to `high` are left, and `centre` lies among them."""
+
+    low: float = -math.inf
+    high: float = math.inf
+    centre: float = 0.0
+    start_count: int = 0
+    passes: int = 0
+    kept_count: int = 0
+    kept: tuple[float | None, ...] = (None,) * 4  # mean, deviation, least and greatest, once finished
+
+    def advance(self, measured: Row, sigmas: float) -> bool:
+        """Take in the `_moments` of what is left; returns whether it must be measured again."""
+        count, least, greatest = measured.readings, measured.least, measured.greatest
+        self.start_count = self.start_count or count
+        measured_from, self.centre = self.centre, min(max(self.centre + measured.shift, least), greatest)
+        squares = 0.0 if least == greatest else max(measured.squares - count * measured.shift * measured.shift, 0.0)
+        if least < greatest and squares < measured.squares * 1e-3 and self.centre != measured_from:
+            # Too far from the centre to trust the subtraction: measure again around the mean.
+            return True
+        sd = math.sqrt(squares / (count - 1)) if count > 1 else None
+        low, high = (self.centre - sigmas * sd, self.centre + sigmas * sd) if sd else (least, greatest)
+        if least < low or greatest > high:
+            self.low, self.high, self.passes = max(least, low), min(greatest, high), self.passes + 1
+            return True
+        self.kept_count, self.kept = count, (self.centre, sd, least, greatest)
+        return False
+
+
+def _histogram(archive: DataFrame, sensors: Sequence[str]) -> DataFrame:
+    """The number of `readings` per sensor and distinct `value`, stored and in no more tasks than it needs."""
+    samples = distinct_samples(archive, **{name: finite(name) for name in sensors})
+    readings = samples.unpivot([], list(sensors), "sensor", "value").where("value IS NOT NULL")
+    counts = readings.groupBy("sensor", "value").agg(F.count("*").alias("readings"))
+    histogram, size = materialise_and_measure(counts, rows=F.count("*"))
+    return histogram.coalesce(max(1, size["rows"] // task_rows(archive.sparkSession)))
 
-    def entry(sensor: str) -> list[Column]:
-        return [F.lit(sensor), F.lit(list(kept[sensor]))]
 
-    ranges = F.create_map(*(part for sensor in kept for part in entry(sensor)))
+def _moments(histogram: DataFrame, clippings: Mapping[str, _Clipping]) -> list[Row]:
+    """Count, extremes and moments around its centre of what is left of each sensor, if anything is."""
+    bounds = {sensor: [clipping.low, clipping.high, clipping.centre] for sensor, clipping in clippings.items()}
+    kept = F.map_from_arrays(F.lit(list(bounds)), F.lit(list(bounds.values())))[F.col("sensor")]
     return (
-        histogram.withColumn("kept", ranges[F.col("sensor")])
+        histogram.withColumn("kept", kept)
         .where("value BETWEEN kept[0] AND kept[1]")
         .groupBy("sensor")
         .agg(
@@ -104,30 +108,10 @@ def sigma_clipped_summary(
     The archive is read once, into a count per distinct reading. What is left after each pass is a
     range of values, so a pass is one aggregation over those counts for all unfinished sensors.
     """
-    samples = distinct_samples(archive, **{name: finite(name) for name in sensors})
-    readings = samples.unpivot([], list(sensors), "sensor", "value").where("value IS NOT NULL")
-    histogram = materialise(readings.groupBy("sensor", "value").agg(F.count("*").alias("readings")))
-
-    results = {sensor: (sensor, 0, 0, 0, None, None, None, None) for sensor in sensors}
-    start_counts, clippings = {}, dict.fromkeys(sensors, 0)
-    unfinished = dict.fromkeys(sensors, _Kept(-math.inf, math.inf, 0.0))
+    histogram = _histogram(archive, sensors)
+    unfinished = clippings = {sensor: _Clipping() for sensor in sensors}
     while unfinished:
-        measured, unfinished = unfinished, {}
-        for sensor, count, shift, squares, least, greatest in _moments(histogram, measured):
-            kept = measured[sensor]
-            start_counts.setdefault(sensor, count)
-            mean = min(max(kept.centre + shift, least), greatest)
-            deviations = 0.0 if least == greatest else max(squares - count * shift * shift, 0.0)
-            if least < greatest and deviations < squares * 1e-3 and mean != kept.centre:
-                # Too far from the centre to trust the subtraction: measure again around the mean.
-                unfinished[sensor] = kept._replace(centre=mean)
-                continue
-            sd = math.sqrt(deviations / (count - 1)) if count > 1 else None
-            low, high = (mean - sigmas * sd, mean + sigmas * sd) if sd else (least, greatest)
-            if least < low or greatest > high:
-                clippings[sensor] += 1
-                unfinished[sensor] = _Kept(max(least, low), min(greatest, high), mean)
-                results[sensor] = (sensor, start_counts[sensor], 0, clippings[sensor], None, None, None, None)
-            else:
-                results[sensor] = (sensor, start_counts[sensor], count, clippings[sensor], mean, sd, least, greatest)
-    return literal_table(archive.sparkSession, list(results.values()), _CLIPPED_SCHEMA)
+        going_on = [row.sensor for row in _moments(histogram, unfinished) if clippings[row.sensor].advance(row, sigmas)]
+        unfinished = {sensor: clippings[sensor] for sensor in going_on}
+    rows = [(sensor, done.start_count, done.kept_count, done.passes, *done.kept) for sensor, done in clippings.items()]
+    return literal_table(archive.sparkSession, rows, _CLIPPED_SCHEMA)

@@ -47,6 +47,7 @@ def summarise_with_counts(rows: DataFrame) -> DataFrame:
 
 
 def summary_by_flight(archive: DataFrame) -> DataFrame:
+    """The summary of each flight's distinct samples; a flight without a usable one has null statistics."""
     return (
         distinct_samples(archive, *SUMMARY_INPUTS)
         .groupBy("flight_id")

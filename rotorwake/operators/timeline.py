@@ -16,7 +16,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from rotorwake.operators.skew import long_keys, task_rows
+from rotorwake.operators.skew import long_keys, oversized_keys, task_rows
 from rotorwake.storage import materialise
 
 BLOCK = "block"
@@ -136,14 +136,15 @@ class Timeline:
         """Lay out `rows` so that no block has more than `task_rows`. They are read more than once.
 
         `grid` proposes blocks for long keys, such as the time divided by ten minutes. Where it fails,
-        as with a frozen clock or a flood of copies, the long keys are sorted and cut by row count.
+        as with a frozen clock or a flood of copies, the key is sorted and cut by row count.
         """
         is_long = long_keys(rows, key)
         if is_long is None:
             return cls(rows, (key,), order)
-        blocks, limit = rows.withColumn(BLOCK, F.when(is_long, grid).otherwise(0)), task_rows(rows.sparkSession)
-        if not _grid_fits(blocks.where(is_long), key, limit):
-            blocks = blocks.where(~is_long).unionByName(_counted_blocks(rows.where(is_long), [key, *order], limit))
+        blocks = rows.withColumn(BLOCK, F.when(is_long, grid).otherwise(0))
+        is_misfit = _misfits(blocks.where(is_long), key)
+        if is_misfit is not None:
+            blocks = blocks.where(~is_misfit).unionByName(_counted_blocks(rows.where(is_misfit), [key, *order]))
         return cls(blocks, (key,), order, is_long)
 
     @property
@@ -153,6 +154,7 @@ class Timeline:
 
     @property
     def in_block(self) -> WindowSpec:
+        """A window over the rows of one block, in order."""
         return Window.partitionBy(*self.block_keys).orderBy(*self.order)
 
     def with_rows(self, rows: DataFrame) -> Self:
@@ -226,13 +228,14 @@ class Timeline:
         return summaries.select(*self.block_keys, F.struct(*carried).alias(_CARRIED))
 
 
-def _grid_fits(blocks: DataFrame, key: str, limit: int) -> bool:
-    """Whether no block has more than `limit` rows, and no key more than `limit` blocks."""
-    per_key = blocks.groupBy(key, BLOCK).count().groupBy(key).agg(F.greatest(F.max("count"), F.count("*")).alias("most"))
-    return per_key.orderBy(F.desc("most")).first()["most"] <= limit
+def _misfits(blocks: DataFrame, key: str) -> Column | None:
+    """The keys that have a block of more than `task_rows` rows, or more blocks than that."""
+    per_block = blocks.groupBy(key, BLOCK).count()
+    per_key = per_block.groupBy(key).agg(F.greatest(F.max("count"), F.count("*")).alias("most"))
+    return oversized_keys(per_key, key, "most")
 
 
-def _counted_blocks(rows: DataFrame, order: list[str], size: int) -> DataFrame:
-    """The distinct rows in blocks of at most `size`. They are materialised, as a second sort might cut elsewhere."""
-    in_order = rows.distinct().orderBy(*order)
-    return materialise(in_order.withColumn(BLOCK, F.expr(f"monotonically_increasing_id() DIV {size}")))
+def _counted_blocks(rows: DataFrame, order: list[str]) -> DataFrame:
+    """The distinct rows in blocks of `task_rows`. They are materialised, as a second sort might cut elsewhere."""
+    block = F.expr(f"monotonically_increasing_id() DIV {task_rows(rows.sparkSession)}")
+    return materialise(rows.distinct().orderBy(*order).withColumn(BLOCK, block))

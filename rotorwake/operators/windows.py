@@ -53,6 +53,7 @@ def summed_totals() -> list[Column]:
 
 
 def averages_of_totals() -> list[Column]:
+    """The five means of a row of `TOTALS`; null where a measure has no value."""
     return [F.expr(f"try_divide(sum_{name}, count_{name}) AS avg_{name}") for name in WINDOW_MEASURES]
 
 

@@ -16,6 +16,7 @@ _USES = re.compile(r"^-- uses: (.+)\n", re.MULTILINE)
 
 
 def named_queries() -> dict[str, Query]:
+    """The public functions of the query groups, by name."""
     return {
         name: member
         for group in _GROUPS

@@ -18,20 +18,25 @@ TABLES = (ARCHIVE, LOG_FILES, POLLS, MESSAGES, WINDOW_FILES, LABELS)
 
 
 def table_path(data_dir: str, table: str) -> str:
+    """Where one of the `TABLES` lies."""
     return f"{str(data_dir).rstrip('/')}/{table}.parquet"
 
 
 def archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed log rows of all flights."""
     return read_archive(spark, table_path(data_dir, ARCHIVE))
 
 
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Everything on the topic."""
     return open_topic(spark, table_path(data_dir, MESSAGES)).read()
 
 
 def window_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The data files of the window folders, as pages."""
     return read_pages(spark, table_path(data_dir, WINDOW_FILES), is_window_file())
 
 
 def labels(spark: SparkSession, data_dir: str) -> list[MetricLabel]:
+    """The metrics to chart."""
     return read_labels(spark, table_path(data_dir, LABELS))

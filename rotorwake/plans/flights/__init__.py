@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rotorwake.jobs.archive import export_archive, mask_archive
 from rotorwake.operators import (
     cadence,
+    correlations,
     episodes,
     landing,
     motion,
@@ -135,7 +136,7 @@ def simplify_flight_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sensor_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of every two sensors."""
-    return statistics.sensor_correlations(archive(spark, data_dir))
+    return correlations.sensor_correlations(archive(spark, data_dir))
 
 
 def approx_sensor_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

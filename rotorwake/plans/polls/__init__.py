@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rotorwake.jobs.chains import polls_to_series
+from rotorwake.jobs.chains import polls_to_series, polls_to_summary
 from rotorwake.jobs.publishing import publish_polls
 from rotorwake.jobs.recording import record_logs, record_logs_until_stop
 from rotorwake.plans.data_folder import LABELS, POLLS, table_path
@@ -19,6 +19,12 @@ def record_logs_with_auto_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     return record_logs_until_stop(spark, table_path(data_dir, POLLS), scratch_folder(spark, "logs"))
 
 
+def recorded_polls_to_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The summary at the end of the whole logging chain: polls, CSV files, upload, and reading the files back."""
+    folder = scratch_folder(spark, "chain")
+    return polls_to_summary(spark, table_path(data_dir, POLLS), f"{folder}/logs", f"{folder}/store")
+
+
 def publish_live_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON events that each run publishes until it has lasted 60 s and sent 120."""
     return publish_polls(spark, table_path(data_dir, POLLS), f"{scratch_folder(spark, 'live')}/topic")

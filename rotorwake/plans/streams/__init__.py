@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from rotorwake.functions.file_names import is_csv
 from rotorwake.plans.data_folder import LOG_FILES, MESSAGES, POLLS, archive, messages, table_path
-from rotorwake.schemas import FILE_SCHEMA, MESSAGE_SCHEMA
+from rotorwake.schemas import FILE_SCHEMA, MESSAGE_SCHEMA, SUMMARY_INPUTS
 from rotorwake.sources.files import read_files
 from rotorwake.sources.tables import read_polls, read_table
+from rotorwake.sources.topics import open_topic
 from rotorwake.storage import scratch_folder
-from rotorwake.streaming import alerts, drones, logs, progress, replay, windows
+from rotorwake.streaming import alerts, drones, logs, progress, publishing, replay, windows
 from rotorwake.streaming.feed import INSTALMENTS, Feed, instalments_by, play
 from rotorwake.streaming.running import Queries
 
@@ -33,6 +34,11 @@ def _run_on_topic(start: Starter, spark: SparkSession, data_dir: str) -> str:
     return _run(start, messages(spark, data_dir), instalments_by(stored, F.unix_micros("record_time")))
 
 
+def _run_on_polls(start: Starter, spark: SparkSession, data_dir: str) -> str:
+    polls = read_polls(spark, table_path(data_dir, POLLS))
+    return _run(start, polls, instalments_by(polls, F.col("monotonic_s")))
+
+
 def _in_any_order(*key: str) -> Column:
     return F.pmod(F.xxhash64(*key), F.lit(INSTALMENTS))
 
@@ -74,14 +80,19 @@ def stream_low_battery_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_landing_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert for each time a drone has been low and still for three seconds."""
-    polls = read_polls(spark, table_path(data_dir, POLLS))
-    output_path = _run(alerts.start_landing_alerts, polls, instalments_by(polls, F.col("monotonic_s")))
-    return alerts.read_landing_alerts(spark, output_path)
+    return alerts.read_landing_alerts(spark, _run_on_polls(alerts.start_landing_alerts, spark, data_dir))
+
+
+def stream_publish_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The JSON events on the topic once each run has published its polls as they arrived."""
+    published = open_topic(spark, _run_on_polls(publishing.start_publishing, spark, data_dir)).read()
+    return published.selectExpr("partition_id AS run_id", "string(msg_value) AS payload")
 
 
 def stream_running_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The height, speed and yaw summary after the last batch of log rows."""
-    output_path = _run(logs.start_running_summary, archive(spark, data_dir), _in_any_order("flight_id", "elapsed_s"))
+    rows = archive(spark, data_dir).select("flight_id", "elapsed_s", *SUMMARY_INPUTS)
+    output_path = _run(logs.start_running_summary, rows, _in_any_order("flight_id", "elapsed_s"))
     return logs.read_running_summary(spark, output_path)
 
 

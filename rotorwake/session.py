@@ -6,6 +6,8 @@ from pyspark.sql import SparkSession
 
 START_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Lets Spark drop its own checkpoints once nothing refers to them, which matters to a long-lived stream.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of each column expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -32,6 +32,7 @@ class AppendTable:
     schema: str
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Store the rows of one batch, in place of whatever an earlier attempt at it has left."""
         rows.select(*StructType.fromDDL(self.schema).names).write.mode("overwrite").parquet(self._folder(batch_id))
 
     def batch_ids(self) -> list[int]:
@@ -97,6 +98,10 @@ class KeyedTable:
                 newer.append(batch_id)
         return self.changes(*newer)
 
+    def look_up(self, rows: DataFrame, before: int | None = None) -> DataFrame:
+        """As `read`, but only the keys that occur in `rows`."""
+        return self.read(before).join(rows.select(*self.keys).distinct(), list(self.keys), "left_semi")
+
     def changes(self, *batch_ids: int) -> DataFrame:
         """The rows that these batches stored, for each key that of the newest."""
         stored = self._stored(BATCH, batch_ids)

@@ -21,11 +21,9 @@ from rotorwake.task_files import TaskFolder
 
 ROWS_PER_LOG_FILE = 250_000  # about 35 hours of logging
 
-_LINE_END = "\r\n"
 
-
-def _write_logs(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    folder, header, written = TaskFolder(uri), (",".join(LOG_COLUMNS) + _LINE_END).encode(), 0
+def _write_logs(uri: str, header: bytes, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    folder, written = TaskFolder(uri), 0
     for batch, edges in whole_groups(batches, ["name"]):
         bodies = pc.binary_join(pa.ListArray.from_arrays(edges, batch["line"]), pa.scalar(b"", batch["line"].type))
         for name, body in zip(batch["name"].take(edges[:-1]), bodies):
@@ -34,23 +32,24 @@ def _write_logs(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
     yield pa.record_batch({"files": [written]})
 
 
-def write_flight_logs(rows: DataFrame, folder: str, rows_per_file: int = ROWS_PER_LOG_FILE) -> int:
+def write_flight_logs(rows: DataFrame, folder: str, rows_per_file: int = ROWS_PER_LOG_FILE, crlf: bool = True) -> int:
     """Write each run as `run_<run_id>/<flight_id>.csv`, ordered by `row_no`; returns the number of files.
 
-    A log has exactly the 22 log columns: others are left out, and absent ones are empty. A run of
-    more than `rows_per_file` rows goes on in `run_<run_id>/continued_<n>/`, so no task writes more.
+    A log has exactly the 22 log columns: others are left out, and absent ones are empty. So that no
+    task writes more than `rows_per_file` rows of a run, a longer one goes on in
+    `<flight_id>_continued_<n>.csv`. Under the first file's name that would pass for a newer copy.
     """
-    part = f"(row_no - 1) DIV {rows_per_file}"
-    name = f"""concat('run_', run_id, if({part} = 0, '', format_string('/continued_%06d', {part})),
-        '/', flight_id, '{CSV_SUFFIX}')"""
-    complete = rows.withColumns({column: F.expr("string(NULL)") for column in LOG_COLUMNS if column not in rows.columns})
-    line = F.concat(csv_line(LOG_COLUMNS), F.lit(_LINE_END)).cast("binary")
+    part, line_end = f"(row_no - 1) DIV {rows_per_file}", "\r\n" if crlf else "\n"
+    continued = f"if({part} = 0, '', format_string('_continued_%06d', {part}))"
+    name = F.expr(f"concat('run_', run_id, '/', flight_id, {continued}, '{CSV_SUFFIX}') AS name")
+    line = F.concat(csv_line(LOG_COLUMNS), F.lit(line_end)).cast("binary").alias("line")
+    write = partial(_write_logs, full_uri(rows.sparkSession, folder), (",".join(LOG_COLUMNS) + line_end).encode())
     written = (
-        complete.select(F.expr(name).alias("name"), "row_no", line.alias("line"))
+        rows.withColumns({column: F.expr("string(NULL)") for column in LOG_COLUMNS if column not in rows.columns})
+        .select(name, "row_no", line)
         .repartition("name")
         .sortWithinPartitions("name", "row_no")
-        .select("name", "line")
-        .mapInArrow(partial(_write_logs, full_uri(rows.sparkSession, folder)), "files BIGINT")
+        .mapInArrow(write, "files BIGINT")
     )
     return written.agg(F.sum("files")).first()[0] or 0
 
@@ -69,21 +68,21 @@ def _put(folder: TaskFolder, key: str, content: bytes) -> tuple[int | None, str
         return None, None, str(error)
 
 
-def _put_objects(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _put_objects(uri: str, content: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     folder = TaskFolder(uri)
     outcome_type = pa.struct({"size_bytes": pa.int64(), "sha256": pa.string(), "error": pa.string()})
     for batch in batches:
-        outcomes = [_put(folder, key.as_py(), body.as_py()) for key, body in zip(batch["object_key"], batch["content"])]
-        yield batch.drop_columns("content").append_column("outcome", pa.array(outcomes, outcome_type))
+        outcomes = [_put(folder, key.as_py(), body.as_py()) for key, body in zip(batch["object_key"], batch[content])]
+        yield batch.drop_columns(content).append_column("outcome", pa.array(outcomes, outcome_type))
 
 
-def put_objects(objects: DataFrame, store: str) -> DataFrame:
-    """Store each row's binary `content` under its unique `object_key`, now. A failure stops no other.
+def put_objects(objects: DataFrame, store: str, content: str = "content") -> DataFrame:
+    """Store each row's binary column `content` under its unique `object_key`, now. A failure stops no other.
 
     Returns the rows without their content, but with `size_bytes` and `sha256` of what the store then
     holds, or with an `error`.
     """
     outcome = F.expr("CAST(NULL AS STRUCT<size_bytes: BIGINT, sha256: STRING, error: STRING>)")
-    schema = objects.drop("content").withColumn("outcome", outcome).schema
-    stored = objects.mapInArrow(partial(_put_objects, full_uri(objects.sparkSession, store)), schema)
+    schema = objects.drop(content).withColumn("outcome", outcome).schema
+    stored = objects.mapInArrow(partial(_put_objects, full_uri(objects.sparkSession, store), content), schema)
     return materialise(stored).select("*", "outcome.*").drop("outcome")

@@ -38,7 +38,10 @@ def write_window_csv(windows: DataFrame, path: str, single_file: bool = False) -
     safe because a year has only three million windows however many events went into them.
     """
     require_columns(windows, WINDOW_COLUMNS)
-    ordered = windows.repartition(1).sortWithinPartitions("start_time") if single_file else windows.orderBy("start_time")
+    if single_file:
+        ordered = windows.repartition(1).sortWithinPartitions("start_time")
+    else:
+        ordered = windows.orderBy("start_time")
     _replacing(ordered, path).options(**_WINDOW_CSV).csv(path)
     return read_window_csv(windows.sparkSession, path, windows.schema.toNullable().toDDL())
 

@@ -11,10 +11,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rotorwake.operators.csv_records import pages_of_lines, to_pages
+from rotorwake.operators.csv_records import cut_pages, pages_of_lines, to_pages
 from rotorwake.schemas import FILE_SCHEMA
 from rotorwake.session import shuffle_partitions
-from rotorwake.sources.tables import literal_table, read_for_parsing, read_table_stream
+from rotorwake.sources.tables import leaves_cores_idle, literal_table, read_table_stream, read_table_tree, spread
 from rotorwake.storage import is_small, matching_uris
 from rotorwake.task_files import TaskFolder
 
@@ -22,17 +22,30 @@ from rotorwake.task_files import TaskFolder
 WHOLE_FILE_BYTES = 32 * 2**20
 
 _ROW_GROUP_BYTES = 128 * 2**20
+_LONG_BODY_BYTES = 2**19
 _BINARY_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 # By default a file stream ignores files saved over a week before its newest; copied logs often are.
 _ANY_AGE = "36500d"
 
 
 def is_file_table(path: str) -> bool:
+    """Whether `path` names a table of files rather than real ones."""
     return path.rstrip("/").endswith(".parquet")
 
 
-def _read_file_table(spark: SparkSession, path: str) -> DataFrame:
-    return read_for_parsing(spark, path, FILE_SCHEMA, ["file_path"], _ROW_GROUP_BYTES)
+def _table_files(spark: SparkSession, path: str) -> DataFrame:
+    files = read_table_tree(spark, path, FILE_SCHEMA)
+    return spread(files, "file_path") if leaves_cores_idle(spark, path, _ROW_GROUP_BYTES) else files
+
+
+def _table_pages(spark: SparkSession, path: str, wanted: Column) -> DataFrame:
+    files = read_table_tree(spark, path, FILE_SCHEMA).where(wanted)
+    if not leaves_cores_idle(spark, path, _ROW_GROUP_BYTES):
+        return to_pages(files)
+    # In so small a table, one long file can be much of the work.
+    is_long = F.expr(f"(octet_length(body) > {_LONG_BODY_BYTES}) IS TRUE")
+    long_files = spread(cut_pages(to_pages(files.where(is_long))), "file_path", "records_before")
+    return to_pages(spread(files.where(~is_long), "file_path")).unionByName(long_files)
 
 
 def _as_files(binary: DataFrame) -> DataFrame:
@@ -51,6 +64,12 @@ def _list_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.RecordBatch.from_pylist(entries)
 
 
+def _listing(spark: SparkSession, path: str) -> DataFrame:
+    """The files at a path or glob. Each match of a glob is listed on its own, side by side."""
+    roots = literal_table(spark, [(uri,) for uri in matching_uris(spark, path)], "root STRING")
+    return roots.mapInArrow(_list_files, "root STRING, name STRING, file_path STRING, micros BIGINT")
+
+
 def _read_contents(roots: pa.Array, names: pa.Array) -> pa.Array:
     folder = cache(TaskFolder)
     return pa.array([folder(root).read(name) for root, name in zip(roots.to_pylist(), names.to_pylist())], pa.binary())
@@ -63,10 +82,9 @@ def read_files(spark: SparkSession, path: str) -> DataFrame:
     must account for each file therefore have tasks list and read the folders.
     """
     if is_file_table(path):
-        return _read_file_table(spark, path)
-    roots = literal_table(spark, [(uri,) for uri in matching_uris(spark, path)], "root STRING")
-    listing = roots.mapInArrow(_list_files, "root STRING, name STRING, file_path STRING, micros BIGINT")
-    return listing.repartition(shuffle_partitions(spark), "file_path").select(
+        return _table_files(spark, path)
+    listing = _listing(spark, path).repartition(shuffle_partitions(spark), "file_path")
+    return listing.select(
         "file_path",
         F.timestamp_micros("micros").alias("modified_at"),
         F.arrow_udf(_read_contents, "binary")("root", "name").cast("string").alias("body"),
@@ -100,12 +118,18 @@ def read_pages(
 ) -> DataFrame:
     """The files whose `file_path` meets `wanted`, cut into the pages of `operators.csv_records`."""
     paths, wanted = [paths] if isinstance(paths, str) else paths, F.lit(True) if wanted is None else wanted
-    parts = [to_pages(_read_file_table(spark, path).where(wanted)) for path in paths if is_file_table(path)]
+    parts = [_table_pages(spark, path, wanted) for path in paths if is_file_table(path)]
     if folders := [path for path in paths if not is_file_table(path)]:
         parts.append(_folder_pages(spark, folders, wanted, whole_file_bytes))
     return reduce(DataFrame.unionByName, parts or [to_pages(literal_table(spark, [], FILE_SCHEMA))])
 
 
+def has_files(spark: SparkSession, path: str, wanted: Column) -> bool:
+    """Whether any `file_path` meets `wanted`. No body is read."""
+    files = read_table_tree(spark, path, FILE_SCHEMA) if is_file_table(path) else _listing(spark, path)
+    return not files.where(wanted).isEmpty()
+
+
 def read_files_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """The files that appear at `path`, as a stream with the columns of `read_files`."""
     if is_file_table(path):

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -36,16 +36,17 @@ def read_table_tree(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path, recursiveFileLookup=True)
 
 
-def read_for_parsing(
-    spark: SparkSession, path: str, schema: str, unique_key: Sequence[str], row_group_bytes: int
-) -> DataFrame:
-    """Read a table whose rows are costly to work on, making sure that every core gets some.
+def leaves_cores_idle(spark: SparkSession, path: str, row_group_bytes: int) -> bool:
+    """Whether a table may have fewer row groups, and so fewer tasks, than there are cores.
 
-    A row group is read by one task, so a table with fewer of them than there are cores is spread out
-    first. A larger one is left as it is split.
+    If its rows are costly to parse, such a table is worth spreading out first. A larger one is not.
     """
-    rows, cores = read_table_tree(spark, path, schema), spark.sparkContext.defaultParallelism
-    return rows.repartition(cores, *unique_key) if is_small(spark, path, cores * row_group_bytes) else rows
+    return is_small(spark, path, spark.sparkContext.defaultParallelism * row_group_bytes)
+
+
+def spread(rows: DataFrame, *by: Column | str) -> DataFrame:
+    """One partition per core."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *by)
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:

@@ -13,11 +13,12 @@ from pyspark.sql.streaming.listener import SourceProgress
 
 from rotorwake.schemas import MESSAGE_SCHEMA
 from rotorwake.sources.tables import (
+    leaves_cores_idle,
     literal_table,
-    read_for_parsing,
     read_table_stream,
     read_table_tree,
     require_columns,
+    spread,
 )
 from rotorwake.storage import complete_folders, exists
 
@@ -57,6 +58,7 @@ class KafkaTopic:
 
     @property
     def read_options(self) -> dict[str, str]:
+        """The source options that batch and stream share."""
         return {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
@@ -65,6 +67,10 @@ class KafkaTopic:
             "minPartitions": str(self.spark.sparkContext.defaultParallelism),
         }
 
+    def is_empty(self) -> bool:
+        """Whether there is no message at all."""
+        return self.read().isEmpty()
+
     def read(self) -> DataFrame:
         """Every message from the earliest offset to the latest."""
         reader = self.spark.read.format("kafka").options(**self.read_options, endingOffsets="latest")
@@ -100,11 +106,16 @@ class TableTopic:
     path: str
     name: str
 
+    def is_empty(self) -> bool:
+        """Whether there is no message at all."""
+        return self._stored().isEmpty()
+
     def read(self) -> DataFrame:
         """Every message; none if nothing was ever published."""
-        if not exists(self.spark, self.path):
-            return literal_table(self.spark, [], MESSAGE_SCHEMA)
-        return read_for_parsing(self.spark, self.path, MESSAGE_SCHEMA, ["partition_id", "msg_offset"], _ROW_GROUP_BYTES)
+        if leaves_cores_idle(self.spark, self.path, _ROW_GROUP_BYTES):
+            # Neighbouring messages stay together, since they mostly fall into the same window.
+            return spread(self._stored(), "partition_id", F.expr("msg_offset DIV 256"))
+        return self._stored()
 
     def read_stream(self, batch_limit: int | None = None) -> DataFrame:
         """The messages as a stream, at most `batch_limit` files of them per batch."""
@@ -134,15 +145,20 @@ class TableTopic:
 
     def backlog(self, progress: SourceProgress, read_so_far: int) -> int:
         """The messages in the table that a stream has not read yet; counted from file footers."""
-        return read_table_tree(self.spark, self.path, MESSAGE_SCHEMA).count() - read_so_far
+        return self._stored().count() - read_so_far
+
+    def _stored(self, folder: str = "") -> DataFrame:
+        path = f"{self.path}/{folder}".rstrip("/")
+        if not exists(self.spark, path):
+            return literal_table(self.spark, [], MESSAGE_SCHEMA)
+        return read_table_tree(self.spark, path, MESSAGE_SCHEMA)
 
     def _last_offset(self, deliveries: list[str]) -> int:
         """Offsets only rise, so the whole table is searched only if its newest delivery has no message."""
-        for path in (*(f"{self.path}/{name}" for name in deliveries[-1:]), self.path):
-            if exists(self.spark, path):
-                (offset,) = read_table_tree(self.spark, path, MESSAGE_SCHEMA).agg(F.max("msg_offset")).first()
-                if offset is not None:
-                    return offset
+        for folder in (*deliveries[-1:], ""):
+            (offset,) = self._stored(folder).agg(F.max("msg_offset")).first()
+            if offset is not None:
+                return offset
         return -1
 
 

@@ -16,6 +16,7 @@ def _locate(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at `path`."""
     files, location = _locate(spark, path)
     return files.exists(location)
 
@@ -52,7 +53,9 @@ def has_content(spark: SparkSession, pattern: str) -> bool:
     def holds_content(status) -> bool:
         if status.getPath().getName().startswith(("_", ".")):
             return False
-        return any(map(holds_content, files.listStatus(status.getPath()))) if status.isDirectory() else status.getLen() > 0
+        if status.isDirectory():
+            return any(map(holds_content, files.listStatus(status.getPath())))
+        return status.getLen() > 0
 
     return any(map(holds_content, files.globStatus(location) or []))
 
@@ -78,11 +81,13 @@ def numbered_folders(spark: SparkSession, folder: str, label: str) -> list[int]:
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder and its parents, unless it is there already."""
     files, location = _locate(spark, path)
     files.mkdirs(location)
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder within one file system."""
     files, location = _locate(spark, source)
     if not files.rename(location, _locate(spark, target)[1]):
         raise OSError(f"could not move {source} to {target}")
@@ -149,7 +154,7 @@ def materialise(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialise_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+def materialise_and_measure(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
     """`materialise`, and the values of small aggregates over the rows, taken in that same pass."""
     measures = Observation()
     stored = materialise(rows.observe(measures, *(value.alias(name) for name, value in aggregates.items())))

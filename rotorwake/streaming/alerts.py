@@ -39,11 +39,6 @@ def _alerts(spark: SparkSession, output_path: str, schema: str) -> AppendTable:
     return AppendTable(spark, f"{output_path}/alerts", schema)
 
 
-def _remembered(state: KeyedTable, batch: DataFrame, batch_id: int) -> DataFrame:
-    """The state of the keys that occur in this batch, as the batch before left it."""
-    return state.read(before=batch_id).join(batch.select(*state.keys).distinct(), list(state.keys), "left_semi")
-
-
 def _alerts_and_last_rows(timeline: Timeline, marked: DataFrame) -> DataFrame:
     """The few rows that the outputs need: those with `is_alert`, and the last of each block."""
     ends_block = F.lead(timeline.keys[0]).over(timeline.in_block).isNull()
@@ -93,7 +88,7 @@ def start_landing_alerts(
 
     def check_batch(polls: DataFrame, batch_id: int) -> None:
         last_row = F.max_by(F.expr(f"struct(landed, {stretch} AS polls)"), F.struct(*POLL_ORDER))
-        _store(_landings(polls, _remembered(state, polls, batch_id), hold_s), alerts, state, last_row, batch_id)
+        _store(_landings(polls, state.look_up(polls, before=batch_id), hold_s), alerts, state, last_row, batch_id)
 
     landed = poll_is_landed(LandingRule(max_height_cm, max_speed_cms, hold_s)).alias("landed")
     polls = read_table_stream(spark, polls_path, POLL_SCHEMA).select("run_id", *POLL_ORDER, "polled_at", landed)
@@ -101,6 +96,7 @@ def start_landing_alerts(
 
 
 def read_landing_alerts(spark: SparkSession, output_path: str) -> DataFrame:
+    """The alerts that `start_landing_alerts` has raised so far."""
     return _alerts(spark, output_path, _LANDING_SCHEMA).read()
 
 
@@ -137,7 +133,7 @@ def start_battery_alerts(
     def check_batch(events: DataFrame, batch_id: int) -> None:
         last_row = F.max_by(F.struct("low"), F.struct(*ARRIVAL_ORDER))
         with cached(events):
-            _store(_discharges(events, _remembered(state, events, batch_id)), alerts, state, last_row, batch_id)
+            _store(_discharges(events, state.look_up(events, before=batch_id)), alerts, state, last_row, batch_id)
 
     level = positive("battery")
     events = drone_events(open_topic(spark, source, topic).read_stream()).where((level <= low) | (level >= recharged))
@@ -146,4 +142,5 @@ def start_battery_alerts(
 
 
 def read_battery_alerts(spark: SparkSession, output_path: str) -> DataFrame:
+    """The alerts that `start_battery_alerts` has raised so far."""
     return _alerts(spark, output_path, _BATTERY_SCHEMA).read()

@@ -63,6 +63,7 @@ def start_deduplication(
 
 
 def read_unique_events(spark: SparkSession, output_path: str) -> DataFrame:
+    """The events that `start_deduplication` has kept so far."""
     return _unique_events(spark, output_path).read()
 
 
@@ -99,6 +100,7 @@ def start_latest_status(
 
 
 def read_latest_status(spark: SparkSession, output_path: str) -> DataFrame:
+    """The table that `start_latest_status` keeps, one row per drone."""
     return _status(spark, output_path).read()
 
 
@@ -173,4 +175,5 @@ def start_sessions(
 
 
 def read_sessions(spark: SparkSession, output_path: str) -> DataFrame:
+    """The sessions that `start_sessions` has found, without those that have since grown or merged."""
     return _sessions(spark, output_path).read()

@@ -23,6 +23,7 @@ class Feed:
 
     @property
     def inbox(self) -> str:
+        """The path that a job reads as a stream."""
         return f"{self.folder}/inbox.parquet"
 
     @property
@@ -30,6 +31,7 @@ class Feed:
         return f"{self.folder}/queue"
 
     def is_filled(self) -> bool:
+        """Whether `fill` has run to its end."""
         return is_complete(self.spark, self._queue)
 
     def fill(self, rows: DataFrame, instalment_no: Column) -> None:
@@ -39,9 +41,11 @@ class Feed:
         numbered.write.mode("overwrite").partitionBy(_INSTALMENT).parquet(self._queue)
 
     def waiting(self) -> list[int]:
+        """The instalments still in the queue, in order."""
         return numbered_folders(self.spark, self._queue, _INSTALMENT)
 
     def released(self) -> list[int]:
+        """The instalments in the inbox, in order."""
         return numbered_folders(self.spark, self.inbox, _INSTALMENT)
 
     def release(self, instalment_no: int) -> None:

@@ -40,7 +40,8 @@ def start_log_ingest(
     records, flights = _loaded_records(spark, output_path), _loaded_files(spark, output_path)
 
     def load_batch(files: DataFrame, batch_id: int) -> None:
-        loaded = flights.read(before=batch_id).selectExpr("flight_id", "(modified_at, source_path AS file_path) AS loaded")
+        version = F.struct("modified_at", F.col("source_path").alias("file_path"))
+        loaded = flights.read(before=batch_id).select("flight_id", version.alias("loaded"))
         newer = (
             newest_copies(files)
             .withColumn("flight_id", file_names.flight_id())

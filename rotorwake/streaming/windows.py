@@ -46,6 +46,7 @@ def start_window_averages(
 
 
 def read_window_averages(spark: SparkSession, output_path: str) -> DataFrame:
+    """Every window of `start_window_averages`, as it stands now."""
     return _current_windows(spark, output_path).read()
 
 
@@ -72,6 +73,7 @@ def start_closed_windows(
 
 
 def read_closed_windows(spark: SparkSession, output_path: str) -> DataFrame:
+    """The windows that `start_closed_windows` has found final so far."""
     return read_table_if_present(spark, f"{output_path}/windows", COUNTED_WINDOW_SCHEMA)
 
 
@@ -102,4 +104,5 @@ def start_catch_up(
 
 
 def read_drone_windows(spark: SparkSession, output_path: str) -> DataFrame:
+    """The per-drone windows as the last `start_catch_up` left them."""
     return _drone_windows(spark, output_path).read().select("msg_key", *WINDOW_COLUMNS, "event_count")

@@ -91,7 +91,8 @@ def awkward_data(spark, tmp_path_factory):
     ]
     log_names = [f"flight_2024{stamp}.csv" for stamp in ("1103_010000", "0230_010000", "0101_250000", "1103_020000")]
     log_names += ["flight_.csv", "Flight_1.csv", "capture_1.csv", "flight_1.csv.tmp", "notes.txt"]
-    window_headers = [list(WINDOW_COLUMNS), list(WINDOW_COLUMNS[:4]), list(WINDOW_COLUMNS[:5]), list(WINDOW_COLUMNS[1:])]
+    usual = list(WINDOW_COLUMNS)
+    window_headers = [usual, usual[:4], usual[:5], usual[1:]]
     window_names = ["part-0.csv", "part-10.csv", "part-2.csv", "part-É.csv", "part-1.csv.bak", "_SUCCESS"]
     tables = {
         data_folder.ARCHIVE: building.awkward_samples(),

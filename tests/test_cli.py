@@ -16,7 +16,8 @@ def parse(*words):
 def test_options_take_the_types_and_defaults_of_the_job():
     required = ("record-logs-until-stop", "--polls-path", "p", "--output-folder", "o")
     chosen = parse(*required, "--time-limit-s", "none", "--no-stop-when-landed", "--hold-s", "2")
-    assert (chosen.time_limit_s, chosen.stop_when_landed, chosen.hold_s, chosen.max_height_cm) == (None, False, 2.0, 5.0)
+    assert (chosen.time_limit_s, chosen.stop_when_landed) == (None, False)
+    assert (chosen.hold_s, chosen.max_height_cm) == (2.0, 5.0)
     assert parse("chart-series", "--folders", "a", "b").folders == ["a", "b"]
 
 

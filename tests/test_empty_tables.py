@@ -7,6 +7,7 @@ from rotorwake.plans.catalogue import named_queries
 # Queries whose rows do not come from the data: one in all, or one per sensor, pair or percentile.
 FIXED_ROW_COUNTS = {
     "flight_log_summary": 1,
+    "recorded_polls_to_summary": 1,
     "stream_running_summary": 1,
     "sigma_clipped_summary": 4,
     "approx_sensor_quantiles": 17 * 7,

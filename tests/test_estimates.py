@@ -65,7 +65,8 @@ def test_active_drones_of_a_large_fleet(spark):
         for day, size in fleet_by_day.items()
     }
     events = [{"event_time": time, "msg_key": key} for time, keys in sent.items() for key in keys]
-    days = {row.utc_day: row for row in active_drones(frame(spark, events, "event_time TIMESTAMP, msg_key STRING")).collect()}
+    estimates = active_drones(frame(spark, events, "event_time TIMESTAMP, msg_key STRING"))
+    days = {row.utc_day: row for row in estimates.collect()}
     assert set(days) == {time.date() for time in sent}
     for time, keys in sent.items():
         week = {key for other in sent if timedelta(0) <= time - other < timedelta(days=7) for key in sent[other]}

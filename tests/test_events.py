@@ -76,7 +76,8 @@ def damaged_values(count):
         value = bytearray(chance.choice(sound))
         for _ in range(chance.randint(1, 3)):
             place = chance.randrange(len(value) + 1)
-            value[place : place + chance.randint(0, 1)] = chance.sample(b'{}[]",:\\ 0e-.\n\x00\xc3', chance.randint(0, 1))
+            inserted = chance.sample(b'{}[]",:\\ 0e-.\n\x00\xc3', chance.randint(0, 1))
+            value[place : place + chance.randint(0, 1)] = inserted
         yield bytes(value)
 
 

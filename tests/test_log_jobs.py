@@ -51,7 +51,8 @@ def test_summary_binds_each_file_by_its_own_header(spark, folder, capsys):
 
 
 def test_summary_of_a_glob_with_one_usable_record_has_no_variance(spark, folder):
-    assert_same_rows(logs.summarise_logs(spark, f"{folder}/old*/flight_*.csv"), [(10.0, 10.0, 10.0, 3.0, 3.0, 3.0, None)])
+    summary = logs.summarise_logs(spark, f"{folder}/old*/flight_*.csv")
+    assert_same_rows(summary, [(10.0, 10.0, 10.0, 3.0, 3.0, 3.0, None)])
 
 
 def test_harmonising_again_replaces_the_table(spark, folder, tmp_path):
@@ -108,7 +109,8 @@ def test_each_record_is_either_accepted_or_quarantined(spark, folder, tmp_path,
     caplog.set_level(logging.INFO, "rotorwake")
     quarantined = logs.quarantine_logs(spark, folder, f"{tmp_path}/checked")
     assert_same_rows(quarantined.select("record_no", "reason"), [(2, "missing_measure"), (2, "cell_count")])
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/checked/verdict=accepted").select("height_cm"), [(10.0,), (999.9,)])
+    accepted = spark.read.parquet(f"{tmp_path}/checked/verdict=accepted")
+    assert_same_rows(accepted.select("height_cm"), [(10.0,), (999.9,)])
     assert "cell_count 1, missing_measure 1" in caplog.text
 
 

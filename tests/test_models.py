@@ -76,7 +76,8 @@ def expected_battery_later(rows):
     usable = (row for row in rows if row["state"] == FLYING and is_finite(row["battery_percent"]))
     for flight_id, samples in flights_of(row for row in usable if row["battery_percent"] > 0):
         for now in samples:
-            ahead = [other["battery_percent"] for other in samples if 30 <= round(other["elapsed_s"] - now["elapsed_s"], 3) <= 31]
+            due = (other for other in samples if 30 <= round(other["elapsed_s"] - now["elapsed_s"], 3) <= 31)
+            ahead = [other["battery_percent"] for other in due]
             yield flight_id, now["elapsed_s"], ahead[0] if ahead and ahead[0] <= now["battery_percent"] else None
 
 
@@ -101,10 +102,8 @@ def test_every_sample_gets_a_prediction_whatever_readings_it_lacks(awkward):
 @pytest.mark.parametrize("learn", [learn_flight_state, learn_missing_height, learn_battery_forecast])
 @pytest.mark.parametrize(("flight_id", "predicts"), [("flight_5", False), ("flight_1", True)])
 def test_one_example_is_enough_to_learn_from_but_none_is_not(spark, learn, flight_id, predicts):
-    rows = [
-        {"flight_id": flight_id, "elapsed_s": 0.0, "state": FLYING, "battery_percent": 9.0, "rel_z": 5.0, "height_cm": 6.0},
-        {"flight_id": flight_id, "elapsed_s": 30.0, "state": FLYING, "battery_percent": 9.0, "rel_z": 5.0},
-    ]
+    flying = {"flight_id": flight_id, "state": FLYING, "battery_percent": 9.0, "rel_z": 5.0}
+    rows = [{**flying, "elapsed_s": 0.0, "height_cm": 6.0}, {**flying, "elapsed_s": 30.0}]
     assert [row[-1] is not None for row in learn(frame(spark, rows)).collect()] == [predicts, predicts]
 
 
@@ -141,8 +140,10 @@ def test_nearest_neighbours_among_twins_ties_and_outliers(spark, count):
         lambda: (chance.gauss(0, 1) ** 5, chance.gauss(0, 1), 0.0),
     ]
     points = pd.DataFrame([shapes[n % 3]() for n in range(count)], [f"p{n}" for n in range(count)], list("xyz"))
-    items = frame(spark, points.reset_index(names="name").to_dict("records"), "name STRING, x DOUBLE, y DOUBLE, z DOUBLE")
-    assert_same_rows(nearest_neighbours(items, "name", list("xyz"), 5, capacity=16), list(expected_neighbours(points, 5)))
+    named = points.reset_index(names="name").to_dict("records")
+    items = frame(spark, named, "name STRING, x DOUBLE, y DOUBLE, z DOUBLE")
+    nearest = nearest_neighbours(items, "name", list("xyz"), 5, capacity=16)
+    assert_same_rows(nearest, list(expected_neighbours(points, 5)))
 
 
 def test_flight_styles_are_compact_and_settled(archive):
@@ -155,7 +156,9 @@ def test_flight_styles_are_compact_and_settled(archive):
     assert squared[np.arange(len(own)), own].sum() <= 0.6 * (points.to_numpy() ** 2).sum()
 
 
-@pytest.mark.parametrize(("heights", "styles"), [([50.0] * 40 + [51.0, 52.0, 900.0], 4), ([50.0, 60.0], 2), ([50.0], 1)])
+@pytest.mark.parametrize(
+    ("heights", "styles"), [([50.0] * 40 + [51.0, 52.0, 900.0], 4), ([50.0, 60.0], 2), ([50.0], 1)]
+)
 def test_no_style_is_empty_while_flights_differ(spark, heights, styles):
     level = {"state": FLYING, "speed_cms": 1.0, **dict.fromkeys(ANGLES, 0.0)}
     rows = [
@@ -180,14 +183,24 @@ def expected_scores(archive):
 
 def test_anomaly_scores(spark, archive):
     at_rest = dict.fromkeys([*ANGLES, *ACCELERATION], 0.0)
-    rare = [{"flight_id": str(size), "elapsed_s": float(n), "state": f"of {size}", **at_rest} for size in (29, 30) for n in range(size)]
+    rare = [
+        {"flight_id": str(size), "elapsed_s": float(n), "state": f"of {size}", **at_rest}
+        for size in (29, 30)
+        for n in range(size)
+    ]
     archive = archive.unionByName(frame(spark, awkward_samples() + rare))
     assert_same_rows(anomaly_scores(archive), list(expected_scores(archive)))
 
 
 def test_planted_manoeuvres_are_found_and_named(spark):
     chance, rows = random.Random(11), []
-    programme = {"hover": (0, 0, 2), "climb": (12, 0, 2), "spin": (0, 45, 2), "dash": (0, 0, 110), "descent": (-12, 0, 2)}
+    programme = {
+        "hover": (0, 0, 2),
+        "climb": (12, 0, 2),
+        "spin": (0, 45, 2),
+        "dash": (0, 0, 110),
+        "descent": (-12, 0, 2),
+    }
     for flight_no in range(6):
         height, yaw = 50.0, 0.0
         for n in range(20 * len(programme)):

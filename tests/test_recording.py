@@ -6,6 +6,7 @@ import math
 import pytest
 
 from rotorwake.functions.file_names import is_log
+from rotorwake.jobs.logs import upload_logs
 from rotorwake.jobs.recording import record_logs, record_logs_until_stop
 from rotorwake.operators.landing import landing_triggers, truncate_after_landing
 from rotorwake.operators.logs import harmonise
@@ -44,7 +45,20 @@ def test_long_runs_continue_in_further_files_and_read_back_exactly(spark, tmp_pa
     lengths = [len(read_log(path)) for path in tmp_path.rglob("*.csv")]
     assert len(lengths) == written > rows.select("run_id").distinct().count() and max(lengths) == 400
     loaded = harmonise(read_pages(spark, str(tmp_path), is_log()))
-    assert_same_rows(loaded.select("flight_id", *LOG_COLUMNS), rows_of(rows.select("flight_id", *LOG_COLUMNS)), 0)
+    expected = [
+        (flight_id + (f"_continued_{(no - 1) // 400:06d}" if no > 400 else ""), (no - 1) % 400 + 1, *cells)
+        for flight_id, no, *cells in rows_of(rows.select("flight_id", "row_no", *LOG_COLUMNS))
+    ]
+    assert_same_rows(loaded.select("flight_id", "record_no", *LOG_COLUMNS), expected, 0)
+
+
+def test_every_file_of_a_long_run_reaches_the_store(spark, tmp_path):
+    rows = log_rows(number_polls(frame(spark, [poll(n, n / 2) for n in range(5)], POLL_SCHEMA)))
+    write_flight_logs(rows, f"{tmp_path}/logs", rows_per_file=2, crlf=False)
+    upload_logs(spark, f"{tmp_path}/logs", f"{tmp_path}/store")
+    stored = sorted((tmp_path / "store").rglob("*.csv"))
+    assert [record["elapsed_s"] for path in stored for record in read_log(path)] == ["0.0", "0.5", "1.0", "1.5", "2.0"]
+    assert b"\r" not in stored[0].read_bytes()
 
 
 def test_a_log_has_all_its_columns_whatever_the_rows_have(spark, tmp_path):

@@ -27,7 +27,8 @@ def drifting_flight():
         ms += 500 + chance.choice([1, 1, 2, 3, 0, 0, -4, 9])
         position += [chance.randint(-6, 6) for _ in POSITION]
         height = chance.gauss(80, 9) if chance.random() < 0.01 else None
-        yield {"flight_id": "rig", "elapsed_s": ms / 1000, "height_cm": height, **dict(zip(POSITION, position.tolist()))}
+        place = dict(zip(POSITION, position.tolist()))
+        yield {"flight_id": "rig", "elapsed_s": ms / 1000, "height_cm": height, **place}
 
 
 @pytest.fixture(scope="module", params=["sample", "awkward", "drifting"])

@@ -1,9 +1,11 @@
 """Each query against the plain SQL that states its result, run by DuckDB."""
 
+import re
+
 import pytest
 
 from rotorwake.plans.catalogue import named_queries, stated_results
-from tests.comparing import assert_same_rows, rows_of, run_sql
+from tests.comparing import assert_same_rows, plan_of, rows_of, run_sql
 
 STATEMENTS = stated_results()
 
@@ -31,6 +33,7 @@ ORDERED = (
     "sensor_health_by_day",
     "stream_landing_alerts",
     "stream_low_battery_alerts",
+    "stream_publish_events",
     "stuck_sensor_runs",
     "truncate_after_landing",
     "window_coverage_gaps",
@@ -42,6 +45,7 @@ def assert_as_stated(spark, data_dir, name):
     result = named_queries()[name](spark, data_dir)
     assert result.columns == expected.column_names
     assert expected.num_rows > 0
+    assert not re.search("BatchEvalPython|CartesianProduct|NestedLoopJoin", plan_of(result))
     assert_same_rows(result, rows_of(expected))
 
 

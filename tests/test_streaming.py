@@ -17,7 +17,7 @@ from rotorwake.sinks.incremental import AppendTable, KeyedTable
 from rotorwake.sources.files import read_files
 from rotorwake.sources.tables import read_polls
 from rotorwake.sources.topics import open_topic
-from rotorwake.streaming import alerts, drones, logs, windows
+from rotorwake.streaming import alerts, drones, logs, publishing, windows
 from rotorwake.streaming.feed import instalments_by, play
 from rotorwake.streaming.progress import monitor_window_averages
 from rotorwake.streaming.replay import replay_in_batches
@@ -44,7 +44,12 @@ def by_elapsed_time(spark, data_dir):
     return archive(spark, data_dir), F.col("elapsed_s")
 
 
+def read_published(spark, target):
+    return open_topic(spark, target).read().selectExpr("partition_id", "string(msg_value) AS payload")
+
+
 JOBS = {
+    "stream_publish_events": (publishing.start_publishing, read_published, by_steady_clock),
     "stream_window_averages": (windows.start_window_averages, windows.read_window_averages, by_arrival),
     "stream_catch_up_windows": (windows.start_catch_up, windows.read_drone_windows, by_arrival),
     "stream_dedup_events": (drones.start_deduplication, drones.read_unique_events, by_arrival),
@@ -189,7 +194,7 @@ def test_a_running_job_picks_up_messages_as_they_come(spark, tmp_path):
     try:
         query.processAllAvailable()
         payload = F.lit(json.dumps({"timestamp": EPOCH + 9, "height": 2}))
-        late = spark.range(1, 2).select(F.col("id").alias("send_no"), F.lit(0).alias("partition_id"), payload.alias("payload"))
+        late = spark.range(1).selectExpr("1 AS send_no", "0 AS partition_id").withColumn("payload", payload)
         open_topic(spark, paths[0]).publish(late)
         query.processAllAvailable()
     finally:
@@ -204,7 +209,8 @@ def test_a_replay_that_stops_and_crashes_sends_each_record_once_in_order(spark,
     ledger = until_it_succeeds(lambda: replay_in_batches(spark, *paths, files_per_batch=7))
     assert crashes
     assert_same_rows(ledger, rows_of(run_sql(stated_results()["stream_replay_logs"], awkward_data)))
-    at_once = replay_logs(spark, log_path, f"{tmp_path}/other").selectExpr("send_no - 1", "binary(payload) AS msg_value")
+    at_once = replay_logs(spark, log_path, f"{tmp_path}/other")
+    at_once = at_once.selectExpr("send_no - 1", "binary(payload) AS msg_value")
     assert_same_rows(open_topic(spark, paths[1]).read().select("msg_offset", "msg_value"), rows_of(at_once))
 
 
@@ -217,7 +223,8 @@ def test_a_replay_pauses_to_keep_its_rate(spark, tmp_path, monkeypatch):
 
 
 def test_progress_accounts_for_every_message(spark, sample_data):
-    batches, topic = streams.stream_progress_report(spark, sample_data).orderBy("batch_id").collect(), messages(spark, sample_data)
+    batches = streams.stream_progress_report(spark, sample_data).orderBy("batch_id").collect()
+    topic = messages(spark, sample_data)
     assert [batch.batch_id for batch in batches] == [0, 1, 2] and batches[0].is_behind and batches[-1].backlog == 0
     assert {batch.total_messages + batch.backlog for batch in batches} == {topic.count()}
     assert sum(batch.events_read for batch in batches) == decode_events(topic).count()

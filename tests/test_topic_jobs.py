@@ -65,7 +65,9 @@ def test_after_any_number_of_backfills_the_table_holds_the_whole_topic(spark, aw
 
 
 def test_kafka_records_become_the_same_messages(spark):
-    schema = "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP, timestampType INT"
+    schema = """
+        key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP, timestampType INT
+    """
     record = {"key": b"d1", "value": b"{}", "topic": "test", "partition": 0, "offset": 7, "timestampType": 1}
     converted = from_kafka_columns(frame(spark, [record | {"timestamp": instant(EPOCH)}], schema))
     stored = frame(spark, [message(7, b"{}")], MESSAGE_SCHEMA)
@@ -75,7 +77,8 @@ def test_kafka_records_become_the_same_messages(spark):
 
 def test_a_kafka_location_names_its_brokers(spark):
     topic = open_topic(spark, "kafka://one:9092,two:9092", "polls")
-    assert topic == KafkaTopic(spark, "one:9092,two:9092", "polls") and topic.read_options["startingOffsets"] == "earliest"
+    assert topic == KafkaTopic(spark, "one:9092,two:9092", "polls")
+    assert topic.read_options["startingOffsets"] == "earliest"
     progress = SimpleNamespace(latestOffset='{"polls": {"0": 9, "1": 4}}', endOffset='{"polls": {"0": 6}}')
     assert topic.backlog(progress, read_so_far=6) == 7
 
