@@ -58,10 +58,10 @@ def planar_speed(flow_x: Column, flow_y: Column) -> Column:
 
 
 def to_decimals(value: Column, places: int) -> Column:
-    """`value` rounded, with halves going either way. `round` takes each value through text, at many times the cost."""
-    scale = 10.0**places
+    """`value` rounded, halves away from 0. Spark's `round` takes each value through text, at many times the cost."""
+    scale, size = 10.0**places, F.abs(value)
     # Greater values have no digits that far behind the point.
-    return F.when(F.abs(value) < 2**52 / scale, F.rint(value * scale) / scale).otherwise(value)
+    return F.when(size < 2**52 / scale, F.signum(value) * F.floor(size * scale + 0.5) / scale).otherwise(value)
 
 
 def total(terms: Iterable[Column]) -> Column:

@@ -7,6 +7,7 @@ from rotorwake.functions.file_names import flight_id, is_log
 from rotorwake.operators import quality
 from rotorwake.operators.logs import newest_samples
 from rotorwake.operators.samples import whole_samples
+from rotorwake.operators.skew import join_lookup
 from rotorwake.schemas import SAMPLE_SCHEMA
 from rotorwake.sinks.incremental import KeyedTable
 from rotorwake.sinks.tables import write_table, write_text
@@ -35,11 +36,8 @@ def merge_logs(spark: SparkSession, archive_path: str, log_path: str, table_path
 
     merge_no, pages = table.next_batch_id(), read_pages(spark, log_path, is_log())
     # Only the archived flights that a log names are shuffled to look for matches.
-    known = (
-        table.read()
-        .join(pages.select(flight_id().alias("flight_id")).distinct(), "flight_id", "left_semi")
-        .select(*_SAMPLE_KEY, F.lit(True).alias("matched"))
-    )
+    named = pages.select(flight_id().alias("flight_id")).distinct()
+    known = join_lookup(table.read(), named, ["flight_id"], "left_semi").selectExpr(*_SAMPLE_KEY, "true AS matched")
     arrived = newest_samples(pages).join(known.hint("merge"), list(_SAMPLE_KEY), "left")
     table.upsert(arrived.fillna({"matched": False}).withColumn("merge_no", F.lit(merge_no).cast("long")), merge_no)
 

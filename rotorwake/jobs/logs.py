@@ -59,18 +59,13 @@ def quarantine_logs(spark: SparkSession, log_path: str, output_path: str) -> Dat
 
 def upload_logs(spark: SparkSession, log_path: str, store_path: str, key_prefix: str = KEY_PREFIX) -> DataFrame:
     """Copy the newest log of each name to the store, unchanged. Failures are logged and stop nothing."""
-    files = read_files(spark, log_path).where(is_log())
-    warn_of_each(files.where("body IS NULL"), F.format_string("upload of %s failed: it cannot be read", "file_path"))
-    objects = logs.newest_copies(files).select(
+    objects = logs.newest_copies(read_files(spark, log_path).where(is_log())).select(
         F.concat(F.lit(key_prefix), "file_name").alias("object_key"),
         F.col("file_path").alias("source_path"),
         F.col("copies").alias("uploads"),
         F.col("body").cast("binary").alias("content"),
     )
     outcomes = put_objects(objects, store_path)
-    stored, failed = outcomes.agg(F.count("sha256"), F.count("error")).first()
-    if failed:
-        failures = outcomes.where("error IS NOT NULL")
-        warn_of_each(failures, F.format_string("upload of %s failed: %s", "source_path", "error"))
-    log.info("%d logs are in the store at %s", stored, store_path)
+    failures = outcomes.where("error IS NOT NULL")
+    warn_of_each(failures, F.format_string("upload of %s failed: %s", "source_path", "error"))
     return outcomes.where("error IS NULL").select("object_key", "source_path", "size_bytes", "sha256", "uploads")

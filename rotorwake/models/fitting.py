@@ -1,5 +1,6 @@
 """What the models share: the held-out flights, feature vectors, fitting and standardising."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml import Estimator
@@ -38,10 +39,14 @@ def fit_and_predict(samples: DataFrame, estimator: Estimator) -> DataFrame:
 
 
 def standardise(rows: DataFrame, columns: Sequence[str]) -> list[Column]:
-    """Each column in population standard deviations from its mean over `rows`; 0 if it is constant."""
+    """Each column in population standard deviations from its mean over `rows`.
+
+    A column that is constant, or so wild that its deviation overflows, tells no rows apart and is 0.
+    """
     moments = rows.agg(
         *(F.expr(f"struct(avg({name}), stddev_pop({name}), min({name}) < max({name}))") for name in columns)
     ).first()
     return [
-        (F.col(name) - mean) / sd if varies and sd else F.lit(0.0) for name, (mean, sd, varies) in zip(columns, moments)
+        (F.col(name) - mean) / sd if varies and 0 < sd < math.inf else F.lit(0.0)
+        for name, (mean, sd, varies) in zip(columns, moments)
     ]

@@ -104,12 +104,14 @@ def newest_samples(pages: DataFrame) -> DataFrame:
 
 
 def newest_copies(files: DataFrame) -> DataFrame:
-    """Per `file_name`, the readable file that was saved last, and how many readable `copies` exist."""
+    """Per `file_name`, the readable file that was saved last, and how many readable `copies` exist.
+
+    An unreadable file replaces no other. It stays as a row of its own, with a null `body`.
+    """
     newest = F.max_by(F.struct("file_path", "modified_at", "body"), F.struct("modified_at", "file_path"))
     return (
-        files.where("body IS NOT NULL")
-        .groupBy(file_names.file_name().alias("file_name"))
-        .agg(newest.alias("newest"), F.count("*").alias("copies"))
+        files.groupBy(file_names.file_name().alias("file_name"), F.when(F.isnull("body"), F.col("file_path")))
+        .agg(newest.alias("newest"), F.count("body").alias("copies"))
         .select("file_name", "newest.*", "copies")
     )
 

@@ -4,9 +4,9 @@ Spark reduces a series of any length to at most four points per column of pixels
 line as all of them would. Only those few points meet in the task that writes the chart's text.
 """
 
-from datetime import UTC, datetime, timedelta
 from xml.sax.saxutils import escape
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,11 +36,11 @@ def _grid_lines(chart: dict, share: float) -> str:
     """The two labelled grid lines that lie this share of the way along their axes."""
     x, y = PLOT_WIDTH * share, PLOT_HEIGHT * (1 - share)
     micros = chart["first_us"] + share * (chart["last_us"] - chart["first_us"])
-    time = datetime.fromtimestamp(0, UTC) + timedelta(microseconds=micros)
+    time = str(np.datetime64(round(micros / 1e6), "s")).replace("T", " ")
     value = chart["min_value"] * (1 - share) + chart["max_value"] * share
     return (
         f'<path d="M{x} 0V{PLOT_HEIGHT}M0 {y}H{PLOT_WIDTH}" stroke="#ddd"/>'
-        f'<text x="{x}" y="{PLOT_HEIGHT + 20}">{time:%Y-%m-%d %H:%M:%S}</text>'
+        f'<text x="{x}" y="{PLOT_HEIGHT + 20}">{time}</text>'
         f'<text x="-8" y="{y + 4}" text-anchor="end">{value:.5g}</text>'
     )
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rotorwake.functions.file_names import flight_id_at
-from rotorwake.functions.readings import finite, first_available, planar_speed
+from rotorwake.functions.readings import finite, first_available, planar_speed, to_decimals
 from rotorwake.functions.times import epoch_seconds, has_lasted, iso_text
 from rotorwake.operators.events import event_payload
 from rotorwake.operators.landing import DEFAULT_RULE, LandingRule, until_sustained
@@ -85,7 +85,7 @@ def log_rows(numbered: DataFrame) -> DataFrame:
         "flow_vy_cms": _flow("y"),
         "speed_cms": _speed(),
     }
-    values = {name: F.round(value, LOGGED_DECIMALS) for name, value in computed.items()}
+    values = {name: to_decimals(value, LOGGED_DECIMALS) for name, value in computed.items()}
     values["ts_iso"] = iso_text("polled_at", "utc_offset_min")
     for name, reading in READING_OF_LOG_COLUMN.items():
         values[name] = F.col(reading) if name in TEXT_COLUMNS else finite(reading)

@@ -23,14 +23,27 @@ SQL_DEFAULTS = {
     # Unlike the INT96 default, this type has Parquet statistics, which let time filters skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
+CLUSTER_DEFAULTS = {
+    # A fleet's recent events, which de-duplication remembers, do not fit the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. Without `master` it runs wherever `spark-submit` put it."""
     builder = SparkSession.builder.appName("rotorwake").config(map={**START_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    chosen = spark.sparkContext.getConf()
-    for key, value in SQL_DEFAULTS.items():
+    chosen, cores = spark.sparkContext.getConf(), spark.sparkContext.defaultParallelism
+    defaults = {"spark.sql.shuffle.partitions": str(cores)} if is_local(spark) else CLUSTER_DEFAULTS
+    for key, value in (SQL_DEFAULTS | defaults).items():
         if not chosen.contains(key):
             spark.conf.set(key, value)
     return spark

@@ -4,6 +4,7 @@ Tasks write them side by side. A task that is repeated writes the same files aga
 """
 
 import hashlib
+import logging
 from collections.abc import Iterator
 from functools import partial
 
@@ -16,9 +17,11 @@ from rotorwake.arrow_groups import whole_groups
 from rotorwake.functions.csv_text import csv_line
 from rotorwake.functions.file_names import CSV_SUFFIX
 from rotorwake.schemas import LOG_COLUMNS
-from rotorwake.storage import full_uri, materialise
+from rotorwake.storage import full_uri, materialise_and_measure
 from rotorwake.task_files import TaskFolder
 
+log = logging.getLogger(__name__)
+
 ROWS_PER_LOG_FILE = 250_000  # about 35 hours of logging
 
 
@@ -54,8 +57,10 @@ def write_flight_logs(rows: DataFrame, folder: str, rows_per_file: int = ROWS_PE
     return written.agg(F.sum("files")).first()[0] or 0
 
 
-def _put(folder: TaskFolder, key: str, content: bytes) -> tuple[int | None, str | None, str | None]:
+def _put(folder: TaskFolder, key: str, content: bytes | None) -> tuple[int | None, str | None, str | None]:
     """Store one object unless it is there already: (size, checksum, None) as read back, or the error."""
+    if content is None:
+        return None, None, "it cannot be read"
     try:
         stored = folder.read(key)
         if stored != content:
@@ -85,4 +90,6 @@ def put_objects(objects: DataFrame, store: str, content: str = "content") -> Dat
     outcome = F.expr("CAST(NULL AS STRUCT<size_bytes: BIGINT, sha256: STRING, error: STRING>)")
     schema = objects.drop(content).withColumn("outcome", outcome).schema
     stored = objects.mapInArrow(partial(_put_objects, full_uri(objects.sparkSession, store), content), schema)
-    return materialise(stored).select("*", "outcome.*").drop("outcome")
+    outcomes, found = materialise_and_measure(stored.select("*", "outcome.*").drop("outcome"), stored=F.count("sha256"))
+    log.info("%d objects are in place at %s", found["stored"], store)
+    return outcomes

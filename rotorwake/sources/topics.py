@@ -24,6 +24,7 @@ from rotorwake.storage import complete_folders, exists
 
 DEFAULT_TOPIC = "drone_telemetry"
 KAFKA_SCHEME = "kafka://"
+KAFKA_FORMAT = "kafka"
 
 _DELIVERY = "delivery="
 _ROW_GROUP_BYTES = 8 * 2**20
@@ -73,13 +74,14 @@ class KafkaTopic:
 
     def read(self) -> DataFrame:
         """Every message from the earliest offset to the latest."""
-        reader = self.spark.read.format("kafka").options(**self.read_options, endingOffsets="latest")
+        reader = self.spark.read.format(KAFKA_FORMAT).options(**self.read_options, endingOffsets="latest")
         return from_kafka_columns(reader.load())
 
     def read_stream(self, batch_limit: int | None = None) -> DataFrame:
         """The messages as a stream, at most `batch_limit` of them per batch."""
         limit = {"maxOffsetsPerTrigger": batch_limit} if batch_limit else {}
-        return from_kafka_columns(self.spark.readStream.format("kafka").options(**self.read_options, **limit).load())
+        reader = self.spark.readStream.format(KAFKA_FORMAT).options(**self.read_options, **limit)
+        return from_kafka_columns(reader.load())
 
     def publish(self, messages: DataFrame, delivery: str | None = None) -> int:
         """Send each `payload` without a key and return the number sent.
@@ -88,8 +90,8 @@ class KafkaTopic:
         so after a failure messages may arrive twice.
         """
         messages, sent = _counted(messages.sortWithinPartitions("partition_id", "send_no"))
-        values = messages.select(F.col("payload").cast("binary").alias("value"))
-        values.write.format("kafka").option("kafka.bootstrap.servers", self.servers).option("topic", self.name).save()
+        writer = messages.select(F.col("payload").cast("binary").alias("value")).write.format(KAFKA_FORMAT)
+        writer.mode("append").option("kafka.bootstrap.servers", self.servers).option("topic", self.name).save()
         return sent.get["messages"]
 
     def backlog(self, progress: SourceProgress, read_so_far: int) -> int:

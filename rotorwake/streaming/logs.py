@@ -43,7 +43,7 @@ def start_log_ingest(
         version = F.struct("modified_at", F.col("source_path").alias("file_path"))
         loaded = flights.read(before=batch_id).select("flight_id", version.alias("loaded"))
         newer = (
-            newest_copies(files)
+            newest_copies(files.where("body IS NOT NULL"))
             .withColumn("flight_id", file_names.flight_id())
             .join(loaded, "flight_id", "left")
             .where("loaded IS NULL OR (modified_at, file_path) > loaded")

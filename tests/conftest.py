@@ -21,14 +21,17 @@ from tests import building
 
 @pytest.fixture(scope="session")
 def spark():
-    """A session in a zone with an odd offset and clock changes, so that any reliance on it shows."""
+    """A session in a zone with an odd offset and clock changes, so that any reliance on it shows.
+
+    Each task gets a second attempt, as on a cluster.
+    """
     settings = {
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[4]", settings)
+    session = build_session("local[4,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -157,7 +157,8 @@ def test_flight_styles_are_compact_and_settled(archive):
 
 
 @pytest.mark.parametrize(
-    ("heights", "styles"), [([50.0] * 40 + [51.0, 52.0, 900.0], 4), ([50.0, 60.0], 2), ([50.0], 1)]
+    ("heights", "styles"),
+    [([50.0] * 40 + [51.0, 52.0, 900.0], 4), ([50.0, 60.0], 2), ([50.0], 1), ([50.0, 1e308], 1)],
 )
 def test_no_style_is_empty_while_flights_differ(spark, heights, styles):
     level = {"state": FLYING, "speed_cms": 1.0, **dict.fromkeys(ANGLES, 0.0)}

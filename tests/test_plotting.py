@@ -51,6 +51,13 @@ def test_a_single_value_is_centred_and_a_metric_without_values_gets_an_empty_cha
     }
 
 
+def test_times_at_the_ends_of_the_calendar_are_drawn(spark, tmp_path):
+    body = "start_time,avg_yaw\n0001-01-01T00:00:00+14:00,1\n9999-12-31T23:59:59-12:00,2\n"
+    folder = save_files(tmp_path / "windows", {"part-0.csv": body})
+    chart = draw_charts(spark, [folder], f"{tmp_path}/out").select("chart_path").first()
+    assert points_of(ElementTree.parse(tmp_path / "out" / chart.chart_path)) == [(0, PLOT_HEIGHT), (PLOT_WIDTH, 0)]
+
+
 def test_labels_are_shown_as_they_are_written(spark, tmp_path):
     label = {"metric": "avg_height", "axis_label": "Höhe <cm>", "chart_title": "{rig} & fleet"}
     charts = draw(spark, tmp_path, [1, 3], save([label], LABEL_SCHEMA, tmp_path / "labels.parquet"))

@@ -4,6 +4,7 @@ import csv
 import math
 
 import pytest
+from pyspark import TaskContext
 
 from rotorwake.functions.file_names import is_log
 from rotorwake.jobs.logs import upload_logs
@@ -14,6 +15,7 @@ from rotorwake.operators.recording import live_messages, log_rows, number_polls
 from rotorwake.schemas import LOG_COLUMNS, POLL_SCHEMA
 from rotorwake.sinks.named_files import write_flight_logs
 from rotorwake.sources.files import read_pages
+from rotorwake.task_files import TaskFolder
 from tests.building import awkward_polls, frame, poll, save
 from tests.comparing import assert_same_rows, rows_of
 
@@ -61,6 +63,26 @@ def test_every_file_of_a_long_run_reaches_the_store(spark, tmp_path):
     assert b"\r" not in stored[0].read_bytes()
 
 
+def test_tasks_that_are_lost_half_way_leave_the_same_files(spark, tmp_path, monkeypatch):
+    def record_and_upload(folder):
+        record_logs(spark, polls_path, f"{folder}/logs")
+        uploads = upload_logs(spark, f"{folder}/logs", f"{folder}/store").drop("source_path")
+        return sorted(rows_of(uploads)), {path.relative_to(folder): path.read_bytes() for path in folder.rglob("*.*")}
+
+    def write_then_get_lost(folder, name, content):
+        write(folder, name, content)
+        if TaskContext.get().attemptNumber() == 0:
+            lost_marker.touch()
+            raise RuntimeError("made-up loss of an executor")
+
+    polls = [poll(100 * run_id + n, 60 * run_id + n / 2, run_id) for run_id in range(12) for n in range(9)]
+    polls_path = save(polls, POLL_SCHEMA, tmp_path / "polls.parquet")
+    undisturbed = record_and_upload(tmp_path / "undisturbed")
+    write, lost_marker = TaskFolder.write, tmp_path / "lost"
+    monkeypatch.setattr(TaskFolder, "write", write_then_get_lost)
+    assert record_and_upload(tmp_path / "disturbed") == undisturbed and lost_marker.exists()
+
+
 def test_a_log_has_all_its_columns_whatever_the_rows_have(spark, tmp_path):
     schema = "run_id BIGINT, row_no BIGINT, flight_id STRING, temp_c DOUBLE, extra STRING"
     row = {"run_id": 1, "row_no": 1, "flight_id": "f", "temp_c": 30.5, "extra": "left out"}

@@ -13,6 +13,7 @@ from rotorwake.plans import streams
 from rotorwake.plans.catalogue import stated_results
 from rotorwake.plans.data_folder import LOG_FILES, POLLS, archive, messages, table_path
 from rotorwake.schemas import MESSAGE_SCHEMA, POLL_SCHEMA
+from rotorwake.session import CLUSTER_DEFAULTS
 from rotorwake.sinks.incremental import AppendTable, KeyedTable
 from rotorwake.sources.files import read_files
 from rotorwake.sources.tables import read_polls
@@ -139,7 +140,16 @@ def test_closed_windows_are_never_rewritten_and_leave_the_state(spark, tmp_path,
     assert_same_rows(spark.read.parquet(f"{tmp_path}/out/untimely").select("msg_offset"), [(3,), (5,)])
 
 
-def test_retries_are_recognised_to_the_last_moment_and_then_forgotten(spark, tmp_path, deliver):
+@pytest.fixture(params=[{}, CLUSTER_DEFAULTS], ids=["state on the heap", "state in RocksDB"])
+def any_state_store(spark, request):
+    for key, value in request.param.items():
+        spark.conf.set(key, value)
+    yield
+    for key in request.param:
+        spark.conf.unset(key)
+
+
+def test_retries_are_recognised_to_the_last_moment_and_then_forgotten(spark, tmp_path, deliver, any_state_store):
     deliver(drones.start_deduplication, [event(1, 0, 1, height=2), event(0, 0, height=1), event(2, 0, key=None)])
     deliver(drones.start_deduplication, [event(3, 1200, -600)])
     deliver(drones.start_deduplication, [event(4, 0, 600, height=3), event(5, 0, 600, key="d2")])
