@@ -59,7 +59,7 @@ def quarantine_logs(spark: SparkSession, log_path: str, output_path: str) -> Dat
 
 def upload_logs(spark: SparkSession, log_path: str, store_path: str, key_prefix: str = KEY_PREFIX) -> DataFrame:
     """Copy the newest log of each name to the store, unchanged. Failures are logged and stop nothing."""
-    objects = logs.newest_copies(read_files(spark, log_path).where(is_log())).select(
+    objects = logs.newest_copies(read_files(spark, log_path, is_log())).select(
         F.concat(F.lit(key_prefix), "file_name").alias("object_key"),
         F.col("file_path").alias("source_path"),
         F.col("copies").alias("uploads"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rotorwake.functions.file_names import is_csv
 from rotorwake.operators.recording import LIVE_DURATION_S, LIVE_MIN_MESSAGES, live_messages
 from rotorwake.operators.replay import MESSAGE_LEDGER_SCHEMA, replay_messages
-from rotorwake.sources.files import has_files, read_pages
+from rotorwake.sources.files import list_files, read_pages
 from rotorwake.sources.tables import literal_table, read_polls
 from rotorwake.sources.topics import DEFAULT_TOPIC, open_topic
 
@@ -17,7 +17,7 @@ log = logging.getLogger(__name__)
 
 def replay_logs(spark: SparkSession, log_path: str, target: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Publish the records of all CSV files as events, in order of file name; return the messages."""
-    if not has_files(spark, log_path, is_csv()):
+    if list_files(spark, log_path).where(is_csv()).isEmpty():
         log.warning("there is no CSV file in %s; nothing was sent", log_path)
         return literal_table(spark, [], MESSAGE_LEDGER_SCHEMA)
     messages = replay_messages(read_pages(spark, log_path, is_csv()))

@@ -13,6 +13,7 @@ from rotorwake.functions.times import parse_instant
 from rotorwake.operators.csv_records import by_own_name, header_names, is_first_page, to_lines, to_records
 from rotorwake.operators.skew import join_lookup
 from rotorwake.schemas import LOG_COLUMNS, NUMBER_COLUMNS, SUMMARY_INPUTS, TEXT_COLUMNS
+from rotorwake.storage import materialise
 
 # The header name that marks each logger generation, newest first. Without any, it is the first.
 GENERATION_MARKS = {"color_front": 5, "rel_x": 4, "front_range": 3, "colors": 2}
@@ -147,21 +148,20 @@ def file_inventory(files: DataFrame) -> DataFrame:
     """Every file with its kind, flight, size, record count, condition and number of namesakes."""
     is_log, is_csv = file_names.is_log(), file_names.is_csv()
     # One name, such as that of a marker file, may occur in every folder, so its rows are salted.
-    named = files.withColumns(
-        {"file_name": file_names.file_name(), "salt": F.pmod(F.xxhash64("file_path"), F.lit(_NAME_SALTS))}
+    measured = materialise(
+        files.select(
+            "file_path",
+            file_names.file_name().alias("file_name"),
+            F.pmod(F.xxhash64("file_path"), F.lit(_NAME_SALTS)).alias("salt"),
+            F.octet_length("body").cast("long").alias("size_bytes"),
+            F.array_size(split_lines("body")).cast("long").alias("line_count"),
+        )
     )
     copies = (
-        named.groupBy("file_name")
+        measured.groupBy("file_name")
         .agg(F.count("*").alias("copies"), F.collect_set("salt").alias("salts"))
         .select("file_name", "copies", F.explode("salts").alias("salt"))
     )
-    measured = named.select(
-        "file_path",
-        "file_name",
-        "salt",
-        F.octet_length("body").cast("long").alias("size_bytes"),
-        F.array_size(split_lines("body")).cast("long").alias("line_count"),
-    )
     lines = F.col("line_count")
     status = (
         F.when(lines.isNull(), "unreadable")

@@ -12,6 +12,7 @@ from typing import Protocol
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -21,7 +22,8 @@ from rotorwake.operators.timeline import Timeline
 Numbers = Sequence[float]
 
 _NUMBER_LIST = pa.list_(pa.float64())
-_NO_NUMBERS = "CAST(NULL AS ARRAY<DOUBLE>) AS numbers"
+# Empty rather than null, because Spark takes quadratic time to hand a run of null lists to Arrow.
+_NO_NUMBERS = "CAST(array() AS ARRAY<DOUBLE>)"
 
 
 class Recurrence(Protocol):
@@ -71,7 +73,7 @@ def _entry_states(timeline: Timeline, inputs: Sequence[str], recurrence: Recurre
                 state = recurrence.advance(state, summary)
             yield with_numbers(batch, states)
 
-    schema = timeline.rows.selectExpr(*block_keys, _NO_NUMBERS).schema
+    schema = timeline.rows.selectExpr(*block_keys, f"{_NO_NUMBERS} AS numbers").schema
     return (
         timeline.rows.where(timeline.is_split)
         .sortWithinPartitions(*block_keys, *timeline.order)
@@ -102,8 +104,9 @@ def recur(timeline: Timeline, inputs: Sequence[str], recurrence: Recurrence) ->
 
     rows = timeline.rows.select(*dict.fromkeys((*block_keys, *timeline.order, *inputs))).repartition(*block_keys)
     if timeline.is_split is None:
-        entered = rows.selectExpr("*", _NO_NUMBERS)
+        entered = rows.withColumn("numbers", F.expr(_NO_NUMBERS))
     else:
         blocks = timeline.with_rows(rows)
         entered = blocks.attach(_entry_states(blocks, inputs, recurrence))
+        entered = entered.withColumn("numbers", F.expr(f"coalesce(numbers, {_NO_NUMBERS})"))
     return entered.sortWithinPartitions(*block_keys, *timeline.order).mapInArrow(replay, schema)

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rotorwake.functions import file_names
@@ -15,7 +15,6 @@ from rotorwake.schemas import AVERAGES, WINDOW_S, MetricLabel
 from rotorwake.storage import materialise
 
 _WINDOW_MICROS = WINDOW_S * MICROS_PER_SECOND
-_POINT_TYPE = "array<struct<metric: string, axis_label: string, chart_title: string, metric_value: double>>"
 
 
 def _data_pages(pages: DataFrame) -> DataFrame:
@@ -30,11 +29,6 @@ def _window_records(pages: DataFrame, numbers: Mapping[str, Sequence[str]]) -> D
     return records.withColumn("start_time", once(parse_instant("start_text"))).where("start_time IS NOT NULL")
 
 
-def _first_written(*columns: Column | str) -> Column:
-    """Aggregate: these columns of the first record in file order, which `dropDuplicates` would not promise."""
-    return F.min_by(F.struct(*columns), F.struct("file_name", "record_no")).alias("first")
-
-
 def data_file_listing(pages: DataFrame) -> DataFrame:
     """The data files that a chart of each folder is drawn from, with their record counts."""
     return _data_pages(pages).groupBy("folder", "file_name").agg(F.sum(F.size("lines")).alias("record_count"))
@@ -78,26 +72,33 @@ def folder_report(check: DataFrame) -> DataFrame:
     )
 
 
-def _points(pages: DataFrame, labels: Sequence[MetricLabel]) -> DataFrame:
-    """Each window of a folder once, as one labelled row per metric."""
-    names = [f"metric_{index}" for index in range(len(labels))]
-    windows = (
-        _window_records(pages, {name: (label.metric,) for name, label in zip(names, labels)})
-        .groupBy("folder", "start_time")
-        .agg(_first_written(*names))
+def _first_windows(pages: DataFrame, labels: Sequence[MetricLabel]) -> DataFrame:
+    """Each window of a folder once, with an array of `values` in the order of the labels."""
+    bindings = {f"metric_{place}": (label.metric,) for place, label in enumerate(labels)}
+    in_file_order = Window.partitionBy("start_time", "folder").orderBy("file_name", "record_no")
+    # Spark applies this limit before the shuffle as well, so a window with many copies does no harm.
+    return (
+        _window_records(pages, bindings)
+        .withColumn("copy_no", F.row_number().over(in_file_order))
+        .where("copy_no = 1")
+        .select("folder", "start_time", F.array(*bindings).cast("array<double>").alias("values"))
     )
-    points = [F.struct(*map(F.lit, label), f"first.{name}") for name, label in zip(names, labels)]
-    typed = [F.array(point).cast(_POINT_TYPE) for point in points] or [F.array().cast(_POINT_TYPE)]
-    return windows.select("folder", "start_time", F.inline(F.concat(*typed)))
+
+
+def _points(windows: DataFrame, labels: Sequence[MetricLabel]) -> DataFrame:
+    """One row per window and metric, with its labels and `metric_value`."""
+    texts = {field: F.lit([getattr(label, field) for label in labels]) for field in MetricLabel._fields}
+    points = windows.select("*", F.posexplode("values").alias("place", "metric_value"))
+    return points.withColumns({field: F.get(text.cast("array<string>"), "place") for field, text in texts.items()})
 
 
 def metric_series(pages: DataFrame, labels: Sequence[MetricLabel], check: DataFrame) -> DataFrame:
     """One labelled series per folder and metric, leaving out metrics that `check` found absent there."""
     incomplete = check.where("status = 'ok' AND size(absent) > 0").select("folder", "absent")
     return (
-        join_lookup(_points(pages, labels), incomplete, ["folder"], "left")
+        _points(join_lookup(_first_windows(pages, labels), incomplete, ["folder"], "left"), labels)
         .where("absent IS NULL OR NOT array_contains(absent, metric)")
-        .select("folder", "metric", "axis_label", "chart_title", "start_time", "metric_value")
+        .select("folder", *MetricLabel._fields, "start_time", "metric_value")
     )
 
 
@@ -114,7 +115,7 @@ def downsample(pages: DataFrame, labels: Sequence[MetricLabel], period_s: int =
         "highest": "struct(-metric_value, start_time)",
     }
     return (
-        _points(pages, labels)
+        _points(_first_windows(pages, labels), labels)
         .where("metric_value IS NOT NULL")
         .groupBy("folder", "metric", period_no("start_time", period_s))
         .agg(*(F.expr(f"min_by(struct(start_time, metric_value), {rank}) AS {why}") for why, rank in reasons.items()))
@@ -134,9 +135,9 @@ def compact_windows(pages: DataFrame) -> DataFrame:
     averages = F.struct(*AVERAGES)
     return (
         _window_records(pages, by_own_name(AVERAGES))
-        .groupBy("folder", "start_time")
+        .groupBy("start_time", "folder")
         .agg(
-            _first_written("end_text", *AVERAGES, "file_path"),
+            F.min_by(F.struct("end_text", *AVERAGES, "file_path"), F.struct("file_name", "record_no")).alias("first"),
             F.count("*").alias("copies"),
             (F.min(averages) != F.max(averages)).alias("conflicting"),
         )

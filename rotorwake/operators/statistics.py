@@ -3,9 +3,13 @@
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from rotorwake.functions.readings import finite, valid
 from rotorwake.operators.samples import distinct_samples
@@ -17,6 +21,7 @@ from rotorwake.storage import materialise_and_measure
 PERCENTS = (1, 5, 25, 50, 75, 95, 99)
 CLIPPED_SENSORS = ("height_cm", "speed_cms", "accel_z", "temp_c")
 
+_VALUES_PER_ROW = 10  # a value and its count take a tenth of the room of a log row
 _CLIPPED_SCHEMA = """
     sensor STRING, start_count BIGINT, kept_count BIGINT, rounds INT,
     kept_mean DOUBLE, kept_sd DOUBLE, kept_min DOUBLE, kept_max DOUBLE
@@ -42,10 +47,21 @@ def sensor_quantiles(archive: DataFrame, percents: Sequence[int] = PERCENTS, acc
     )
 
 
+class _Moments(NamedTuple):
+    """Of the readings that are left: their mean `shift` from the centre, and their summed `squares` around it."""
+
+    readings: int
+    shift: float
+    squares: float
+    least: float
+    greatest: float
+
+
 @dataclass
 class _Clipping:
     """How far one sensor has got: its readings from `low` to `high` are left, and `centre` lies among them."""
 
+    sigmas: float
     low: float = -math.inf
     high: float = math.inf
     centre: float = 0.0
@@ -54,50 +70,71 @@ class _Clipping:
     kept_count: int = 0
     kept: tuple[float | None, ...] = (None,) * 4  # mean, deviation, least and greatest, once finished
 
-    def advance(self, measured: Row, sigmas: float) -> bool:
-        """Take in the `_moments` of what is left; returns whether it must be measured again."""
-        count, least, greatest = measured.readings, measured.least, measured.greatest
+    def advance(self, left: _Moments) -> bool:
+        """Take in what is left; returns whether it must be measured again."""
+        count, least, greatest = left.readings, left.least, left.greatest
         self.start_count = self.start_count or count
-        measured_from, self.centre = self.centre, min(max(self.centre + measured.shift, least), greatest)
-        squares = 0.0 if least == greatest else max(measured.squares - count * measured.shift * measured.shift, 0.0)
-        if least < greatest and squares < measured.squares * 1e-3 and self.centre != measured_from:
+        measured_from, self.centre = self.centre, min(max(self.centre + left.shift, least), greatest)
+        squares = 0.0 if least == greatest else max(left.squares - count * left.shift * left.shift, 0.0)
+        if least < greatest and squares < left.squares * 1e-3 and self.centre != measured_from:
             # Too far from the centre to trust the subtraction: measure again around the mean.
             return True
         sd = math.sqrt(squares / (count - 1)) if count > 1 else None
-        low, high = (self.centre - sigmas * sd, self.centre + sigmas * sd) if sd else (least, greatest)
+        low, high = (self.centre - self.sigmas * sd, self.centre + self.sigmas * sd) if sd else (least, greatest)
         if least < low or greatest > high:
             self.low, self.high, self.passes = max(least, low), min(greatest, high), self.passes + 1
             return True
         self.kept_count, self.kept = count, (self.centre, sd, least, greatest)
         return False
 
-
-def _histogram(archive: DataFrame, sensors: Sequence[str]) -> DataFrame:
-    """The number of `readings` per sensor and distinct `value`, stored and in no more tasks than it needs."""
-    samples = distinct_samples(archive, **{name: finite(name) for name in sensors})
-    readings = samples.unpivot([], list(sensors), "sensor", "value").where("value IS NOT NULL")
-    counts = readings.groupBy("sensor", "value").agg(F.count("*").alias("readings"))
-    histogram, size = materialise_and_measure(counts, rows=F.count("*"))
-    return histogram.coalesce(max(1, size["rows"] // task_rows(archive.sparkSession)))
+    def result(self, sensor: str) -> tuple:
+        """A row of `_CLIPPED_SCHEMA`."""
+        return sensor, self.start_count, self.kept_count, self.passes, *self.kept
 
 
-def _moments(histogram: DataFrame, clippings: Mapping[str, _Clipping]) -> list[Row]:
-    """Count, extremes and moments around its centre of what is left of each sensor, if anything is."""
-    bounds = {sensor: [clipping.low, clipping.high, clipping.centre] for sensor, clipping in clippings.items()}
-    kept = F.map_from_arrays(F.lit(list(bounds)), F.lit(list(bounds.values())))[F.col("sensor")]
-    return (
-        histogram.withColumn("kept", kept)
-        .where("value BETWEEN kept[0] AND kept[1]")
+def _measure(histogram: DataFrame, clippings: Mapping[str, _Clipping]) -> dict[str, _Moments]:
+    """One aggregation for all these sensors. Those of which nothing is left are absent."""
+    bounds = [[clipping.low, clipping.high, clipping.centre] for clipping in clippings.values()]
+    left = (
+        histogram.withColumn("bounds", F.map_from_arrays(F.lit(list(clippings)), F.lit(bounds))[F.col("sensor")])
+        .where("value BETWEEN bounds[0] AND bounds[1]")
+        .withColumn("deviation", F.expr("value - bounds[2]"))
         .groupBy("sensor")
         .agg(
-            F.expr("sum(readings) AS readings"),
-            F.expr("sum(readings * (value - kept[2])) / sum(readings) AS shift"),
-            F.expr("sum(readings * (value - kept[2]) * (value - kept[2])) AS squares"),
-            F.expr("min(value) AS least"),
-            F.expr("max(value) AS greatest"),
+            F.sum("readings"),
+            F.expr("sum(readings * deviation) / sum(readings)"),
+            F.expr("sum(readings * deviation * deviation)"),
+            F.min("value"),
+            F.max("value"),
         )
-        .collect()
     )
+    return {sensor: _Moments(*moments) for sensor, *moments in left.collect()}
+
+
+def _clip_large_histogram(histogram: DataFrame, sensors: Sequence[str], sigmas: float) -> DataFrame:
+    unfinished = clippings = {sensor: _Clipping(sigmas) for sensor in sensors}
+    while unfinished:
+        measured = _measure(histogram, unfinished)
+        unfinished = {sensor: clippings[sensor] for sensor, left in measured.items() if clippings[sensor].advance(left)}
+    rows = [clipping.result(sensor) for sensor, clipping in clippings.items()]
+    return literal_table(histogram.sparkSession, rows, _CLIPPED_SCHEMA)
+
+
+def _clip_small_histogram(histogram: DataFrame, sigmas: float) -> DataFrame:
+    schema = to_arrow_schema(StructType.fromDDL(_CLIPPED_SCHEMA))
+
+    def clip(counts: pa.Table) -> pa.Table:
+        values, readings, clipping = counts["value"].to_numpy(), counts["readings"].to_numpy(), _Clipping(sigmas)
+        while len(values):
+            deviations, count = values - clipping.centre, int(readings.sum())
+            shift, squares = (readings * deviations).sum() / count, (readings * deviations * deviations).sum()
+            if not clipping.advance(_Moments(count, shift, squares, values.min(), values.max())):
+                break
+            left = (clipping.low <= values) & (values <= clipping.high)
+            values, readings = values[left], readings[left]
+        return pa.table([[field] for field in clipping.result(counts["sensor"][0].as_py())], schema=schema)
+
+    return histogram.groupBy("sensor").applyInArrow(clip, _CLIPPED_SCHEMA)
 
 
 def sigma_clipped_summary(
@@ -105,13 +142,18 @@ def sigma_clipped_summary(
 ) -> DataFrame:
     """Statistics per sensor after removing readings beyond `sigmas` deviations, again until none is.
 
-    The archive is read once, into a count per distinct reading. What is left after each pass is a
-    range of values, so a pass is one aggregation over those counts for all unfinished sensors.
+    The archive is read once, into a count per distinct reading, and what is left after each pass is
+    a range of those. A sensor with few distinct readings is finished in a task. For the others each
+    pass is one aggregation.
     """
-    histogram = _histogram(archive, sensors)
-    unfinished = clippings = {sensor: _Clipping() for sensor in sensors}
-    while unfinished:
-        going_on = [row.sensor for row in _moments(histogram, unfinished) if clippings[row.sensor].advance(row, sigmas)]
-        unfinished = {sensor: clippings[sensor] for sensor in going_on}
-    rows = [(sensor, done.start_count, done.kept_count, done.passes, *done.kept) for sensor, done in clippings.items()]
-    return literal_table(archive.sparkSession, rows, _CLIPPED_SCHEMA)
+    samples = distinct_samples(archive, **{name: finite(name) for name in sensors})
+    readings = samples.unpivot([], list(sensors), "sensor", "value").where("value IS NOT NULL")
+    histogram, sizes = materialise_and_measure(
+        readings.groupBy("sensor", "value").agg(F.count("*").alias("readings")),
+        **{sensor: F.count_if(F.col("sensor") == sensor) for sensor in sensors},
+    )
+    most_values = task_rows(archive.sparkSession) * _VALUES_PER_ROW
+    small = [sensor for sensor in sensors if 0 < sizes[sensor] <= most_values]
+    return _clip_small_histogram(histogram.where(F.col("sensor").isin(small)), sigmas).unionByName(
+        _clip_large_histogram(histogram, [sensor for sensor in sensors if sensor not in small], sigmas)
+    )

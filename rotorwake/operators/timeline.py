@@ -25,6 +25,7 @@ BEFORE = "before"
 
 _CARRIED = "_carried"
 _LEAST_BLOCK = -(2**63)
+_COUNTED_BLOCK_ROWS = 10_000  # small enough for blocks to spread evenly over the tasks
 
 
 @dataclass(frozen=True)
@@ -236,6 +237,6 @@ def _misfits(blocks: DataFrame, key: str) -> Column | None:
 
 
 def _counted_blocks(rows: DataFrame, order: list[str]) -> DataFrame:
-    """The distinct rows in blocks of `task_rows`. They are materialised, as a second sort might cut elsewhere."""
-    block = F.expr(f"monotonically_increasing_id() DIV {task_rows(rows.sparkSession)}")
+    """The distinct rows in blocks of equal size. They are materialised, as a second sort might cut elsewhere."""
+    block = F.expr(f"monotonically_increasing_id() DIV {min(task_rows(rows.sparkSession), _COUNTED_BLOCK_ROWS)}")
     return materialise(rows.distinct().orderBy(*order).withColumn(BLOCK, block))

@@ -23,6 +23,12 @@ SQL_DEFAULTS = {
     # Unlike the INT96 default, this type has Parquet statistics, which let time filters skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
+LOCAL_DEFAULTS = {
+    # Without Hadoop's native library, the usual manager starts several processes for each file it renames.
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
 CLUSTER_DEFAULTS = {
     # A fleet's recent events, which de-duplication remembers, do not fit the executors' heaps.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -42,7 +48,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     builder = SparkSession.builder.appName("rotorwake").config(map={**START_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
     chosen, cores = spark.sparkContext.getConf(), spark.sparkContext.defaultParallelism
-    defaults = {"spark.sql.shuffle.partitions": str(cores)} if is_local(spark) else CLUSTER_DEFAULTS
+    defaults = LOCAL_DEFAULTS | {"spark.sql.shuffle.partitions": str(cores)} if is_local(spark) else CLUSTER_DEFAULTS
     for key, value in (SQL_DEFAULTS | defaults).items():
         if not chosen.contains(key):
             spark.conf.set(key, value)

@@ -5,7 +5,7 @@ path is a file, a folder that is searched recursively, or a glob, on any Hadoop
 """
 
 from collections.abc import Iterator, Sequence
-from functools import cache, reduce
+from functools import cache, partial, reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +14,14 @@ from pyspark.sql import functions as F
 from rotorwake.operators.csv_records import cut_pages, pages_of_lines, to_pages
 from rotorwake.schemas import FILE_SCHEMA
 from rotorwake.session import shuffle_partitions
-from rotorwake.sources.tables import leaves_cores_idle, literal_table, read_table_stream, read_table_tree, spread
+from rotorwake.sources.tables import (
+    arriving_files,
+    leaves_cores_idle,
+    literal_table,
+    read_table_stream,
+    read_table_tree,
+    spread,
+)
 from rotorwake.storage import is_small, matching_uris
 from rotorwake.task_files import TaskFolder
 
@@ -23,9 +30,9 @@ WHOLE_FILE_BYTES = 32 * 2**20
 
 _ROW_GROUP_BYTES = 128 * 2**20
 _LONG_BODY_BYTES = 2**19
+_PORTION_BYTES = 32 * 2**20
 _BINARY_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
-# By default a file stream ignores files saved over a week before its newest; copied logs often are.
-_ANY_AGE = "36500d"
+_ENTRY_SCHEMA = "root STRING, name STRING, file_path STRING, micros BIGINT"
 
 
 def is_file_table(path: str) -> bool:
@@ -33,11 +40,6 @@ def is_file_table(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
 
-def _table_files(spark: SparkSession, path: str) -> DataFrame:
-    files = read_table_tree(spark, path, FILE_SCHEMA)
-    return spread(files, "file_path") if leaves_cores_idle(spark, path, _ROW_GROUP_BYTES) else files
-
-
 def _table_pages(spark: SparkSession, path: str, wanted: Column) -> DataFrame:
     files = read_table_tree(spark, path, FILE_SCHEMA).where(wanted)
     if not leaves_cores_idle(spark, path, _ROW_GROUP_BYTES):
@@ -52,49 +54,69 @@ def _as_files(binary: DataFrame) -> DataFrame:
     return binary.selectExpr("path AS file_path", "modificationTime AS modified_at", "string(content) AS body")
 
 
-def _list_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _open_folders(recursive: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each entry that is not yet known to be a file by what it holds."""
+    folder_at = cache(TaskFolder)
     for batch in batches:
-        for root in batch["root"].to_pylist():
-            folder = TaskFolder(root)
-            entries = [
-                {"root": root, "name": name, "file_path": folder.spark_path(name), "micros": micros}
-                for name, micros in folder.walk()
+        yield batch.filter(batch["micros"].is_valid())
+        for entry in batch.filter(batch["micros"].is_null()).to_pylist():
+            folder = folder_at(entry["root"])
+            found = [
+                entry | {"name": name, "file_path": folder.spark_path(name), "micros": micros}
+                for name, micros in folder.entries(entry["name"], recursive)
             ]
-            if entries:
-                yield pa.RecordBatch.from_pylist(entries)
+            yield pa.RecordBatch.from_pylist(found, batch.schema)
 
 
 def _listing(spark: SparkSession, path: str) -> DataFrame:
-    """The files at a path or glob. Each match of a glob is listed on its own, side by side."""
-    roots = literal_table(spark, [(uri,) for uri in matching_uris(spark, path)], "root STRING")
-    return roots.mapInArrow(_list_files, "root STRING, name STRING, file_path STRING, micros BIGINT")
+    """The files at a path or glob. Its subfolders are searched side by side."""
+    roots = literal_table(spark, [(uri, "") for uri in matching_uris(spark, path)], _ENTRY_SCHEMA)
+    top_level = spread(roots.mapInArrow(partial(_open_folders, False), _ENTRY_SCHEMA), "file_path")
+    return top_level.mapInArrow(partial(_open_folders, True), _ENTRY_SCHEMA).where("micros IS NOT NULL")
 
 
-def _read_contents(roots: pa.Array, names: pa.Array) -> pa.Array:
-    folder = cache(TaskFolder)
-    return pa.array([folder(root).read(name) for root, name in zip(roots.to_pylist(), names.to_pylist())], pa.binary())
+def _read_contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add each file's `content`. However many files come in a batch, they leave in portions of bounded size."""
+    folder_at = cache(TaskFolder)
+    for batch in batches:
+        start, contents, size = 0, [], 0
+        for end, entry in enumerate(batch.to_pylist(), 1):
+            contents.append(folder_at(entry["root"]).read(entry["name"]))
+            size += len(contents[-1] or b"")
+            if size >= _PORTION_BYTES or end == len(batch):
+                yield batch[start:end].append_column("content", pa.array(contents, pa.binary()))
+                start, contents, size = end, [], 0
 
 
-def read_files(spark: SparkSession, path: str) -> DataFrame:
-    """Every file, with `file_path`, `modified_at` and its text as `body`; null if it cannot be read.
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The `file_path` of every file. No body is read."""
+    files = read_table_tree(spark, path, FILE_SCHEMA) if is_file_table(path) else _listing(spark, path)
+    return files.select("file_path")
+
+
+def read_files(spark: SparkSession, path: str, wanted: Column | bool = True) -> DataFrame:
+    """The files whose `file_path` meets `wanted`, with `modified_at` and their text as `body`; null if unreadable.
 
     Spark's file sources pass over empty and hidden files and stop at an unreadable one. Jobs that
     must account for each file therefore have tasks list and read the folders.
     """
     if is_file_table(path):
-        return _table_files(spark, path)
-    listing = _listing(spark, path).repartition(shuffle_partitions(spark), "file_path")
-    return listing.select(
-        "file_path",
-        F.timestamp_micros("micros").alias("modified_at"),
-        F.arrow_udf(_read_contents, "binary")("root", "name").cast("string").alias("body"),
+        files = read_table_tree(spark, path, FILE_SCHEMA).where(F.lit(wanted))
+        return spread(files, "file_path") if leaves_cores_idle(spark, path, _ROW_GROUP_BYTES) else files
+    return (
+        _listing(spark, path)
+        .where(F.lit(wanted))
+        .repartition(shuffle_partitions(spark), "file_path")
+        .mapInArrow(_read_contents, f"{_ENTRY_SCHEMA}, content BINARY")
+        .selectExpr("file_path", "timestamp_micros(micros) AS modified_at", "string(content) AS body")
     )
 
 
 def _folder_pages(spark: SparkSession, paths: list[str], wanted: Column, whole_file_bytes: int) -> DataFrame:
     whole = spark.read.format("binaryFile").load(paths, recursiveFileLookup=True)
     pages = to_pages(_as_files(whole.where(F.col("length") <= whole_file_bytes)).where(wanted))
-    if all(is_small(spark, path, whole_file_bytes) for path in paths):
+    are_few_and_short = all(is_small(spark, path, whole_file_bytes) for path in paths)
+    if are_few_and_short or not whole.where(F.col("length") > whole_file_bytes).count():
         return pages
     lines = (
         spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
@@ -113,29 +135,19 @@ def _folder_pages(spark: SparkSession, paths: list[str], wanted: Column, whole_f
 def read_pages(
     spark: SparkSession,
     paths: str | Sequence[str],
-    wanted: Column | None = None,
+    wanted: Column | bool = True,
     whole_file_bytes: int = WHOLE_FILE_BYTES,
 ) -> DataFrame:
     """The files whose `file_path` meets `wanted`, cut into the pages of `operators.csv_records`."""
-    paths, wanted = [paths] if isinstance(paths, str) else paths, F.lit(True) if wanted is None else wanted
+    paths, wanted = [paths] if isinstance(paths, str) else paths, F.lit(wanted)
     parts = [_table_pages(spark, path, wanted) for path in paths if is_file_table(path)]
     if folders := [path for path in paths if not is_file_table(path)]:
         parts.append(_folder_pages(spark, folders, wanted, whole_file_bytes))
     return reduce(DataFrame.unionByName, parts or [to_pages(literal_table(spark, [], FILE_SCHEMA))])
 
 
-def has_files(spark: SparkSession, path: str, wanted: Column) -> bool:
-    """Whether any `file_path` meets `wanted`. No body is read."""
-    files = read_table_tree(spark, path, FILE_SCHEMA) if is_file_table(path) else _listing(spark, path)
-    return not files.where(wanted).isEmpty()
-
-
 def read_files_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """The files that appear at `path`, as a stream with the columns of `read_files`."""
     if is_file_table(path):
         return read_table_stream(spark, path, FILE_SCHEMA, files_per_batch)
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_SCHEMA)
-    reader = reader.options(recursiveFileLookup=True, maxFileAge=_ANY_AGE)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _as_files(reader.load(path))
+    return _as_files(arriving_files(spark, _BINARY_SCHEMA, files_per_batch).load(path, "binaryFile"))

@@ -20,7 +20,7 @@ from rotorwake.sources.tables import (
     require_columns,
     spread,
 )
-from rotorwake.storage import complete_folders, exists
+from rotorwake.storage import exists, is_complete, list_names
 
 DEFAULT_TOPIC = "drone_telemetry"
 KAFKA_SCHEME = "kafka://"
@@ -28,6 +28,7 @@ KAFKA_FORMAT = "kafka"
 
 _DELIVERY = "delivery="
 _ROW_GROUP_BYTES = 8 * 2**20
+_KEPT_TOGETHER = 256
 
 
 def _counted(messages: DataFrame) -> tuple[DataFrame, Observation]:
@@ -116,7 +117,7 @@ class TableTopic:
         """Every message; none if nothing was ever published."""
         if leaves_cores_idle(self.spark, self.path, _ROW_GROUP_BYTES):
             # Neighbouring messages stay together, since they mostly fall into the same window.
-            return spread(self._stored(), "partition_id", F.expr("msg_offset DIV 256"))
+            return spread(self._stored(), "partition_id", F.expr(f"msg_offset DIV {_KEPT_TOGETHER}"))
         return self._stored()
 
     def read_stream(self, batch_limit: int | None = None) -> DataFrame:
@@ -129,10 +130,11 @@ class TableTopic:
         Offsets follow `send_no` within each `partition_id` and lie above all earlier ones. A
         `delivery` name that was completed before is not stored again. One publisher at a time.
         """
-        earlier, delivery = complete_folders(self.spark, self.path, _DELIVERY), delivery or uuid.uuid4().hex
-        if any(name.endswith(f"_{delivery}") for name in earlier):
+        earlier = sorted(name for name in list_names(self.spark, self.path) if name.startswith(_DELIVERY))
+        ending = f"_{delivery or uuid.uuid4().hex}"
+        name = next((name for name in earlier if name.endswith(ending)), f"{_DELIVERY}{len(earlier):09d}{ending}")
+        if is_complete(self.spark, f"{self.path}/{name}"):
             return 0
-        folder = f"{self.path}/{_DELIVERY}{len(earlier):09d}_{delivery}"
         messages, sent = _counted(messages)
         messages.select(
             F.col("partition_id").cast("long"),
@@ -142,7 +144,7 @@ class TableTopic:
             F.col("payload").cast("binary").alias("msg_value"),
             F.current_timestamp().alias("record_time"),
             F.lit(1).alias("timestamp_type"),
-        ).write.mode("overwrite").parquet(folder)
+        ).write.mode("overwrite").parquet(f"{self.path}/{name}")
         return sent.get["messages"]
 
     def backlog(self, progress: SourceProgress, read_so_far: int) -> int:
@@ -156,8 +158,8 @@ class TableTopic:
         return read_table_tree(self.spark, path, MESSAGE_SCHEMA)
 
     def _last_offset(self, deliveries: list[str]) -> int:
-        """Offsets only rise, so the whole table is searched only if its newest delivery has no message."""
-        for folder in (*deliveries[-1:], ""):
+        """Offsets only rise, so the whole table is searched only if no delivery has a message."""
+        for folder in (*reversed(deliveries), ""):
             (offset,) = self._stored(folder).agg(F.max("msg_offset")).first()
             if offset is not None:
                 return offset

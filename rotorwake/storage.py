@@ -70,12 +70,6 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in files.listStatus(location)]
 
 
-def complete_folders(spark: SparkSession, folder: str, prefix: str) -> list[str]:
-    """The sorted names in `folder` that start with `prefix` and whose write has run to its end."""
-    names = (name for name in list_names(spark, folder) if name.startswith(prefix))
-    return sorted(name for name in names if is_complete(spark, f"{folder}/{name}"))
-
-
 def numbered_folders(spark: SparkSession, folder: str, label: str) -> list[int]:
     """The numbers N, ascending, of the folders `label=N` inside `folder`."""
     prefix = f"{label}="

@@ -161,6 +161,7 @@ def start_sessions(
     merges with the stored sessions instead. Only spans take part, at most 2,880 per drone and day.
     """
     table = _sessions(spark, output_path)
+    # A span keeps its session open for its own length and the pause. Decimals keep that exact to the microsecond.
     length_s = "decimal(unix_seconds(last_time) - unix_seconds(first_time))"
     fraction_s = "(unix_micros(last_time) % 1000000 - unix_micros(first_time) % 1000000) * 0.000001"
     session = F.session_window("first_time", F.make_interval(secs=F.expr(f"{length_s} + {fraction_s} + {pause_s}")))

@@ -12,7 +12,7 @@ from rotorwake.operators.replay import number_files, replay_counts, replay_messa
 from rotorwake.operators.timeline import BLOCK, Timeline, running_sum
 from rotorwake.schemas import FILE_SCHEMA
 from rotorwake.sinks.incremental import AppendTable
-from rotorwake.sources.files import read_files
+from rotorwake.sources.files import list_files, read_files
 from rotorwake.sources.tables import read_table_stream
 from rotorwake.sources.topics import DEFAULT_TOPIC, open_topic
 from rotorwake.storage import path_digest
@@ -51,8 +51,8 @@ def replay_in_batches(
     """
     feed, ledger, destination = Feed(spark, work_path), _ledger(spark, work_path), open_topic(spark, target, topic)
     if not feed.is_filled():
-        files = read_files(spark, log_path).where(is_csv())
-        numbered = files.join(number_files(files.select("file_path")).hint("shuffle_hash"), "file_path")
+        places = number_files(list_files(spark, log_path).where(is_csv()))
+        numbered = read_files(spark, log_path, is_csv()).join(places.hint("shuffle_hash"), "file_path")
         feed.fill(numbered, F.expr(f"(file_no - 1) DIV {files_per_batch}"))
         if not feed.waiting():
             log.warning("there is no CSV file in %s; nothing was sent", log_path)

@@ -26,12 +26,13 @@ class TaskFolder:
         folder = unquote(self._uri.replace(":///", ":/", 1))
         return f"{folder}/{name}" if name else folder
 
-    def walk(self) -> list[tuple[str, int]]:
-        """Name and modification time, in epoch microseconds, of every file at or below the URI."""
-        found = [self._files.get_file_info(self._root)]
+    def entries(self, name: str, recursive: bool) -> list[tuple[str, int | None]]:
+        """The file `name`, or what is inside that folder: names, and for files when they were saved, in epoch µs."""
+        found = [self._files.get_file_info(self._path(name))]
         if not found[0].is_file:
-            found = self._files.get_file_info(fs.FileSelector(self._root, recursive=True))
-        return [(info.path[len(self._root) + 1 :], info.mtime_ns // 1000) for info in found if info.is_file]
+            selector = fs.FileSelector(self._path(name), allow_not_found=True, recursive=recursive)
+            found = self._files.get_file_info(selector)
+        return [(info.path[len(self._root) + 1 :], info.mtime_ns // 1000 if info.is_file else None) for info in found]
 
     def read(self, name: str) -> bytes | None:
         """A file's bytes; None if there is no such file or it cannot be read."""

@@ -15,7 +15,7 @@ from rotorwake.operators.logs import harmonise, header_variants
 from rotorwake.operators.replay import replay_messages
 from rotorwake.schemas import FILE_SCHEMA, LOG_COLUMNS, SAMPLE_SCHEMA
 from rotorwake.sinks.incremental import KeyedTable
-from rotorwake.sources.files import read_pages
+from rotorwake.sources.files import read_files, read_pages
 from rotorwake.sources.topics import open_topic
 from tests.building import EPOCH, instant, micros, save, save_files
 from tests.comparing import assert_same_rows, rows_of
@@ -105,6 +105,16 @@ def test_inventory_lists_empty_files_too(spark, folder):
     )
 
 
+def test_files_are_found_at_any_depth_and_read_in_portions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("rotorwake.sources.files._PORTION_BYTES", 20)
+    bodies = {f"{'deep/' * (n % 4)}{n}.csv": "x" * n for n in range(30)}
+    folder = save_files(tmp_path, bodies)
+    (tmp_path / "empty" / "too").mkdir(parents=True)
+    expected = [(f"file:{folder}/{name}", body) for name, body in bodies.items()]
+    for path in (folder, f"{folder}/*"):
+        assert_same_rows(read_files(spark, path).select("file_path", "body"), expected)
+
+
 def test_each_record_is_either_accepted_or_quarantined(spark, folder, tmp_path, caplog):
     caplog.set_level(logging.INFO, "rotorwake")
     quarantined = logs.quarantine_logs(spark, folder, f"{tmp_path}/checked")

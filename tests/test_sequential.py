@@ -138,11 +138,18 @@ def expected_clipping(rows):
         yield sensor, len(readings), len(kept), passes, mean, sd, min(kept, default=None), max(kept, default=None)
 
 
-def test_sigma_clipping(spark, rows):
+@pytest.fixture(params=[None, 2], ids=["in a task", "by aggregations"])
+def any_histogram_size(request, limit_task_rows, monkeypatch):
+    if request.param:
+        limit_task_rows(request.param)
+        monkeypatch.setattr("rotorwake.operators.statistics._VALUES_PER_ROW", 1)
+
+
+def test_sigma_clipping(spark, rows, any_histogram_size):
     assert_same_rows(sigma_clipped_summary(frame(spark, rows)), list(expected_clipping(rows)))
 
 
-def test_sigma_clipping_keeps_its_precision_beside_absurd_readings(spark):
+def test_sigma_clipping_keeps_its_precision_beside_absurd_readings(spark, any_histogram_size):
     rows = [
         {"flight_id": "f", "elapsed_s": float(n), "height_cm": 0.1, "speed_cms": n % 7 / 10, "accel_z": 1e9 + n % 5}
         for n in range(200)
