@@ -1,7 +1,5 @@
 """Jobs on folders of CSV flight logs. `log_path` is a folder, a glob or a file table."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,9 +13,7 @@ from rotorwake.sinks.tables import preview, write_table
 from rotorwake.sources.files import read_files, read_pages
 from rotorwake.storage import materialise, require_apart
 
-log = logging.getLogger(__name__)
-
-KEY_PREFIX = "drone-logs/"
+KEY_PREFIX = "drone-logs/"  # where logs go within the store
 
 
 def summarise_logs(spark: SparkSession, log_path: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from rotorwake.functions.readings import finite, positive, true_distance
+from rotorwake.functions.readings import finite, positive, to_decimals, true_distance
 from rotorwake.models.fitting import clamp, fit_and_predict
 from rotorwake.operators.samples import drop_margin, samples_with_margin
 from rotorwake.schemas import FLYING, READY
@@ -12,6 +12,7 @@ from rotorwake.schemas import FLYING, READY
 FORECAST_MS = 30_000
 FORECAST_SLACK_MS = 1_000
 
+_DECIMALS = 3  # the last digits of a fit depend on the order in which its tasks finish
 _CEILING_CM = 1_000.0  # the range sensor sees no further, so a greater position is a glitch
 _HISTORY_MS = 60_000
 _LOOK_BACKS = (112, 64, 32, 16)  # in samples
@@ -33,8 +34,12 @@ def learn_missing_height(archive: DataFrame) -> DataFrame:
     )
     steady_z = F.avg("z").over(samples.in_block.rangeBetween(-1_000, 1_000))
     described = samples.rows.withColumn("inputs", F.array("z", steady_z, "grounded")).drop("z", "grounded")
-    return fit_and_predict(drop_margin(described), _least_squares()).selectExpr(
-        "flight_id", "elapsed_s", "held_out", "label AS known_height_cm", "prediction AS predicted_height_cm"
+    return fit_and_predict(drop_margin(described), _least_squares()).select(
+        "flight_id",
+        "elapsed_s",
+        "held_out",
+        F.col("label").alias("known_height_cm"),
+        to_decimals(F.col("prediction"), _DECIMALS).alias("predicted_height_cm"),
     )
 
 
@@ -77,5 +82,5 @@ def learn_battery_forecast(archive: DataFrame) -> DataFrame:
         "held_out",
         "battery_percent",
         "battery_later",
-        clamp(now - F.col("prediction"), 0.0, 100.0).alias("predicted_battery"),
+        to_decimals(clamp(now - F.col("prediction"), 0.0, 100.0), _DECIMALS).alias("predicted_battery"),
     )

@@ -13,6 +13,7 @@ from rotorwake.operators.samples import ordered_samples
 from rotorwake.operators.timeline import previous, previous_max, row_no
 from rotorwake.storage import materialise
 
+# The logger aims at two samples a second. A sample within the jitter of that is still on time.
 PERIOD_MS = 500
 JITTER_MS = 50
 

@@ -16,7 +16,7 @@ PLAUSIBLE_EPOCHS = (0.0, 4e9)
 # For topics written by this library, whose times come from real instants.
 ANY_EPOCH = (-math.inf, math.inf)
 
-TIMELY_S = 60
+TIMELY_S = 60  # an event stored within this of its own time counts towards the live windows
 ARRIVAL_ORDER = ("record_time", "partition_id", "msg_offset")
 
 

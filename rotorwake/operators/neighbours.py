@@ -136,7 +136,7 @@ def nearest_neighbours(
         .agg(F.sort_array(F.collect_list(F.struct("distance", "id"))).alias("nearest"))
     )
     return (
-        items.join(nearest.hint("merge"), list(axes))
+        join_lookup(items, nearest, axes)
         .selectExpr("id", f"posexplode(slice(filter(nearest, other -> other.id <> id), 1, {k})) AS (place, other)")
         .selectExpr(f"id AS {id_column}", "place + 1 AS match_rank", "other.id AS neighbour", "other.distance")
     )

@@ -35,8 +35,10 @@ READING_OF_LOG_COLUMN = {
 # The reading of a poll that each measure of an event copies.
 READING_OF_MEASURE = {"height": "height", "pitch": "angle_y", "roll": "angle_x", "yaw": "angle_z", "battery": "battery"}
 
-LOGGED_DECIMALS = 3
-TIME_LIMIT_S = 120.0
+LOGGED_DECIMALS = 3  # of elapsed time, flow and speed
+TIME_LIMIT_S = 120.0  # after which a recording stops, unless another is given
+
+# A live run publishes until it has reached both of these.
 LIVE_DURATION_S = 60.0
 LIVE_MIN_MESSAGES = 120
 

@@ -88,6 +88,7 @@ class MetricLabel(NamedTuple):
     chart_title: str
 
 
+# The five charts that are drawn where no label table is given.
 DEFAULT_LABELS = (
     MetricLabel("avg_height", "Height (cm)", "Mean height per window"),
     MetricLabel("avg_battery", "Battery (%)", "Mean charge per window"),

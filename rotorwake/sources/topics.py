@@ -22,7 +22,7 @@ from rotorwake.sources.tables import (
 )
 from rotorwake.storage import exists, is_complete, list_names
 
-DEFAULT_TOPIC = "drone_telemetry"
+DEFAULT_TOPIC = "drone_telemetry"  # the topic that stock senders publish to
 KAFKA_SCHEME = "kafka://"
 KAFKA_FORMAT = "kafka"
 

@@ -20,6 +20,7 @@ from rotorwake.sources.tables import read_table_stream
 from rotorwake.sources.topics import DEFAULT_TOPIC, open_topic
 from rotorwake.streaming.running import Queries, cached, start_batches
 
+# In percent: the level that raises an alert, and the level that allows the next one.
 LOW_BATTERY = 20.0
 RECHARGED_BATTERY = 50.0
 

@@ -11,8 +11,8 @@ from rotorwake.sinks.incremental import AppendTable, KeyedTable
 from rotorwake.sources.topics import DEFAULT_TOPIC, open_topic
 from rotorwake.streaming.running import Queries, cached, start_appending, start_batches
 
-RETRY_TOLERANCE_S = 600
-SESSION_PAUSE_S = 30
+RETRY_TOLERANCE_S = 600  # how far from its event time a message may be stored and still be kept
+SESSION_PAUSE_S = 30  # a longer silence ends a flight
 
 _EVENT_SCHEMA = f"msg_key STRING, event_time TIMESTAMP, {MEASURE_SCHEMA}"
 _STATUS_SCHEMA = f"{_EVENT_SCHEMA}, battery_time TIMESTAMP, event_count BIGINT"
@@ -140,10 +140,12 @@ def _within_reach(sessions: DataFrame, fragments: DataFrame, pause_s: int) -> Da
     """The stored sessions that the fragments could touch: those of their drones on or near their days."""
     day, pause = SECONDS_PER_DAY * MICROS_PER_SECOND, pause_s * MICROS_PER_SECOND
     days = f"sequence((unix_micros(first_time) - {pause}) DIV {day}, (unix_micros(last_time) + {pause}) DIV {day})"
-    active = fragments.select("msg_key", period_no("first_time", SECONDS_PER_DAY).alias("day"))
-    active = active.union(fragments.select("msg_key", period_no("last_time", SECONDS_PER_DAY))).distinct()
-    by_day = sessions.withColumn("day", F.explode(F.expr(days)))
-    return by_day.join(active, ["msg_key", "day"], "left_semi").drop("day").distinct()
+    each_day = F.expr(f"explode({days}) AS day")
+    # This filter reaches the stored files, so a batch of recent events does not read the whole history.
+    (earliest,) = fragments.agg(F.min(F.unix_micros("first_time")) - pause).first()
+    recent = sessions.where(F.col("last_time") >= F.timestamp_micros(F.lit(earliest).cast("long")))
+    active = fragments.select("msg_key", each_day).distinct()
+    return recent.select("*", each_day).join(active, ["msg_key", "day"], "left_semi").drop("day").distinct()
 
 
 def start_sessions(

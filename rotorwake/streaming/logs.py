@@ -41,7 +41,8 @@ def start_log_ingest(
 
     def load_batch(files: DataFrame, batch_id: int) -> None:
         version = F.struct("modified_at", F.col("source_path").alias("file_path"))
-        loaded = flights.read(before=batch_id).select("flight_id", version.alias("loaded"))
+        arrived = files.select(file_names.flight_id().alias("flight_id"))
+        loaded = flights.look_up(arrived, before=batch_id).select("flight_id", version.alias("loaded"))
         newer = (
             newest_copies(files.where("body IS NOT NULL"))
             .withColumn("flight_id", file_names.flight_id())

@@ -21,7 +21,7 @@ from rotorwake.streaming.running import start_batches, wait_for
 
 log = logging.getLogger(__name__)
 
-SLOWEST_RATE_HZ = 0.1
+SLOWEST_RATE_HZ = 0.1  # a lower rate of messages is raised to this
 
 _LEDGER_SCHEMA = """
     file_path STRING, file_no BIGINT, sent_count BIGINT, skipped_count BIGINT, first_time TIMESTAMP, last_time TIMESTAMP

@@ -81,7 +81,7 @@ def expected_battery_later(rows):
             yield flight_id, now["elapsed_s"], ahead[0] if ahead and ahead[0] <= now["battery_percent"] else None
 
 
-def test_battery_targets_reach_across_blocks(spark):
+def test_battery_targets_reach_across_blocks(spark, any_layout):
     rows = awkward_samples() + [
         {"flight_id": "rig", "elapsed_s": n * 700 / 1000, "state": FLYING, "battery_percent": 100.0 - n % 700 // 7}
         for n in range(2000)
@@ -193,7 +193,7 @@ def test_anomaly_scores(spark, archive):
     assert_same_rows(anomaly_scores(archive), list(expected_scores(archive)))
 
 
-def test_planted_manoeuvres_are_found_and_named(spark):
+def test_planted_manoeuvres_are_found_and_named(spark, any_layout):
     chance, rows = random.Random(11), []
     programme = {
         "hover": (0, 0, 2),

@@ -10,7 +10,7 @@ from rotorwake.jobs.reporting import warn_of_each
 from rotorwake.sinks.incremental import AppendTable, KeyedTable
 from rotorwake.storage import is_small, scratch_folder, shared_folder
 from tests.building import frame, save_files
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, plan_of
 
 SCHEMA = "key STRING, value BIGINT"
 
@@ -31,6 +31,16 @@ def test_keyed_table_through_updates_removals_and_a_snapshot(spark, tmp_path):
     assert {Path(path).parent.name for path in table.read().inputFiles()} == {"snapshot=2", "batch=3"}
 
 
+def test_a_filter_on_a_keyed_table_reaches_its_snapshot_but_revives_no_old_row(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ("key",))
+    table.start_with(rows(spark, a=9, b=9, c=1))
+    table.upsert(rows(spark, a=1, d=9), table.next_batch_id())
+    table.upsert(rows(spark, c=9, d=1), table.next_batch_id())
+    large = table.read().where("value > 5")
+    assert "GreaterThan(value,5)" in plan_of(large, "formatted")
+    assert_same_rows(large, [("b", 9), ("c", 9)])
+
+
 def test_a_half_written_batch_is_not_read(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path), SCHEMA)
     table.append(rows(spark, a=1), 0)

@@ -2,6 +2,7 @@
 
 import json
 import time
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -105,6 +106,17 @@ def test_a_batch_that_is_delivered_again_changes_nothing(spark, awkward_data, tm
     assert_same_rows(read(spark, f"{tmp_path}/out"), rows_of(run_sql(stated_results()[name], awkward_data)))
 
 
+@pytest.mark.parametrize("name", ["stream_catch_up_windows", "stream_flight_sessions", "stream_landing_alerts"])
+def test_a_job_goes_on_from_a_snapshot_of_its_table(spark, awkward_data, tmp_path, monkeypatch, name):
+    start, read, source = JOBS[name]
+    monkeypatch.setattr(f"{start.__module__}.KeyedTable", partial(KeyedTable, compact_every=2))
+    rows, order = source(spark, awkward_data)
+    paths = (f"{tmp_path}/out", f"{tmp_path}/checkpoint")
+    play(rows, instalments_by(rows, order, 5), str(tmp_path), lambda inbox: start(spark, inbox, *paths))
+    assert list(tmp_path.rglob("snapshot=2"))
+    assert_same_rows(read(spark, paths[0]), rows_of(run_sql(stated_results()[name], awkward_data)))
+
+
 @pytest.fixture
 def deliver(spark, tmp_path):
     """Adds a file to the inbox and runs a job until it has caught up; returns its stopped queries."""
