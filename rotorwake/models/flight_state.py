@@ -1,37 +1,31 @@
 """The flight state learned from the sensors, for logs and samples that lack it."""
 
 from pyspark.ml.classification import DecisionTreeClassifier
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rotorwake.functions.readings import finite, positive, true_distance
 from rotorwake.models.fitting import clamp, fit_and_predict
-from rotorwake.operators.samples import drop_margin, samples_with_margin
+from rotorwake.operators.surroundings import drop_margin, nearby, samples_with_margin
+from rotorwake.operators.timeline import Timeline
 from rotorwake.schemas import FLIGHT_STATES, SENTINELS
 
-_NEAR_MS = 1_200
-_FAR_MS = 4_200
+_REACH_MS = 5_000
 # Trees take no nulls, so a missing input lies below every real one and gets a branch of its own.
 _MISSING = -1e6
 _LIMIT = 1e5
 
 
-def _inputs(in_flight: WindowSpec) -> list[Column]:
-    def mean(name: str, from_ms: int, to_ms: int) -> Column:
-        return F.avg(name).over(in_flight.rangeBetween(from_ms, to_ms))
+def _inputs(samples: Timeline) -> list[Column]:
+    def change(name: str, later: int) -> Column:
+        return nearby(samples, name, later, _REACH_MS) - F.col(name)
 
-    height, battery = F.col("height"), F.col("battery")
     return [
         *map(F.col, ("elapsed_s", "height", "lift", "speed", "tilt")),
-        mean("lift", -_NEAR_MS, 0),
-        mean("lift", 0, _NEAR_MS),
-        height - mean("height", -_NEAR_MS, 0),
-        mean("height", 0, _NEAR_MS) - height,
-        height - mean("height", -_FAR_MS, 0),
-        mean("height", 0, _FAR_MS) - height,
+        *(nearby(samples, "lift", later, _REACH_MS) for later in (-1, 1)),
+        *(change("height", later) for later in (-5, -2, -1, 1, 2, 5)),
         # The charge sags as soon as the motors run and recovers when they stop.
-        battery - mean("battery", -_FAR_MS, 0),
-        mean("battery", 0, _FAR_MS) - battery,
+        *(change("battery", later) for later in (-5, 5)),
     ]
 
 
@@ -50,7 +44,7 @@ def learn_flight_state(archive: DataFrame, max_depth: int = 8) -> DataFrame:
     }
     samples = samples_with_margin(
         archive,
-        _FAR_MS,
+        _REACH_MS,
         known_state=F.when(F.col("state").isin(*FLIGHT_STATES), F.col("state")),
         **{name: clamp(reading, -_LIMIT, _LIMIT) for name, reading in readings.items()},
     )
@@ -61,7 +55,7 @@ def learn_flight_state(archive: DataFrame, max_depth: int = 8) -> DataFrame:
         "elapsed_s",
         "known_state",
         (F.array_position(states, F.col("known_state")) - 1.0).alias("label"),
-        F.array(*(F.coalesce(value, F.lit(_MISSING)) for value in _inputs(samples.in_block))).alias("inputs"),
+        F.array(*(F.coalesce(value, F.lit(_MISSING)) for value in _inputs(samples))).alias("inputs"),
     )
     predicted = fit_and_predict(drop_margin(described), DecisionTreeClassifier(maxDepth=max_depth, maxBins=64, seed=1))
     return predicted.select(

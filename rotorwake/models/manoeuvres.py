@@ -9,7 +9,7 @@ from rotorwake.functions.readings import finite, shortest_turn, true_distance
 from rotorwake.models.clustering import fit_clusters
 from rotorwake.models.fitting import clamp
 from rotorwake.operators.motion import BREAK_MS
-from rotorwake.operators.samples import drop_margin, samples_with_margin
+from rotorwake.operators.surroundings import drop_margin, nearby, samples_with_margin
 from rotorwake.operators.timeline import Timeline, run_no
 from rotorwake.schemas import FLYING, LANDING, TAKING_OFF
 from rotorwake.storage import materialise
@@ -45,8 +45,8 @@ def _slices(archive: DataFrame) -> Timeline:
         yaw=finite("angle_yaw_deg"),
         speed=F.when(F.col("speed_cms").between(0.0, _TOP_SPEED_CMS), F.col("speed_cms")),
     )
-    before = {name: F.lag(name).over(samples.in_block) for name in ("ms", "height", "yaw")}
-    step_s = F.when(F.col("ms") - before["ms"] <= BREAK_MS, (F.col("ms") - before["ms"]) / 1000)
+    before = {name: nearby(samples, name, -1, BREAK_MS) for name in ("ms", "height", "yaw")}
+    step_s = (F.col("ms") - before["ms"]) / 1000
     rates = samples.rows.withColumns(
         {
             "climb": (F.col("height") - before["height"]) / step_s,

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from rotorwake.functions.readings import finite, positive, to_decimals, true_distance
 from rotorwake.models.fitting import clamp, fit_and_predict
-from rotorwake.operators.samples import drop_margin, samples_with_margin
+from rotorwake.operators.surroundings import drop_margin, first_between, nearby, samples_with_margin
 from rotorwake.schemas import FLYING, READY
 
 FORECAST_MS = 30_000
@@ -14,6 +14,7 @@ FORECAST_SLACK_MS = 1_000
 
 _DECIMALS = 3  # the last digits of a fit depend on the order in which its tasks finish
 _CEILING_CM = 1_000.0  # the range sensor sees no further, so a greater position is a glitch
+_NEIGHBOUR_MS = 1_000
 _HISTORY_MS = 60_000
 _LOOK_BACKS = (112, 64, 32, 16)  # in samples
 
@@ -27,13 +28,14 @@ def learn_missing_height(archive: DataFrame) -> DataFrame:
     """Every sample that has a vertical position, with its known height and the height that position implies."""
     samples = samples_with_margin(
         archive.where(finite("rel_z").isNotNull()),
-        1_000,
+        _NEIGHBOUR_MS,
         label=true_distance("height_cm"),
         z=clamp(F.col("rel_z"), -_CEILING_CM, _CEILING_CM),
         grounded=F.col("state").eqNullSafe(READY).cast("double"),
     )
-    steady_z = F.avg("z").over(samples.in_block.rangeBetween(-1_000, 1_000))
-    described = samples.rows.withColumn("inputs", F.array("z", steady_z, "grounded")).drop("z", "grounded")
+    # The positions just before and after steady the noise of a single one.
+    beside = (F.coalesce(nearby(samples, "z", later, _NEIGHBOUR_MS), "z") for later in (-1, 1))
+    described = samples.rows.withColumn("inputs", F.array("z", *beside, "grounded")).drop("z", "grounded")
     return fit_and_predict(drop_margin(described), _least_squares()).select(
         "flight_id",
         "elapsed_s",
@@ -67,10 +69,10 @@ def learn_battery_forecast(archive: DataFrame) -> DataFrame:
     airborne = archive.where((F.col("state") == FLYING) & positive("battery_percent").isNotNull())
     samples = samples_with_margin(airborne, max(FORECAST_MS + FORECAST_SLACK_MS, _HISTORY_MS), "battery_percent")
     now = F.col("battery_percent")
-    later = F.first(now).over(samples.in_block.rangeBetween(FORECAST_MS, FORECAST_MS + FORECAST_SLACK_MS))
     inputs = (f"if(recent.samples = {length}, {term}, 0D)" for length in _LOOK_BACKS for term in ("1D", "recent.loss"))
     described = (
-        samples.rows.withColumns({"later": later, "recent": _longest_look_back(samples.in_block)})
+        first_between(samples, "battery_percent", FORECAST_MS, FORECAST_MS + FORECAST_SLACK_MS, "later")
+        .withColumn("recent", _longest_look_back(samples.in_block))
         .withColumn("battery_later", F.when(F.col("later") <= now, F.col("later")))
         .withColumn("label", clamp(now - F.col("battery_later"), 0.0, 100.0))
         .withColumn("inputs", F.array(*map(F.expr, inputs)))

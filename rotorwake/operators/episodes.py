@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rotorwake.functions.readings import finite, positive, true_distance, vector_length
-from rotorwake.operators.samples import drop_margin, ordered_samples, samples_with_margin
+from rotorwake.operators.samples import ordered_samples
+from rotorwake.operators.surroundings import drop_margin, greatest_within, samples_with_margin
 from rotorwake.operators.timeline import latest, previous, run_no
 from rotorwake.schemas import ACCELERATION, FLYING, LANDING, READY
 
@@ -85,7 +86,7 @@ def obstacle_approaches(archive: DataFrame, near_cm: float = 30.0, clear_cm: flo
 def touchdowns(archive: DataFrame, reach_ms: int = 1_000) -> DataFrame:
     """Each change from landing to ready, with the greatest acceleration within `reach_ms` of it."""
     samples = samples_with_margin(archive, reach_ms, "state", accel=vector_length(map(finite, ACCELERATION)))
-    peaks = samples.rows.withColumn("peak", F.max("accel").over(samples.in_block.rangeBetween(-reach_ms, reach_ms)))
+    peaks = greatest_within(samples, "accel", reach_ms, "peak")
     return (
         samples.with_rows(drop_margin(peaks))
         .scan(was_landing=previous(F.col("state") == LANDING))

@@ -4,15 +4,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rotorwake.functions.json_text import json_object
-from rotorwake.functions.readings import finite, first_available, is_sentinel, planar_speed, total, true_distance, valid
-from rotorwake.functions.times import parse_instant, utc_day, utc_offset_minutes
-from rotorwake.operators.samples import (
-    distinct_samples,
-    drop_margin,
-    ordered_samples,
-    samples_with_margin,
-    whole_samples,
+from rotorwake.functions.readings import (
+    finite,
+    first_available,
+    is_sentinel,
+    planar_speed,
+    to_decimals,
+    total,
+    true_distance,
+    valid,
 )
+from rotorwake.functions.times import parse_instant, utc_day, utc_offset_minutes
+from rotorwake.operators.samples import distinct_samples, ordered_samples, whole_samples
+from rotorwake.operators.surroundings import drop_margin, median_within, samples_with_margin
 from rotorwake.operators.timeline import previous, row_no, run_start
 from rotorwake.schemas import COLOR_COLUMNS, FLYING, LOG_COLUMNS, RANGE_SENSORS, SENSORS, TEXT_COLUMNS, UNKNOWN_COLOR
 
@@ -137,18 +141,9 @@ def height_spikes(
 ) -> DataFrame:
     """Heights more than `jump_cm` from the median of the heights within `reach_ms` of them."""
     samples = samples_with_margin(archive.where(true_distance("height_cm").isNotNull()), reach_ms, "height_cm")
-    around = F.collect_list("height_cm").over(samples.in_block.rangeBetween(-reach_ms, reach_ms))
+    distance = F.abs(F.col("height_cm") - F.col("median"))
     return (
-        drop_margin(samples.rows.withColumn("around", around))
-        .where(F.size("around") >= min_neighbours)
-        .where(F.array_max("around") - F.array_min("around") > jump_cm)
-        .withColumn("around", F.sort_array("around"))
-        .selectExpr(
-            "flight_id",
-            "elapsed_s",
-            "height_cm",
-            "(around[(size(around) - 1) DIV 2] + around[size(around) DIV 2]) / 2 AS median_cm",
-            "bigint(size(around)) AS neighbours",
-        )
-        .where(F.expr("round(abs(height_cm - median_cm), 3)") > jump_cm)
+        drop_margin(median_within(samples, "height_cm", reach_ms))
+        .where((F.col("count") >= min_neighbours) & (to_decimals(distance, 3) > jump_cm))
+        .selectExpr("flight_id", "elapsed_s", "height_cm", "median AS median_cm", "count AS neighbours")
     )

@@ -8,10 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rotorwake.functions.times import milliseconds
-from rotorwake.operators.skew import long_keys
-from rotorwake.operators.timeline import BLOCK, Timeline
+from rotorwake.operators.timeline import Timeline
 from rotorwake.schemas import LOG_COLUMNS
-from rotorwake.session import shuffle_partitions
 
 BLOCK_MS = 600_000
 
@@ -25,36 +23,17 @@ def distinct_samples(archive: DataFrame, *kept: str, **derived: Column) -> DataF
     return _narrow(archive, kept, derived).distinct()
 
 
+def timed_rows(archive: DataFrame, *kept: str, **derived: Column) -> DataFrame:
+    """The columns of `distinct_samples` and the elapsed time as integer `ms`. Copies are still there."""
+    return _narrow(archive, kept, {**derived, "ms": milliseconds("elapsed_s")})
+
+
 def ordered_samples(archive: DataFrame, *kept: str, **derived: Column) -> Timeline:
-    """The rows of `distinct_samples` as a timeline of flights, with the elapsed time as integer `ms`."""
-    rows = _narrow(archive, kept, {**derived, "ms": milliseconds("elapsed_s")})
+    """Each of the `timed_rows` once, as a timeline of flights."""
+    rows = timed_rows(archive, *kept, **derived)
     return Timeline.of(rows, "flight_id", ("ms",), F.expr(f"ms DIV {BLOCK_MS}")).without_copies()
 
 
 def whole_samples(archive: DataFrame) -> DataFrame:
     """Each sample with all its columns. A flight's rows come out together and in order, so they store well."""
     return ordered_samples(archive, logged=F.struct(*LOG_COLUMNS)).rows.select("flight_id", "logged.*")
-
-
-def samples_with_margin(archive: DataFrame, margin_ms: int, *kept: str, **derived: Column) -> Timeline:
-    """As `ordered_samples`, but each block also holds the samples within `margin_ms` of its edges.
-
-    A window over `in_block` that reaches no further than the margin is then complete for the block's
-    own samples. Call `drop_margin` after it. A block has at most one sample per millisecond, and
-    which task gets it does not depend on any reading.
-    """
-    rows = _narrow(archive, kept, {**derived, "ms": milliseconds("elapsed_s"), "in_margin": F.lit(False)})
-    is_long = long_keys(rows, "flight_id")
-    if is_long is not None:
-        reached = f"sequence(greatest(ms - {margin_ms}, 0) DIV {BLOCK_MS}, (ms + {margin_ms}) DIV {BLOCK_MS})"
-        spread = rows.where(is_long).distinct().withColumn(BLOCK, F.explode(F.expr(reached)))
-        whole = rows.where(~is_long).withColumn(BLOCK, F.lit(0))
-        rows = whole.unionByName(spread.withColumn("in_margin", F.expr(f"{BLOCK} <> ms DIV {BLOCK_MS}")))
-    flights = Timeline(rows, ("flight_id",), ("ms",), is_long)
-    laid_out = rows.repartition(shuffle_partitions(rows.sparkSession), *flights.block_keys)
-    return flights.with_rows(laid_out).without_copies()
-
-
-def drop_margin(samples: DataFrame) -> DataFrame:
-    """Leave each sample of `samples_with_margin` in its own block only."""
-    return samples.where("NOT in_margin").drop("in_margin")
