@@ -23,17 +23,28 @@ def split_lines(body: str) -> Column:
     return F.expr(rf"array_remove(split(replace({text}, '\r\n', '\n'), '\n'), '')")
 
 
+def _cells_sql(line: str) -> str:
+    return f"""if(contains({line}, '"'), regexp_extract_all(concat(',', {line}), r'{_CELL}', 1), split({line}, ','))"""
+
+
+def _text_sql(cell: str) -> str:
+    return rf"""if(startswith({cell}, '"') AND {cell} RLIKE r'\A{_QUOTED}\z',
+        replace(substring({cell}, 2, length({cell}) - 2), '""', '"'), {cell})"""
+
+
 def split_cells(line: str) -> Column:
     """The cells of a line, with their quotes. Quotes around a whole cell hide commas; any other is plain text."""
-    return F.expr(
-        f"""if(contains({line}, '"'), regexp_extract_all(concat(',', {line}), r'{_CELL}', 1), split({line}, ','))"""
-    )
+    return F.expr(_cells_sql(line))
 
 
-def unquote(cell: Column) -> Column:
+def parse_text(cell: str) -> Column:
     """A cell without the quotes around it, within which a doubled quote stands for one."""
-    inside = F.replace(F.substring(cell, 2, F.length(cell) - 2), F.lit('""'), F.lit('"'))
-    return F.when(cell.startswith('"') & cell.rlike(rf"\A{_QUOTED}\z"), inside).otherwise(cell)
+    return F.expr(_text_sql(cell))
+
+
+def parse_header(line: str) -> Column:
+    """The names in a header line, in order."""
+    return F.expr(f"transform({_cells_sql(line)}, cell -> {_text_sql('cell')})")
 
 
 def parse_number(cell: str) -> Column:

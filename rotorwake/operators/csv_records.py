@@ -2,7 +2,7 @@
 
 Files are first cut into *pages*: rows with the file's `header_line`, an array `lines` of consecutive
 records and `records_before`, the number of records on earlier pages. An ordinary file is one page,
-even if it is empty; a very long one is many.
+even if it is empty, and that page `is_whole`; a very long file is many.
 """
 
 from collections.abc import Mapping, Sequence
@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rotorwake.functions.csv_text import parse_number, split_cells, split_lines, unquote
+from rotorwake.functions.csv_text import parse_header, parse_number, parse_text, split_cells, split_lines
 from rotorwake.functions.evaluation import once, with_columns_once
 from rotorwake.functions.readings import finite_sql
 from rotorwake.operators.timeline import BLOCK, Timeline, earliest, running_sum
@@ -34,6 +34,7 @@ def to_pages(files: DataFrame) -> DataFrame:
         "get(lines, 0) AS header_line",
         "slice(lines, 2, size(lines)) AS lines",
         "0L AS records_before",
+        "true AS is_whole",
     )
 
 
@@ -41,8 +42,9 @@ def cut_pages(pages: DataFrame) -> DataFrame:
     """Pages of at most `_LINES_PER_PAGE` records, which several tasks can share."""
     starts = f"sequence(0, greatest(size(lines) - 1, 0), {_LINES_PER_PAGE})"
     page = f"struct(slice(lines, start + 1, {_LINES_PER_PAGE}) AS lines, records_before + start AS records_before)"
-    kept = [name for name in pages.columns if name not in ("lines", "records_before")]
-    return pages.selectExpr(*kept, f"inline_outer(transform({starts}, start -> {page}))")
+    kept = [name for name in pages.columns if name not in ("lines", "records_before", "is_whole")]
+    is_whole = f"is_whole AND size(lines) <= {_LINES_PER_PAGE} AS is_whole"
+    return pages.selectExpr(*kept, is_whole, f"inline_outer(transform({starts}, start -> {page}))")
 
 
 def pages_of_lines(lines: DataFrame) -> DataFrame:
@@ -62,12 +64,13 @@ def pages_of_lines(lines: DataFrame) -> DataFrame:
         "header_line",
         "if(lines_so_far = size(lines), slice(lines, 2, size(lines)), lines) AS lines",
         "greatest(lines_so_far - size(lines) - 1, 0) AS records_before",
+        "false AS is_whole",
     )
 
 
 def header_names() -> Column:
     """The names in a page's header, in order."""
-    return F.transform(split_cells("header_line"), unquote)
+    return parse_header("header_line")
 
 
 def is_first_page() -> Column:
@@ -105,7 +108,7 @@ def to_records(pages: DataFrame, text: Bindings, numbers: Bindings) -> DataFrame
     bound = pages.withColumn("header", header_names()).withColumn("cell_at", _cell_indexes({**text, **numbers}))
     records = to_lines(bound).withColumn("cells", once(split_cells("line")))
     cells = {name: f"get(cells, cell_at[{place}])" for place, name in enumerate([*text, *numbers])}
-    values = {name: unquote(F.expr(cell)) if name in text else parse_number(cell) for name, cell in cells.items()}
+    values = {name: parse_text(cell) if name in text else parse_number(cell) for name, cell in cells.items()}
     return with_columns_once(records, values).selectExpr(
         *(name for name in pages.columns if name != "lines"),
         "record_no",

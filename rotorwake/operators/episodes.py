@@ -86,10 +86,9 @@ def obstacle_approaches(archive: DataFrame, near_cm: float = 30.0, clear_cm: flo
 def touchdowns(archive: DataFrame, reach_ms: int = 1_000) -> DataFrame:
     """Each change from landing to ready, with the greatest acceleration within `reach_ms` of it."""
     samples = samples_with_margin(archive, reach_ms, "state", accel=vector_length(map(finite, ACCELERATION)))
-    peaks = greatest_within(samples, "accel", reach_ms, "peak")
+    states = samples.scan(was_landing=previous(F.when(~F.col("in_margin"), F.col("state") == LANDING)))
     return (
-        samples.with_rows(drop_margin(peaks))
-        .scan(was_landing=previous(F.col("state") == LANDING))
+        drop_margin(greatest_within(samples.with_rows(states), "accel", reach_ms, "peak"))
         .where((F.col("state") == READY) & F.col("was_landing") & F.isnotnull("peak"))
         .selectExpr("flight_id", "elapsed_s AS touchdown_s", "round(peak, 6) AS peak_accel")
     )

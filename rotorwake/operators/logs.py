@@ -46,14 +46,11 @@ def _color(name: str, place_in_pair: int) -> Column:
 
 def typed_records(pages: DataFrame) -> DataFrame:
     """Every record with `flight_id`, `schema_version` and the 22 log columns, beside its raw form."""
-    identified = pages.withColumns(
-        {
-            "flight_id": file_names.flight_id(),
-            "schema_version": F.coalesce(
-                *(F.when(F.array_contains(header_names(), mark), no) for mark, no in GENERATION_MARKS.items()),
-                F.lit(1),
-            ),
-        }
+    generations = " ".join(f"WHEN array_contains(header, '{mark}') THEN {no}" for mark, no in GENERATION_MARKS.items())
+    identified = (
+        pages.withColumns({"flight_id": file_names.flight_id(), "header": header_names()})
+        .withColumn("schema_version", F.expr(f"CASE {generations} ELSE 1 END"))
+        .drop("header")
     )
     records = to_records(identified, by_own_name((*TEXT_COLUMNS, "colors")), _number_bindings(NUMBER_COLUMNS))
     return records.withColumns({"color_front": _color("color_front", 1), "color_back": _color("color_back", 2)})
@@ -65,9 +62,12 @@ def harmonise(pages: DataFrame) -> DataFrame:
 
 
 def _repeated_lines(pages: DataFrame) -> DataFrame:
-    """The few lines that a file has more than once, each with the `first_no` at which it stands."""
+    """The few lines that a file has more than once, each with the `first_no` at which it stands.
+
+    Most files are a single page without a repeat, and nothing of those is shuffled.
+    """
     return (
-        to_lines(pages)
+        to_lines(pages.where("NOT is_whole OR size(array_distinct(lines)) < size(lines)"))
         .groupBy("file_path", "line")
         .agg(F.min("record_no").alias("first_no"), F.count("*").alias("copies"))
         .where("copies > 1")

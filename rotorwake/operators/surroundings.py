@@ -77,7 +77,7 @@ def greatest_within(samples: Timeline, column: str, reach_ms: int, name: str) ->
         return F.max(entry).over(in_order.rangeBetween(Window.unboundedPreceding, reach_ms))
 
     rows, parts = samples.rows, []
-    for part, direction in (("_behind", -1), ("_ahead", 1)):
+    for part, direction in (("_ahead", 1), ("_behind", -1)):
         rows = rows.withColumn(part, running_maximum(direction))
         parts.append(F.when(F.col(part)["period"] == period(direction * reach_ms, direction), F.col(part)[column]))
     return rows.withColumn(name, F.greatest(*parts)).drop("_behind", "_ahead")
