@@ -1,3 +1,6 @@
+"""Makes the command line available as `python -m rotorwake` and to `spark-submit`."""
+
 from rotorwake.cli import main
 
-main()
+if __name__ == "__main__":
+    main()
