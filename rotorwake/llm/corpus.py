@@ -25,15 +25,19 @@ def keyed_texts(docs: DataFrame, *more: Column) -> DataFrame:
     )
 
 
+def _filtered_by_id(docs: DataFrame, listed: DataFrame, how: str) -> DataFrame:
+    named = docs.where(F.col("doc_id").isNotNull())
+    return join_lookup(named, listed.select("doc_id"), ["doc_id"], how).to(docs.schema)
+
+
 def only_documents(docs: DataFrame, listed: DataFrame) -> DataFrame:
     """The rows of `docs`, with all their columns, whose `doc_id` is in `listed`."""
-    return join_lookup(docs, listed.select("doc_id"), ["doc_id"], "left_semi").select(docs["*"])
+    return _filtered_by_id(docs, listed, "left_semi")
 
 
 def without_documents(docs: DataFrame, listed: DataFrame) -> DataFrame:
     """The rows of `docs`, with all their columns, that have a `doc_id` which is not in `listed`."""
-    named = docs.where(F.col("doc_id").isNotNull())
-    return join_lookup(named, listed.select("doc_id"), ["doc_id"], "left_anti").select(named["*"])
+    return _filtered_by_id(docs, listed, "left_anti")
 
 
 def store(rows: DataFrame, label: str) -> DataFrame:

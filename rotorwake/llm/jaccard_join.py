@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from rotorwake.arrow_groups import whole_groups
 from rotorwake.llm.components import connected_components
-from rotorwake.llm.corpus import KEY, keyed_texts, store, without_documents
+from rotorwake.llm.corpus import KEY, keyed_texts, only_documents, store, without_documents
 from rotorwake.llm.tokens import flatten_tokens, fold, hash_strings, ranges, small_batches, starts_of
 from rotorwake.session import shuffle_partitions
 
@@ -238,5 +238,14 @@ def similarity_classes(docs: DataFrame, rule: JaccardRule = JaccardRule()) -> Da
 
 
 def drop_near_duplicates(docs: DataFrame, rule: JaccardRule = JaccardRule()) -> DataFrame:
-    """`docs` with only the least `doc_id` of each similarity class."""
-    return without_documents(docs, similarity_classes(docs, rule).where(F.col("class_id") != F.col("doc_id")))
+    """`docs` with one row for each similarity class, that of its least `doc_id`, and all their columns.
+
+    Of rows that share an id, the one whose text counted is kept; among those, the one with the least hash.
+    """
+    kept = without_documents(docs, similarity_classes(docs, rule).where(F.col("class_id") != F.col("doc_id")))
+    shared_ids = store(docs.groupBy("doc_id").agg(F.count("*").alias("rows")).where(F.col("rows") > 1), "shared-ids")
+    if shared_ids.isEmpty():
+        return kept
+    rows = keyed_texts(only_documents(kept, shared_ids), F.struct("*").alias("row"))
+    chosen = rows.groupBy("doc_id").agg(F.min_by("row", F.struct("text_hash", F.md5(F.to_json("row")))).alias("row"))
+    return without_documents(kept, shared_ids).union(chosen.select("row.*"))
