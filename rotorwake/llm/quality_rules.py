@@ -30,7 +30,7 @@ class QualityRules(NamedTuple):
     min_words: int = 20
     window_words: int = 8
     max_repeat_percent: int = 30
-    min_score: float = -0.25
+    min_score: float = -0.4
     buckets: int = 1 << 16
     smoothing: float = 1.0
 
