@@ -19,6 +19,19 @@ from rotorwake.llm.corpus import store
 TURNS_PER_PART = 4096
 UNKNOWN_ROLE = "unknown"
 
+# DuckDB SQL for the result on well-formed turns, where one rendered text is a prefix of another just if its turns are.
+MAXIMAL_CHATS_SQL = """
+    WITH rendered AS (
+        SELECT conv_id, count(*) AS n_turns,
+            string_agg('<|im_start|>' || role || chr(10) || text || '<|im_end|>' || chr(10), '' ORDER BY turn) AS text
+        FROM conversations GROUP BY conv_id
+    )
+    SELECT min(conv_id) AS conv_id, count(*) AS n_copies, n_turns, text
+    FROM rendered
+    GROUP BY n_turns, text
+    QUALIFY NOT starts_with(lead(text, 1, '') OVER (ORDER BY text), text)
+"""
+
 _PART = ["conv_id", "part"]
 _TURN_ORDER = ["unnumbered", "turn", "digest"]
 
