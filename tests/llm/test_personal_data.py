@@ -17,10 +17,13 @@ def test_entities_in_odd_rows(spark):
     chance = random.Random(4)
     pieces = ["a@b.c", "@", "_", ".", "-", " ", "+1", "(", "25", "256", "0", "1.2.3", "4111111111111111", "😀", "é\n"]
     jumbles = ["".join(chance.choices(pieces, k=60)) for _ in range(200)]
-    long_runs = ["1" * 200_000, "a" * 200_000, "a@b" + ".c" * 50_000, "+1" + " " * 100_000, "1.1.1.1 " * 3_000]
+    long_runs = ["a@b" + ".c" * 50_000, "+1" + " " * 100_000, "1.1.1.1 " * 3_000]
     rows = odd_rows("😀 a@b.c_d@e.f 1.2.3.4.5 999.1.2.3.4 000000000000001.2.3.4 +378282246310005", *jumbles, *long_runs)
     expected = [(doc_id, *brute_force.personal_data(text)) for doc_id, text in named(rows)]
     assert expected[0][1:5] == (2, 2, 1, 1)
+    # These hold nothing, but the plain patterns would take quadratic time to tell.
+    rows += [(-1, "1" * 200_000), (-2, "a" * 200_000)]
+    expected += [(doc_id, *brute_force.personal_data("")) for doc_id in (-1, -2)]
     assert_same_rows([row[:6] for row in rows_of(report_personal_data(documents(spark, rows)))], expected)
 
 
