@@ -4,7 +4,9 @@ import math
 from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,7 +57,10 @@ class _Schedule:
     def initial(self) -> Numbers:
         return -math.inf, -1
 
-    def summarise(self, times: Numbers, slips: Numbers) -> Numbers:
+    def summarise(self, edges: np.ndarray, times: np.ndarray, slips: np.ndarray) -> list[Numbers]:
+        return [self._outcomes(slips[start:end].tolist()) for start, end in pairwise(edges)]
+
+    def _outcomes(self, slips: Numbers) -> Numbers:
         """(slip, last reset's slip, resets) for each sample that could be the block's first reset.
 
         Slips rise in whole milliseconds, so that is one of the first `jitter_ms + 1` samples.
@@ -74,7 +79,16 @@ class _Schedule:
                 return last_slip, reset_no + resets
         return state
 
-    def replay(self, state: Numbers, times: Numbers, slips: Numbers) -> Iterator[tuple]:
+    def replay(
+        self, states: list[Numbers], edges: np.ndarray, times: np.ndarray, slips: np.ndarray
+    ) -> tuple[Numbers, np.ndarray]:
+        blocks = [
+            np.fromiter(self._resets(state, times[start:end].tolist(), slips[start:end].tolist()), (float, 3))
+            for state, (start, end) in zip(states, pairwise(edges))
+        ]
+        return [len(resets) for resets in blocks], np.concatenate(blocks)
+
+    def _resets(self, state: Numbers, times: Numbers, slips: Numbers) -> Iterator[tuple]:
         accepted, reset_no = state
         for ms, slip in zip(times, slips):
             if slip > accepted + self.jitter_ms:

@@ -6,7 +6,6 @@ summaries gives every block its true entry state, and then all blocks are worked
 """
 
 from collections.abc import Iterator, Sequence
-from itertools import pairwise
 from typing import Protocol
 
 import numpy as np
@@ -27,27 +26,28 @@ _NO_NUMBERS = "CAST(array() AS ARRAY<DOUBLE>)"
 
 
 class Recurrence(Protocol):
-    """The arithmetic of one block. `series` are its input columns in order, with NaN for null."""
+    """The arithmetic of many blocks at once.
+
+    `series` are the input columns, with NaN for null. Block i is their rows from `edges[i]` to before `edges[i + 1]`.
+    """
 
     output_schema: str
 
     def initial(self) -> Numbers:
         """The state before a key's first row."""
 
-    def summarise(self, *series: Numbers) -> Numbers:
-        """A summary of bounded length from which `advance` can work."""
+    def summarise(self, edges: np.ndarray, *series: np.ndarray) -> list[Numbers]:
+        """For each block, a summary of bounded length from which `advance` can work."""
 
     def advance(self, state: Numbers, summary: Numbers) -> Numbers:
         """The state after a block that was entered in `state`."""
 
-    def replay(self, state: Numbers, *series: Numbers) -> Iterator[tuple]:
-        """The output rows of a block that is entered in `state`; NaN stands for null."""
+    def replay(self, states: list[Numbers], edges: np.ndarray, *series: np.ndarray) -> tuple[Numbers, np.ndarray]:
+        """For blocks entered in `states`: how many output rows each has, and all those rows; NaN stands for null."""
 
 
-def _series_of_blocks(batch: pa.RecordBatch, edges: np.ndarray, inputs: Sequence[str]) -> Iterator[list[Numbers]]:
-    columns = [batch[name].to_numpy(zero_copy_only=False).tolist() for name in inputs]
-    for start, end in pairwise(edges):
-        yield [column[start:end] for column in columns]
+def _series(batch: pa.RecordBatch, inputs: Sequence[str]) -> list[np.ndarray]:
+    return [batch[name].to_numpy(zero_copy_only=False) for name in inputs]
 
 
 def _entry_states(timeline: Timeline, inputs: Sequence[str], recurrence: Recurrence) -> DataFrame:
@@ -59,8 +59,7 @@ def _entry_states(timeline: Timeline, inputs: Sequence[str], recurrence: Recurre
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, edges in whole_groups(batches, block_keys):
-            summaries = [recurrence.summarise(*series) for series in _series_of_blocks(batch, edges, inputs)]
-            yield with_numbers(batch.take(edges[:-1]), summaries)
+            yield with_numbers(batch.take(edges[:-1]), recurrence.summarise(edges, *_series(batch, inputs)))
 
     def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current_key = state = None
@@ -92,13 +91,10 @@ def recur(timeline: Timeline, inputs: Sequence[str], recurrence: Recurrence) ->
 
     def replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, edges in whole_groups(batches, block_keys):
-            states = (state or recurrence.initial() for state in batch["numbers"].take(edges[:-1]).to_pylist())
-            outputs = [
-                np.fromiter(recurrence.replay(state, *series), (float, len(output_fields)))
-                for state, series in zip(states, _series_of_blocks(batch, edges, inputs))
-            ]
-            result = batch.select(keys).take(np.repeat(edges[:-1], [len(part) for part in outputs]))
-            for field, column in zip(output_fields, np.concatenate(outputs).T):
+            states = [state or recurrence.initial() for state in batch["numbers"].take(edges[:-1]).to_pylist()]
+            row_counts, outputs = recurrence.replay(states, edges, *_series(batch, inputs))
+            result = batch.select(keys).take(np.repeat(edges[:-1], row_counts))
+            for field, column in zip(output_fields, outputs.T):
                 result = result.append_column(field, pa.array(column, from_pandas=True).cast(field.type))
             yield result
 

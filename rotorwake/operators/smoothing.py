@@ -1,9 +1,9 @@
 """A Kalman filter for height, exact across blocks."""
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,12 +12,33 @@ from rotorwake.operators.recurrence import Numbers, recur
 from rotorwake.operators.samples import ordered_samples
 
 
+def _joined(earlier: np.ndarray, later: np.ndarray) -> np.ndarray:
+    """The effect of two consecutive stretches of samples.
+
+    An effect tells what filtering would give if the true height z at the stretch's start were known:
+    an estimate of `weight` z + `offset` with `variance`. Its readings are also evidence for z, with a
+    likelihood of exp(`evidence` z - `precision` z² / 2).
+    """
+    weight, offset, variance, evidence, precision = earlier
+    later_weight, later_offset, later_variance, later_evidence, later_precision = later
+    damping = 1 / (1 + variance * later_precision)
+    return np.array(
+        [
+            later_weight * damping * weight,
+            later_weight * damping * (offset + variance * later_evidence) + later_offset,
+            later_weight**2 * damping * variance + later_variance,
+            weight * damping * (later_evidence - later_precision * offset) + evidence,
+            weight**2 * damping * later_precision + precision,
+        ]
+    )
+
+
 @dataclass(frozen=True)
 class _HeightFilter:
     """Height as a random walk seen through noise. The state is (time, estimate, variance).
 
-    Blocks are summarised as in Särkkä and García-Fernández, "Temporal Parallelization of Bayesian
-    Smoothers" (2021). Until the first reading the variance is infinite.
+    Filtering is a prefix sum of effects, as in Särkkä and García-Fernández, "Temporal Parallelization
+    of Bayesian Smoothers" (2021). Until the first reading the variance is infinite.
     """
 
     drift: float  # variance that the true height gains per second
@@ -27,45 +48,43 @@ class _HeightFilter:
     def initial(self) -> Numbers:
         return 0.0, 0.0, math.inf
 
-    def summarise(self, times: Numbers, elapsed: Numbers, heights: Numbers) -> Numbers:
-        """Filter the block as if the true height z at its first reading were known.
-
-        The estimate then ends as `weight * z + offset` with `variance`, and the readings are evidence
-        for z with a likelihood of exp(`evidence` z - `precision` z² / 2).
-        """
-        readings = [(ms, height) for ms, height in zip(times, heights) if not math.isnan(height)]
-        if not readings:
-            return ()
-        weight, offset, variance, evidence, precision = 1.0, 0.0, 0.0, 0.0, 0.0
-        first_ms = last_ms = readings[0][0]
-        for ms, height in readings:
-            variance += self.drift * (ms - last_ms) / 1000
-            spread = variance + self.noise
-            evidence += weight * (height - offset) / spread
-            precision += weight * weight / spread
-            gain = variance / spread
-            weight, offset = weight * (1 - gain), offset + gain * (height - offset)
-            variance, last_ms = self.noise * gain, ms
-        return first_ms, last_ms, weight, offset, variance, evidence, precision
+    def _effects(self, edges: np.ndarray, times: np.ndarray, heights: np.ndarray) -> np.ndarray:
+        """For each sample, the effect of its block up to it. Each step doubles the stretch for all samples."""
+        places = np.arange(len(times)) - np.repeat(edges[:-1], np.diff(edges))
+        drifted = np.where(places > 0, self.drift * np.diff(times, prepend=0) / 1000, 0)
+        precision = np.where(np.isnan(heights), 0, 1 / (drifted + self.noise))
+        weight, evidence = np.where(precision > 0, self.noise * precision, 1), np.nan_to_num(heights) * precision
+        effects, reach = np.array([weight, drifted * evidence, drifted * weight, evidence, precision]), 1
+        while len(rows := np.flatnonzero(places >= reach)):
+            effects[:, rows] = _joined(effects[:, rows - reach], effects[:, rows])
+            reach *= 2
+        return effects
 
-    def advance(self, state: Numbers, summary: Numbers) -> Numbers:
-        if not summary:
-            return state
+    def _apply(self, state: np.ndarray, first_ms: np.ndarray, effect: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The estimate and variance after a stretch that starts at `first_ms` and is entered in `state`."""
         ms, estimate, variance = state
-        first_ms, last_ms, weight, offset, own_variance, evidence, precision = summary
+        weight, offset, own_variance, evidence, precision = effect
         prior_precision = 1 / (variance + self.drift * (first_ms - ms) / 1000)
-        start_variance = 1 / (prior_precision + precision)
+        is_known = prior_precision + precision > 0
+        start_variance = 1 / np.where(is_known, prior_precision + precision, 1)
         start = start_variance * (prior_precision * estimate + evidence)
-        return last_ms, weight * start + offset, weight * weight * start_variance + own_variance
-
-    def replay(self, state: Numbers, times: Numbers, elapsed: Numbers, heights: Numbers) -> Iterator[tuple]:
-        last_ms, estimate, variance = state
-        for ms, elapsed_s, height in zip(times, elapsed, heights):
-            variance, last_ms = variance + self.drift * (ms - last_ms) / 1000, ms
-            if not math.isnan(height):
-                gain = 1 / (1 + self.noise / variance)
-                estimate, variance = estimate + gain * (height - estimate), self.noise * gain
-            yield (elapsed_s, estimate, variance) if variance < math.inf else (elapsed_s, math.nan, math.nan)
+        return weight * start + offset, np.where(is_known, weight**2 * start_variance + own_variance, math.inf)
+
+    def summarise(self, edges: np.ndarray, times: np.ndarray, _: np.ndarray, heights: np.ndarray) -> list[Numbers]:
+        lasts = edges[1:] - 1
+        return np.vstack([times[edges[:-1]], times[lasts], self._effects(edges, times, heights)[:, lasts]]).T.tolist()
+
+    def advance(self, state: Numbers, summary: Numbers) -> Numbers:
+        first_ms, last_ms, *effect = summary
+        return last_ms, *map(float, self._apply(np.array(state), first_ms, np.array(effect)))
+
+    def replay(
+        self, states: list[Numbers], edges: np.ndarray, times: np.ndarray, elapsed: np.ndarray, heights: np.ndarray
+    ) -> tuple[Numbers, np.ndarray]:
+        sizes = np.diff(edges)
+        entered, first_ms = np.repeat(states, sizes, axis=0).T, np.repeat(times[edges[:-1]], sizes)
+        estimate, variance = self._apply(entered, first_ms, self._effects(edges, times, heights))
+        return sizes, np.vstack([elapsed, np.where(variance < math.inf, [estimate, variance], math.nan)]).T
 
 
 def smooth_height(archive: DataFrame, drift_cm2_per_s: float = 100.0, noise_cm2: float = 25.0) -> DataFrame:
