@@ -6,11 +6,12 @@ the same rule, so the result does not depend on where the line between them is d
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rotorwake.arrow_groups import whole_groups
@@ -19,9 +20,12 @@ from rotorwake.operators.motion import BREAK_MS, path_points
 from rotorwake.operators.skew import join_lookup, task_rows
 from rotorwake.operators.timeline import row_no, run_no
 from rotorwake.schemas import POSITION
-from rotorwake.storage import materialise
+from rotorwake.sinks.tables import write_table
+from rotorwake.storage import materialise, materialise_and_measure, scratch_folder
 
 _PIECE = ["flight_id", "piece_no"]
+_SEGMENT = [*_PIECE, "first", "last"]
+_MAX_BROADCAST_STRETCHES = 100_000
 _RESULT_COLUMNS = ["flight_id", "elapsed_s", "piece_no", *POSITION]
 
 
@@ -76,13 +80,45 @@ def _distance_from_segment() -> Column:
     return F.rint(vector_length(o - along * c for o, c in zip(offset, chord)) * 1e6) / 1e6
 
 
-def _points_of(segments: DataFrame, points: DataFrame, task_points: int) -> DataFrame:
-    """Each segment with each of its points. They meet by stretches of `task_points`, so no key is hot."""
+def _by_stretch(segments: DataFrame, task_points: int) -> DataFrame:
+    """Each segment with each `stretch` of `task_points` that it touches. Joined by these, no key is hot."""
     stretches = f"explode(sequence(first.point_no DIV {task_points}, last.point_no DIV {task_points})) AS stretch"
-    by_stretch = points.withColumn("stretch", F.expr(f"point_no DIV {task_points}"))
-    return join_lookup(by_stretch, segments.selectExpr("*", stretches), [*_PIECE, "stretch"]).where(
-        "point_no BETWEEN first.point_no AND last.point_no"
+    return segments.selectExpr("*", stretches)
+
+
+def _is_on_segment() -> Column:
+    return F.expr("point_no BETWEEN first.point_no AND last.point_no")
+
+
+def _outlines(points: DataFrame) -> DataFrame:
+    """For each stretch its first point and, without a `point_no`, the eight corners of its bounding box."""
+    bounds = [[extreme(axis).alias(axis) for extreme in (F.min, F.max)] for axis in POSITION]
+    corners = [F.struct(F.lit(None).cast("long").alias("point_no"), *corner) for corner in product(*bounds)]
+    outlines = points.groupBy(*_PIECE, "stretch").agg(F.array(F.min(_point()), *corners).alias("outline"))
+    return materialise(outlines.select(*_PIECE, "stretch", F.inline("outline")))
+
+
+def _candidates(segments: DataFrame, outlines: DataFrame, points: DataFrame, task_points: int) -> DataFrame:
+    """Each segment with the points of those stretches that could hold its farthest.
+
+    No point of a box lies farther from a segment than one of its corners. So a stretch is not read
+    if all its corners are nearer, beyond rounding, than some real point of the segment.
+    """
+    distance = _distance_from_segment()
+    promising, found = materialise_and_measure(
+        _by_stretch(segments, task_points)
+        .join(outlines, [*_PIECE, "stretch"])
+        .groupBy(*_SEGMENT, "stretch")
+        .agg(F.max(distance).alias("at_most"), F.max(F.when(_is_on_segment(), distance).otherwise(0)).alias("reached"))
+        .withColumn("reached", F.max("reached").over(Window.partitionBy(*_SEGMENT)))
+        .where("at_most * (1 + 1e-9) + 1e-5 >= reached"),
+        stretches=F.count("*"),
+        low=F.min("stretch"),
+        high=F.max("stretch"),
     )
+    strategy = "broadcast" if found["stretches"] <= _MAX_BROADCAST_STRETCHES else "merge"
+    nearby = points.where(F.col("stretch").between(found["low"], found["high"]))
+    return nearby.join(promising.hint(strategy), [*_PIECE, "stretch"]).where(_is_on_segment())
 
 
 def _split_once(segment_points: DataFrame, tolerance_cm: float) -> DataFrame:
@@ -91,7 +127,7 @@ def _split_once(segment_points: DataFrame, tolerance_cm: float) -> DataFrame:
     halves = "array((first, far AS last, false AS straight), (far AS first, last, false AS straight))"
     whole = "array((first, last, true AS straight))"
     return (
-        segment_points.groupBy(*_PIECE, "first", "last")
+        segment_points.groupBy(*_SEGMENT)
         .agg(F.max(distance).alias("distance"), F.max_by(_point(), F.struct(distance, -F.col("point_no"))).alias("far"))
         .selectExpr(*_PIECE, f"inline(if(distance > {tolerance_cm}D, {halves}, {whole}))")
     )
@@ -99,12 +135,16 @@ def _split_once(segment_points: DataFrame, tolerance_cm: float) -> DataFrame:
 
 def _simplify_long_pieces(pieces: DataFrame, points: DataFrame, tolerance_cm: float, task_points: int) -> DataFrame:
     needs_split = F.expr(f"NOT straight AND last.point_no - first.point_no >= {task_points}")
-    segments = pieces.withColumn("straight", F.lit(False))
-    while not segments.where(needs_split).isEmpty():
-        halves = _split_once(_points_of(segments.where(needs_split), points, task_points), tolerance_cm)
-        segments = materialise(segments.where(~needs_split).unionByName(halves).hint("rebalance"))
-    remaining = _points_of(segments, points, task_points).where(
-        "NOT straight OR point_no IN (first.point_no, last.point_no)"
+    outlines, settled = _outlines(points), [pieces.withColumn("straight", F.lit(False)).limit(0)]
+    unresolved, remaining_count = pieces, pieces.count()
+    while remaining_count:
+        halves = _split_once(_candidates(unresolved, outlines, points, task_points), tolerance_cm)
+        halves, found = materialise_and_measure(halves, unresolved=F.count_if(needs_split))
+        unresolved, remaining_count = halves.where(needs_split), found["unresolved"]
+        settled.append(halves.where(~needs_split))
+    segments = _by_stretch(reduce(DataFrame.unionByName, settled), task_points)
+    remaining = join_lookup(points, segments, [*_PIECE, "stretch"]).where(
+        _is_on_segment() & F.expr("NOT straight OR point_no IN (first.point_no, last.point_no)")
     )
     # Neighbouring segments share the point at which they were split.
     return _finish(remaining, tolerance_cm, segment=F.col("first.point_no")).distinct()
@@ -118,13 +158,15 @@ def simplify_paths(archive: DataFrame, tolerance_cm: float = 10.0, break_ms: int
     if flights.is_split is None:
         return _finish(points, tolerance_cm)
 
-    of_long_flights = materialise(points.where(flights.is_split).select(*_RESULT_COLUMNS, "point_no"))
+    stretch = F.expr(f"point_no DIV {task_points} AS stretch")
+    of_long_flights = points.where(flights.is_split).select(*_RESULT_COLUMNS, "point_no", stretch)
+    of_long_flights = write_table(of_long_flights, scratch_folder(archive.sparkSession, "path-points"))
     long_pieces = materialise(
         of_long_flights.groupBy(*_PIECE)
         .agg(F.min(_point()).alias("first"), F.max(_point()).alias("last"))
         .where(f"last.point_no - first.point_no >= {task_points}")
     )
-    short = points.where(~flights.is_split).select(*of_long_flights.columns)
+    short = points.where(~flights.is_split).select(*_RESULT_COLUMNS, "point_no", stretch)
     short = short.unionByName(join_lookup(of_long_flights, long_pieces, _PIECE, "left_anti"))
     return _finish(short, tolerance_cm).unionByName(
         _simplify_long_pieces(long_pieces, of_long_flights, tolerance_cm, task_points)
