@@ -10,9 +10,9 @@ from rotorwake.functions.times import MICROS_PER_SECOND, parse_instant, period_s
 from rotorwake.operators.events import decode_events, delay_micros, inspect_messages, value_bytes
 from rotorwake.operators.replay import LOG_COLUMN_OF_MEASURE
 from rotorwake.operators.samples import ordered_samples
-from rotorwake.operators.timeline import Timeline, previous_max
+from rotorwake.operators.skew import task_rows
+from rotorwake.operators.timeline import BLOCK, Timeline, previous_max
 from rotorwake.schemas import MEASURES
-from rotorwake.storage import materialise
 
 ALLOWANCES_S = (1, 10, 60, 600, 3_600, 86_400)
 
@@ -68,19 +68,19 @@ def lateness_profile(events: DataFrame, allowances_s: Sequence[int] = ALLOWANCES
     """How many events of keyed and of keyless senders each allowed lateness would lose.
 
     An event is *delayed* or *early* against the broker's clock, and *disordered* against the newest
-    event time that its partition had delivered before it.
+    event time that its partition had delivered before it. Offsets are unique, so a grid on them gives
+    bounded blocks without counting, and each block starts from the maximum of those before it.
     """
-    arrivals = events.select(
-        "partition_id",
-        "msg_offset",
-        F.isnotnull("msg_key").alias("keyed"),
-        F.unix_micros("event_time").alias("micros"),
-        delay_micros().alias("delay"),
-    )
-    grid = F.expr(f"msg_offset DIV {_OFFSETS_PER_BLOCK}")
-    arrivals = Timeline.of(materialise(arrivals), "partition_id", ("msg_offset",), grid).scan(
-        newest=previous_max("micros")
+    numbers = F.array("msg_offset", F.isnotnull("msg_key").cast("long"), F.unix_micros("event_time"), delay_micros())
+    block = F.expr(f"msg_offset DIV {task_rows(events.sparkSession)}").alias(BLOCK)
+    # Blocks and their maxima read the same array under the same filter, so they share one decoding and one shuffle.
+    blocks = (
+        events.select("partition_id", block, numbers.alias("numbers"))
+        .where(F.isnotnull("partition_id") & F.isnotnull(BLOCK))
+        .repartition("partition_id", BLOCK)
+        .withColumns({name: F.col("numbers")[i] for i, name in enumerate(("msg_offset", "keyed", "micros", "delay"))})
     )
+    arrivals = Timeline(blocks, ("partition_id",), ("msg_offset",), F.lit(True)).scan(newest=previous_max("micros"))
     counts = [
         f"""named_struct(
             'allowance_s', {allowance}, 'event_count', count(*),
@@ -92,7 +92,7 @@ def lateness_profile(events: DataFrame, allowances_s: Sequence[int] = ALLOWANCES
     return (
         arrivals.groupBy("keyed")
         .agg(F.array(*map(F.expr, counts)).alias("counts"))
-        .selectExpr("if(keyed, 'keyed', 'keyless') AS sender", "inline(counts)")
+        .selectExpr("if(keyed = 1, 'keyed', 'keyless') AS sender", "inline(counts)")
     )
 
 
