@@ -16,6 +16,7 @@ from rotorwake.sinks.tables import preview, write_table
 from rotorwake.streaming import alerts, drones, progress, replay, windows
 from rotorwake.streaming import logs as log_streams
 from rotorwake.streaming.publishing import start_publishing
+from rotorwake.streaming.recording import start_recording
 from rotorwake.streaming.running import wait_for
 
 
@@ -31,6 +32,7 @@ REPORTS = (
     logs.list_headers,
     charts.check_folders,
     charts.chart_series,
+    charts.chart_segments,
     charts.draw_charts,
     chains.polls_to_series,
 )
@@ -48,6 +50,7 @@ JOBS = (
     publishing.publish_polls,
     topic.aggregate_topic,
     topic.decode_topic,
+    topic.capture_topic,
     topic.quarantine_topic,
     topic.backfill_windows,
     charts.compact_windows,
@@ -57,6 +60,7 @@ JOBS = (
     progress.monitor_window_averages,
 )
 STREAMS = (
+    start_recording,
     start_publishing,
     windows.start_window_averages,
     windows.start_closed_windows,
@@ -116,8 +120,17 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    """Run a parsed command: wait for a stream, or show and save a batch job's result as asked."""
+class _ErrorFlag(logging.Handler):
+    """Notes whether a job has logged an error."""
+
+    raised = False
+
+    def emit(self, record: logging.LogRecord) -> None:
+        self.raised = True
+
+
+def _execute(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Wait for a stream, or show and save a batch job's result as asked."""
     job = arguments.job
     result = job(spark, **{parameter.name: getattr(arguments, parameter.name) for parameter in _job_parameters(job)})
     if job in STREAMS:
@@ -129,10 +142,21 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
         preview(result, arguments.show)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command in a session of its own."""
+def run(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    """Run a parsed command. Its exit status is 1 if the job reported input that it could not use, else 0."""
+    logger, errors = logging.getLogger("rotorwake"), _ErrorFlag(logging.ERROR)
+    logger.addHandler(errors)
+    try:
+        _execute(spark, arguments)
+    finally:
+        logger.removeHandler(errors)
+    return int(errors.raised)
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command in a session of its own and return its exit status."""
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("rotorwake").setLevel(logging.INFO)
     with build_session(arguments.master) as spark:
-        run(spark, arguments)
+        return run(spark, arguments)

@@ -5,17 +5,18 @@ from pyspark.sql import functions as F
 
 from rotorwake.functions.times import wall_clock
 
-# Logs are named flight_YYYYmmdd_HHMMSS.csv; the data files of a window folder are part-*.csv.
+# Logs are named flight_YYYYmmdd_HHMMSS.csv, captures capture_*.csv, and the data files of a window folder part-*.csv.
 LOG_PREFIX = "flight_"
+CAPTURE_PREFIX = "capture_"
 WINDOW_FILE_PREFIX = "part-"
 CSV_SUFFIX = ".csv"
 
 _STAMPED_LOG = rf"\A{LOG_PREFIX}((?!0000)\d{{4}})(\d\d)(\d\d)_(?:[01]\d|2[0-3])[0-5]\d[0-5]\d\.csv\z"
 
 
-def file_name() -> Column:
-    """What follows the last slash."""
-    return F.substring_index("file_path", "/", -1)
+def file_name(with_folders: int = 0) -> Column:
+    """What follows the last slash, after so many of the folders that lead to it."""
+    return F.substring_index("file_path", "/", -1 - with_folders)
 
 
 def folder_name() -> Column:

@@ -74,6 +74,12 @@ def iso_text(instant: str = "current_timestamp()", offset_minutes: str = "0") ->
     return F.concat(wall_clock(instant, offset_minutes), F.expr(offset))
 
 
+def utc_text(instant: str) -> Column:
+    """An instant in UTC with all six decimals and no offset, such as `2024-01-31 09:05:07.250000`."""
+    fraction = F.expr(f"lpad(string(pmod(unix_micros({instant}), {MICROS_PER_SECOND})), 6, '0')")
+    return F.concat(F.replace(wall_clock(instant, "0"), F.lit("T"), F.lit(" ")), F.lit("."), fraction)
+
+
 def milliseconds(seconds: str) -> Column:
     """Seconds as whole milliseconds, in which differences and thresholds are exact."""
     return F.expr(f"bigint(rint({seconds} * 1000))")

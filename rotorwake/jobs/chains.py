@@ -7,7 +7,7 @@ from rotorwake.jobs.logs import summarise_logs, upload_logs
 from rotorwake.jobs.publishing import publish_polls, replay_logs
 from rotorwake.jobs.recording import record_logs
 from rotorwake.jobs.topic import aggregate_topic
-from rotorwake.sources.topics import DEFAULT_TOPIC
+from rotorwake.sources.topics import DEFAULT_TOPIC, new_delivery
 from rotorwake.storage import make_folder
 
 
@@ -16,7 +16,7 @@ def polls_to_summary(spark: SparkSession, polls_path: str, log_folder: str, stor
     make_folder(spark, log_folder)
     record_logs(spark, polls_path, log_folder)
     if store_path:
-        upload_logs(spark, log_folder, store_path)
+        upload_logs(spark, log_folder, store_path, keep_folders=1)
     return summarise_logs(spark, log_folder)
 
 
@@ -28,15 +28,17 @@ def polls_to_series(
     topic: str = DEFAULT_TOPIC,
     labels_path: str | None = None,
 ) -> DataFrame:
-    """Publish sensor polls, aggregate the topic into a CSV folder and build chart series from that."""
-    publish_polls(spark, polls_path, target, topic)
-    aggregate_topic(spark, target, window_folder, topic, check_times=False)
+    """Publish sensor polls, aggregate just those events into a CSV folder and build chart series from that."""
+    delivery = new_delivery()
+    publish_polls(spark, polls_path, target, topic, delivery=delivery)
+    aggregate_topic(spark, target, window_folder, topic, delivery=delivery)
     return chart_series(spark, [window_folder], labels_path).drop("folder")
 
 
 def logs_to_windows(
     spark: SparkSession, log_path: str, target: str, window_folder: str, topic: str = DEFAULT_TOPIC
 ) -> DataFrame:
-    """Replay CSV logs and aggregate the topic into a CSV folder: the whole chain without a drone."""
-    replay_logs(spark, log_path, target, topic)
-    return aggregate_topic(spark, target, window_folder, topic, with_counts=True, check_times=False)
+    """Replay CSV logs and aggregate just those events into a CSV folder: the whole chain without a drone."""
+    delivery = new_delivery()
+    replay_logs(spark, log_path, target, topic, delivery)
+    return aggregate_topic(spark, target, window_folder, topic, with_counts=True, delivery=delivery)

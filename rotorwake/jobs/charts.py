@@ -14,9 +14,9 @@ from rotorwake.operators.plotting import line_charts
 from rotorwake.schemas import DEFAULT_LABELS, MetricLabel
 from rotorwake.sinks.named_files import put_objects
 from rotorwake.sinks.tables import write_table
-from rotorwake.sources.files import read_files, read_pages
+from rotorwake.sources.files import list_files, read_pages
 from rotorwake.sources.tables import read_labels
-from rotorwake.storage import has_content, materialise_and_measure, require_apart
+from rotorwake.storage import has_files, materialise_and_measure, require_apart
 
 log = logging.getLogger(__name__)
 
@@ -35,19 +35,20 @@ def _labels(spark: SparkSession, labels_path: str | None) -> Sequence[MetricLabe
 
 def check_folders(spark: SparkSession, path: str, labels_path: str | None = None) -> DataFrame:
     """Tell for each folder below `path` whether it can be charted: its data files, columns and absent metrics."""
-    return series.folder_report(series.folder_check(to_pages(read_files(spark, path)), _labels(spark, labels_path)))
+    return series.folder_report(series.folder_check(read_pages(spark, path), _labels(spark, labels_path)))
 
 
 def _checked_series(spark: SparkSession, folders: Sequence[str], labels_path: str | None) -> DataFrame:
-    filled = [folder for folder in folders if has_content(spark, folder)]
+    filled = [folder for folder in folders if has_files(spark, folder)]
     for folder in sorted(set(folders) - set(filled)):
-        log.warning("%s has no data files", folder)
-    pages, labels = read_pages(spark, filled), _labels(spark, labels_path)
-    check, found = materialise_and_measure(
-        series.folder_check(pages, labels), folders=F.count("*"), data_files=F.sum("data_files")
-    )
+        log.error("%s has no data files", folder)
+    pages, labels = read_pages(spark, filled, is_window_file()), _labels(spark, labels_path)
+    # Other files are not read, but they tell of folders that have nothing else.
+    others = to_pages(list_files(spark, filled, ~is_window_file()).selectExpr("file_path", "'' AS body"))
+    check = series.folder_check(pages.unionByName(others, allowMissingColumns=True), labels)
+    check, found = materialise_and_measure(check, folders=F.count("*"), data_files=F.sum("data_files"))
     log.info("found %d data files in %d folders", found["data_files"] or 0, found["folders"])
-    warn_of_each(check.where("status <> 'ok' OR size(absent) > 0"), F.expr(_PROBLEM))
+    warn_of_each(check.where("status <> 'ok' OR size(absent) > 0"), F.expr(_PROBLEM), F.expr("status <> 'ok'"))
     return series.metric_series(pages, labels, check)
 
 
@@ -60,6 +61,11 @@ def chart_series(spark: SparkSession, folders: Sequence[str], labels_path: str |
     return _checked_series(spark, folders, labels_path).orderBy("folder", "metric", "start_time")
 
 
+def chart_segments(spark: SparkSession, folders: Sequence[str], labels_path: str | None = None) -> DataFrame:
+    """The unbroken lines of each series of `chart_series`, between the windows that have no average."""
+    return series.line_segments(_checked_series(spark, folders, labels_path))
+
+
 def draw_charts(
     spark: SparkSession, folders: Sequence[str], output_path: str, labels_path: str | None = None
 ) -> DataFrame:

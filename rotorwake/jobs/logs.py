@@ -10,7 +10,7 @@ from rotorwake.operators.summaries import summarise
 from rotorwake.schemas import SUMMARY_INPUTS
 from rotorwake.sinks.named_files import put_objects
 from rotorwake.sinks.tables import preview, write_table
-from rotorwake.sources.files import read_files, read_pages
+from rotorwake.sources.files import content_of, open_files, read_pages
 from rotorwake.storage import materialise, require_apart
 
 KEY_PREFIX = "drone-logs/"  # where logs go within the store
@@ -25,7 +25,7 @@ def summarise_logs(spark: SparkSession, log_path: str) -> DataFrame:
 
 def list_log_files(spark: SparkSession, log_path: str) -> DataFrame:
     """Every file in the log folders with its kind, flight, size, record count and condition."""
-    return logs.file_inventory(read_files(spark, log_path))
+    return logs.file_inventory(read_pages(spark, log_path))
 
 
 def list_headers(spark: SparkSession, log_path: str) -> DataFrame:
@@ -53,15 +53,27 @@ def quarantine_logs(spark: SparkSession, log_path: str, output_path: str) -> Dat
     return quarantined.select("file_path", "record_no", "reason", "raw_line")
 
 
-def upload_logs(spark: SparkSession, log_path: str, store_path: str, key_prefix: str = KEY_PREFIX) -> DataFrame:
-    """Copy the newest log of each name to the store, unchanged. Failures are logged and stop nothing."""
-    objects = logs.newest_copies(read_files(spark, log_path, is_log())).select(
+def upload_objects(objects: DataFrame, store_path: str) -> DataFrame:
+    """The rows of `put_objects` that were stored. Each failure is logged with its `source_path`."""
+    outcomes = put_objects(objects, store_path)
+    failures = outcomes.where("error IS NOT NULL")
+    warn_of_each(failures, F.format_string("upload of %s failed: %s", "source_path", "error"))
+    return outcomes.where("error IS NULL")
+
+
+def upload_logs(
+    spark: SparkSession, log_path: str, store_path: str, key_prefix: str = KEY_PREFIX, keep_folders: int = 0
+) -> DataFrame:
+    """Copy the newest log of each name to the store, unchanged. Failures are logged and stop nothing.
+
+    The last `keep_folders` of a log's path count as part of its name. Recorded logs need 1, since
+    runs that start in the same second differ only by their folder.
+    """
+    files = logs.newest_copies(open_files(spark, log_path, is_log()), keep_folders)
+    objects = files.select(
         F.concat(F.lit(key_prefix), "file_name").alias("object_key"),
         F.col("file_path").alias("source_path"),
         F.col("copies").alias("uploads"),
-        F.col("body").cast("binary").alias("content"),
+        content_of(files).alias("content"),
     )
-    outcomes = put_objects(objects, store_path)
-    failures = outcomes.where("error IS NOT NULL")
-    warn_of_each(failures, F.format_string("upload of %s failed: %s", "source_path", "error"))
-    return outcomes.where("error IS NULL").select("object_key", "source_path", "size_bytes", "sha256", "uploads")
+    return upload_objects(objects, store_path).select("object_key", "source_path", "size_bytes", "sha256", "uploads")

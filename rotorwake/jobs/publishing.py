@@ -1,4 +1,7 @@
-"""Jobs that publish JSON events. `target` is `kafka://host:port` or the path of a topic table."""
+"""Jobs that publish JSON events. `target` is `kafka://host:port` or the path of a topic table.
+
+The messages of one call form a delivery. If it is given a name, `aggregate_topic` can read it alone.
+"""
 
 import logging
 
@@ -11,17 +14,20 @@ from rotorwake.operators.replay import MESSAGE_LEDGER_SCHEMA, replay_messages
 from rotorwake.sources.files import list_files, read_pages
 from rotorwake.sources.tables import literal_table, read_polls
 from rotorwake.sources.topics import DEFAULT_TOPIC, open_topic
+from rotorwake.storage import materialise
 
 log = logging.getLogger(__name__)
 
 
-def replay_logs(spark: SparkSession, log_path: str, target: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
+def replay_logs(
+    spark: SparkSession, log_path: str, target: str, topic: str = DEFAULT_TOPIC, delivery: str | None = None
+) -> DataFrame:
     """Publish the records of all CSV files as events, in order of file name; return the messages."""
-    if list_files(spark, log_path).where(is_csv()).isEmpty():
-        log.warning("there is no CSV file in %s; nothing was sent", log_path)
+    if list_files(spark, log_path, is_csv()).isEmpty():
+        log.error("there is no CSV file in %s; nothing was sent", log_path)
         return literal_table(spark, [], MESSAGE_LEDGER_SCHEMA)
     messages = replay_messages(read_pages(spark, log_path, is_csv()))
-    sent = open_topic(spark, target, topic).publish(messages.withColumn("partition_id", F.lit(0)))
+    sent = open_topic(spark, target, topic).publish(messages.withColumn("partition_id", F.lit(0)), delivery)
     log.info("replayed %d messages to topic %s", sent, topic)
     return messages
 
@@ -33,9 +39,10 @@ def publish_polls(
     topic: str = DEFAULT_TOPIC,
     duration_s: float | None = LIVE_DURATION_S,
     min_messages: int = LIVE_MIN_MESSAGES,
+    delivery: str | None = None,
 ) -> DataFrame:
     """Publish each run's polls until it has lasted the duration and sent the minimum; return the messages."""
-    messages = live_messages(read_polls(spark, polls_path), duration_s, min_messages)
-    sent = open_topic(spark, target, topic).publish(messages.withColumn("partition_id", F.col("run_id")))
+    messages = materialise(live_messages(read_polls(spark, polls_path), duration_s, min_messages))
+    sent = open_topic(spark, target, topic).publish(messages.withColumn("partition_id", F.col("run_id")), delivery)
     log.info("sent %d messages to topic %s", sent, topic)
     return messages

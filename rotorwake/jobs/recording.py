@@ -1,7 +1,5 @@
 """Jobs that turn sensor polls into CSV flight logs."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from rotorwake.operators import recording
@@ -10,12 +8,6 @@ from rotorwake.sinks.named_files import write_flight_logs
 from rotorwake.sources.tables import read_polls
 from rotorwake.storage import materialise
 
-log = logging.getLogger(__name__)
-
-
-def _write_logs(rows: DataFrame, output_folder: str, crlf: bool) -> None:
-    log.info("wrote %d flight logs to %s", write_flight_logs(rows, output_folder, crlf=crlf), output_folder)
-
 
 def record_logs(
     spark: SparkSession, polls_path: str, output_folder: str, crlf: bool = True, keep_rows: bool = False
@@ -27,7 +19,7 @@ def record_logs(
     rows = recording.log_rows(recording.number_polls(read_polls(spark, polls_path)))
     if keep_rows:
         rows = materialise(rows)
-    _write_logs(rows, output_folder, crlf)
+    write_flight_logs(rows, output_folder, crlf)
     return rows.drop("row_no")
 
 
@@ -44,6 +36,6 @@ def record_logs_until_stop(
 ) -> DataFrame:
     """Log each run until its time limit, if any, or until the drone has landed; return why each stopped."""
     rule = LandingRule(max_height_cm, max_speed_cms, hold_s) if stop_when_landed else None
-    polls = recording.polls_until_stop(read_polls(spark, polls_path), time_limit_s, rule)
-    _write_logs(recording.log_rows(polls.where("NOT overdue")), output_folder, crlf)
+    polls = materialise(recording.polls_until_stop(read_polls(spark, polls_path), time_limit_s, rule))
+    write_flight_logs(recording.log_rows(polls), output_folder, crlf)
     return recording.stop_report(polls)

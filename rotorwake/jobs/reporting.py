@@ -1,15 +1,16 @@
-"""What jobs tell their operator."""
+"""What jobs tell their operator.
+
+A job logs an error where it cannot deliver something that was asked for, and goes on with the rest.
+The command line then ends with a failing exit status.
+"""
 
 import logging
 
 from pyspark.sql import Column, DataFrame
-
-from rotorwake.storage import new_folder_name
+from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
 
-MAX_LOGGED_WARNINGS = 100
-
 
 def report_counts(rows: DataFrame, column: str, subject: str) -> dict[str, int]:
     """Log and return the number of rows for each value of a column with a fixed, small set of values."""
@@ -18,13 +19,7 @@ def report_counts(rows: DataFrame, column: str, subject: str) -> dict[str, int]:
     return counts
 
 
-def warn_of_each(rows: DataFrame, message: Column, limit: int = MAX_LOGGED_WARNINGS) -> None:
-    """Log one warning per row. Should there be more than `limit`, all go to a text folder as well."""
-    warnings = rows.select(message.alias("warning"))
-    first = warnings.orderBy("warning").take(limit + 1)
-    for (text,) in first[:limit]:
-        log.warning("%s", text)
-    if len(first) > limit:
-        folder = new_folder_name(rows.sparkSession, "warnings")
-        warnings.write.text(folder)
-        log.warning("there are more such warnings; all of them are in %s", folder)
+def warn_of_each(rows: DataFrame, message: Column, is_error: Column | bool = False) -> None:
+    """Log one line per row, as a warning or an error. The lines are fetched a partition at a time."""
+    for text, failed in rows.select(message, F.lit(is_error)).hint("rebalance").toLocalIterator():
+        log.log(logging.ERROR if failed else logging.WARNING, "%s", text)

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from rotorwake.functions.times import utc_day
 from rotorwake.jobs.reporting import report_counts
 from rotorwake.operators import events, windows
-from rotorwake.schemas import MEASURES, WINDOW_COLUMNS, WINDOW_S
+from rotorwake.operators.captures import capture_records
+from rotorwake.schemas import EVENT_FIELDS, MEASURES, WINDOW_COLUMNS, WINDOW_S
 from rotorwake.sinks.incremental import KeyedTable
+from rotorwake.sinks.named_files import write_csv_files
 from rotorwake.sinks.tables import preview, write_table, write_window_csv
 from rotorwake.sources.topics import DEFAULT_TOPIC, KAFKA_SCHEME, open_topic
 from rotorwake.storage import materialise, require_apart
@@ -17,10 +19,10 @@ from rotorwake.storage import materialise, require_apart
 log = logging.getLogger(__name__)
 
 
-def _messages(spark: SparkSession, source: str, topic: str, output_path: str) -> DataFrame:
+def _messages(spark: SparkSession, source: str, topic: str, output_path: str, delivery: str | None = None) -> DataFrame:
     if not source.startswith(KAFKA_SCHEME):
         require_apart(spark, output_path, source)
-    return open_topic(spark, source, topic).read()
+    return open_topic(spark, source, topic).read(delivery)
 
 
 def aggregate_topic(
@@ -31,15 +33,16 @@ def aggregate_topic(
     window_s: int = WINDOW_S,
     single_file: bool = False,
     with_counts: bool = False,
-    check_times: bool = True,
+    delivery: str | None = None,
 ) -> DataFrame:
     """Average the five measures per window of event time into a CSV folder, and print its first rows.
 
-    A rerun replaces the folder; an empty topic leaves it untouched. Unless `check_times` is off,
-    events dated before 1970 or after 2096 are taken for faulty and dropped.
+    A rerun replaces the folder; an empty topic leaves it untouched. Events dated before 1970 or
+    after 2096 are taken for faulty and dropped. With a `delivery`, only the events that this library
+    published under that name are read, and their times are trusted.
     """
-    messages = _messages(spark, source, topic, output_path)
-    decoded = events.decode_events(messages, events.PLAUSIBLE_EPOCHS if check_times else events.ANY_EPOCH)
+    messages = _messages(spark, source, topic, output_path, delivery)
+    decoded = events.decode_events(messages, events.ANY_EPOCH if delivery else events.PLAUSIBLE_EPOCHS)
     averages = windows.window_averages(decoded, width_s=window_s)
     if not with_counts:
         averages = averages.drop("event_count")
@@ -60,6 +63,20 @@ def decode_topic(spark: SparkSession, source: str, output_path: str, topic: str
     return write_table(decoded.hint("rebalance", "utc_day"), output_path, ["utc_day"])
 
 
+def capture_topic(spark: SparkSession, source: str, output_folder: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """Save the topic's events as CSV captures for the replay job, one per sender and UTC day; return the records.
+
+    A rerun writes the same files again; an empty topic leaves the folder untouched.
+    """
+    records = capture_records(events.decode_events(_messages(spark, source, topic, output_folder)))
+    if open_topic(spark, source, topic).is_empty():
+        log.warning("topic %s at %s is empty; %s was left as it is", topic, source, output_folder)
+    else:
+        cells = records.withColumnsRenamed({"time_text": "timestamp", "record_no": "row_no"})
+        write_csv_files(cells, EVENT_FIELDS, output_folder)
+    return records.drop("name")
+
+
 def quarantine_topic(spark: SparkSession, source: str, output_path: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Write the messages that are no events to a table, with the reason and their original bytes."""
     letters = events.dead_letters(_messages(spark, source, topic, output_path))

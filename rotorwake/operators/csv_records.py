@@ -7,13 +7,12 @@ even if it is empty, and that page `is_whole`; a very long file is many.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rotorwake.functions.csv_text import parse_header, parse_number, parse_text, split_cells, split_lines
 from rotorwake.functions.evaluation import once, with_columns_once
 from rotorwake.functions.readings import finite_sql
-from rotorwake.operators.timeline import BLOCK, Timeline, earliest, running_sum
 
 _LINES_PER_PAGE = 2_000
 
@@ -47,27 +46,44 @@ def cut_pages(pages: DataFrame) -> DataFrame:
     return pages.selectExpr(*kept, is_whole, f"inline_outer(transform({starts}, start -> {page}))")
 
 
-def pages_of_lines(lines: DataFrame) -> DataFrame:
-    """The pages of files that were read in splits: each `line` has its `split_start` and a `place` rising in it."""
-    pages = (
-        lines.where("line <> ''")
-        .withColumnRenamed("split_start", BLOCK)
-        .repartition("file_path", BLOCK)
-        .groupBy("file_path", BLOCK, "modified_at", F.expr(f"place DIV {_LINES_PER_PAGE} AS page_no"))
-        .agg(F.expr("sort_array(collect_list(struct(place, line))).line AS lines"))
-    )
-    files = Timeline(pages, ("file_path",), ("page_no",), is_split=F.lit(True))
-    placed = files.scan(header_line=earliest(F.expr("lines[0]")), lines_so_far=running_sum(F.size("lines")))
-    return placed.selectExpr(
-        "file_path",
-        "modified_at",
-        "header_line",
-        "if(lines_so_far = size(lines), slice(lines, 2, size(lines)), lines) AS lines",
-        "greatest(lines_so_far - size(lines) - 1, 0) AS records_before",
-        "false AS is_whole",
+def _with_piece_lines(pieces: DataFrame) -> DataFrame:
+    # Behind a line break, a byte order mark is ordinary text.
+    lines = split_lines(r"concat(if(start = 0, '', '\n'), coalesce(body, ''))")
+    return pieces.withColumn("lines", once(lines)).drop("body")
+
+
+def place_pieces(pieces: DataFrame) -> DataFrame:
+    """Give pieces of files, each a `body` of whole lines from byte `start`, their `header_line` and `lines_before`.
+
+    Only pieces with records are kept, or the first if a file has none. They lose their `body`.
+    """
+    in_order = Window.partitionBy("file_path").orderBy("start")
+    whole_file = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    places = {
+        "header_line": F.first("first_line", ignorenulls=True).over(whole_file),
+        "lines_before": F.sum("line_count").over(in_order) - F.col("line_count"),
+        "file_lines": F.sum("line_count").over(whole_file),
+    }
+    return (
+        _with_piece_lines(pieces)
+        .withColumns({"line_count": F.size("lines"), "first_line": F.get("lines", 0)})
+        .drop("lines")
+        .withColumns(places)
+        .where("if(file_lines > 1, lines_before + line_count > greatest(lines_before, 1), start = 0)")
+        .drop("line_count", "first_line", "file_lines")
     )
 
 
+def pages_of_pieces(placed: DataFrame) -> DataFrame:
+    """One page for each of the `place_pieces`, given their `body` again."""
+    page = {
+        "lines": F.expr("if(lines_before = 0, slice(lines, 2, size(lines)), lines)"),
+        "records_before": F.expr("greatest(lines_before - 1, 0)"),
+        "is_whole": F.lit(False),
+    }
+    return _with_piece_lines(placed).withColumns(page).drop("lines_before")
+
+
 def header_names() -> Column:
     """The names in a page's header, in order."""
     return parse_header("header_line")

@@ -1,7 +1,5 @@
 """Six-field JSON events: encoding them for a topic and decoding what a topic holds."""
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,8 +11,8 @@ from rotorwake.schemas import EVENT_FIELDS, MEASURES
 
 # Epoch seconds that can be an event time; the upper limit catches senders that count milliseconds.
 PLAUSIBLE_EPOCHS = (0.0, 4e9)
-# For topics written by this library, whose times come from real instants.
-ANY_EPOCH = (-math.inf, math.inf)
+# The years 1 to 9999 and a day's offset either way: all that this library can itself have published.
+ANY_EPOCH = (-62_135_683_200.0, 253_402_387_200.0)
 
 TIMELY_S = 60  # an event stored within this of its own time counts towards the live windows
 ARRIVAL_ORDER = ("record_time", "partition_id", "msg_offset")

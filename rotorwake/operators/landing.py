@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rotorwake.functions.readings import finite
-from rotorwake.functions.times import has_lasted
+from rotorwake.functions.times import has_lasted, milliseconds
 from rotorwake.operators.samples import ordered_samples
-from rotorwake.operators.timeline import Running, Timeline, previous_max, row_no, run_start
+from rotorwake.operators.skew import join_lookup
+from rotorwake.operators.timeline import Running, Timeline, row_no, run_start
 from rotorwake.schemas import LOG_COLUMNS
 
 
@@ -42,10 +43,24 @@ def sustained(timeline: Timeline, condition: str, seconds: str, hold_s: float, *
     return marked.withColumn("sustained", F.col(condition) & held)
 
 
-def until_sustained(timeline: Timeline, condition: str, seconds: str, hold_s: float, **running: Running) -> DataFrame:
-    """The rows of `sustained` up to and including each key's first sustained one; all if it has none."""
-    marked = timeline.with_rows(sustained(timeline, condition, seconds, hold_s, **running))
-    return marked.scan(ended=previous_max("sustained")).where("ended IS NOT TRUE").drop("ended")
+def _triggers(timeline: Timeline, condition: str, seconds: str, hold_s: float) -> DataFrame:
+    """For each key that has a `sustained` row, the order columns of the first as `trigger`."""
+    fired = sustained(timeline, condition, seconds, hold_s).where("sustained")
+    return fired.groupBy(*timeline.keys).agg(F.min(F.struct(*timeline.order)).alias("trigger"))
+
+
+def _up_to(rows: DataFrame, triggers: DataFrame, timeline: Timeline) -> DataFrame:
+    place, trigger = F.struct(*timeline.order), F.col("trigger")
+    kept = join_lookup(rows, triggers, timeline.keys, "left").where(trigger.isNull() | (place <= trigger))
+    return kept.withColumn("is_trigger", place.eqNullSafe(trigger)).drop("trigger")
+
+
+def until_sustained(timeline: Timeline, condition: str, seconds: str, hold_s: float) -> Timeline:
+    """Each key up to and including its first `sustained` row, which `is_trigger`; whole if it has none.
+
+    Triggers are found from the few columns that they need. All others are only filtered.
+    """
+    return timeline.with_rows(_up_to(timeline.rows, _triggers(timeline, condition, seconds, hold_s), timeline))
 
 
 def _sample_is_landed(rule: LandingRule) -> Column:
@@ -70,7 +85,7 @@ def landing_triggers(archive: DataFrame, rule: LandingRule = DEFAULT_RULE) -> Da
 
 def truncate_after_landing(archive: DataFrame, rule: LandingRule = DEFAULT_RULE) -> DataFrame:
     """Each flight up to and including its trigger; whole if it has none."""
-    # Packed into one struct, the log columns pass through each window as a single block of bytes.
-    samples = ordered_samples(archive, landed=_sample_is_landed(rule), logged=F.struct(*LOG_COLUMNS))
-    kept = until_sustained(samples, "landed", "elapsed_s", rule.hold_s)
-    return kept.select("flight_id", "logged.*", F.col("sustained").alias("is_trigger"))
+    samples = ordered_samples(archive, landed=_sample_is_landed(rule))
+    triggers = _triggers(samples, "landed", "elapsed_s", rule.hold_s)
+    kept = _up_to(archive.withColumn("ms", milliseconds("elapsed_s")), triggers, samples)
+    return kept.select("flight_id", *LOG_COLUMNS, "is_trigger").distinct()

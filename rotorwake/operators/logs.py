@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rotorwake.functions import file_names
-from rotorwake.functions.csv_text import split_lines
 from rotorwake.functions.evaluation import once
 from rotorwake.functions.readings import all_finite
 from rotorwake.functions.times import parse_instant
@@ -61,13 +60,26 @@ def harmonise(pages: DataFrame) -> DataFrame:
     return typed_records(pages).select(*HARMONISED_COLUMNS)
 
 
-def _repeated_lines(pages: DataFrame) -> DataFrame:
-    """The few lines that a file has more than once, each with the `first_no` at which it stands.
+def _repeats_apart(whole_files: DataFrame) -> DataFrame:
+    """Move the lines that repeat an earlier one to a second page, marked `is_repeat`. Nulls keep their places."""
+    placed = "sort_array(transform(lines, (line, i) -> struct(line, i)))"
+    repeats = "(entry, j) -> struct(entry.i, entry.line <=> get(sorted, j - 1).line AS repeats)"
+    page = "struct(zip_with(lines, flags, (line, flag) -> if(flag = is_repeat, line, NULL)) AS lines, is_repeat)"
+    both = f"transform(array(false, true), is_repeat -> {page})"
+    return (
+        whole_files.withColumn("sorted", once(F.expr(f"if(size(array_distinct(lines)) < size(lines), {placed}, NULL)")))
+        .withColumn("flags", once(F.expr(f"sort_array(transform(sorted, {repeats})).repeats")))
+        .selectExpr(
+            *whole_files.drop("lines").columns,
+            f"inline(if(flags IS NULL, array(struct(lines, false AS is_repeat)), {both}))",
+        )
+    )
 
-    Most files are a single page without a repeat, and nothing of those is shuffled.
-    """
+
+def _repeated_lines(split_files: DataFrame) -> DataFrame:
+    """The few lines that a file has more than once, each with the `first_no` at which it stands."""
     return (
-        to_lines(pages.where("NOT is_whole OR size(array_distinct(lines)) < size(lines)"))
+        to_lines(split_files)
         .groupBy("file_path", "line")
         .agg(F.min("record_no").alias("first_no"), F.count("*").alias("copies"))
         .where("copies > 1")
@@ -75,19 +87,29 @@ def _repeated_lines(pages: DataFrame) -> DataFrame:
     )
 
 
+def _checked_records(pages: DataFrame, *kept: str) -> DataFrame:
+    wrong_width = once(F.size("cells") != F.size("header")).alias("wrong_width")
+    return typed_records(pages).select(*HARMONISED_COLUMNS, *kept, "line", "header_line", wrong_width)
+
+
 def validate(pages: DataFrame) -> DataFrame:
-    """The harmonised records with `reason`, their first fault, and the `raw_line` of faulty ones."""
+    """The harmonised records with `reason`, their first fault, and the `raw_line` of faulty ones.
+
+    An ordinary file is checked within its page. Only files of several pages are joined with their repeats.
+    """
     reason = (
         F.when(F.expr("line = header_line"), "repeated_header")
         .when(F.col("wrong_width"), "cell_count")
         .when(parse_instant("ts_iso").isNull(), "bad_time")
         .when(F.isnull("elapsed_s"), "bad_elapsed")
         .when(~all_finite(SUMMARY_INPUTS), "missing_measure")
-        .when(F.expr("record_no > first_no"), "repeated_record")
+        .when(F.col("is_repeat"), "repeated_record")
     )
-    wrong_width = once(F.size("cells") != F.size("header")).alias("wrong_width")
-    records = typed_records(pages).select(*HARMONISED_COLUMNS, "line", "header_line", wrong_width)
-    judged = join_lookup(records, _repeated_lines(pages), ["file_path", "line"], "left").withColumn("reason", reason)
+    ordinary = _checked_records(_repeats_apart(pages.where("is_whole")), "is_repeat")
+    split = pages.where("NOT is_whole")
+    joined = join_lookup(_checked_records(split), _repeated_lines(split), ["file_path", "line"], "left")
+    records = ordinary.unionByName(joined.withColumn("is_repeat", F.expr("record_no > first_no")).drop("first_no"))
+    judged = records.withColumn("reason", reason)
     return judged.selectExpr(*HARMONISED_COLUMNS, "reason", "if(reason IS NULL, NULL, line) AS raw_line")
 
 
@@ -104,17 +126,22 @@ def newest_samples(pages: DataFrame) -> DataFrame:
     )
 
 
-def newest_copies(files: DataFrame) -> DataFrame:
+def newest_copies(files: DataFrame, with_folders: int = 0) -> DataFrame:
     """Per `file_name`, the readable file that was saved last, and how many readable `copies` exist.
 
-    An unreadable file replaces no other. It stays as a row of its own, with a null `body`.
+    A file with a null `size_bytes` is unreadable: it replaces no other, and stays as a row of its
+    own. Only paths and times are shuffled, and only names with several copies are looked up.
     """
-    newest = F.max_by(F.struct("file_path", "modified_at", "body"), F.struct("modified_at", "file_path"))
-    return (
-        files.groupBy(file_names.file_name().alias("file_name"), F.when(F.isnull("body"), F.col("file_path")))
-        .agg(newest.alias("newest"), F.count("body").alias("copies"))
-        .select("file_name", "newest.*", "copies")
+    named = files.withColumn("file_name", file_names.file_name(with_folders))
+    version = F.struct("modified_at", "file_path")
+    contested = (
+        named.where("size_bytes IS NOT NULL")
+        .groupBy("file_name")
+        .agg(F.max(version).alias("newest"), F.count("*").alias("copies"))
+        .where("copies > 1")
     )
+    stays = F.isnull("size_bytes") | F.isnull("newest") | (version == F.col("newest"))
+    return join_lookup(named, contested, ["file_name"], "left").where(stays).drop("newest").fillna({"copies": 1})
 
 
 def header_variants(pages: DataFrame) -> DataFrame:
@@ -144,17 +171,20 @@ def header_variants(pages: DataFrame) -> DataFrame:
     )
 
 
-def file_inventory(files: DataFrame) -> DataFrame:
+def file_inventory(pages: DataFrame) -> DataFrame:
     """Every file with its kind, flight, size, record count, condition and number of namesakes."""
     is_log, is_csv = file_names.is_log(), file_names.is_csv()
+    files = pages.groupBy("file_path").agg(
+        F.expr("max(size_bytes) AS size_bytes"), F.expr("sum(size(lines)) + least(count(header_line), 1) AS line_count")
+    )
     # One name, such as that of a marker file, may occur in every folder, so its rows are salted.
     measured = materialise(
         files.select(
             "file_path",
             file_names.file_name().alias("file_name"),
             F.pmod(F.xxhash64("file_path"), F.lit(_NAME_SALTS)).alias("salt"),
-            F.octet_length("body").cast("long").alias("size_bytes"),
-            F.array_size(split_lines("body")).cast("long").alias("line_count"),
+            "size_bytes",
+            F.expr("if(size_bytes IS NULL, NULL, line_count) AS line_count"),
         )
     )
     copies = (

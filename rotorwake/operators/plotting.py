@@ -2,6 +2,7 @@
 
 Spark reduces a series of any length to at most four points per column of pixels, which draw the same
 line as all of them would. Only those few points meet in the task that writes the chart's text.
+A window without a value leaves a gap in the line, and a lone point shows as its marker.
 """
 
 from xml.sax.saxutils import escape
@@ -11,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rotorwake.operators.series import with_segment_no
 from rotorwake.operators.skew import join_lookup
 from rotorwake.storage import materialise
 
@@ -27,7 +29,9 @@ _FRAME = f"""<svg xmlns="http://www.w3.org/2000/svg" viewBox="-90 -45 {PLOT_WIDT
 <text x="{PLOT_WIDTH / 2}" y="{PLOT_HEIGHT + 44}">{TIME_AXIS_LABEL}</text>
 <text transform="rotate(-90)" x="{-PLOT_HEIGHT / 2}" y="-72">{{axis_label}}</text>
 {{grid}}
-<polyline points="{{points}}" fill="none" stroke="#2a6fbb" stroke-width="1.5" style="marker: url(#dot)"/>
+<g fill="none" stroke="#2a6fbb" stroke-width="1.5" style="marker: url(#dot)">
+{{lines}}
+</g>
 </svg>
 """
 
@@ -46,12 +50,12 @@ def _grid_lines(chart: dict, share: float) -> str:
 
 
 def _svg(chart: dict) -> bytes:
-    steps = range(_GRID_STEPS + 1) if chart["points"] else ()
+    steps = range(_GRID_STEPS + 1) if chart["lines"] else ()
     return _FRAME.format(
         title=escape(chart["chart_title"]),
         axis_label=escape(chart["axis_label"]),
         grid="\n".join(_grid_lines(chart, step / _GRID_STEPS) for step in steps),
-        points=chart["points"] or "",
+        lines="\n".join(f'<polyline points="{points}"/>' for points in chart["lines"] or ()),
     ).encode()
 
 
@@ -65,19 +69,30 @@ def _share(value: str, low: str, high: str) -> Column:
 
 
 def _lines(series: DataFrame, extents: DataFrame) -> DataFrame:
-    """Per chart, the `points` of its line as SVG text: the first, top, bottom and last of each pixel column."""
+    """Per chart, its `lines` as SVG points: of each segment, the first, top, bottom and last per pixel column.
+
+    At most one segment crosses from a column to the next. Of those that stay within one and start at
+    the same height, the longest hides the others. So a chart's size is bounded by its pixels.
+    """
     x = _share("unix_micros(start_time)", "unix_micros(first_time)", "unix_micros(last_time)") * PLOT_WIDTH
     y = (1 - _share("metric_value", "min_value", "max_value")) * PLOT_HEIGHT
     heights = "array(min_by(y, start_time), min(y), max(y), max_by(y, start_time))"
-    return (
-        join_lookup(series.where("metric_value IS NOT NULL"), extents.drop("axis_label", "chart_title"), _CHART)
+    points = with_segment_no(series.drop("axis_label", "chart_title")).where("metric_value IS NOT NULL")
+    segments = (
+        join_lookup(points, extents.drop("axis_label", "chart_title"), _CHART)
         .withColumns({"x": F.rint(x).cast("int"), "y": F.rint(y).try_cast("int")})
-        .groupBy(*_CHART, "x")
+        .groupBy(*_CHART, "segment_no", "x")
         .agg(F.expr(f"if(min(y) = max(y), array(min(y)), {heights}) AS heights"))
         .withColumn("column", F.expr("array_join(transform(heights, y -> concat(x, ',', y)), ' ')"))
-        .groupBy(*_CHART)
-        .agg(F.expr("array_join(sort_array(collect_list(struct(x, column))).column, ' ') AS points"))
+        .groupBy(*_CHART, "segment_no")
+        .agg(
+            F.expr("struct(min(x) AS first_x, max(x) AS last_x, min(array_min(heights)) AS top) AS place"),
+            F.expr("max(array_max(heights)) AS bottom"),
+            F.expr("array_join(sort_array(collect_list(struct(x, column))).column, ' ') AS points"),
+        )
     )
+    visible = segments.groupBy(*_CHART, "place").agg(F.expr("max(struct(bottom, points)).points AS points"))
+    return visible.groupBy(*_CHART).agg(F.expr("sort_array(collect_list(struct(place, points))).points AS lines"))
 
 
 def line_charts(series: DataFrame) -> DataFrame:
@@ -91,8 +106,8 @@ def line_charts(series: DataFrame) -> DataFrame:
         F.expr("max(metric_value) AS max_value"),
     )
     chart = F.expr(
-        """struct(chart_title, axis_label, points, min_value, max_value,
+        """struct(chart_title, axis_label, lines, min_value, max_value,
             unix_micros(first_time) AS first_us, unix_micros(last_time) AS last_us)"""
     )
     drawn = extents.join(_lines(series, extents).hint("merge"), _CHART, "left")
-    return drawn.withColumn("svg", F.arrow_udf(_svgs, "binary")(chart)).drop("axis_label", "chart_title", "points")
+    return drawn.withColumn("svg", F.arrow_udf(_svgs, "binary")(chart)).drop("axis_label", "chart_title", "lines")

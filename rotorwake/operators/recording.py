@@ -1,6 +1,6 @@
 """Raw sensor polls as flight log rows and as live events, with the rules that end a run."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rotorwake.functions.file_names import flight_id_at
@@ -8,6 +8,7 @@ from rotorwake.functions.readings import finite, first_available, planar_speed,
 from rotorwake.functions.times import epoch_seconds, has_lasted, iso_text
 from rotorwake.operators.events import event_payload
 from rotorwake.operators.landing import DEFAULT_RULE, LandingRule, until_sustained
+from rotorwake.operators.skew import join_lookup
 from rotorwake.operators.timeline import Running, Timeline, earliest, row_no
 from rotorwake.schemas import LOG_COLUMNS, MEASURES, TEXT_COLUMNS
 
@@ -66,21 +67,32 @@ def poll_is_landed(rule: LandingRule) -> Column:
     return rule.is_landed(finite("height"), _speed())
 
 
+def clocks() -> Column:
+    """A poll's clocks. Those of a run's `first` poll name the flight and start its elapsed time."""
+    return F.struct("monotonic_s", "polled_at", "utc_offset_min")
+
+
 def _run_progress() -> dict[str, Running]:
-    return {"first": earliest(F.struct("monotonic_s", "polled_at", "utc_offset_min")), "row_no": row_no()}
+    return {"first": earliest(clocks()), "row_no": row_no()}
 
 
-def _run_has_lasted(duration_s: float) -> Column:
+def run_has_lasted(duration_s: float) -> Column:
+    """Whether a poll comes `duration_s` or more after its run's `first`."""
     return has_lasted(F.col("first.monotonic_s"), F.col("monotonic_s"), duration_s)
 
 
+def run_flight_id() -> Column:
+    """The flight id of a run, from the local time of its `first` poll."""
+    return flight_id_at("first.polled_at", "first.utc_offset_min")
+
+
 def number_polls(polls: DataFrame) -> DataFrame:
     """Add each poll's `row_no` within its run, and the clocks of the run's `first` poll."""
     return ordered_polls(polls).scan(**_run_progress())
 
 
-def log_rows(numbered: DataFrame) -> DataFrame:
-    """Numbered polls as the 22 log columns, after `poll_id`, `run_id`, `row_no` and `flight_id`."""
+def log_rows(numbered: DataFrame, *kept: str) -> DataFrame:
+    """Numbered polls as `poll_id`, `run_id`, `row_no`, `flight_id`, the 22 log columns and the `kept` ones."""
     computed = {
         "elapsed_s": F.col("monotonic_s") - F.col("first.monotonic_s"),
         "flow_vx_cms": _flow("x"),
@@ -95,32 +107,41 @@ def log_rows(numbered: DataFrame) -> DataFrame:
         "poll_id",
         "run_id",
         "row_no",
-        flight_id_at("first.polled_at", "first.utc_offset_min").alias("flight_id"),
+        run_flight_id().alias("flight_id"),
         *(values[name].alias(name) for name in LOG_COLUMNS),
+        *kept,
     )
 
 
 def polls_until_stop(
     polls: DataFrame, time_limit_s: float | None = TIME_LIMIT_S, rule: LandingRule | None = DEFAULT_RULE
 ) -> DataFrame:
-    """The numbered polls of each run until it has landed. Those that are `overdue` are not to be written.
+    """The numbered polls that each run logs before a rule stops it. Pass None to switch either rule off.
 
-    The time limit stops before the poll that reaches it; landing stops after the poll that completes
-    it, which is marked `sustained`. Pass None to switch either rule off.
+    The time limit stops before the poll that reaches it; a run that has such a poll `overruns`.
+    Landing stops after the poll that completes it, which `is_trigger`. Polls beyond the limit are
+    dropped before anything is sorted.
     """
-    landed, hold_s = (poll_is_landed(rule), rule.hold_s) if rule else (F.lit(False), 0.0)
-    runs = ordered_polls(polls.withColumn("landed", landed))
-    overdue = F.lit(False) if time_limit_s is None else _run_has_lasted(time_limit_s)
-    return until_sustained(runs, "landed", "monotonic_s", hold_s, **_run_progress()).withColumn("overdue", overdue)
+    if time_limit_s is None:
+        polls = polls.withColumn("overruns", F.lit(False))
+    else:
+        overruns = has_lasted(F.min("monotonic_s"), F.max("monotonic_s"), time_limit_s)
+        spans = polls.groupBy("run_id").agg(F.min("monotonic_s").alias("start_s"), overruns.alias("overruns"))
+        overdue = has_lasted(F.col("start_s"), F.col("monotonic_s"), time_limit_s)
+        polls = join_lookup(polls, spans, ["run_id"]).where(~overdue)
+    if rule is None:
+        return number_polls(polls.withColumn("is_trigger", F.lit(False)))
+    runs = ordered_polls(polls.withColumn("landed", poll_is_landed(rule)))
+    return until_sustained(runs, "landed", "monotonic_s", rule.hold_s).scan(**_run_progress())
 
 
 def stop_report(until_stop: DataFrame) -> DataFrame:
     """Per run of `polls_until_stop`: why recording stops, after how many rows, and the last poll written."""
-    reason = F.when(F.bool_or("overdue"), "time_limit").when(F.bool_or("sustained"), "landed").otherwise("end_of_input")
+    reason = F.when(F.bool_or("is_trigger"), "landed").when(F.bool_or("overruns"), "time_limit")
     return until_stop.groupBy("run_id").agg(
-        reason.alias("stop_reason"),
-        F.expr("count_if(NOT overdue) AS rows_written"),
-        F.expr("max_by(poll_id, row_no) FILTER (WHERE NOT overdue) AS last_poll_id"),
+        reason.otherwise("end_of_input").alias("stop_reason"),
+        F.count("*").alias("rows_written"),
+        F.max_by("poll_id", "row_no").alias("last_poll_id"),
     )
 
 
@@ -131,7 +152,7 @@ def messages_until_done(numbered: DataFrame, duration_s: float | None, min_messa
     `duration_s` None every run is sent whole.
     """
     if duration_s is not None:
-        numbered = numbered.where(~_run_has_lasted(duration_s) | (F.col("row_no") <= min_messages))
+        numbered = numbered.where(~run_has_lasted(duration_s) | (F.col("row_no") <= min_messages))
     events = numbered.select(
         "poll_id",
         "run_id",
@@ -145,5 +166,13 @@ def messages_until_done(numbered: DataFrame, duration_s: float | None, min_messa
 def live_messages(
     polls: DataFrame, duration_s: float | None = LIVE_DURATION_S, min_messages: int = LIVE_MIN_MESSAGES
 ) -> DataFrame:
-    """The `messages_until_done` of whole runs."""
+    """The `messages_until_done` of whole runs. Only the polls that are sent are shuffled and sorted."""
+    if duration_s is not None:
+        place = F.struct(*POLL_ORDER)
+        # Spark applies this limit before the shuffle as well, so each task sends just a few polls per run.
+        ranked = polls.withColumn("row_no", F.row_number().over(Window.partitionBy("run_id").orderBy(*POLL_ORDER)))
+        openings = ranked.where(F.col("row_no") <= max(min_messages, 1)).groupBy("run_id")
+        openings = openings.agg(F.min("monotonic_s").alias("start_s"), F.max(place).alias("last_due"))
+        is_due = ~has_lasted(F.col("start_s"), F.col("monotonic_s"), duration_s) | (place <= F.col("last_due"))
+        polls = join_lookup(polls, openings, ["run_id"]).where(is_due)
     return messages_until_done(number_polls(polls), duration_s, min_messages)

@@ -10,7 +10,7 @@ from rotorwake.functions.evaluation import once
 from rotorwake.functions.times import MICROS_PER_SECOND, SECONDS_PER_DAY, parse_instant, period_no
 from rotorwake.operators.csv_records import by_own_name, header_names, is_first_page, to_records
 from rotorwake.operators.skew import join_lookup
-from rotorwake.operators.timeline import Timeline, run_no
+from rotorwake.operators.timeline import Timeline, run_no, step_sum
 from rotorwake.schemas import AVERAGES, WINDOW_S, MetricLabel
 from rotorwake.storage import materialise
 
@@ -102,6 +102,34 @@ def metric_series(pages: DataFrame, labels: Sequence[MetricLabel], check: DataFr
     )
 
 
+def with_segment_no(series: DataFrame) -> DataFrame:
+    """A `metric_series` with the number, from 1, of the unbroken line that each point belongs to.
+
+    A window without a value breaks the line, and has the number of the one after it. A hole in time does not.
+    The series is read more than once.
+    """
+    named = series.withColumn("line", F.expr("concat(length(folder), ':', folder, metric)"))
+    lines = Timeline.of(named, "line", ("start_time",), period_no("start_time", SECONDS_PER_DAY))
+    opened = step_sum(F.expr("int(point.drawn AND before.drawn IS NOT TRUE)"))
+    counted = lines.scan(point=F.struct(F.isnotnull("metric_value").alias("drawn")), opened=opened)
+    return counted.selectExpr(*series.columns, "opened + int(metric_value IS NULL) AS segment_no")
+
+
+def line_segments(series: DataFrame) -> DataFrame:
+    """Each unbroken line of a `metric_series`: its span, its points, and the breaks since the line before."""
+    return (
+        with_segment_no(materialise(series.select("folder", "metric", "start_time", "metric_value")))
+        .groupBy("folder", "metric", "segment_no")
+        .agg(
+            F.expr("min(start_time) FILTER (WHERE metric_value IS NOT NULL) AS first_time"),
+            F.expr("max(start_time) AS last_time"),
+            F.expr("count(metric_value) AS points"),
+            F.expr("count_if(metric_value IS NULL) AS breaks_before"),
+        )
+        .where("points > 0")
+    )
+
+
 def downsample(pages: DataFrame, labels: Sequence[MetricLabel], period_s: int = 3_600) -> DataFrame:
     """Thin each series to the first, last, lowest and highest point of every period.
 

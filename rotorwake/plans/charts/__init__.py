@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rotorwake.jobs.charts import chart_series, check_folders, compact_windows, draw_charts
+from rotorwake.jobs.charts import chart_segments, chart_series, check_folders, compact_windows, draw_charts
 from rotorwake.operators import series
 from rotorwake.plans.data_folder import LABELS, WINDOW_FILES, labels, table_path, window_pages
 from rotorwake.storage import scratch_folder
@@ -13,6 +13,11 @@ def window_metric_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return chart_series(spark, [table_path(data_dir, WINDOW_FILES)], table_path(data_dir, LABELS))
 
 
+def chart_line_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unbroken lines of each chart; a window without an average shows as a gap between two."""
+    return chart_segments(spark, [table_path(data_dir, WINDOW_FILES)], table_path(data_dir, LABELS))
+
+
 def draw_metric_charts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SVG line chart that is drawn for each folder and metric, with the times and values it spans."""
     folders, labels_path = [table_path(data_dir, WINDOW_FILES)], table_path(data_dir, LABELS)

@@ -11,10 +11,11 @@ from rotorwake.sources.topics import open_topic
 ARCHIVE = "flight_samples"
 LOG_FILES = "log_files"
 POLLS = "sensor_polls"
+STOPS = "run_stops"
 MESSAGES = "topic_messages"
 WINDOW_FILES = "window_files"
 LABELS = "metric_labels"
-TABLES = (ARCHIVE, LOG_FILES, POLLS, MESSAGES, WINDOW_FILES, LABELS)
+TABLES = (ARCHIVE, LOG_FILES, POLLS, STOPS, MESSAGES, WINDOW_FILES, LABELS)
 
 
 def table_path(data_dir: str, table: str) -> str:

@@ -7,13 +7,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rotorwake.functions.file_names import is_csv
-from rotorwake.plans.data_folder import LOG_FILES, MESSAGES, POLLS, archive, messages, table_path
-from rotorwake.schemas import FILE_SCHEMA, MESSAGE_SCHEMA, SUMMARY_INPUTS
-from rotorwake.sources.files import read_files
+from rotorwake.plans.data_folder import LOG_FILES, MESSAGES, POLLS, STOPS, archive, messages, table_path
+from rotorwake.schemas import FILE_SCHEMA, MESSAGE_SCHEMA, STOP_SCHEMA, SUMMARY_INPUTS
+from rotorwake.sources.files import open_files
 from rotorwake.sources.tables import read_polls, read_table
 from rotorwake.sources.topics import open_topic
 from rotorwake.storage import scratch_folder
-from rotorwake.streaming import alerts, drones, logs, progress, publishing, replay, windows
+from rotorwake.streaming import alerts, drones, logs, progress, publishing, recording, replay, windows
 from rotorwake.streaming.feed import INSTALMENTS, Feed, instalments_by, play
 from rotorwake.streaming.running import Queries
 
@@ -89,6 +89,17 @@ def stream_publish_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return published.selectExpr("partition_id AS run_id", "string(msg_value) AS payload")
 
 
+def stream_record_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run's CSV log after it has grown poll by poll, and its object in the store if the run was stopped."""
+    polls = read_polls(spark, table_path(data_dir, POLLS))
+    stops = read_table(spark, table_path(data_dir, STOPS), STOP_SCHEMA)
+    folder = scratch_folder(spark, "stream")
+    paths = (f"{folder}/logs", f"{folder}/store", f"{folder}/checkpoint")
+    by_clock = instalments_by(polls, F.col("monotonic_s"))
+    play([polls, stops], by_clock, folder, lambda *inboxes: recording.start_recording(spark, *inboxes, *paths))
+    return recording.read_recorded_runs(spark, paths[-1])
+
+
 def stream_running_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The height, speed and yaw summary after the last batch of log rows."""
     rows = archive(spark, data_dir).select("flight_id", "elapsed_s", *SUMMARY_INPUTS)
@@ -98,7 +109,7 @@ def stream_running_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per flight, what is loaded once every log has arrived and newer copies have replaced older ones."""
-    files = read_files(spark, table_path(data_dir, LOG_FILES))
+    files = open_files(spark, table_path(data_dir, LOG_FILES))
     return logs.read_ingested_flights(spark, _run(logs.start_log_ingest, files, _in_any_order("file_path")))
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rotorwake.jobs.topic import aggregate_topic, backfill_windows, decode_topic, quarantine_topic
+from rotorwake.jobs.topic import aggregate_topic, backfill_windows, capture_topic, decode_topic, quarantine_topic
 from rotorwake.operators import topic_audits, windows
 from rotorwake.operators.events import decode_events, drone_events
 from rotorwake.plans.data_folder import MESSAGES, archive, messages, table_path
@@ -19,6 +19,11 @@ def decode_topic_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_topic(spark, table_path(data_dir, MESSAGES), scratch_folder(spark, "events"))
 
 
+def save_topic_as_captures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of the CSV captures in which each sender's events of a day are saved for replay."""
+    return capture_topic(spark, table_path(data_dir, MESSAGES), scratch_folder(spark, "captures"))
+
+
 def topic_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that are no events, each with the reason."""
     return quarantine_topic(spark, table_path(data_dir, MESSAGES), scratch_folder(spark, "rejects")).drop("msg_value")

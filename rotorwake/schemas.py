@@ -78,6 +78,7 @@ POLL_SCHEMA = """
     accel_x DOUBLE, accel_y DOUBLE, accel_z DOUBLE, front_color STRING, back_color STRING,
     temperature DOUBLE
 """
+STOP_SCHEMA = "stop_id BIGINT, run_id BIGINT, stopped_at TIMESTAMP, utc_offset_min INT, monotonic_s DOUBLE"
 
 
 class MetricLabel(NamedTuple):

@@ -4,7 +4,8 @@ Batch N is always written to the folder `batch=N`, and is computed from batches
 it again after a failure therefore gives the same table, which makes streaming jobs exactly-once.
 """
 
-from collections.abc import Sequence
+import json
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -13,11 +14,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rotorwake.sources.tables import literal_table
-from rotorwake.storage import is_complete, numbered_folders
+from rotorwake.storage import exists, is_complete, list_names, numbered_folders, read_note, write_note
 
 BATCH = "batch"
 SNAPSHOT = "snapshot"
 
+_PART = "_part"
+_PART_INDEX = "_parts.json"
+
 
 def _read_folders(spark: SparkSession, folders: Sequence[str], schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(*folders) if folders else literal_table(spark, [], schema)
@@ -35,10 +39,13 @@ class AppendTable:
         """Store the rows of one batch, in place of whatever an earlier attempt at it has left."""
         rows.select(*StructType.fromDDL(self.schema).names).write.mode("overwrite").parquet(self._folder(batch_id))
 
+    def has(self, batch_id: int) -> bool:
+        """Whether that batch is completely written."""
+        return is_complete(self.spark, self._folder(batch_id))
+
     def batch_ids(self) -> list[int]:
         """The batches that are completely written, in order."""
-        numbers = numbered_folders(self.spark, self.path, BATCH)
-        return [batch_id for batch_id in numbers if is_complete(self.spark, self._folder(batch_id))]
+        return list(filter(self.has, numbered_folders(self.spark, self.path, BATCH)))
 
     def read(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
         """The rows of these batches; by default of all."""
@@ -54,8 +61,12 @@ class KeyedTable:
     """A table with one row per key, which each batch updates, adds to and removes from.
 
     An upsert writes only the changed rows; reading takes each key's row from the newest batch. Every
-    `compact_every` batches the whole table is also written as `snapshot=N`, so a read never opens
-    more folders than that. Folders older than the newest snapshot may be expired by the store.
+    `compact_every` batches the changes are merged into `snapshot=N`, so a read never has more batches
+    than that to sort out. Batches up to the newest snapshot may be expired by the store.
+
+    A table that grows for ever names a `part`: an SQL expression of its keys with few values, such as
+    the day. A snapshot then rewrites only the parts that changed, and its `_parts.json` tells in which
+    snapshot each part lies.
     """
 
     spark: SparkSession
@@ -63,10 +74,11 @@ class KeyedTable:
     schema: str
     keys: tuple[str, ...]
     compact_every: int = 50
+    part: str | None = None
 
     def start_with(self, rows: DataFrame) -> None:
         """Fill a new table with rows whose keys are all different. They count as batch 0."""
-        self._write(self._stored_form(rows), SNAPSHOT, 0)
+        self._write_snapshot(rows, 0, {})
 
     def upsert(self, rows: DataFrame, batch_id: int, removed: DataFrame | None = None) -> None:
         """Store `rows` in place of those with their keys. Other keys in `removed` leave the table."""
@@ -76,7 +88,7 @@ class KeyedTable:
             changes = changes.unionByName(markers, allowMissingColumns=True)
         self._write(changes.sortWithinPartitions(*self.keys), BATCH, batch_id)
         if batch_id and batch_id % self.compact_every == 0:
-            self._write(self._stored_form(self.read(before=batch_id + 1)).orderBy(*self.keys), SNAPSHOT, batch_id)
+            self._compact(batch_id)
 
     def next_batch_id(self) -> int:
         """The number after that of the last batch that was completely written."""
@@ -88,15 +100,7 @@ class KeyedTable:
 
         Files are sorted by the keys, so a filter on the first key skips most of what is stored.
         """
-        newer = []
-        for batch_id in reversed(range(self.next_batch_id() if before is None else before)):
-            if self._has(SNAPSHOT, batch_id):
-                changed_keys = self._stored(BATCH, newer).select(*self.keys)
-                unchanged = self._stored(SNAPSHOT, [batch_id]).join(changed_keys, list(self.keys), "left_anti")
-                return unchanged.select(*self._columns).unionByName(self.changes(*newer))
-            if self._has(BATCH, batch_id):
-                newer.append(batch_id)
-        return self.changes(*newer)
+        return self._merged(*self._layers(self.next_batch_id() if before is None else before))
 
     def look_up(self, rows: DataFrame, before: int | None = None) -> DataFrame:
         """As `read`, but only the keys that occur in `rows`."""
@@ -104,7 +108,7 @@ class KeyedTable:
 
     def changes(self, *batch_ids: int) -> DataFrame:
         """The rows that these batches stored, for each key that of the newest."""
-        stored = self._stored(BATCH, batch_ids)
+        stored = self._batches(batch_ids)
         if len(batch_ids) > 1:
             newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_batch_id"), "_removed")
             stored = stored.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
@@ -117,16 +121,59 @@ class KeyedTable:
     def _folder(self, kind: str, batch_id: int) -> str:
         return f"{self.path}/{kind}={batch_id}"
 
+    def _index_path(self, batch_id: int) -> str:
+        return f"{self._folder(SNAPSHOT, batch_id)}/{_PART_INDEX}"
+
     def _has(self, kind: str, batch_id: int) -> bool:
+        if kind == SNAPSHOT and self.part:
+            return exists(self.spark, self._index_path(batch_id))
         return is_complete(self.spark, self._folder(kind, batch_id))
 
+    def _layers(self, before: int) -> tuple[dict[str, int], list[int]]:
+        """For each part's folder the snapshot that holds it, and the batches since the newest snapshot."""
+        newer = []
+        for batch_id in reversed(range(before)):
+            if self._has(SNAPSHOT, batch_id):
+                parts = json.loads(read_note(self.spark, self._index_path(batch_id))) if self.part else {"": batch_id}
+                return parts, newer
+            if self._has(BATCH, batch_id):
+                newer.append(batch_id)
+        return {}, newer
+
+    def _merged(self, parts: Mapping[str, int], newer: Sequence[int]) -> DataFrame:
+        if not parts:
+            return self.changes(*newer)
+        compacted = self._stored([f"{self._folder(SNAPSHOT, no)}/{name}".rstrip("/") for name, no in parts.items()])
+        unchanged = compacted.join(self._batches(newer).select(*self.keys), list(self.keys), "left_anti")
+        return unchanged.select(*self._columns).unionByName(self.changes(*newer))
+
+    def _compact(self, batch_id: int) -> None:
+        parts, newer = self._layers(batch_id)
+        newer, untouched = [batch_id, *newer], {}
+        if self.part:
+            touched = self._batches(newer).selectExpr(f"concat('{_PART}=', {self.part})").distinct().collect()
+            untouched = {name: parts.pop(name) for name in parts.keys() - {name for (name,) in touched}}
+        self._write_snapshot(self._merged(parts, newer).orderBy(*self.keys), batch_id, untouched)
+
+    def _write_snapshot(self, rows: DataFrame, batch_id: int, untouched: Mapping[str, int]) -> None:
+        if not self.part:
+            self._write(self._stored_form(rows), SNAPSHOT, batch_id)
+            return
+        parted = self._stored_form(rows).withColumn(_PART, F.expr(self.part)).sortWithinPartitions(_PART, *self.keys)
+        self._write(parted, SNAPSHOT, batch_id, _PART)
+        names = list_names(self.spark, self._folder(SNAPSHOT, batch_id))
+        written = {name: batch_id for name in names if name.startswith(f"{_PART}=")}
+        write_note(self.spark, self._index_path(batch_id), json.dumps({**untouched, **written}, sort_keys=True))
+
     def _stored_form(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*self._columns, "false AS _removed")
 
-    def _stored(self, kind: str, batch_ids: Sequence[int]) -> DataFrame:
-        folders = [self._folder(kind, batch_id) for batch_id in batch_ids]
+    def _stored(self, folders: Sequence[str]) -> DataFrame:
         return _read_folders(self.spark, folders, f"{self.schema}, _removed BOOLEAN, _batch_id BIGINT")
 
-    def _write(self, changes: DataFrame, kind: str, batch_id: int) -> None:
-        stamped = changes.withColumn("_batch_id", F.lit(batch_id).cast("long"))
-        stamped.write.mode("overwrite").parquet(self._folder(kind, batch_id))
+    def _batches(self, batch_ids: Sequence[int]) -> DataFrame:
+        return self._stored([self._folder(BATCH, batch_id) for batch_id in batch_ids])
+
+    def _write(self, changes: DataFrame, kind: str, batch_id: int, *partition_by: str) -> None:
+        writer = changes.withColumn("_batch_id", F.lit(batch_id).cast("long")).write.partitionBy(*partition_by)
+        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self._folder(kind, batch_id))

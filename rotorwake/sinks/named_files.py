@@ -1,95 +1,188 @@
-"""Files whose names matter, which Spark's own writers cannot choose: flight logs and store objects.
+"""Files whose names matter, which Spark's own writers cannot choose: flight logs, captures and store objects.
 
 Tasks write them side by side. A task that is repeated writes the same files again.
 """
 
 import hashlib
 import logging
-from collections.abc import Iterator
-from functools import partial
+import posixpath
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import cache, partial
+from itertools import chain
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rotorwake.arrow_groups import whole_groups
 from rotorwake.functions.csv_text import csv_line
-from rotorwake.functions.file_names import CSV_SUFFIX
+from rotorwake.functions.file_names import CSV_SUFFIX, LOG_PREFIX
+from rotorwake.operators.skew import task_rows
 from rotorwake.schemas import LOG_COLUMNS
-from rotorwake.storage import full_uri, materialise_and_measure
-from rotorwake.task_files import TaskFolder
+from rotorwake.session import shuffle_partitions
+from rotorwake.storage import full_uri, materialise, materialise_and_measure, temporary_folder
+from rotorwake.task_files import FolderOpener, TaskFolder, folder_opener
 
 log = logging.getLogger(__name__)
 
-ROWS_PER_LOG_FILE = 250_000  # about 35 hours of logging
-
-
-def _write_logs(uri: str, header: bytes, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    folder, written = TaskFolder(uri), 0
-    for batch, edges in whole_groups(batches, ["name"]):
-        bodies = pc.binary_join(pa.ListArray.from_arrays(edges, batch["line"]), pa.scalar(b"", batch["line"].type))
-        for name, body in zip(batch["name"].take(edges[:-1]), bodies):
-            folder.write(name.as_py(), header + body.as_py())
-        written += len(bodies)
-    yield pa.record_batch({"files": [written]})
-
-
-def write_flight_logs(rows: DataFrame, folder: str, rows_per_file: int = ROWS_PER_LOG_FILE, crlf: bool = True) -> int:
-    """Write each run as `run_<run_id>/<flight_id>.csv`, ordered by `row_no`; returns the number of files.
-
-    A log has exactly the 22 log columns: others are left out, and absent ones are empty. So that no
-    task writes more than `rows_per_file` rows of a run, a longer one goes on in
-    `<flight_id>_continued_<n>.csv`. Under the first file's name that would pass for a newer copy.
+_PUT_ATTEMPTS = 3
+_WRITTEN_SCHEMA = "name STRING, kept_bytes BIGINT, block BIGINT, size_bytes BIGINT"
+
+
+@dataclass(frozen=True)
+class _CsvWriter:
+    """The two kinds of task that write CSV files: those that render blocks, and those that join a file's blocks."""
+
+    opener: FolderOpener
+    uri: str
+    parts_uri: str
+    header: bytes
+    block_rows: int
+    supersedes_logs: bool
+
+    def _finish(self, folder: TaskFolder, file: dict, chunks: Iterable[bytes]) -> int:
+        if file["kept_bytes"]:
+            return folder.extend(file["name"], file["kept_bytes"], chunks)
+        size = folder.write(file["name"], chain([self.header], chunks))
+        if self.supersedes_logs:
+            for name, info in folder.entries(posixpath.dirname(file["name"]), recursive=False).items():
+                if name != file["name"] and info.base_name.startswith(LOG_PREFIX) and name.endswith(CSV_SUFFIX):
+                    folder.mark_superseded(name)
+        return size
+
+    def write_blocks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Write each block that is a whole file. The others become parts, and get no size."""
+        folder, parts = self.opener(self.uri), cache(partial(self.opener, self.parts_uri))
+        for batch, edges in whole_groups(batches, ["name", "block"]):
+            bodies = pc.binary_join(pa.ListArray.from_arrays(edges, batch["line"]), pa.scalar(b"", batch["line"].type))
+            last_rows, sizes = batch.drop_columns("line").take(edges[1:] - 1), []
+            for last, body in zip(last_rows.to_pylist(), bodies):
+                if last["row_no"] < self.block_rows:
+                    sizes.append(self._finish(folder, last, [body.as_py()]))
+                else:
+                    parts().write(f"{last['name']}/{last['block']}", [body.as_py()])
+                    sizes.append(None)
+            yield last_rows.drop_columns("row_no").append_column("size_bytes", pa.array(sizes, pa.int64()))
+
+    def join_parts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Copy the parts of each long file, up to its last `block`, into it a chunk at a time."""
+        folder, parts = self.opener(self.uri), self.opener(self.parts_uri)
+        for batch in batches:
+            sizes = []
+            for file in batch.to_pylist():
+                names = [f"{file['name']}/{block}" for block in range(file["block"] + 1)]
+                sizes.append(self._finish(folder, file, chain.from_iterable(map(parts.chunks, names))))
+            yield batch.append_column("size_bytes", pa.array(sizes, pa.int64()))
+
+
+def write_csv_files(
+    rows: DataFrame, columns: Sequence[str], folder: str, crlf: bool = False, supersedes_logs: bool = False
+) -> DataFrame:
+    """Write the `columns` of the rows to the file that each has as `name`, now; return `name` and `size_bytes`.
+
+    `row_no` counts a file's records from 1 without holes; a row with 0 only makes the file exist.
+    Where rows have `kept_bytes` above 0, their file is continued after so many bytes. However long
+    a file is, a task renders only a block of it, and the blocks are then joined by a streamed copy.
     """
-    part, line_end = f"(row_no - 1) DIV {rows_per_file}", "\r\n" if crlf else "\n"
-    continued = f"if({part} = 0, '', format_string('_continued_%06d', {part}))"
-    name = F.expr(f"concat('run_', run_id, '/', flight_id, {continued}, '{CSV_SUFFIX}') AS name")
-    line = F.concat(csv_line(LOG_COLUMNS), F.lit(line_end)).cast("binary").alias("line")
-    write = partial(_write_logs, full_uri(rows.sparkSession, folder), (",".join(LOG_COLUMNS) + line_end).encode())
-    written = (
-        rows.withColumns({column: F.expr("string(NULL)") for column in LOG_COLUMNS if column not in rows.columns})
-        .select(name, "row_no", line)
-        .repartition("name")
-        .sortWithinPartitions("name", "row_no")
-        .mapInArrow(write, "files BIGINT")
+    spark, line_end = rows.sparkSession, "\r\n" if crlf else "\n"
+    header, block_rows = (",".join(columns) + line_end).encode(), task_rows(spark)
+    line = F.when(F.col("row_no") > 0, F.concat(csv_line(columns), F.lit(line_end))).otherwise("")
+    lines = rows.select(
+        "name",
+        F.expr("kept_bytes" if "kept_bytes" in rows.columns else "0L AS kept_bytes"),
+        F.expr(f"(row_no - 1) DIV {block_rows} AS block"),
+        "row_no",
+        line.cast("binary").alias("line"),
     )
-    return written.agg(F.sum("files")).first()[0] or 0
-
-
-def _put(folder: TaskFolder, key: str, content: bytes | None) -> tuple[int | None, str | None, str | None]:
-    """Store one object unless it is there already: (size, checksum, None) as read back, or the error."""
-    if content is None:
-        return None, None, "it cannot be read"
-    try:
-        stored = folder.read(key)
-        if stored != content:
-            folder.write(key, content)
-            stored = folder.read(key)
-        if stored != content:
-            raise OSError("the stored object differs from the file")
-        return len(stored), hashlib.sha256(stored).hexdigest(), None
-    except (OSError, pa.ArrowException) as error:
-        return None, None, str(error)
-
-
-def _put_objects(uri: str, content: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    folder = TaskFolder(uri)
+    blocks = lines.repartition("name", "block").sortWithinPartitions("name", "row_no")
+    with temporary_folder(spark, "parts") as parts:
+        uris = full_uri(spark, folder), full_uri(spark, parts)
+        writer = _CsvWriter(folder_opener(spark), *uris, header, block_rows, supersedes_logs)
+        written, found = materialise_and_measure(
+            blocks.mapInArrow(writer.write_blocks, _WRITTEN_SCHEMA),
+            files=F.expr("count_if(block = 0)"),
+            parts=F.expr("count_if(size_bytes IS NULL)"),
+        )
+        if found["parts"]:
+            long_files = written.where("size_bytes IS NULL").groupBy("name", "kept_bytes")
+            last_parts = long_files.agg(F.max("block").alias("block")).repartition(shuffle_partitions(spark), "name")
+            written = written.union(materialise(last_parts.mapInArrow(writer.join_parts, _WRITTEN_SCHEMA)))
+    log.info("wrote %d CSV files to %s", found["files"], folder)
+    return written.where("size_bytes IS NOT NULL").select("name", "size_bytes")
+
+
+def log_name() -> Column:
+    """Where a run's log lies within the log folder. Runs that start in the same second share a `flight_id`."""
+    return F.expr(f"concat('run_', run_id, '/', flight_id, '{CSV_SUFFIX}')")
+
+
+def write_flight_logs(rows: DataFrame, folder: str, crlf: bool = True) -> DataFrame:
+    """`write_csv_files` with one log per run, under its `log_name`.
+
+    A log has exactly the 22 log columns: others are left out, and absent ones are empty. If a late
+    poll has changed a run's start, its earlier log is marked as superseded and counts no more.
+    """
+    absent = {column: F.expr("string(NULL)") for column in LOG_COLUMNS if column not in rows.columns}
+    named = rows.withColumns(absent | {"name": log_name()})
+    return write_csv_files(named, LOG_COLUMNS, folder, crlf, supersedes_logs=True)
+
+
+def _size_and_checksum(chunks: Iterable[bytes]) -> tuple[int, str]:
+    size, digest = 0, hashlib.sha256()
+    for chunk in chunks:
+        size += len(chunk)
+        digest.update(chunk)
+    return size, digest.hexdigest()
+
+
+def _put(store: TaskFolder, key: str, read: Callable[[], Iterable[bytes]]) -> tuple[int | None, str | None, str | None]:
+    """Store one object unless it is there already: (size, checksum, None) as read back, or the last error."""
+    for _ in range(_PUT_ATTEMPTS):
+        try:
+            wanted = _size_and_checksum(read())
+            if not store.is_file(key) or _size_and_checksum(store.chunks(key)) != wanted:
+                store.write(key, read())
+                if _size_and_checksum(store.chunks(key)) != wanted:
+                    raise OSError("the stored object differs from the file")
+            return *wanted, None
+        except (OSError, pa.ArrowException) as error:
+            failure = str(error)
+    return None, None, failure
+
+
+def _put_objects(
+    opener: FolderOpener, uri: str, column: str, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    folder_at = cache(opener)
+
+    def chunks(content: bytes | dict) -> Iterable[bytes]:
+        if isinstance(content, bytes):
+            return [content]
+        return folder_at(content["root"]).chunks(content["name"], content["size_bytes"])
+
     outcome_type = pa.struct({"size_bytes": pa.int64(), "sha256": pa.string(), "error": pa.string()})
+    unreadable = (None, None, "it cannot be read")
     for batch in batches:
-        outcomes = [_put(folder, key.as_py(), body.as_py()) for key, body in zip(batch["object_key"], batch[content])]
-        yield batch.drop_columns(content).append_column("outcome", pa.array(outcomes, outcome_type))
+        outcomes = [
+            _put(folder_at(uri), key.as_py(), partial(chunks, content.as_py())) if content.is_valid else unreadable
+            for key, content in zip(batch["object_key"], batch[column])
+        ]
+        yield batch.drop_columns(column).append_column("outcome", pa.array(outcomes, outcome_type))
 
 
 def put_objects(objects: DataFrame, store: str, content: str = "content") -> DataFrame:
-    """Store each row's binary column `content` under its unique `object_key`, now. A failure stops no other.
+    """Store each row's `content` under its unique `object_key`, now. A failure stops no other.
 
-    Returns the rows without their content, but with `size_bytes` and `sha256` of what the store then
+    The content is binary, or a struct of `root`, `name` and `size_bytes` for a file to copy in
+    chunks. Returns the rows without it, but with `size_bytes` and `sha256` of what the store then
     holds, or with an `error`.
     """
+    spark = objects.sparkSession
     outcome = F.expr("CAST(NULL AS STRUCT<size_bytes: BIGINT, sha256: STRING, error: STRING>)")
     schema = objects.drop(content).withColumn("outcome", outcome).schema
-    stored = objects.mapInArrow(partial(_put_objects, full_uri(objects.sparkSession, store), content), schema)
+    stored = objects.mapInArrow(partial(_put_objects, folder_opener(spark), full_uri(spark, store), content), schema)
     outcomes, found = materialise_and_measure(stored.select("*", "outcome.*").drop("outcome"), stored=F.count("sha256"))
     log.info("%d objects are in place at %s", found["stored"], store)
     return outcomes

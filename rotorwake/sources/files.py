@@ -1,7 +1,11 @@
 """Text files, from real folders or from a *file table*: Parquet with one row per file.
 
 A path that ends in `.parquet` is a file table with `file_path`, `modified_at` and `body`. Any other
-path is a file, a folder that is searched recursively, or a glob, on any Hadoop file system.
+path is a file, a folder that is searched recursively, or a glob.
+
+Spark's file sources pass over empty files and names that start with `_` or `.`, and stop at an
+unreadable file. So that both forms give the same results, tasks list and read real folders instead.
+Their files travel as a `root` and a `name`, never as text, and are read up to their listed size.
 """
 
 from collections.abc import Iterator, Sequence
@@ -11,28 +15,22 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rotorwake.operators.csv_records import cut_pages, pages_of_lines, to_pages
+from rotorwake.operators.csv_records import cut_pages, pages_of_pieces, place_pieces, to_pages
+from rotorwake.operators.skew import MAX_NAMED_KEYS, join_lookup
 from rotorwake.schemas import FILE_SCHEMA
 from rotorwake.session import shuffle_partitions
-from rotorwake.sources.tables import (
-    arriving_files,
-    leaves_cores_idle,
-    literal_table,
-    read_table_stream,
-    read_table_tree,
-    spread,
-)
-from rotorwake.storage import is_small, matching_uris
-from rotorwake.task_files import TaskFolder
-
-# A longer file is not read by one task, but split like any large text file.
-WHOLE_FILE_BYTES = 32 * 2**20
+from rotorwake.sources.tables import leaves_cores_idle, literal_table, read_table_tree, spread
+from rotorwake.storage import matching_uris, materialise
+from rotorwake.task_files import FolderOpener, folder_opener
+
+# The most of a file that one task reads. It changes plans, never results.
+PIECE_BYTES = 32 * 2**20
+LISTING_SCHEMA = "file_path STRING, modified_at TIMESTAMP, size_bytes BIGINT, root STRING, name STRING"
 
 _ROW_GROUP_BYTES = 128 * 2**20
 _LONG_BODY_BYTES = 2**19
 _PORTION_BYTES = 32 * 2**20
-_BINARY_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
-_ENTRY_SCHEMA = "root STRING, name STRING, file_path STRING, micros BIGINT"
+_PIECE = ["root", "name", "start", "end"]
 
 
 def is_file_table(path: str) -> bool:
@@ -40,114 +38,144 @@ def is_file_table(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
 
-def _table_pages(spark: SparkSession, path: str, wanted: Column) -> DataFrame:
-    files = read_table_tree(spark, path, FILE_SCHEMA).where(wanted)
+def with_sizes(table_files: DataFrame) -> DataFrame:
+    """Rows of a file table with their `size_bytes`, which is null for an unreadable file."""
+    return table_files.withColumn("size_bytes", F.octet_length("body").cast("long"))
+
+
+def _table_files(spark: SparkSession, path: str, wanted: Column | bool) -> DataFrame:
+    return with_sizes(read_table_tree(spark, path, FILE_SCHEMA).where(F.lit(wanted)))
+
+
+def _table_pages(spark: SparkSession, path: str, wanted: Column | bool) -> DataFrame:
+    files = _table_files(spark, path, wanted)
     if not leaves_cores_idle(spark, path, _ROW_GROUP_BYTES):
         return to_pages(files)
     # In so small a table, one long file can be much of the work.
-    is_long = F.expr(f"(octet_length(body) > {_LONG_BODY_BYTES}) IS TRUE")
+    is_long = F.expr(f"(size_bytes > {_LONG_BODY_BYTES}) IS TRUE")
     long_files = spread(cut_pages(to_pages(files.where(is_long))), "file_path", "records_before")
     return to_pages(spread(files.where(~is_long), "file_path")).unionByName(long_files)
 
 
-def _as_files(binary: DataFrame) -> DataFrame:
-    return binary.selectExpr("path AS file_path", "modificationTime AS modified_at", "string(content) AS body")
-
-
-def _open_folders(recursive: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _open_folders(opener: FolderOpener, recursive: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace each entry that is not yet known to be a file by what it holds."""
-    folder_at = cache(TaskFolder)
+    folder_at = cache(opener)
     for batch in batches:
-        yield batch.filter(batch["micros"].is_valid())
-        for entry in batch.filter(batch["micros"].is_null()).to_pylist():
-            folder = folder_at(entry["root"])
-            found = [
-                entry | {"name": name, "file_path": folder.spark_path(name), "micros": micros}
-                for name, micros in folder.entries(entry["name"], recursive)
-            ]
+        yield batch.filter(batch["size_bytes"].is_valid())
+        for entry in batch.filter(batch["size_bytes"].is_null()).to_pylist():
+            folder, found = folder_at(entry["root"]), []
+            for name, info in folder.entries(entry["name"], recursive).items():
+                facts = {"modified_at": info.mtime_ns // 1000, "size_bytes": info.size} if info.is_file else {}
+                found.append(entry | facts | {"name": name, "file_path": folder.spark_path(name)})
             yield pa.RecordBatch.from_pylist(found, batch.schema)
 
 
-def _listing(spark: SparkSession, path: str) -> DataFrame:
-    """The files at a path or glob. Its subfolders are searched side by side."""
-    roots = literal_table(spark, [(uri, "") for uri in matching_uris(spark, path)], _ENTRY_SCHEMA)
-    top_level = spread(roots.mapInArrow(partial(_open_folders, False), _ENTRY_SCHEMA), "file_path")
-    return top_level.mapInArrow(partial(_open_folders, True), _ENTRY_SCHEMA).where("micros IS NOT NULL")
+def _tables_and_matches(spark: SparkSession, paths: str | Sequence[str]) -> tuple[list[str], dict[str, list[str]]]:
+    """The paths that are file tables, and for each other path what it names."""
+    paths = [paths] if isinstance(paths, str) else paths
+    matches = {path: matching_uris(spark, path) for path in paths if not is_file_table(path)}
+    return [path for path in paths if path not in matches], matches
+
 
+def _listing(spark: SparkSession, matches: dict[str, list[str]], wanted: Column | bool) -> DataFrame:
+    """The files at these places as they are now. Subfolders are searched side by side."""
+    opener, uris = folder_opener(spark), sorted(set().union(*matches.values()))
+    roots = literal_table(spark, [(None, None, None, uri, "") for uri in uris], LISTING_SCHEMA)
+    top_level = spread(roots.mapInArrow(partial(_open_folders, opener, False), LISTING_SCHEMA), "file_path")
+    entries = top_level.mapInArrow(partial(_open_folders, opener, True), LISTING_SCHEMA)
+    return materialise(entries.where(F.isnotnull("size_bytes") & F.lit(wanted)))
 
-def _read_contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add each file's `content`. However many files come in a batch, they leave in portions of bounded size."""
-    folder_at = cache(TaskFolder)
+
+def _read_contents(opener: FolderOpener, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add each piece's `content`. However many come in a batch, they leave in portions of bounded size."""
+    folder_at = cache(opener)
     for batch in batches:
-        start, contents, size = 0, [], 0
-        for end, entry in enumerate(batch.to_pylist(), 1):
-            contents.append(folder_at(entry["root"]).read(entry["name"]))
+        first, contents, size = 0, [], 0
+        for last, (root, *piece) in enumerate(zip(*(batch[name].to_pylist() for name in (*_PIECE, "size_bytes"))), 1):
+            contents.append(folder_at(root).read_lines(*piece))
             size += len(contents[-1] or b"")
-            if size >= _PORTION_BYTES or end == len(batch):
-                yield batch[start:end].append_column("content", pa.array(contents, pa.binary()))
-                start, contents, size = end, [], 0
+            if size >= _PORTION_BYTES or last == len(batch):
+                yield batch[first:last].append_column("content", pa.array(contents, pa.binary()))
+                first, contents, size = last, [], 0
+
 
+def _with_text(pieces: DataFrame) -> DataFrame:
+    """Add as `body` the lines from `start` to `end`. It and `size_bytes` are null for an unreadable file."""
+    spark = pieces.sparkSession
+    read = pieces.repartition(shuffle_partitions(spark), "file_path", "start").mapInArrow(
+        partial(_read_contents, folder_opener(spark)), pieces.schema.toNullable().add("content", "binary")
+    )
+    texts = {"body": F.expr("string(content)"), "size_bytes": F.expr("if(content IS NULL, NULL, size_bytes)")}
+    return read.withColumns(texts).drop("content")
 
-def list_files(spark: SparkSession, path: str) -> DataFrame:
-    """The `file_path` of every file. No body is read."""
-    files = read_table_tree(spark, path, FILE_SCHEMA) if is_file_table(path) else _listing(spark, path)
-    return files.select("file_path")
 
+def list_files(spark: SparkSession, paths: str | Sequence[str], wanted: Column | bool = True) -> DataFrame:
+    """The files whose `file_path` meets `wanted`, unread, in `LISTING_SCHEMA`. A table fills only path and time."""
+    tables, matches = _tables_and_matches(spark, paths)
+    columns = ("file_path", "modified_at", "bigint(NULL) AS size_bytes", "string(NULL) AS root", "string(NULL) AS name")
+    parts = [_table_files(spark, path, wanted).selectExpr(*columns) for path in tables]
+    if matches:
+        parts.append(_listing(spark, matches, wanted))
+    return reduce(DataFrame.unionByName, parts or [literal_table(spark, [], LISTING_SCHEMA)])
 
-def read_files(spark: SparkSession, path: str, wanted: Column | bool = True) -> DataFrame:
-    """The files whose `file_path` meets `wanted`, with `modified_at` and their text as `body`; null if unreadable.
 
-    Spark's file sources pass over empty and hidden files and stop at an unreadable one. Jobs that
-    must account for each file therefore have tasks list and read the folders.
-    """
-    if is_file_table(path):
-        files = read_table_tree(spark, path, FILE_SCHEMA).where(F.lit(wanted))
-        return spread(files, "file_path") if leaves_cores_idle(spark, path, _ROW_GROUP_BYTES) else files
-    return (
-        _listing(spark, path)
-        .where(F.lit(wanted))
-        .repartition(shuffle_partitions(spark), "file_path")
-        .mapInArrow(_read_contents, f"{_ENTRY_SCHEMA}, content BINARY")
-        .selectExpr("file_path", "timestamp_micros(micros) AS modified_at", "string(content) AS body")
-    )
+def probe(files: DataFrame) -> DataFrame:
+    """Listed real files, or table rows `with_sizes`, with a null `size_bytes` for each that cannot be opened."""
+    if "body" in files.columns:
+        return files
+    return materialise(_with_text(files.withColumns({"start": F.lit(0), "end": F.lit(0)})).select(*files.columns))
 
 
-def _folder_pages(spark: SparkSession, paths: list[str], wanted: Column, whole_file_bytes: int) -> DataFrame:
-    whole = spark.read.format("binaryFile").load(paths, recursiveFileLookup=True)
-    pages = to_pages(_as_files(whole.where(F.col("length") <= whole_file_bytes)).where(wanted))
-    are_few_and_short = all(is_small(spark, path, whole_file_bytes) for path in paths)
-    if are_few_and_short or not whole.where(F.col("length") > whole_file_bytes).count():
-        return pages
-    lines = (
-        spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
-        .where(F.col("_metadata.file_size") > whole_file_bytes)
-        .selectExpr(
-            "url_decode(replace(_metadata.file_path, '+', '%2B')) AS file_path",
-            "_metadata.file_modification_time AS modified_at",
-            "_metadata.file_block_start AS split_start",
-            "monotonically_increasing_id() AS place",
-            r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line",
-        )
-    )
-    return pages.unionByName(pages_of_lines(lines.where(wanted)))
+def open_files(spark: SparkSession, path: str, wanted: Column | bool = True) -> DataFrame:
+    """The files whose `file_path` meets `wanted`, as `probe` gives them. Those of a table have their `body`."""
+    if not is_file_table(path):
+        return probe(list_files(spark, path, wanted))
+    files = _table_files(spark, path, wanted)
+    return spread(files, "file_path") if leaves_cores_idle(spark, path, _ROW_GROUP_BYTES) else files
+
+
+def content_of(files: DataFrame) -> Column:
+    """What `put_objects` needs to copy each of the `open_files`: its bytes, or where they lie."""
+    if "body" in files.columns:
+        return F.col("body").cast("binary")
+    return F.when(F.isnotnull("size_bytes"), F.struct("root", "name", "size_bytes"))
+
+
+def pages_of(files: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+    """The pages of listed real files or of table rows, with any further columns that these have.
+
+    The pieces of a long file are read twice, first only to count their lines, so no text is shuffled.
+    """
+    if "body" in files.columns:
+        return to_pages(files)
+    starts = F.expr(f"explode(sequence(0L, greatest(size_bytes - 1, 0), {piece_bytes}L))")
+    pieces = files.withColumn("start", starts).withColumn("end", F.col("start") + piece_bytes)
+    is_long = F.col("size_bytes") > piece_bytes
+    pages = to_pages(_with_text(pieces.where(~is_long)))
+    if not files.where(is_long).isEmpty():
+        placed = place_pieces(_with_text(pieces.where(is_long))).fillna({"size_bytes": 0})
+        pages = pages.unionByName(pages_of_pieces(_with_text(placed)))
+    return pages.drop(*_PIECE)
+
+
+def read_listed_pages(spark: SparkSession, path: str, listed: DataFrame) -> DataFrame:
+    """The pages of some rows of `list_files(spark, path)`, with any further columns that these have."""
+    if not is_file_table(path):
+        return pages_of(listed)
+    # A few paths are named in the scan, which lets it skip the row groups of all others.
+    paths = [row.file_path for row in listed.select("file_path").take(MAX_NAMED_KEYS + 1)]
+    files = _table_files(spark, path, len(paths) > MAX_NAMED_KEYS or F.col("file_path").isin(paths))
+    return to_pages(join_lookup(files, listed.drop("modified_at", "size_bytes", "root", "name"), ["file_path"]))
 
 
 def read_pages(
-    spark: SparkSession,
-    paths: str | Sequence[str],
-    wanted: Column | bool = True,
-    whole_file_bytes: int = WHOLE_FILE_BYTES,
+    spark: SparkSession, paths: str | Sequence[str], wanted: Column | bool = True, piece_bytes: int = PIECE_BYTES
 ) -> DataFrame:
-    """The files whose `file_path` meets `wanted`, cut into the pages of `operators.csv_records`."""
-    paths, wanted = [paths] if isinstance(paths, str) else paths, F.lit(wanted)
-    parts = [_table_pages(spark, path, wanted) for path in paths if is_file_table(path)]
-    if folders := [path for path in paths if not is_file_table(path)]:
-        parts.append(_folder_pages(spark, folders, wanted, whole_file_bytes))
-    return reduce(DataFrame.unionByName, parts or [to_pages(literal_table(spark, [], FILE_SCHEMA))])
-
-
-def read_files_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """The files that appear at `path`, as a stream with the columns of `read_files`."""
-    if is_file_table(path):
-        return read_table_stream(spark, path, FILE_SCHEMA, files_per_batch)
-    return _as_files(arriving_files(spark, _BINARY_SCHEMA, files_per_batch).load(path, "binaryFile"))
+    """The files whose `file_path` meets `wanted`, as the pages of `operators.csv_records` with `size_bytes`."""
+    tables, matches = _tables_and_matches(spark, paths)
+    if absent := [path for path, uris in matches.items() if not uris]:
+        raise FileNotFoundError(f"there is nothing at {', '.join(absent)}")
+    parts = [_table_pages(spark, path, wanted) for path in tables]
+    if matches:
+        parts.append(pages_of(_listing(spark, matches, wanted), piece_bytes))
+    return reduce(DataFrame.unionByName, parts or [to_pages(with_sizes(literal_table(spark, [], FILE_SCHEMA)))])

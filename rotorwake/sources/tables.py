@@ -5,7 +5,6 @@ from collections.abc import Sequence
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from rotorwake.schemas import LABEL_SCHEMA, POLL_SCHEMA, SAMPLE_SCHEMA, MetricLabel
@@ -24,18 +23,13 @@ def read_table_if_present(spark: SparkSession, path: str, schema: str) -> DataFr
     return read_table(spark, path, schema) if exists(spark, path) else literal_table(spark, [], schema)
 
 
-def arriving_files(spark: SparkSession, schema: str, files_per_batch: int | None) -> DataStreamReader:
-    """A reader for the files that appear anywhere below a path.
+def read_table_stream(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
+    """The Parquet files that appear anywhere below `path`, as a stream.
 
     By default a stream ignores files saved over a week before its newest, which copied files often are.
     """
     reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
-
-
-def read_table_stream(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files that appear anywhere below `path`, as a stream."""
-    return arriving_files(spark, schema, files_per_batch).parquet(path)
+    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(path)
 
 
 def read_table_tree(spark: SparkSession, path: str, schema: str) -> DataFrame:

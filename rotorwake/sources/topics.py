@@ -6,8 +6,9 @@ Both give messages in the columns of `MESSAGE_SCHEMA`, so no job needs to know w
 import json
 import uuid
 from dataclasses import dataclass
+from itertools import chain
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.listener import SourceProgress
 
@@ -20,17 +21,31 @@ from rotorwake.sources.tables import (
     require_columns,
     spread,
 )
-from rotorwake.storage import exists, is_complete, list_names
+from rotorwake.storage import count_numbered, exists, is_complete, make_folder, numbered_folders, path_digest
 
 DEFAULT_TOPIC = "drone_telemetry"  # the topic that stock senders publish to
 KAFKA_SCHEME = "kafka://"
 KAFKA_FORMAT = "kafka"
 
-_DELIVERY = "delivery="
+_DELIVERY = "delivery"
 _ROW_GROUP_BYTES = 8 * 2**20
 _KEPT_TOGETHER = 256
 
 
+def new_delivery() -> str:
+    """A name for one publication that no other has."""
+    return uuid.uuid4().hex
+
+
+def batch_delivery(spark: SparkSession, checkpoint_path: str, batch_id: int) -> str:
+    """The name under which a stream publishes a batch, also when it does so again. Names sort in batch order."""
+    return f"{path_digest(spark, checkpoint_path)}-{batch_id:012d}"
+
+
+def _header(key: str, value: Column) -> Column:
+    return F.struct(F.lit(key).alias("key"), value.cast("string").cast("binary").alias("value"))
+
+
 def _counted(messages: DataFrame) -> tuple[DataFrame, Observation]:
     require_columns(messages, ["partition_id", "send_no", "payload"])
     sent = Observation()
@@ -73,10 +88,13 @@ class KafkaTopic:
         """Whether there is no message at all."""
         return self.read().isEmpty()
 
-    def read(self) -> DataFrame:
-        """Every message from the earliest offset to the latest."""
+    def read(self, delivery: str | None = None) -> DataFrame:
+        """Every message from the earliest offset to the latest, or those of one `delivery`."""
         reader = self.spark.read.format(KAFKA_FORMAT).options(**self.read_options, endingOffsets="latest")
-        return from_kafka_columns(reader.load())
+        if delivery is None:
+            return from_kafka_columns(reader.load())
+        records = reader.option("includeHeaders", True).load()
+        return from_kafka_columns(records.where(F.array_contains("headers", _header(_DELIVERY, F.lit(delivery)))))
 
     def read_stream(self, batch_limit: int | None = None) -> DataFrame:
         """The messages as a stream, at most `batch_limit` of them per batch."""
@@ -87,15 +105,22 @@ class KafkaTopic:
     def publish(self, messages: DataFrame, delivery: str | None = None) -> int:
         """Send each `payload` without a key and return the number sent.
 
-        Each task sends in order of `send_no`. Kafka cannot recognise a `delivery` that is repeated,
-        so after a failure messages may arrive twice.
+        Tasks send side by side, and after a failure messages may arrive twice. So each record has
+        the headers `delivery`, `sequence` (its `partition_id`) and `send_no`, by which a consumer
+        can restore the order and drop repeats.
         """
         messages, sent = _counted(messages.sortWithinPartitions("partition_id", "send_no"))
-        writer = messages.select(F.col("payload").cast("binary").alias("value")).write.format(KAFKA_FORMAT)
+        headers = F.array(
+            _header(_DELIVERY, F.lit(delivery or new_delivery())),
+            _header("sequence", F.col("partition_id")),
+            _header("send_no", F.col("send_no")),
+        )
+        records = messages.select(F.col("payload").cast("binary").alias("value"), headers.alias("headers"))
+        writer = records.write.format(KAFKA_FORMAT)
         writer.mode("append").option("kafka.bootstrap.servers", self.servers).option("topic", self.name).save()
         return sent.get["messages"]
 
-    def backlog(self, progress: SourceProgress, read_so_far: int) -> int:
+    def backlog(self, progress: SourceProgress) -> int:
         """The offsets that the broker had beyond the end of a batch."""
         latest, end = (json.loads(offsets)[self.name] for offsets in (progress.latestOffset, progress.endOffset))
         return sum(offset - end.get(partition, 0) for partition, offset in latest.items())
@@ -111,14 +136,15 @@ class TableTopic:
 
     def is_empty(self) -> bool:
         """Whether there is no message at all."""
-        return self._stored().isEmpty()
+        return self._stored(self.path).isEmpty()
 
-    def read(self) -> DataFrame:
-        """Every message; none if nothing was ever published."""
-        if leaves_cores_idle(self.spark, self.path, _ROW_GROUP_BYTES):
+    def read(self, delivery: str | None = None) -> DataFrame:
+        """Every message, or those of one `delivery`; none if nothing was published."""
+        path = self.path if delivery is None else self._folder(self._number_of(delivery))
+        if leaves_cores_idle(self.spark, path, _ROW_GROUP_BYTES):
             # Neighbouring messages stay together, since they mostly fall into the same window.
-            return spread(self._stored(), "partition_id", F.expr(f"msg_offset DIV {_KEPT_TOGETHER}"))
-        return self._stored()
+            return spread(self._stored(path), "partition_id", F.expr(f"msg_offset DIV {_KEPT_TOGETHER}"))
+        return self._stored(path)
 
     def read_stream(self, batch_limit: int | None = None) -> DataFrame:
         """The messages as a stream, at most `batch_limit` files of them per batch."""
@@ -130,37 +156,51 @@ class TableTopic:
         Offsets follow `send_no` within each `partition_id` and lie above all earlier ones. A
         `delivery` name that was completed before is not stored again. One publisher at a time.
         """
-        earlier = sorted(name for name in list_names(self.spark, self.path) if name.startswith(_DELIVERY))
-        ending = f"_{delivery or uuid.uuid4().hex}"
-        name = next((name for name in earlier if name.endswith(ending)), f"{_DELIVERY}{len(earlier):09d}{ending}")
-        if is_complete(self.spark, f"{self.path}/{name}"):
+        delivery = delivery or new_delivery()
+        number = self._number_of(delivery)
+        if is_complete(self.spark, self._folder(number)):
             return 0
+        make_folder(self.spark, self._folder(number))
+        make_folder(self.spark, f"{self._receipt(delivery)}/{_DELIVERY}={number}")
         messages, sent = _counted(messages)
         messages.select(
             F.col("partition_id").cast("long"),
-            (F.col("send_no") + self._last_offset(earlier)).cast("long").alias("msg_offset"),
+            (F.col("send_no") + self._last_offset(number)).cast("long").alias("msg_offset"),
             F.lit(self.name).alias("topic"),
             F.lit(None).cast("string").alias("msg_key"),
             F.col("payload").cast("binary").alias("msg_value"),
             F.current_timestamp().alias("record_time"),
             F.lit(1).alias("timestamp_type"),
-        ).write.mode("overwrite").parquet(f"{self.path}/{name}")
+        ).write.mode("overwrite").parquet(self._folder(number))
         return sent.get["messages"]
 
-    def backlog(self, progress: SourceProgress, read_so_far: int) -> int:
-        """The messages in the table that a stream has not read yet; counted from file footers."""
-        return self._stored().count() - read_so_far
+    def count(self) -> int:
+        """The number of messages, from the file footers."""
+        return self._stored(self.path).count()
+
+    def _folder(self, number: int) -> str:
+        # A repeated write replaces only the inner folder, so the numbers never have a gap.
+        return f"{self.path}/{_DELIVERY}={number}/messages"
+
+    def _receipt(self, delivery: str) -> str:
+        return f"{self.path}/_receipts/{delivery}"
+
+    def _number_of(self, delivery: str) -> int:
+        """The number that a delivery was given, or else the next free one. Earlier deliveries are not listed."""
+        given = numbered_folders(self.spark, self._receipt(delivery), _DELIVERY)
+        return given[0] if given else count_numbered(self.spark, self.path, _DELIVERY)
 
-    def _stored(self, folder: str = "") -> DataFrame:
-        path = f"{self.path}/{folder}".rstrip("/")
+    def _stored(self, path: str) -> DataFrame:
         if not exists(self.spark, path):
             return literal_table(self.spark, [], MESSAGE_SCHEMA)
         return read_table_tree(self.spark, path, MESSAGE_SCHEMA)
 
-    def _last_offset(self, deliveries: list[str]) -> int:
-        """Offsets only rise, so the whole table is searched only if no delivery has a message."""
-        for folder in (*reversed(deliveries), ""):
-            (offset,) = self._stored(folder).agg(F.max("msg_offset")).first()
+    def _last_offset(self, own_number: int) -> int:
+        """Offsets only rise, so the whole table is searched only if no other delivery has a message."""
+        numbers = reversed(range(count_numbered(self.spark, self.path, _DELIVERY)))
+        for path in chain((self._folder(number) for number in numbers if number != own_number), [self.path]):
+            stored = self._stored(path)
+            (offset,) = stored.agg(F.max("msg_offset")).first() if stored.inputFiles() else (None,)
             if offset is not None:
                 return offset
         return -1

@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from bisect import bisect_left
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -48,18 +51,14 @@ def is_small(spark: SparkSession, path: str, limit_bytes: int, max_files: int =
     return False
 
 
-def has_content(spark: SparkSession, pattern: str) -> bool:
-    """Whether Spark would find anything to read at a path or glob: a file that is neither hidden nor empty."""
+def has_files(spark: SparkSession, pattern: str) -> bool:
+    """Whether there is any file at or below a path or glob."""
     files, location = _locate(spark, pattern)
 
-    def holds_content(status) -> bool:
-        if status.getPath().getName().startswith(("_", ".")):
-            return False
-        if status.isDirectory():
-            return any(map(holds_content, files.listStatus(status.getPath())))
-        return status.getLen() > 0
+    def holds_file(status) -> bool:
+        return not status.isDirectory() or any(map(holds_file, files.listStatus(status.getPath())))
 
-    return any(map(holds_content, files.globStatus(location) or []))
+    return any(map(holds_file, files.globStatus(location) or []))
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
@@ -76,6 +75,40 @@ def numbered_folders(spark: SparkSession, folder: str, label: str) -> list[int]:
     return sorted(int(name.removeprefix(prefix)) for name in list_names(spark, folder) if name.startswith(prefix))
 
 
+def count_numbered(spark: SparkSession, folder: str, label: str) -> int:
+    """How many folders `label=0`, `label=1` and so on there are without a gap. It bisects instead of listing."""
+
+    def is_absent(number: int) -> bool:
+        return not exists(spark, f"{folder}/{label}={number}")
+
+    bound = 1
+    while not is_absent(bound):
+        bound *= 2
+    return bisect_left(range(bound), True, key=is_absent)
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new text file, which appears only when it is complete."""
+    unfinished = f"{path}.{uuid.uuid4().hex}.tmp"
+    files, location = _locate(spark, unfinished)
+    stream = files.create(location)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    move(spark, unfinished, path)
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
+    files, location = _locate(spark, path)
+    stream = files.open(location)
+    try:
+        return stream.readAllBytes().decode()
+    finally:
+        stream.close()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Make a folder and its parents, unless it is there already."""
     files, location = _locate(spark, path)
@@ -117,7 +150,7 @@ def path_digest(spark: SparkSession, path: str) -> str:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, named by `spark.checkpoint.dir`.
 
-    Only a local session without that setting falls back to a temporary folder.
+    Only a local session without that setting falls back to a temporary folder, which ends with it.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -125,25 +158,38 @@ def shared_folder(spark: SparkSession) -> str:
         if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="rotorwake-")
+        files, location = _locate(spark, folder)
+        files.deleteOnExit(location)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
 
 
-def new_folder_name(spark: SparkSession, label: str) -> str:
-    """A path inside the shared folder that nothing else uses."""
-    return f"{shared_folder(spark).rstrip('/')}/rotorwake-{label}-{uuid.uuid4().hex}"
+def _new_folder(spark: SparkSession, label: str) -> str:
+    path = f"{shared_folder(spark).rstrip('/')}/rotorwake-{label}-{uuid.uuid4().hex}"
+    make_folder(spark, path)
+    return path
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make a new folder inside the shared one. It is removed when this application ends."""
-    path = new_folder_name(spark, label)
+    path = _new_folder(spark, label)
     files, location = _locate(spark, path)
-    files.mkdirs(location)
     files.deleteOnExit(location)
     return path
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """Make a new folder inside the shared one, and remove it again on leaving."""
+    path = _new_folder(spark, label)
+    try:
+        yield path
+    finally:
+        files, location = _locate(spark, path)
+        files.delete(location, True)
+
+
 def materialise(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)

@@ -105,7 +105,8 @@ def read_latest_status(spark: SparkSession, output_path: str) -> DataFrame:
 
 
 def _sessions(spark: SparkSession, output_path: str) -> KeyedTable:
-    return KeyedTable(spark, output_path, _SESSION_SCHEMA, ("first_time", "msg_key"))
+    first_day = f"unix_seconds(first_time) DIV {SECONDS_PER_DAY}"
+    return KeyedTable(spark, output_path, _SESSION_SCHEMA, ("first_time", "msg_key"), part=first_day)
 
 
 def _joined(spans: DataFrame, group: Column) -> DataFrame:

@@ -1,12 +1,12 @@
 """Stored rows played to a streaming job in instalments, to rebuild its results from history."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rotorwake.storage import is_complete, make_folder, move, numbered_folders
+from rotorwake.storage import make_folder, move, numbered_folders
 from rotorwake.streaming.running import Queries, wait_for
 
 INSTALMENTS = 3
@@ -30,24 +30,16 @@ class Feed:
     def _queue(self) -> str:
         return f"{self.folder}/queue"
 
-    def is_filled(self) -> bool:
-        """Whether `fill` has run to its end."""
-        return is_complete(self.spark, self._queue)
-
     def fill(self, rows: DataFrame, instalment_no: Column) -> None:
         """Queue all rows in a single pass."""
         make_folder(self.spark, self.inbox)
-        numbered = rows.withColumn(_INSTALMENT, instalment_no)
-        numbered.write.mode("overwrite").partitionBy(_INSTALMENT).parquet(self._queue)
+        writer = rows.withColumn(_INSTALMENT, instalment_no).write.option("partitionOverwriteMode", "static")
+        writer.mode("overwrite").partitionBy(_INSTALMENT).parquet(self._queue)
 
     def waiting(self) -> list[int]:
         """The instalments still in the queue, in order."""
         return numbered_folders(self.spark, self._queue, _INSTALMENT)
 
-    def released(self) -> list[int]:
-        """The instalments in the inbox, in order."""
-        return numbered_folders(self.spark, self.inbox, _INSTALMENT)
-
     def release(self, instalment_no: int) -> None:
         """Object stores move file by file, so there a job should not be running meanwhile."""
         name = f"{_INSTALMENT}={instalment_no}"
@@ -60,13 +52,19 @@ def instalments_by(rows: DataFrame, order: Column, count: int = INSTALMENTS) ->
     return sum(((order > cut).cast("int") for cut in cuts or []), F.lit(0))
 
 
-def play(rows: DataFrame, instalment_no: Column, folder: str, start_job: Callable[[str], Queries]) -> None:
-    """Release `rows` instalment by instalment, and after each start the job and wait for it to stop.
+def play(
+    tables: DataFrame | Sequence[DataFrame], instalment_no: Column, folder: str, start_job: Callable[..., Queries]
+) -> None:
+    """Release one or more tables instalment by instalment, and after each start the job and wait for it to stop.
 
-    `start_job` is given the path to read. Every start but the first resumes from the job's checkpoint.
+    `start_job` is given a path to read for each table. Every start but the first resumes from its checkpoint.
     """
-    feed = Feed(rows.sparkSession, folder)
-    feed.fill(rows, instalment_no)
-    for number in feed.waiting():
-        feed.release(number)
-        wait_for(start_job(feed.inbox))
+    tables = [tables] if isinstance(tables, DataFrame) else tables
+    feeds = [Feed(rows.sparkSession, f"{folder}/feed_{place}") for place, rows in enumerate(tables)]
+    for feed, rows in zip(feeds, tables):
+        feed.fill(rows, instalment_no)
+    for number in sorted({number for feed in feeds for number in feed.waiting()}):
+        for feed in feeds:
+            if number in feed.waiting():
+                feed.release(number)
+        wait_for(start_job(*(feed.inbox for feed in feeds)))

@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from rotorwake.functions import file_names
 from rotorwake.functions.times import iso_text
-from rotorwake.operators.csv_records import to_pages
 from rotorwake.operators.logs import harmonise, newest_copies
+from rotorwake.operators.skew import join_lookup
 from rotorwake.operators.summaries import STATISTICS_SCHEMA, summarise_with_counts
-from rotorwake.schemas import SAMPLE_SCHEMA
+from rotorwake.schemas import FILE_SCHEMA, SAMPLE_SCHEMA
 from rotorwake.sinks.incremental import AppendTable, KeyedTable
-from rotorwake.sources.files import read_files_stream
+from rotorwake.sources.files import is_file_table, list_files, pages_of, probe, with_sizes
 from rotorwake.sources.tables import literal_table, read_table_stream
-from rotorwake.streaming.running import Queries, cached, start_batches
+from rotorwake.streaming.running import Queries, start_batches, ticks
 
 
 def _loaded_records(spark: SparkSession, output_path: str) -> AppendTable:
@@ -20,7 +20,9 @@ def _loaded_records(spark: SparkSession, output_path: str) -> AppendTable:
 
 
 def _loaded_files(spark: SparkSession, output_path: str) -> KeyedTable:
-    schema = "flight_id STRING, source_path STRING, modified_at TIMESTAMP, load_no BIGINT, loaded_at STRING"
+    schema = """
+        flight_id STRING, source_path STRING, modified_at TIMESTAMP, size_bytes BIGINT, load_no BIGINT, loaded_at STRING
+    """
     return KeyedTable(spark, f"{output_path}/flights", schema, ("flight_id",))
 
 
@@ -36,27 +38,42 @@ def start_log_ingest(
 
     `flights` names the load that holds each flight's records, and is written after them. So a
     reader sees either all of the old copy or all of the new, and no stored record is rewritten.
+
+    Loggers grow their files in place, which Spark's file stream would never notice. So each trigger
+    lists a real folder and compares paths, times and sizes with what is loaded. A file table is read
+    as a stream, at most `files_per_batch` of its Parquet files at a time.
     """
     records, flights = _loaded_records(spark, output_path), _loaded_files(spark, output_path)
 
-    def load_batch(files: DataFrame, batch_id: int) -> None:
-        version = F.struct("modified_at", F.col("source_path").alias("file_path"))
-        arrived = files.select(file_names.flight_id().alias("flight_id"))
-        loaded = flights.look_up(arrived, before=batch_id).select("flight_id", version.alias("loaded"))
-        newer = (
-            newest_copies(files.where("body IS NOT NULL"))
-            .withColumn("flight_id", file_names.flight_id())
-            .join(loaded, "flight_id", "left")
-            .where("loaded IS NULL OR (modified_at, file_path) > loaded")
+    def newer_logs(files: DataFrame, load_no: int) -> DataFrame:
+        logs = files.where(file_names.is_log()).withColumn("flight_id", file_names.flight_id())
+        loaded = flights.look_up(logs, before=load_no).selectExpr(
+            "flight_id", "(modified_at, source_path AS file_path) AS loaded", "size_bytes AS loaded_bytes"
         )
-        load_no = F.lit(batch_id).cast("long")
-        with cached(newer.select("flight_id", "file_path", "modified_at", "body")) as newer:
-            records.append(harmonise(to_pages(newer)).withColumn("load_no", load_no), batch_id)
-            stamps = {"source_path": F.col("file_path"), "load_no": load_no, "loaded_at": iso_text()}
-            flights.upsert(newer.withColumns(stamps), batch_id)
+        is_newer = F.expr("loaded IS NULL OR (modified_at, file_path) > loaded")
+        is_resized = F.expr("(modified_at, file_path) = loaded AND size_bytes <> loaded_bytes")
+        changed = join_lookup(logs, loaded, ["flight_id"], "left").where(is_newer | is_resized).select(*logs.columns)
+        return newest_copies(probe(changed).where("size_bytes IS NOT NULL"))
+
+    def load(logs: DataFrame, load_no: int) -> None:
+        number = F.lit(load_no).cast("long")
+        records.append(harmonise(pages_of(logs)).withColumn("load_no", number), load_no)
+        stamps = {"source_path": F.col("file_path"), "load_no": number, "loaded_at": iso_text()}
+        flights.upsert(logs.withColumns(stamps), load_no)
+
+    def load_rows(arrived: DataFrame, batch_id: int) -> None:
+        load(newer_logs(with_sizes(arrived), batch_id), batch_id)
+
+    def load_folder(*_: object) -> None:
+        load_no = flights.next_batch_id()
+        logs = newer_logs(list_files(spark, log_path), load_no)
+        if not logs.isEmpty():
+            load(logs, load_no)
 
-    logs = read_files_stream(spark, log_path, files_per_batch).where(file_names.is_log())
-    return [start_batches(logs, load_batch, checkpoint_path, every)]
+    if not is_file_table(log_path):
+        return [start_batches(ticks(spark), load_folder, checkpoint_path, every)]
+    arriving = read_table_stream(spark, log_path, FILE_SCHEMA, files_per_batch)
+    return [start_batches(arriving, load_rows, checkpoint_path, every)]
 
 
 def read_ingested_records(spark: SparkSession, output_path: str) -> DataFrame:
@@ -78,7 +95,7 @@ def read_ingested_flights(spark: SparkSession, output_path: str) -> DataFrame:
             F.avg("speed_cms").alias("avg_speed_cms"),
         )
     )
-    flights = _loaded_files(spark, output_path).read().drop("loaded_at")
+    flights = _loaded_files(spark, output_path).read().drop("size_bytes", "loaded_at")
     return flights.join(figures, ["flight_id", "load_no"], "left").drop("load_no").fillna({"record_count": 0})
 
 

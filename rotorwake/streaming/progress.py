@@ -1,44 +1,43 @@
-"""A record of each batch of the live window job, to notice when it falls behind or writes nothing."""
+"""A record of each batch of the live window job, to notice when it falls behind or writes nothing.
+
+A batch writes its own row before Spark commits it, and counts from its data rather than from Spark's
+metrics. After a crash the batch runs again and writes the same row, so none is lost or counted twice.
+"""
 
 import logging
-from datetime import datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming.listener import StreamingQueryProgress
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from rotorwake.operators.events import inspect_messages
+from rotorwake.operators.windows import window_averages
 from rotorwake.sinks.incremental import AppendTable
 from rotorwake.sources.tables import literal_table
-from rotorwake.sources.topics import DEFAULT_TOPIC, Topic, open_topic
-from rotorwake.streaming.windows import EVENT_METRICS, start_window_averages
+from rotorwake.sources.topics import DEFAULT_TOPIC, KafkaTopic, open_topic
+from rotorwake.streaming.running import cached, start_batches, wait_for
+from rotorwake.streaming.windows import current_windows
 
 log = logging.getLogger(__name__)
 
-_POLL_S = 2
 _REPORT_SCHEMA = """
     batch_id BIGINT, started_at TIMESTAMP, duration_ms BIGINT, messages_read BIGINT, events_read BIGINT,
-    total_messages BIGINT, backlog BIGINT, windows_written BIGINT, windows_held BIGINT
+    total_messages BIGINT, total_rejected BIGINT, backlog BIGINT, windows_written BIGINT, windows_held BIGINT
 """
+_LAG_SCHEMA = "batch_id BIGINT, broker_lag BIGINT"
 
 
 def _report(spark: SparkSession, report_path: str) -> AppendTable:
     return AppendTable(spark, report_path, _REPORT_SCHEMA)
 
 
-def _describe(progress: StreamingQueryProgress, topic: Topic, total_messages: int) -> tuple:
-    state = progress.stateOperators[0]
-    if not state.numRowsUpdated:
-        log.warning("batch %d read %d messages but wrote no window", progress.batchId, progress.numInputRows)
-    return (
-        progress.batchId,
-        datetime.fromisoformat(progress.timestamp),
-        progress.batchDuration,
-        progress.numInputRows,
-        progress.observedMetrics[EVENT_METRICS]["count"],
-        total_messages,
-        topic.backlog(progress.sources[0], total_messages),
-        state.numRowsUpdated,
-        state.numRowsTotal,
-    )
+def _broker_lags(spark: SparkSession, report_path: str) -> AppendTable:
+    return AppendTable(spark, f"{report_path}/_broker_lag", _LAG_SCHEMA)
+
+
+def _windows_and_events(windows: DataFrame) -> tuple[int, int]:
+    return tuple(windows.selectExpr("count(*)", "coalesce(sum(event_count), 0)").first())
 
 
 def monitor_window_averages(
@@ -52,28 +51,59 @@ def monitor_window_averages(
     batch_limit: int | None = None,
 ) -> DataFrame:
     """Run the live window job and add a row for each of its batches to a report; return the report."""
-    report, messages = _report(spark, report_path), open_topic(spark, source, topic)
-    last = report.read(report.batch_ids()[-1:]).first()
-    last_batch_id, total_messages = (last.batch_id, last.total_messages) if last else (-1, 0)
-    (query,) = start_window_averages(spark, source, output_path, checkpoint_path, topic, every, batch_limit)
-    try:
-        stopped = False
-        while not stopped:
-            stopped = query.awaitTermination(_POLL_S)
-            for progress in query.recentProgress:
-                if progress.batchId > last_batch_id and progress.numInputRows:
-                    last_batch_id, total_messages = progress.batchId, total_messages + progress.numInputRows
-                    row = literal_table(spark, [_describe(progress, messages, total_messages)], _REPORT_SCHEMA)
-                    report.append(row, last_batch_id)
-    finally:
-        query.stop()
+    report, table = _report(spark, report_path), current_windows(spark, output_path)
+    messages = open_topic(spark, source, topic)
+    on_broker = isinstance(messages, KafkaTopic)
+    running: list[StreamingQuery] = []
+
+    def note_broker_lag() -> None:
+        """Spark tells a broker's newest offsets only once a batch is over."""
+        if on_broker and running and (progress := running[0].lastProgress) and progress.numInputRows:
+            lag = literal_table(spark, [(progress.batchId, messages.backlog(progress.sources[0]))], _LAG_SCHEMA)
+            _broker_lags(spark, report_path).append(lag, progress.batchId)
+
+    def totals_before(batch_id: int) -> tuple[int, int, int]:
+        if report.has(batch_id - 1):
+            return tuple(report.read([batch_id - 1]).select("windows_held", "total_messages", "total_rejected").first())
+        return *_windows_and_events(table.read(before=batch_id)), 0
+
+    def write_batch(changed: DataFrame, batch_id: int) -> None:
+        started_at = datetime.now(UTC)
+        note_broker_lag()
+        held, total, rejected_before = totals_before(batch_id)
+        with cached(changed):
+            windows = changed.where("unix_seconds(start_time) >= 0")
+            table.upsert(windows, batch_id)
+            written, events = _windows_and_events(windows)
+            known, events_before = _windows_and_events(table.look_up(windows, before=batch_id))
+            rejected = _windows_and_events(changed)[1] - events or rejected_before
+        read = events - events_before + rejected - rejected_before
+        if not written:
+            log.warning("batch %d read %d messages but wrote no window", batch_id, read)
+        backlog = None if on_broker else messages.count() - total - read
+        timing = batch_id, started_at, (datetime.now(UTC) - started_at) // timedelta(milliseconds=1)
+        counts = read, events - events_before, total + read, rejected, backlog, written, held + written - known
+        report.append(literal_table(spark, [(*timing, *counts)], _REPORT_SCHEMA), batch_id)
+
+    # Messages that are no events are tallied in one window before 1970, into which no event can fall.
+    inspected = inspect_messages(messages.read_stream(batch_limit))
+    tallied = inspected.withColumn("event_time", F.coalesce("event_time", F.timestamp_seconds(F.lit(-1))))
+    running.append(start_batches(window_averages(tallied), write_batch, checkpoint_path, every, "update"))
+    wait_for(running)
+    note_broker_lag()
     return read_progress(spark, report_path)
 
 
 def read_progress(spark: SparkSession, report_path: str) -> DataFrame:
-    """The report. A batch `is_behind` if it left more messages waiting than it read."""
+    """The report. A batch `is_behind` if it left more messages waiting than it read.
+
+    On a broker, the backlog is null for the newest batch of a running job and for one just before a crash.
+    """
     return (
         _report(spark, report_path)
         .read()
+        .join(_broker_lags(spark, report_path).read(), "batch_id", "left")
+        .withColumn("backlog", F.coalesce("backlog", "broker_lag"))
+        .drop("broker_lag")
         .selectExpr("*", "backlog > messages_read AS is_behind", "windows_written = 0 AS wrote_nothing")
     )

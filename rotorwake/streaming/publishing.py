@@ -10,8 +10,7 @@ from rotorwake.operators.timeline import earliest, running_sum
 from rotorwake.schemas import POLL_SCHEMA
 from rotorwake.sinks.incremental import KeyedTable
 from rotorwake.sources.tables import read_table_stream
-from rotorwake.sources.topics import DEFAULT_TOPIC, open_topic
-from rotorwake.storage import path_digest
+from rotorwake.sources.topics import DEFAULT_TOPIC, batch_delivery, open_topic
 from rotorwake.streaming.running import Queries, start_batches
 
 log = logging.getLogger(__name__)
@@ -41,7 +40,7 @@ def start_publishing(
         polls = ordered_polls(batch.withColumn("polls", F.lit(1))).preceded_by(runs.look_up(batch, before=batch_id))
         numbered = polls.scan(first=earliest(F.struct("monotonic_s")), row_no=running_sum("polls"))
         messages = messages_until_done(numbered.where("poll_id IS NOT NULL"), duration_s, min_messages)
-        delivery = f"{path_digest(spark, checkpoint_path)}-{batch_id}"
+        delivery = batch_delivery(spark, checkpoint_path, batch_id)
         sent = destination.publish(messages.withColumn("partition_id", F.col("run_id")), delivery)
         so_far = polls.rows.groupBy("run_id").agg(
             F.min("monotonic_s").alias("monotonic_s"), F.sum("polls").alias("polls")

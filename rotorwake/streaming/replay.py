@@ -1,28 +1,32 @@
-"""CSV logs replayed to a topic a few files at a time, with a ledger of what was sent."""
+"""CSV logs replayed to a topic a few files at a time, with a ledger of what was sent.
+
+A queue gives every file its place and its batch. It holds paths only; a batch reads its own files.
+Spark's file source promises no order, so the stream runs over *tickets* instead: one interchangeable
+file for each batch that is due. The Nth ticket that it takes starts batch N of the queue.
+"""
 
 import logging
+import math
 from time import monotonic, sleep
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rotorwake.functions.file_names import is_csv
-from rotorwake.operators.csv_records import to_pages
 from rotorwake.operators.replay import number_files, replay_counts, replay_messages
 from rotorwake.operators.timeline import BLOCK, Timeline, running_sum
-from rotorwake.schemas import FILE_SCHEMA
 from rotorwake.sinks.incremental import AppendTable
-from rotorwake.sources.files import list_files, read_files
+from rotorwake.sources.files import LISTING_SCHEMA, list_files, read_listed_pages
 from rotorwake.sources.tables import read_table_stream
-from rotorwake.sources.topics import DEFAULT_TOPIC, open_topic
-from rotorwake.storage import path_digest
-from rotorwake.streaming.feed import Feed
-from rotorwake.streaming.running import start_batches, wait_for
+from rotorwake.sources.topics import DEFAULT_TOPIC, batch_delivery, open_topic
+from rotorwake.streaming.running import cached, start_batches, wait_for
 
 log = logging.getLogger(__name__)
 
 SLOWEST_RATE_HZ = 0.1  # a lower rate of messages is raised to this
 
+_QUEUE_SCHEMA = f"{LISTING_SCHEMA}, file_no BIGINT, batch_no BIGINT"
+_TICKET_SCHEMA = "id BIGINT"
 _LEDGER_SCHEMA = """
     file_path STRING, file_no BIGINT, sent_count BIGINT, skipped_count BIGINT, first_time TIMESTAMP, last_time TIMESTAMP
 """
@@ -33,6 +37,26 @@ def _ledger(spark: SparkSession, work_path: str) -> AppendTable:
     return AppendTable(spark, f"{work_path}/ledger", _LEDGER_SCHEMA)
 
 
+def _enqueue(queue: AppendTable, files: DataFrame, files_per_batch: int) -> int:
+    """Add the files that the queue lacks to its end, in name order; return its number of batches."""
+    queued = queue.read()
+    file_count, batch_count = queued.selectExpr("count(*)", "coalesce(max(batch_no) + 1, 0)").first()
+    added = number_files(files.join(queued.select("file_path"), "file_path", "left_anti"))
+    if added_count := added.count():
+        batch_no = F.expr(f"{batch_count} + (file_no - 1) DIV {files_per_batch}")
+        queue.append(added.withColumns({"batch_no": batch_no, "file_no": F.col("file_no") + file_count}), batch_count)
+    return batch_count + math.ceil(added_count / files_per_batch)
+
+
+def _issue_tickets(tickets: AppendTable, batch_count: int, max_batches: int | None) -> int:
+    """Add tickets for the next `max_batches`, or for all; return how many there are then."""
+    issued = tickets.read().count()
+    due = batch_count if max_batches is None else min(batch_count, issued + max_batches)
+    if due > issued:
+        tickets.append(tickets.spark.range(issued, due, numPartitions=due - issued), issued)
+    return due
+
+
 def replay_in_batches(
     spark: SparkSession,
     log_path: str,
@@ -46,35 +70,31 @@ def replay_in_batches(
     """Publish the CSV files in name order, `files_per_batch` at a time; return the ledger so far.
 
     The queue, checkpoint and ledger live in `work_path`. After `max_batches`, or a failure, call it
-    again with the same path to go on. With `rate_hz` it pauses between batches so as not to exceed
-    that many messages a second on average.
+    again with the same path to go on; files that have landed since are sent last. With `rate_hz` it
+    pauses between batches so as not to exceed that many messages a second on average.
     """
-    feed, ledger, destination = Feed(spark, work_path), _ledger(spark, work_path), open_topic(spark, target, topic)
-    if not feed.is_filled():
-        places = number_files(list_files(spark, log_path).where(is_csv()))
-        numbered = read_files(spark, log_path, is_csv()).join(places.hint("shuffle_hash"), "file_path")
-        feed.fill(numbered, F.expr(f"(file_no - 1) DIV {files_per_batch}"))
-        if not feed.waiting():
-            log.warning("there is no CSV file in %s; nothing was sent", log_path)
-
-    def send_batch(files: DataFrame, batch_id: int) -> None:
-        started, pages = monotonic(), to_pages(files)
-        messages = replay_messages(pages).withColumn("partition_id", F.lit(0))
-        sent = destination.publish(messages, delivery=f"{path_digest(spark, work_path)}-{batch_id}")
-        ledger.append(replay_counts(pages), batch_id)
+    queue = AppendTable(spark, f"{work_path}/queue", _QUEUE_SCHEMA)
+    tickets = AppendTable(spark, f"{work_path}/tickets", _TICKET_SCHEMA)
+    batch_count = _enqueue(queue, list_files(spark, log_path, is_csv()), files_per_batch)
+    if not batch_count:
+        log.error("there is no CSV file in %s; nothing was sent", log_path)
+    queued, ledger, destination = queue.read(), _ledger(spark, work_path), open_topic(spark, target, topic)
+
+    def send_batch(_: DataFrame, batch_id: int) -> None:
+        if ledger.has(batch_id):
+            return
+        started = monotonic()
+        with cached(read_listed_pages(spark, log_path, queued.where(F.col("batch_no") == batch_id))) as pages:
+            messages = replay_messages(pages).withColumn("partition_id", F.lit(0))
+            sent = destination.publish(messages, batch_delivery(spark, work_path, batch_id))
+            ledger.append(replay_counts(pages), batch_id)
         log.info("batch %d replayed %d messages to topic %s", batch_id, sent, topic)
         if rate_hz is not None:
             sleep(max(0.0, started + sent / max(rate_hz, SLOWEST_RATE_HZ) - monotonic()))
 
-    def send_released() -> None:
-        released = read_table_stream(spark, feed.inbox, f"{FILE_SCHEMA}, file_no BIGINT")
-        wait_for([start_batches(released, send_batch, f"{work_path}/checkpoint", None)])
-
-    if len(feed.released()) > len(ledger.batch_ids()):
-        send_released()
-    for number in feed.waiting()[:max_batches]:
-        feed.release(number)
-        send_released()
+    if _issue_tickets(tickets, batch_count, max_batches):
+        due = read_table_stream(spark, tickets.path, _TICKET_SCHEMA, files_per_batch=1)
+        wait_for([start_batches(due, send_batch, f"{work_path}/checkpoint", None)])
     return read_replay_ledger(spark, work_path)
 
 

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 Queries = Sequence[StreamingQuery]
@@ -14,6 +14,11 @@ def _start(writer: DataStreamWriter, checkpoint_path: str, every: str | None) ->
     return writer.option("checkpointLocation", checkpoint_path).trigger(**trigger).start()
 
 
+def ticks(spark: SparkSession) -> DataFrame:
+    """A stream with one batch per trigger, for jobs that look for their own work."""
+    return spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+
+
 def start_batches(
     rows: DataFrame,
     handle: Callable[[DataFrame, int], None],

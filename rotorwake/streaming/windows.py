@@ -18,10 +18,9 @@ from rotorwake.sources.tables import read_table_if_present
 from rotorwake.sources.topics import DEFAULT_TOPIC, open_topic
 from rotorwake.streaming.running import Queries, cached, start_appending, start_batches
 
-EVENT_METRICS = "events"
 
-
-def _current_windows(spark: SparkSession, path: str) -> KeyedTable:
+def current_windows(spark: SparkSession, path: str) -> KeyedTable:
+    """The table that the live window job keeps."""
     return KeyedTable(spark, path, COUNTED_WINDOW_SCHEMA, ("start_time",))
 
 
@@ -40,14 +39,13 @@ def start_window_averages(
     8,640 a day however many drones are sending.
     """
     events = decode_events(open_topic(spark, source, topic).read_stream(batch_limit))
-    events = events.observe(EVENT_METRICS, F.count("*").alias("count"))
-    table = _current_windows(spark, output_path)
+    table = current_windows(spark, output_path)
     return [start_batches(window_averages(events), table.upsert, checkpoint_path, every, "update")]
 
 
 def read_window_averages(spark: SparkSession, output_path: str) -> DataFrame:
     """Every window of `start_window_averages`, as it stands now."""
-    return _current_windows(spark, output_path).read()
+    return current_windows(spark, output_path).read()
 
 
 def start_closed_windows(
@@ -79,7 +77,7 @@ def read_closed_windows(spark: SparkSession, output_path: str) -> DataFrame:
 
 def _drone_windows(spark: SparkSession, path: str) -> KeyedTable:
     schema = f"utc_day DATE, msg_key STRING, {MERGEABLE_WINDOW_SCHEMA}"
-    return KeyedTable(spark, path, schema, ("utc_day", "start_time", "msg_key"))
+    return KeyedTable(spark, path, schema, ("utc_day", "start_time", "msg_key"), part="utc_day")
 
 
 def start_catch_up(

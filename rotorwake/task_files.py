@@ -1,22 +1,55 @@
 """Single files handled from inside tasks, for what Spark's own readers and writers cannot do.
 
-They go through Arrow's file systems: local or mounted folders, S3, GCS and HDFS.
+They go through Arrow's file systems: local or mounted folders, S3, GCS and HDFS. No method holds
+more of a file than it was asked for.
 """
 
 import posixpath
 import re
 import uuid
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import suppress
+from functools import partial
+from itertools import chain
 from urllib.parse import unquote
 
+import pyarrow as pa
 from pyarrow import fs
+from pyspark.sql import SparkSession
+
+# Hadoop's S3 settings, and the options of Arrow that mean the same.
+_S3_OPTIONS = {
+    "fs.s3a.endpoint": "endpoint_override",
+    "fs.s3a.endpoint.region": "region",
+    "fs.s3a.access.key": "access_key",
+    "fs.s3a.secret.key": "secret_key",
+    "fs.s3a.session.token": "session_token",
+}
+_CHUNK_BYTES = 8 * 2**20
+_LINE_SEARCH_BYTES = 2**16
+
+
+def _line_start(file: pa.NativeFile, place: int, size: int) -> int:
+    """The first place from `place` on at which a line begins; `size` if there is none."""
+    if place == 0 or place >= size:
+        return min(place, size)
+    for start in range(place - 1, size, _LINE_SEARCH_BYTES):
+        found = file.read_at(min(_LINE_SEARCH_BYTES, size - start), start).find(b"\n")
+        if found >= 0:
+            return start + found + 1
+    return size
 
 
 class TaskFolder:
     """The folder at an absolute, percent-encoded URI. Files are named relative to it."""
 
-    def __init__(self, uri: str):
+    def __init__(self, uri: str, s3_options: Mapping[str, str] | None = None):
         self._uri = uri.rstrip("/")
-        self._files, self._root = fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", self._uri))
+        uri = re.sub(r"^s3[an]:", "s3:", self._uri)
+        if s3_options and uri.startswith("s3://"):
+            self._files, self._root = fs.S3FileSystem(**s3_options), unquote(uri.removeprefix("s3://"))
+        else:
+            self._files, self._root = fs.FileSystem.from_uri(uri)
 
     def _path(self, name: str) -> str:
         return f"{self._root}/{name}" if name else self._root
@@ -26,31 +59,80 @@ class TaskFolder:
         folder = unquote(self._uri.replace(":///", ":/", 1))
         return f"{folder}/{name}" if name else folder
 
-    def entries(self, name: str, recursive: bool) -> list[tuple[str, int | None]]:
-        """The file `name`, or what is inside that folder: names, and for files when they were saved, in epoch µs."""
+    def entries(self, name: str, recursive: bool) -> dict[str, fs.FileInfo]:
+        """The file `name`, or what is inside that folder, by name."""
         found = [self._files.get_file_info(self._path(name))]
         if not found[0].is_file:
             selector = fs.FileSelector(self._path(name), allow_not_found=True, recursive=recursive)
             found = self._files.get_file_info(selector)
-        return [(info.path[len(self._root) + 1 :], info.mtime_ns // 1000 if info.is_file else None) for info in found]
+        return {info.path[len(self._root) + 1 :]: info for info in found}
+
+    def is_file(self, name: str) -> bool:
+        """Whether there is a file of that name."""
+        return self._files.get_file_info(self._path(name)).is_file
 
-    def read(self, name: str) -> bytes | None:
-        """A file's bytes; None if there is no such file or it cannot be read."""
+    def read_lines(self, name: str, start: int, end: int, size: int) -> bytes | None:
+        """Of a file's first `size` bytes, the whole lines that begin from `start` to before `end`.
+
+        None if the file is gone or forbidden. Any other error may pass, and is raised so that Spark
+        tries the task again.
+        """
         try:
-            with self._files.open_input_stream(self._path(name), compression=None) as stream:
-                return stream.read()
-        except OSError:
-            return None
+            with self._files.open_input_file(self._path(name)) as file:
+                first, last = (_line_start(file, place, min(size, file.size())) for place in (start, end))
+                return file.read_at(last - first, first)
+        except OSError as error:
+            if isinstance(error, FileNotFoundError | PermissionError) or "ACCESS_DENIED" in str(error):
+                return None
+            raise
+
+    def chunks(self, name: str, size: int | None = None) -> Iterator[bytes]:
+        """A file's bytes, or exactly its first `size`, a few megabytes at a time."""
+        with self._files.open_input_file(self._path(name)) as file:
+            size = file.size() if size is None else size
+            if size > file.size():
+                raise OSError(f"{self.spark_path(name)} has become shorter")
+            for start in range(0, size, _CHUNK_BYTES):
+                yield file.read_at(min(_CHUNK_BYTES, size - start), start)
 
-    def write(self, name: str, content: bytes) -> None:
-        """Write under a hidden name and then move into place, so that a lost task leaves no half file."""
+    def write(self, name: str, chunks: Iterable[bytes]) -> int:
+        """Write a file and return its size. It is moved into place when complete, so a lost task leaves no half."""
         parent = posixpath.dirname(self._path(name))
         unfinished = f"{parent}/.{uuid.uuid4().hex}.tmp"
         self._files.create_dir(parent)
-        with self._files.open_output_stream(unfinished, compression=None) as stream:
-            stream.write(content)
+        stream = self._files.open_output_stream(unfinished, compression=None)
         try:
+            with stream:
+                size = sum(map(stream.write, chunks))
             self._files.move(unfinished, self._path(name))
         except OSError:
             self._files.delete_file(unfinished)
             raise
+        return size
+
+    def extend(self, name: str, kept_bytes: int, chunks: Iterable[bytes]) -> int:
+        """Continue a file after its first `kept_bytes` and return its new size. Doing so twice changes nothing.
+
+        A mounted file grows in place. An object store cannot append, so there the file is copied.
+        """
+        if not isinstance(self._files, fs.LocalFileSystem):
+            return self.write(name, chain(self.chunks(name, kept_bytes), chunks))
+        with open(self._path(name), "r+b") as file:
+            if file.seek(0, 2) < kept_bytes:
+                raise OSError(f"{self.spark_path(name)} has become shorter")
+            return file.seek(kept_bytes) + sum(map(file.write, chunks))
+
+    def mark_superseded(self, name: str) -> None:
+        """Keep a file under an ending that no job reads."""
+        with suppress(FileNotFoundError):
+            self._files.move(self._path(name), f"{self._path(name)}.{uuid.uuid4().hex[:8]}.superseded")
+
+
+FolderOpener = Callable[[str], TaskFolder]
+
+
+def folder_opener(spark: SparkSession) -> FolderOpener:
+    """A function for tasks that opens a folder with the session's S3 endpoint and credentials."""
+    hadoop = spark._jsparkSession.sessionState().newHadoopConf()
+    chosen = {option: value for setting, option in _S3_OPTIONS.items() if (value := hadoop.get(setting))}
+    return partial(TaskFolder, s3_options=chosen)

@@ -72,6 +72,11 @@ def poll(poll_id: int, seconds: float, run_id: int = 1, **readings) -> dict:
     return {"poll_id": poll_id, "run_id": run_id, **clocks, **readings}
 
 
+def stop(stop_id: int, seconds: float, run_id: int = 1) -> dict:
+    clocks = {"stopped_at": instant(EPOCH + seconds), "utc_offset_min": -240, "monotonic_s": 590.0 + seconds}
+    return {"stop_id": stop_id, "run_id": run_id, **clocks}
+
+
 def is_finite(value: float | None) -> bool:
     return value is not None and math.isfinite(value)
 
@@ -143,6 +148,12 @@ def awkward_polls(seed: int = 2) -> list[dict]:
     return rows
 
 
+def awkward_stops() -> list[dict]:
+    """Stops before, at, between and after the `awkward_polls` of their run, some twice, and one without any poll."""
+    times = [(0, 30_000), (1, -5), (2, 0), (3, 7), (3, 7), (3, 2), (4, 10**7), (5, 600), (6, 20.25), (99, 3)]
+    return [stop(stop_id, seconds, run_id) for stop_id, (run_id, seconds) in enumerate(times)]
+
+
 def awkward_messages(seed: int = 3) -> list[dict]:
     """A topic with retries, offset holes, wrong clocks, and pauses and delays right on the thresholds."""
     chance, rows, offsets, stored_s = random.Random(seed), [], [-70, 16_300, 5 * 10**9], 1_730_591_900.0

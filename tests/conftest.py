@@ -13,6 +13,7 @@ from rotorwake.schemas import (
     MESSAGE_SCHEMA,
     POLL_SCHEMA,
     SAMPLE_SCHEMA,
+    STOP_SCHEMA,
     WINDOW_COLUMNS,
 )
 from rotorwake.session import build_session
@@ -65,6 +66,7 @@ def _data_folder(folder, rows_by_table):
     schemas = {
         data_folder.ARCHIVE: SAMPLE_SCHEMA,
         data_folder.POLLS: POLL_SCHEMA,
+        data_folder.STOPS: STOP_SCHEMA,
         data_folder.MESSAGES: MESSAGE_SCHEMA,
         data_folder.LOG_FILES: FILE_SCHEMA,
         data_folder.WINDOW_FILES: "file_path STRING, body STRING",
@@ -75,6 +77,12 @@ def _data_folder(folder, rows_by_table):
     return str(folder)
 
 
+@pytest.fixture
+def data_with(spark, tmp_path):
+    """Makes a data folder in which the named tables have the given rows, and the others none."""
+    return lambda **rows_by_table: _data_folder(tmp_path / "tables", rows_by_table)
+
+
 @pytest.fixture(scope="session")
 def empty_data(spark, tmp_path_factory):
     return _data_folder(tmp_path_factory.mktemp("empty"), {})
@@ -100,6 +108,7 @@ def awkward_data(spark, tmp_path_factory):
     tables = {
         data_folder.ARCHIVE: building.awkward_samples(),
         data_folder.POLLS: building.awkward_polls(),
+        data_folder.STOPS: building.awkward_stops(),
         data_folder.MESSAGES: building.awkward_messages(),
         data_folder.LOG_FILES: building.awkward_files(log_names, log_headers),
         data_folder.WINDOW_FILES: building.awkward_files(window_names, window_headers),

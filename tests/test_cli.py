@@ -6,7 +6,7 @@ from rotorwake import cli
 from rotorwake.plans.data_folder import MESSAGES, table_path
 from rotorwake.schemas import MESSAGE_SCHEMA
 from rotorwake.streaming.drones import read_latest_status
-from tests.building import EPOCH, message, save
+from tests.building import EPOCH, message, save, save_files
 
 
 def parse(*words):
@@ -33,6 +33,18 @@ def test_a_batch_job(spark, small_data, tmp_path):
     assert len(list(tmp_path.glob("part-*.csv"))) == 1
 
 
+@pytest.mark.parametrize(
+    ("body", "status"), [("start_time,avg_yaw\n2024-11-03T06:00:00Z,1\n", 0), ("begin,avg_yaw\n", 1), (None, 1)]
+)
+def test_a_folder_that_cannot_be_charted_fails_the_command(spark, tmp_path, body, status):
+    folder = save_files(tmp_path, {"part-0.csv": body} if body else {"_SUCCESS": ""})
+    assert cli.run(spark, parse("chart-series", "--folders", folder, "--show", 0)) == status
+
+
+def test_a_replay_without_csv_files_fails_the_command(spark, tmp_path):
+    assert cli.run(spark, parse("replay-logs", "--log-path", tmp_path, "--target", tmp_path / "topic")) == 1
+
+
 def test_a_named_query_is_shown_and_saved(spark, small_data, tmp_path, capsys):
     cli.run(spark, parse("query", "--name", "cadence_report", "--data-dir", small_data, "--save", tmp_path))
     assert "median_gap_s" in capsys.readouterr().out and not spark.read.parquet(str(tmp_path)).isEmpty()

@@ -1,6 +1,7 @@
 """The jobs on `kafka://` locations, with a made-up data source in place of Spark's Kafka connector."""
 
 import json
+import pickle
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -16,7 +17,8 @@ from tests.building import save_files
 from tests.comparing import assert_same_rows, rows_of
 
 RECORD_SCHEMA = """
-    key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP, timestampType INT
+    key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP, timestampType INT,
+    headers ARRAY<STRUCT<key: STRING, value: BINARY>>
 """
 
 
@@ -24,8 +26,9 @@ def stand_in_for_kafka(folder: Path):
     """A source and sink with the connector's columns. It keeps values in `folder` and notes its options there."""
 
     def records(start):
-        values = [value for path in sorted(folder.glob("*.sent")) for value in path.read_bytes().splitlines()]
-        return [(None, value, "test", 0, offset, datetime.now(UTC), 1) for offset, value in enumerate(values)][start:]
+        sent = [record for path in sorted(folder.glob("*.sent")) for record in pickle.loads(path.read_bytes())]
+        unread = enumerate(sent[start:], start)
+        return [(None, value, "test", 0, offset, datetime.now(UTC), 1, headers) for offset, (value, headers) in unread]
 
     class Reader(datasource.DataSourceReader):
         def read(self, partition):
@@ -44,7 +47,7 @@ def stand_in_for_kafka(folder: Path):
     class Writer(datasource.DataSourceWriter):
         def write(self, rows):
             sent = folder / f"{TaskContext.get().partitionId():05d}.sent"
-            sent.write_bytes(b"\n".join(value for (value,) in rows))
+            sent.write_bytes(pickle.dumps([(value, list(map(tuple, headers))) for value, headers in rows]))
             return datasource.WriterCommitMessage()
 
     class StandIn(datasource.DataSource):
@@ -79,6 +82,11 @@ def test_replayed_logs_come_back_from_a_broker_in_batch_and_as_a_stream(spark, t
     logs, brokers = save_files(tmp_path / "logs", {"capture.csv": f"timestamp,height\n{records}"}), "one:9092,two:9092"
     windows = logs_to_windows(spark, logs, f"kafka://{brokers}", f"{tmp_path}/windows", topic="fleet")
     assert_same_rows(windows.select("avg_height", "event_count"), [(1.5, 2), (13.0, 1)])
+    numbered = spark.read.format("StandIn").load().selectExpr(
+        "string(map_from_entries(headers).send_no)", "get_json_object(string(value), '$.height')"
+    )
+    assert_same_rows(numbered, [("1", "1.0"), ("2", "2.0"), ("3", "13.0")])
+    assert topics.open_topic(spark, f"kafka://{brokers}", "fleet").read("another delivery").isEmpty()
 
     paths = (f"kafka://{brokers}", f"{tmp_path}/live", f"{tmp_path}/checkpoint")
     wait_for(start_window_averages(spark, *paths, topic="fleet", batch_limit=500))

@@ -11,13 +11,13 @@ from rotorwake.jobs import logs
 from rotorwake.jobs.archive import export_archive, mask_archive, merge_logs
 from rotorwake.jobs.chains import logs_to_windows
 from rotorwake.jobs.publishing import replay_logs
-from rotorwake.operators.logs import harmonise, header_variants
+from rotorwake.operators.logs import file_inventory, harmonise, header_variants
 from rotorwake.operators.replay import replay_messages
-from rotorwake.schemas import FILE_SCHEMA, LOG_COLUMNS, SAMPLE_SCHEMA
+from rotorwake.schemas import FILE_SCHEMA, LOG_COLUMNS, MESSAGE_SCHEMA, SAMPLE_SCHEMA
 from rotorwake.sinks.incremental import KeyedTable
-from rotorwake.sources.files import read_files, read_pages
+from rotorwake.sources.files import read_pages
 from rotorwake.sources.topics import open_topic
-from tests.building import EPOCH, instant, micros, save, save_files
+from tests.building import EPOCH, instant, message, micros, save, save_files
 from tests.comparing import assert_same_rows, rows_of
 
 OLD_LOG = (
@@ -77,18 +77,28 @@ def test_a_folder_that_is_no_earlier_output_is_never_replaced(spark, folder, tmp
     assert (tmp_path / "other" / "notes.txt").exists() and (tmp_path / "logs" / "notes.txt").exists()
 
 
-def test_long_files_read_in_splits_give_the_same_results(spark, tmp_path):
+def test_long_files_read_in_pieces_give_the_same_results(spark, tmp_path):
     records = (f"2024-11-03T06:00:{n % 70:02d}Z,{n},a\rb" + "\r\n" * (1 + n % 2) for n in range(30_000))
-    body = "﻿\nts_iso,elapsed_s,state\n" + "".join(records) + "torn"
+    body = "\ufeff\nts_iso,elapsed_s,state\n" + "".join(records) + "torn"
     folder = save_files(tmp_path, {"a+b ü%/flight_long.csv": body, "flight_short.csv": OLD_LOG, "long.txt": body})
-    spark.conf.set("spark.sql.files.maxPartitionBytes", 400_000)
-    try:
-        whole, split = read_pages(spark, folder, is_log()), read_pages(spark, folder, is_log(), whole_file_bytes=1_000)
-        assert whole.count() == 2 and split.count() > 4
-        for operator in (harmonise, header_variants, replay_messages):
-            assert_same_rows(operator(split), rows_of(operator(whole)))
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    whole, split = read_pages(spark, folder, is_log()), read_pages(spark, folder, is_log(), piece_bytes=100_000)
+    assert whole.count() == 2 and split.count() > 4
+    for operator in (harmonise, header_variants, replay_messages):
+        assert_same_rows(operator(split), rows_of(operator(whole)))
+
+
+def test_lines_do_not_depend_on_where_a_file_is_cut(spark, tmp_path):
+    bodies = {
+        "flight_torn.csv": "\ufeff\n\nelapsed_s,temp_c\r\n\r\n\ufeff0,30\n0,30\n0,30\n1,31\r",
+        "flight_header.csv": "\n\n\n\nelapsed_s\n\n\n\n",
+        "flight_blank.csv": "\n" * 9,
+    }
+    whole, split = (read_pages(spark, save_files(tmp_path, bodies), piece_bytes=size) for size in (1_000, 3))
+    expected = [(1, None, 30.0), (2, 0.0, 30.0), (3, 0.0, 30.0), (4, 1.0, None)]
+    for pages in (whole, split):
+        assert_same_rows(harmonise(pages).select("record_no", "elapsed_s", "temp_c"), expected)
+        assert_same_rows(header_variants(pages).select("file_count", "record_count"), [(1, 4), (1, 0)])
+    assert_same_rows(file_inventory(split), rows_of(file_inventory(whole)))
 
 
 def test_inventory_lists_empty_files_too(spark, folder):
@@ -110,9 +120,9 @@ def test_files_are_found_at_any_depth_and_read_in_portions(spark, tmp_path, monk
     bodies = {f"{'deep/' * (n % 4)}{n}.csv": "x" * n for n in range(30)}
     folder = save_files(tmp_path, bodies)
     (tmp_path / "empty" / "too").mkdir(parents=True)
-    expected = [(f"file:{folder}/{name}", body) for name, body in bodies.items()]
+    expected = [(f"file:{folder}/{name}", body or None) for name, body in bodies.items()]
     for path in (folder, f"{folder}/*"):
-        assert_same_rows(read_files(spark, path).select("file_path", "body"), expected)
+        assert_same_rows(read_pages(spark, path).select("file_path", "header_line"), expected)
 
 
 def test_each_record_is_either_accepted_or_quarantined(spark, folder, tmp_path, caplog):
@@ -143,6 +153,12 @@ def test_failed_uploads_are_logged_and_stop_no_other(spark, tmp_path, caplog):
     assert "upload of b/flight_1.csv failed" in caplog.text and "upload of a/flight_2.csv failed" in caplog.text
 
 
+def test_any_number_of_failed_uploads_is_logged(spark, tmp_path, caplog):
+    files = [{"file_path": f"flight_{number}.csv", "modified_at": instant(EPOCH)} for number in range(150)]
+    assert logs.upload_logs(spark, save(files, FILE_SCHEMA, tmp_path / "files.parquet"), f"{tmp_path}/store").isEmpty()
+    assert caplog.text.count("failed: it cannot be read") == 150
+
+
 def test_replay_publishes_in_name_order_behind_earlier_messages(spark, folder, tmp_path, caplog):
     caplog.set_level(logging.INFO, "rotorwake")
     for _ in range(2):
@@ -158,7 +174,9 @@ def test_replay_without_csv_files_says_so_and_sends_nothing(spark, tmp_path, cap
     assert "no CSV file" in caplog.text and not (tmp_path / "topic").exists()
 
 
-def test_chain_from_logs_to_windows_honours_offsets(spark, folder, tmp_path):
+def test_chain_from_logs_to_windows_honours_offsets_and_ignores_other_senders(spark, folder, tmp_path):
+    foreign = [message(n, {"timestamp": EPOCH * 1000**n}, stored_s=EPOCH) for n in range(3)]
+    save(foreign, MESSAGE_SCHEMA, tmp_path / "topic" / "foreign.parquet")
     windows = logs_to_windows(spark, folder, f"{tmp_path}/topic", f"{tmp_path}/windows")
     assert_same_rows(
         windows.select("start_time", "avg_yaw", "event_count"),

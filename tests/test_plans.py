@@ -9,11 +9,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from rotorwake.arrow_groups import whole_groups
-from rotorwake.operators import skew
+from rotorwake.operators import logs, recording, skew
+from rotorwake.operators.csv_records import to_pages
 from rotorwake.operators.events import drone_events
 from rotorwake.operators.windows import window_averages
-from rotorwake.plans import flights
-from rotorwake.plans.data_folder import MESSAGES, table_path
+from rotorwake.plans import flights, topic
+from rotorwake.plans.data_folder import LOG_FILES, MESSAGES, POLLS, table_path
+from rotorwake.sources.files import with_sizes
+from rotorwake.sources.tables import read_polls
 from tests.comparing import assert_same_rows, plan_of
 
 
@@ -42,6 +45,35 @@ def test_only_a_long_flight_is_read_a_second_time(spark, awkward_data, limit_tas
     assert "Broadcast" not in details and "SinglePartition" not in details
 
 
+def test_wide_rows_are_scanned_once_even_if_all_keys_are_split(spark, awkward_data, limit_task_rows, monkeypatch):
+    limit_task_rows(115)
+    monkeypatch.setattr(skew, "MAX_NAMED_KEYS", 0)
+    monkeypatch.setattr("rotorwake.operators.timeline._misfits", lambda blocks, key: None)
+    polls = read_polls(spark, table_path(awkward_data, POLLS))
+    results = {
+        "temp_c": flights.truncate_after_landing(spark, awkward_data),
+        "temperature": recording.polls_until_stop(polls, time_limit_s=10_000.0),
+        "battery": recording.live_messages(polls),
+    }
+    for column, result in results.items():
+        assert sum(column in scan for scan in columns_read(plan_of(result, "formatted"))) == 1
+
+
+def test_lateness_is_profiled_from_one_decoding_of_the_topic(spark, small_data):
+    profile = topic.event_lateness_profile(spark, small_data)
+    profile.collect()
+    final_plan = plan_of(profile).partition("Initial Plan")[0]
+    assert final_plan.count("FileScan") == 1 and re.search(r"ReusedExchange \[partition_id#\w+, block", final_plan)
+
+
+def test_file_bodies_are_neither_shuffled_to_pick_copies_nor_joined_to_find_repeats(spark, small_data):
+    files = with_sizes(spark.read.parquet(table_path(small_data, LOG_FILES)))
+    assert "Exchange hashpartitioning" not in plan_of(logs.newest_copies(files))
+    ordinary_files, split_files = plan_of(logs.validate(to_pages(files))).split("\n   +- ")
+    assert "FileScan" in ordinary_files and not re.search("Exchange|Join", ordinary_files)
+    assert "FileScan" not in split_files
+
+
 @pytest.mark.parametrize(("limit_bytes", "strategy"), [(10_000, "BroadcastHashJoin"), (10, "SortMergeJoin")])
 def test_a_lookup_is_broadcast_only_within_its_measured_size(spark, monkeypatch, limit_bytes, strategy):
     monkeypatch.setattr(skew, "BROADCAST_LIMIT_BYTES", limit_bytes)

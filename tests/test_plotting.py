@@ -21,8 +21,14 @@ def draw(spark, tmp_path, heights, labels_path=None):
     return {chart.metric: ElementTree.parse(tmp_path / "charts" / chart.chart_path) for chart in charts}
 
 
+def lines_of(chart):
+    lines = (line.get("points").split() for line in chart.iterfind(".//{*}polyline"))
+    return [[tuple(map(int, point.split(","))) for point in line] for line in lines]
+
+
 def points_of(chart):
-    return [tuple(map(int, point.split(","))) for point in chart.find("{*}polyline").get("points").split()]
+    (line,) = lines_of(chart) or [[]]
+    return line
 
 
 def pixel_columns(points):
@@ -43,6 +49,11 @@ def test_a_long_series_is_drawn_with_few_points_but_the_same_line(spark, tmp_pat
     assert pixel_columns(drawn) == pixel_columns(every_point)
 
 
+def test_a_window_without_an_average_leaves_a_gap(spark, tmp_path):
+    lines = lines_of(draw(spark, tmp_path, [0, 4, "", "", 2])["avg_height"])
+    assert lines == [[(0, PLOT_HEIGHT), (PLOT_WIDTH // 4, 0)], [(PLOT_WIDTH, PLOT_HEIGHT // 2)]]
+
+
 def test_a_single_value_is_centred_and_a_metric_without_values_gets_an_empty_chart(spark, tmp_path):
     charts = draw(spark, tmp_path, ["", 5.0, "ERR"])
     assert {metric: points_of(chart) for metric, chart in charts.items()} == {

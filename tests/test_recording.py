@@ -7,6 +7,7 @@ import pytest
 from pyspark import TaskContext
 
 from rotorwake.functions.file_names import is_log
+from rotorwake.jobs.chains import polls_to_summary
 from rotorwake.jobs.logs import upload_logs
 from rotorwake.jobs.recording import record_logs, record_logs_until_stop
 from rotorwake.operators.landing import landing_triggers, truncate_after_landing
@@ -41,26 +42,38 @@ def test_runs_that_start_together_get_a_log_each(spark, tmp_path):
     assert len(read_log(tmp_path / "logs" / "run_2" / LOG_NAME)) == 1
 
 
-def test_long_runs_continue_in_further_files_and_read_back_exactly(spark, tmp_path):
-    rows = log_rows(number_polls(frame(spark, awkward_polls(), POLL_SCHEMA)))
-    written = write_flight_logs(rows, str(tmp_path), rows_per_file=400)
-    lengths = [len(read_log(path)) for path in tmp_path.rglob("*.csv")]
-    assert len(lengths) == written > rows.select("run_id").distinct().count() and max(lengths) == 400
+def test_a_run_that_is_too_long_for_a_task_is_one_log_and_reads_back_exactly(spark, tmp_path, limit_task_rows):
+    limit_task_rows(400)
+    polls = [*awkward_polls(), *(poll(20_000 + n, n / 2, 77) for n in range(400))]
+    rows = log_rows(number_polls(frame(spark, polls, POLL_SCHEMA)))
+    written = rows_of(write_flight_logs(rows, str(tmp_path), crlf=False))
+    files = {str(path.relative_to(tmp_path)): path.read_bytes() for path in tmp_path.rglob("*.*")}
+    assert_same_rows(written, [(name, len(content)) for name, content in files.items()])
+    assert len(files) == len({row["run_id"] for row in polls}) and b"\r" not in b"".join(files.values())
     loaded = harmonise(read_pages(spark, str(tmp_path), is_log()))
-    expected = [
-        (flight_id + (f"_continued_{(no - 1) // 400:06d}" if no > 400 else ""), (no - 1) % 400 + 1, *cells)
-        for flight_id, no, *cells in rows_of(rows.select("flight_id", "row_no", *LOG_COLUMNS))
-    ]
+    expected = rows_of(rows.select("flight_id", "row_no", *LOG_COLUMNS))
     assert_same_rows(loaded.select("flight_id", "record_no", *LOG_COLUMNS), expected, 0)
 
 
-def test_every_file_of_a_long_run_reaches_the_store(spark, tmp_path):
-    rows = log_rows(number_polls(frame(spark, [poll(n, n / 2) for n in range(5)], POLL_SCHEMA)))
-    write_flight_logs(rows, f"{tmp_path}/logs", rows_per_file=2, crlf=False)
-    upload_logs(spark, f"{tmp_path}/logs", f"{tmp_path}/store")
-    stored = sorted((tmp_path / "store").rglob("*.csv"))
-    assert [record["elapsed_s"] for path in stored for record in read_log(path)] == ["0.0", "0.5", "1.0", "1.5", "2.0"]
-    assert b"\r" not in stored[0].read_bytes()
+def test_a_run_of_a_quarter_million_polls_is_one_log(spark, tmp_path):
+    rows = spark.range(1, 250_011).selectExpr("1 AS run_id", "'flight_1' AS flight_id", "id AS row_no", "id AS temp_c")
+    write_flight_logs(rows, str(tmp_path))
+    (path,) = tmp_path.rglob("*.*")
+    assert [int(record["temp_c"]) for record in read_log(path)] == list(range(1, 250_011))
+
+
+def test_the_chain_stores_every_log_and_counts_none_that_a_late_poll_has_renamed(spark, tmp_path):
+    polls = [poll(1, 5.0, height=10.0, angle_z=0.0), poll(2, 5.0, run_id=2, height=20.0, angle_z=2.0)]
+    record_logs(spark, save(polls, POLL_SCHEMA, tmp_path / "early.parquet"), f"{tmp_path}/logs")
+    polls += [poll(3, 0.0, height=50.0, angle_z=4.0), poll(4, 5.5, run_id=3, height=40.0, angle_z=6.0, flow_x=8.0)]
+    polls_path = save(polls, POLL_SCHEMA, tmp_path / "all.parquet")
+    summary = polls_to_summary(spark, polls_path, f"{tmp_path}/logs", f"{tmp_path}/store")
+    assert_same_rows(summary, [(30.0, 10.0, 50.0, 2.0, 0.0, 8.0, 20 / 3)])
+    logs, stored = (
+        {path.relative_to(folder): path.read_bytes() for path in folder.rglob("*.csv")}
+        for folder in (tmp_path / "logs", tmp_path / "store" / "drone-logs")
+    )
+    assert len(logs) == 3 and stored == logs
 
 
 def test_tasks_that_are_lost_half_way_leave_the_same_files(spark, tmp_path, monkeypatch):
@@ -70,10 +83,11 @@ def test_tasks_that_are_lost_half_way_leave_the_same_files(spark, tmp_path, monk
         return sorted(rows_of(uploads)), {path.relative_to(folder): path.read_bytes() for path in folder.rglob("*.*")}
 
     def write_then_get_lost(folder, name, content):
-        write(folder, name, content)
+        size = write(folder, name, content)
         if TaskContext.get().attemptNumber() == 0:
             lost_marker.touch()
             raise RuntimeError("made-up loss of an executor")
+        return size
 
     polls = [poll(100 * run_id + n, 60 * run_id + n / 2, run_id) for run_id in range(12) for n in range(9)]
     polls_path = save(polls, POLL_SCHEMA, tmp_path / "polls.parquet")

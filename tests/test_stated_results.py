@@ -13,6 +13,7 @@ STATEMENTS = stated_results()
 ORDERED = (
     "battery_drain_rates",
     "cadence_report",
+    "chart_line_segments",
     "clock_drift_audit",
     "elapsed_time_profile",
     "event_lateness_profile",
@@ -30,10 +31,12 @@ ORDERED = (
     "record_logs_with_auto_stop",
     "replay_delivery_audit",
     "resample_flights",
+    "save_topic_as_captures",
     "sensor_health_by_day",
     "stream_landing_alerts",
     "stream_low_battery_alerts",
     "stream_publish_events",
+    "stream_record_logs",
     "stuck_sensor_runs",
     "truncate_after_landing",
     "window_coverage_gaps",

@@ -4,11 +4,13 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyarrow import fs
 from pyspark.sql import functions as F
 
 from rotorwake.jobs.reporting import warn_of_each
 from rotorwake.sinks.incremental import AppendTable, KeyedTable
-from rotorwake.storage import is_small, scratch_folder, shared_folder
+from rotorwake.storage import count_numbered, is_small, scratch_folder, shared_folder
+from rotorwake.task_files import TaskFolder, folder_opener
 from tests.building import frame, save_files
 from tests.comparing import assert_same_rows, plan_of
 
@@ -31,6 +33,15 @@ def test_keyed_table_through_updates_removals_and_a_snapshot(spark, tmp_path):
     assert {Path(path).parent.name for path in table.read().inputFiles()} == {"snapshot=2", "batch=3"}
 
 
+def test_a_snapshot_rewrites_only_the_parts_that_changed(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ("key",), compact_every=1, part="left(key, 3)")
+    table.start_with(rows(spark, mon_a=1, tue_a=1, tue_b=1, wed_a=1))
+    table.upsert(rows(spark, tue_a=2, thu_a=2), 1, removed=rows(spark, wed_a=0))
+    assert_same_rows(table.read(), [("mon_a", 1), ("tue_a", 2), ("tue_b", 1), ("thu_a", 2)])
+    folders = {"/".join(Path(path).parts[-3:-1]) for path in table.read().inputFiles()}
+    assert folders == {"snapshot=0/_part=mon", "snapshot=1/_part=tue", "snapshot=1/_part=thu"}
+
+
 def test_a_filter_on_a_keyed_table_reaches_its_snapshot_but_revives_no_old_row(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ("key",))
     table.start_with(rows(spark, a=9, b=9, c=1))
@@ -67,7 +78,48 @@ def test_size_check_counts_nested_files(spark, tmp_path):
     assert is_small(spark, folder, 5) and not is_small(spark, folder, 4) and not is_small(spark, folder, 5, max_files=2)
 
 
-def test_warnings_beyond_the_limit_are_written_out(spark, caplog):
-    warn_of_each(spark.range(5), F.format_string("problem %d", "id"), limit=2)
-    assert caplog.messages[:2] == ["problem 0", "problem 1"]
-    assert spark.read.text(caplog.messages[2].rpartition(" ")[2]).count() == 5
+def test_every_warning_is_logged(spark, caplog):
+    warn_of_each(spark.range(150), F.format_string("problem %d", "id"), is_error=F.col("id") == 7)
+    assert sorted(caplog.messages) == sorted(f"problem {number}" for number in range(150))
+    assert [record.message for record in caplog.records if record.levelname == "ERROR"] == ["problem 7"]
+
+
+def test_numbered_folders_are_counted_without_a_listing(spark, tmp_path):
+    for number in range(10):
+        assert count_numbered(spark, str(tmp_path), "part") == number
+        (tmp_path / f"part={number}").mkdir()
+
+
+def test_tasks_get_the_sessions_store_settings(spark, monkeypatch):
+    opened = []
+    monkeypatch.setattr("pyarrow.fs.S3FileSystem", lambda **options: opened.append(options))
+    # The endpoint and the key are made up.
+    session = spark.newSession()
+    session.conf.set("fs.s3a.endpoint", "store.invalid")
+    session.conf.set("fs.s3a.access.key", "made-up")
+    assert folder_opener(session)("s3a://bucket/a%20b").spark_path("c") == "s3a://bucket/a b/c"
+    assert opened == [{"endpoint_override": "store.invalid", "access_key": "made-up"}]
+
+
+def test_only_a_lasting_error_makes_a_file_unreadable(tmp_path):
+    def time_out(path):
+        raise TimeoutError(path)
+
+    folder = TaskFolder(tmp_path.as_uri())
+    assert folder.read_lines("absent.csv", 0, 9, 9) is None
+    folder._files = SimpleNamespace(open_input_file=time_out)
+    with pytest.raises(TimeoutError):
+        folder.read_lines("slow.csv", 0, 9, 9)
+
+
+@pytest.mark.parametrize("can_append", [True, False])
+def test_continuing_a_file_twice_changes_nothing(tmp_path, can_append):
+    folder = TaskFolder(tmp_path.as_uri())
+    if not can_append:
+        folder._files = fs.SubTreeFileSystem("/", folder._files)
+        folder._root = folder._root.lstrip("/")
+    assert folder.write("log", [b"one\n"]) == 4
+    assert [folder.extend("log", 4, [b"tw", b"o\n"]) for _ in range(2)] == [8, 8]
+    assert (tmp_path / "log").read_bytes() == b"one\ntwo\n"
+    with pytest.raises(OSError, match="shorter"):
+        folder.extend("log", 9, [])

@@ -1,6 +1,7 @@
 """Streaming jobs under failure, restart and other batch boundaries."""
 
 import json
+import os
 import time
 from functools import partial
 
@@ -16,7 +17,7 @@ from rotorwake.plans.data_folder import LOG_FILES, POLLS, archive, messages, tab
 from rotorwake.schemas import MESSAGE_SCHEMA, POLL_SCHEMA
 from rotorwake.session import CLUSTER_DEFAULTS
 from rotorwake.sinks.incremental import AppendTable, KeyedTable
-from rotorwake.sources.files import read_files
+from rotorwake.sources.files import open_files
 from rotorwake.sources.tables import read_polls
 from rotorwake.sources.topics import open_topic
 from rotorwake.streaming import alerts, drones, logs, publishing, windows
@@ -39,7 +40,7 @@ def by_steady_clock(spark, data_dir):
 
 
 def by_path(spark, data_dir):
-    return read_files(spark, table_path(data_dir, LOG_FILES)), F.hash("file_path")
+    return open_files(spark, table_path(data_dir, LOG_FILES)), F.hash("file_path")
 
 
 def by_elapsed_time(spark, data_dir):
@@ -66,14 +67,14 @@ JOBS = {
 
 @pytest.fixture
 def crashes(monkeypatch):
-    """Makes a job fail once after each kind of write of batch 1, so that the batch is delivered again."""
+    """Makes a job fail once after its write of batch 1 to each table, so that the batch is delivered again."""
     happened = []
 
     def failing_once(write):
         def write_then_fail(table, rows, batch_id, **options):
             write(table, rows, batch_id, **options)
-            if batch_id == 1 and write not in happened:
-                happened.append(write)
+            if batch_id == 1 and table.path not in happened:
+                happened.append(table.path)
                 raise RuntimeError(CRASH)
 
         return write_then_fail
@@ -87,7 +88,7 @@ def until_it_succeeds(action):
     while True:
         try:
             return action()
-        except StreamingQueryException as error:
+        except (StreamingQueryException, RuntimeError) as error:
             if CRASH not in str(error):
                 raise
 
@@ -209,6 +210,19 @@ def test_a_newer_copy_in_a_real_folder_replaces_the_older(spark, tmp_path, deliv
     assert_same_rows(records.select("flight_id", "elapsed_s", "temp_c"), [("flight_1", None, 32.0)])
 
 
+def test_a_log_that_grows_in_place_or_comes_again_empty_is_loaded_anew(spark, tmp_path, deliver):
+    saved = [("a", "temp_c\n30\n", 0), ("a", "temp_c\n30\n31\n32\n", 0), ("_b", "", 1)]
+    counts = []
+    for folder, body, second in saved:
+        save_files(tmp_path / "inbox" / folder, {"flight_1.csv": body})
+        os.utime(tmp_path / "inbox" / folder / "flight_1.csv", (EPOCH, EPOCH + second))
+        deliver(logs.start_log_ingest, [])
+        counts.append(logs.read_ingested_flights(spark, f"{tmp_path}/out").first().record_count)
+    before = files_of(tmp_path / "out")
+    deliver(logs.start_log_ingest, [])
+    assert counts == [1, 3, 0] and files_of(tmp_path / "out") == before
+
+
 def test_a_running_job_picks_up_messages_as_they_come(spark, tmp_path):
     save([event(0, 0, height=1)], MESSAGE_SCHEMA, tmp_path / "inbox" / "0.parquet")
     paths = [f"{tmp_path}/{name}" for name in ("inbox", "out", "checkpoint")]
@@ -236,6 +250,19 @@ def test_a_replay_that_stops_and_crashes_sends_each_record_once_in_order(spark,
     assert_same_rows(open_topic(spark, paths[1]).read().select("msg_offset", "msg_value"), rows_of(at_once))
 
 
+def test_a_resumed_replay_sends_late_files_once_in_a_single_query(spark, tmp_path, monkeypatch):
+    session, queries = spark.newSession(), []
+    session.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    monkeypatch.setattr("rotorwake.streaming.replay.wait_for", lambda started: queries.append(wait_for(started)))
+    paths = (f"{tmp_path}/logs", f"{tmp_path}/topic", f"{tmp_path}/work")
+    for names, max_batches in (("bc", 1), ("a", None)):
+        save_files(tmp_path / "logs", {f"{name}.csv": "timestamp\n2024-11-03 06:00:00\n" for name in names})
+        ledger = replay_in_batches(session, *paths, files_per_batch=1, max_batches=max_batches)
+    assert_same_rows(ledger.selectExpr("right(file_path, 5)", "total_sent"), [("b.csv", 1), ("c.csv", 2), ("a.csv", 3)])
+    assert open_topic(spark, paths[1]).count() == 3 and len(queries) == 2
+    assert "body" not in spark.read.parquet(f"{tmp_path}/work/queue").columns
+
+
 def test_a_replay_pauses_to_keep_its_rate(spark, tmp_path, monkeypatch):
     pauses = []
     monkeypatch.setattr("rotorwake.streaming.replay.sleep", pauses.append)
@@ -259,3 +286,15 @@ def test_progress_goes_on_after_a_restart_and_flags_a_batch_without_windows(spar
         report = monitor_window_averages(spark, *paths)
     assert_same_rows(report.select("total_messages", "windows_written", "wrote_nothing"), [(2, 2, False), (3, 0, True)])
     assert "wrote no window" in caplog.text
+
+
+def test_progress_has_one_row_for_each_batch_after_crashes(spark, tmp_path, crashes):
+    paths = [f"{tmp_path}/{name}" for name in ("inbox", "out", "checkpoint", "report")]
+    for number in range(3):
+        batch = [event(number, 0), event(10 + number, 10 + 10 * number), message(20 + number, b"made-up junk")]
+        save(batch, MESSAGE_SCHEMA, tmp_path / "inbox" / f"{number}.parquet")
+    report = until_it_succeeds(lambda: monitor_window_averages(spark, *paths, batch_limit=1))
+    counts = report.select("batch_id", "messages_read", "events_read", "backlog", "windows_written", "windows_held")
+    assert len(crashes) == 2
+    assert_same_rows(counts, [(0, 3, 2, 6, 2, 2), (1, 3, 2, 3, 2, 3), (2, 3, 2, 0, 2, 4)])
+    assert windows.read_window_averages(spark, paths[1]).count() == 4

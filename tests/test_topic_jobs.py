@@ -6,7 +6,15 @@ from types import SimpleNamespace
 import pytest
 
 from rotorwake.jobs.charts import chart_series, check_folders, compact_windows
-from rotorwake.jobs.topic import aggregate_topic, backfill_windows, decode_topic, published_windows, quarantine_topic
+from rotorwake.jobs.publishing import replay_logs
+from rotorwake.jobs.topic import (
+    aggregate_topic,
+    backfill_windows,
+    capture_topic,
+    decode_topic,
+    published_windows,
+    quarantine_topic,
+)
 from rotorwake.operators.events import decode_events
 from rotorwake.operators.windows import window_averages
 from rotorwake.plans.data_folder import MESSAGES, messages, table_path
@@ -64,6 +72,24 @@ def test_after_any_number_of_backfills_the_table_holds_the_whole_topic(spark, aw
         assert_same_rows(published_windows(spark, str(tmp_path)).read().select(expected.columns), rows_of(expected))
 
 
+def test_captures_replay_exactly_and_a_rerun_changes_nothing(spark, tmp_path, caplog):
+    events = [("a/b", 0.25, 0.1 + 0.2), ("a/b", 0.000001, None), ("a/b", 0.25, 1e-7), ("a/B", 0, 1), ("a/b", 86_400, 2)]
+    events += [(None, 0, 999.9), ("keyless", 0, 3), ("", 0, 4)]
+    sent = [message(n, {"timestamp": EPOCH + at, "height": cm}, key) for n, (key, at, cm) in enumerate(events)]
+    source, folder = save(sent, MESSAGE_SCHEMA, tmp_path / "topic.parquet"), tmp_path / "captures"
+    saved = []
+    for topic in (source, source, save([], MESSAGE_SCHEMA, tmp_path / "empty.parquet")):
+        capture_topic(spark, topic, str(folder))
+        saved.append(sorted(path.read_text() for path in folder.rglob("capture_*.csv")))
+    assert len(saved[0]) == 6 and saved[0] == saved[1] == saved[2] and "is empty" in caplog.text
+    records = ["20.000001,,,,,", "20.250000,0.30000000000000004,,,,", "20.250000,1.0E-7,,,,"]
+    assert "timestamp,height,pitch,roll,yaw,battery\n" + "".join(f"2024-10-27 03:33:{r}\n" for r in records) in saved[0]
+
+    replay_logs(spark, str(folder), f"{tmp_path}/again")
+    original, replayed = (decode_events(open_topic(spark, path).read()) for path in (source, f"{tmp_path}/again"))
+    assert_same_rows(replayed.select("event_time", "height"), rows_of(original.select("event_time", "height")), 0)
+
+
 def test_kafka_records_become_the_same_messages(spark):
     schema = """
         key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP, timestampType INT
@@ -80,7 +106,7 @@ def test_a_kafka_location_names_its_brokers(spark):
     assert topic == KafkaTopic(spark, "one:9092,two:9092", "polls")
     assert topic.read_options["startingOffsets"] == "earliest"
     progress = SimpleNamespace(latestOffset='{"polls": {"0": 9, "1": 4}}', endOffset='{"polls": {"0": 6}}')
-    assert topic.backlog(progress, read_so_far=6) == 7
+    assert topic.backlog(progress) == 7
 
 
 @pytest.fixture
@@ -106,6 +132,12 @@ def test_series_keep_the_first_of_each_window_and_report_problem_folders(spark,
     assert "unused has no data files" in caplog.text and "absent has no data files" in caplog.text
 
 
+@pytest.mark.parametrize("pattern", ["", "/*"])
+def test_a_subfolder_with_only_a_marker_is_reported(spark, sites, caplog, pattern):
+    chart_series(spark, [sites + pattern])
+    assert "unused has no data files" in caplog.text
+
+
 def test_folder_check_sees_markers_and_empty_files(spark, sites):
     assert_same_rows(
         check_folders(spark, sites).select("file_count", "data_files", "empty_files", "status"),
