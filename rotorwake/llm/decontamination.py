@@ -63,7 +63,8 @@ class LeakRule(NamedTuple):
 
 
 def _slot_types(vocabulary: pa.Array, lowered: pa.Array) -> np.ndarray:
-    number = pc.or_(pc.utf8_is_numeric(pc.utf8_slice_codeunits(lowered, 0, 1)), pc.is_in(lowered, pa.array(NUMBER_WORDS)))
+    in_digits = pc.utf8_is_numeric(pc.utf8_slice_codeunits(lowered, 0, 1))
+    number = pc.or_(in_digits, pc.is_in(lowered, pa.array(NUMBER_WORDS)))
     tests = [number, pc.is_in(lowered, pa.array(UNITS)), pc.utf8_is_title(vocabulary)]
     return np.select([test.to_numpy(zero_copy_only=False) for test in tests], [_NUMBER, _UNIT, _NAME], _LITERAL)
 

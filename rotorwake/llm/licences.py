@@ -167,7 +167,8 @@ def _phrase_places(words: Column, phrase: str, label: str) -> Column:
     wanted = phrase.split()
 
     def place(_: Column, i: Column) -> Column:
-        return F.when(F.slice(words, i + 1, len(wanted)) == F.lit(wanted), F.struct(i.alias("start"), F.lit(label).alias("label")))
+        stands_here = F.slice(words, i + 1, len(wanted)) == F.lit(wanted)
+        return F.when(stands_here, F.struct(i.alias("start"), F.lit(label).alias("label")))
 
     return F.when(F.array_contains(words, wanted[0]), F.array_compact(F.transform(words, place))).otherwise(F.array())
 

@@ -53,8 +53,9 @@ def quality_measures(text: str | None) -> tuple:
 
 def licence_phrases(text: str | None) -> tuple:
     words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower().decode())
-    phrases = {"cc-by": ["cc", "by"], "gpl": ["general", "public", "license"], "reserved": ["all", "rights", "reserved"]}
-    found = {i: label for i in range(len(words)) for label, p in phrases.items() if words[i : i + len(p)] == p}
+    phrases = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
+    stretches = ((i, " ".join(words[i : i + length])) for i in range(len(words)) for length in (2, 3))
+    found = {i: phrases[stretch] for i, stretch in stretches if stretch in phrases}
     labels = ",".join(sorted(set(found.values())))
     return len(words), len(found), min(found, default=None), max(found, default=None), labels
 

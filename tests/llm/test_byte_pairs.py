@@ -25,13 +25,14 @@ def test_odd_rows_encode_like_tiktoken_and_decode_exactly(spark, monkeypatch):
     monkeypatch.setattr("rotorwake.llm.byte_pairs._CACHE_CHARACTERS", 500)
     chance, encoder = random.Random(7), brute_force.rank_encoder()
     entries = [entry.decode(errors="ignore") for entry in encoder.token_byte_values()]
-    pieces = [*" \t\r\n\x00\x1c\x85\xa0▁﻿'sé٣½語😀", "  ", "'ll", "é", "<unk>", "<|endoftext|>"]
+    pieces = [*" \t\r\n\x00\x1c\x85\xa0▁\ufeff'sé٣½語😀", "  ", "'ll", "e\u0301", "<unk>", "<|endoftext|>"]
     jumbles = ["".join(chance.choices(source, k=100)) for source in (entries, pieces) for _ in range(200)]
     rows = odd_rows(*jumbles, "a" * 20_001, " " * 5_000)
     encoded = encode_documents(documents(spark, rows), load_tokenizer())
     ids = [(doc_id, encoder.encode_ordinary(text or "")) for doc_id, text in named(rows)]
     assert_same_rows(encoded, [(doc_id, packed(own), len(own)) for doc_id, own in ids])
-    assert_same_rows(decode_documents(encoded, load_tokenizer()), [(n, (text or "").encode()) for n, text in named(rows)])
+    originals = [(doc_id, (text or "").encode()) for doc_id, text in named(rows)]
+    assert_same_rows(decode_documents(encoded, load_tokenizer()), originals)
 
 
 def test_lower_ranks_merge_first_and_an_entry_needs_no_merges(spark):

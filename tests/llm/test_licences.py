@@ -10,7 +10,8 @@ from tests.llm.texts import documents, named, odd_rows, prose, stored_texts
 
 
 def test_phrases_in_odd_rows(spark):
-    rows = odd_rows("CC-BY, cc_by. ALL rights\nreserved", "écc by cc byé cc", "General Public Licence", "cc by " * 5_000)
+    near_misses = ["écc by cc byé cc", "General Public Licence"]
+    rows = odd_rows("CC-BY, cc_by. ALL rights\nreserved", *near_misses, "cc by " * 5_000)
     expected = [(doc_id, *brute_force.licence_phrases(text)) for doc_id, text in named(rows)]
     assert expected[0] == (0, 7, 3, 0, 4, "cc-by,reserved")
     assert_same_rows(scan_licences(documents(spark, rows)), [(*row, row[-1], 0.0) for row in expected])

@@ -17,7 +17,8 @@ from tests.llm.texts import documents, named, odd_rows, prose, stored_texts
 def test_measures_of_odd_rows_without_any_trusted_text(spark):
     phrase, filler = " ".join("abcdefghi"), [f"w{n}" for n in range(42)]
     on_the_limit, over_the_limit = (f"{phrase} {' '.join(words)} {phrase}" for words in (filler, filler[1:]))
-    rows = odd_rows(on_the_limit, over_the_limit, prose(1, 19), prose(1, 20), "a " * 8, "a " * 9, "<x>\n \n<x>\n \n<x>\r\n")
+    short = [prose(1, 19), prose(1, 20), "a " * 8, "a " * 9, "<x>\n \n<x>\n \n<x>\r\n"]
+    rows = odd_rows(on_the_limit, over_the_limit, *short)
     verdicts = judge_quality(documents(spark, [*rows, (0, "another text")]), documents(spark, []))
     measured = [(doc_id, *brute_force.quality_measures(text)) for doc_id, text in [*named(rows), (0, "another text")]]
     assert [row[-1] for row in measured[:4]] == [False, True, True, False]

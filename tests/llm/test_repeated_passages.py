@@ -47,7 +47,8 @@ def test_small_slices_and_salted_anchors_change_nothing(spark, min_bytes):
     pieces = [*"abcdé", "a line that is everywhere"]
     rows = [(n, "".join(chance.choices(pieces, [9] * 5 + [2], k=chance.randint(0, 80)))) for n in range(300)]
     rule = PassageRule(min_bytes, slice_windows=50, home_windows=16, anchor_bytes=100, shard_bytes=500)
-    assert_same_rows(remove_repeated_passages(documents(spark, rows), rule), brute_force.without_repeats(rows, min_bytes))
+    expected = brute_force.without_repeats(rows, min_bytes)
+    assert_same_rows(remove_repeated_passages(documents(spark, rows), rule), expected)
 
 
 def test_stored_documents(spark, small_data):

@@ -28,7 +28,7 @@ def owned_documents(spark):
 
 def test_candidates_in_odd_rows(spark):
     chance = random.Random(5)
-    pieces = ["toKen", "toKen", "ApiKey", "api_key", "=", ":", " ", '"', "'", "AKIA", "ABC1234", "0123456789abcdef", "😀"]
+    pieces = ["toKen", "to\N{KELVIN SIGN}en", "ApiKey", "api_key", *"=: \"'😀", "AKIA", "ABC1234", "0123456789abcdef"]
     jumbles = ["".join(chance.choices(pieces, k=60)) for _ in range(200)]
     rows = odd_rows("😀 token=secret : abcdefgh Token\"= '12345678", *jumbles, "f" * 200_000, "token" + " " * 100_000)
     rows.append((0, "under the same id: passwd=87654321"))

@@ -33,7 +33,7 @@ def documents(spark: SparkSession, rows: Mapping | Iterable[tuple]) -> DataFrame
 
 def odd_rows(*texts: str) -> list[tuple]:
     """The given texts, then null, empty, blank and very long ones, a repeated row, and a row without an id."""
-    rows = list(enumerate([*texts, None, "", " \n\t", "İẞ K 😀\u0000  x", prose(99, 40_000)]))
+    rows = list(enumerate([*texts, None, "", " \n\t", "İẞ K 😀\u0000\u00a0\u2028x", prose(99, 40_000)]))
     return [*rows, rows[0], (None, texts[0])]
 
 
