@@ -31,6 +31,7 @@ _INDEX_SCHEMA = (
     "word STRING, offset INT, label STRING, notice ARRAY<STRING>, weights ARRAY<DOUBLE>, key_phrases ARRAY<STRING>"
 )
 _SLACK_WORDS = 3
+_BLOCK_WORDS = 512
 
 
 class Template(NamedTuple):
@@ -126,17 +127,25 @@ def _postings(template: Template, idf: Mapping[str, float], min_score: float) ->
     return rows
 
 
-def _rare_places(files: DataFrame, rare_words: Sequence[str], reach: int) -> DataFrame:
-    """Each place of an indexed `word`, with the `context` within `reach` of it and its `position` in that."""
-    words = F.col("words")
+def _rare_places(files: DataFrame, rare_words: list[str], reach: int) -> DataFrame:
+    """Each place of an indexed `word`, in the middle of its `context` of `reach` words on either side.
 
-    def place(i: Column) -> Column:
-        first = F.greatest(i - reach, F.lit(0))
-        context = F.slice(words, first + 1, 2 * reach + 1)
-        return F.struct(words[i].alias("word"), (i - first).alias("position"), context.alias("context"))
+    Files are first cut into overlapping blocks, so that no row holds the contexts of a whole long file.
+    """
+
+    def blocks_with_rare_words(padded: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.size("words") + 1, F.lit(_BLOCK_WORDS))
+        blocks = F.transform(starts, lambda start: F.slice(padded, start, _BLOCK_WORDS + 2 * reach))
+        return F.filter(blocks, lambda block: F.arrays_overlap(block, F.lit(rare_words)))
 
-    positions = F.array_compact(F.transform(words, lambda word, i: F.when(word.isin(list(rare_words)), i)))
-    return files.select(*KEY, F.inline(F.transform(positions, place)))
+    margin = F.array_repeat(F.lit(""), reach)
+    blocks = F.explode(let(F.concat(margin, "words", margin), blocks_with_rare_words)).alias("block")
+    contexts = F.transform(
+        F.slice("block", reach + 1, F.size("block") - 2 * reach),
+        lambda word, i: F.when(word.isin(rare_words), F.slice("block", i + 1, 2 * reach + 1)),
+    )
+    places = files.select(*KEY, blocks).select(*KEY, F.explode(F.array_compact(contexts)).alias("context"))
+    return places.withColumn("word", F.col("context")[reach])
 
 
 def _template_matches(files: DataFrame, templates: Sequence[Template], min_score: float) -> DataFrame:
@@ -146,14 +155,14 @@ def _template_matches(files: DataFrame, templates: Sequence[Template], min_score
         raise ValueError(f"min_score must lie in (0, 1], and the templates must have 1 to {MAX_TEMPLATE_WORDS} words")
     idf = _inverse_frequencies(files, sorted({word for notice in notices for word in notice}))
     postings = [row for template in templates for row in _postings(template, idf, min_score)]
-    places = _rare_places(files, sorted({row[0] for row in postings}), max(map(len, notices)) + _SLACK_WORDS)
+    reach = max(map(len, notices)) + _SLACK_WORDS
+    places = _rare_places(files, sorted({row[0] for row in postings}), reach)
     hits = places.join(F.broadcast(literal_table(files.sparkSession, postings, _INDEX_SCHEMA)), "word")
 
-    start = F.col("position") - F.col("offset")
+    start = reach - F.col("offset")
     in_place = F.filter("weights", lambda _, i: F.get("context", start + i) == F.col("notice")[i])
     score = F.round(F.aggregate(in_place, F.lit(0.0), lambda total, weight: total + weight), 6)
-    first = F.greatest(start - _SLACK_WORDS, F.lit(0))
-    passage = F.slice("context", first + 1, start + F.size("notice") + _SLACK_WORDS - first)
+    passage = F.slice("context", start - _SLACK_WORDS + 1, F.size("notice") + 2 * _SLACK_WORDS)
     has_key_phrases = let(
         F.concat(F.lit(" "), F.array_join(passage, " "), F.lit(" ")),
         lambda text: F.forall("key_phrases", lambda phrase: text.contains(phrase)),

@@ -11,14 +11,14 @@ from tests.llm.texts import documents, named, odd_rows, prose, stored_texts
 
 def test_phrases_in_odd_rows(spark):
     near_misses = ["écc by cc byé cc", "General Public Licence"]
-    rows = odd_rows("CC-BY, cc_by. ALL rights\nreserved", *near_misses, "cc by " * 5_000)
+    rows = odd_rows("CC-BY, cc_by. ALL rights\nreserved", *near_misses, "cc by " * 20_000)
     expected = [(doc_id, *brute_force.licence_phrases(text)) for doc_id, text in named(rows)]
     assert expected[0] == (0, 7, 3, 0, 4, "cc-by,reserved")
     assert_same_rows(scan_licences(documents(spark, rows)), [(*row, row[-1], 0.0) for row in expected])
 
 
 def test_each_notice_gets_its_own_label_and_none_of_its_relatives(spark):
-    texts = [f"{prose(n, n % 3 * 40)} {template.notice} {prose(n, n % 2)}" for n, template in enumerate(TEMPLATES)]
+    texts = [f"{prose(n, n % 3 * 254)} {template.notice} {prose(n, n % 2)}" for n, template in enumerate(TEMPLATES)]
     for row in scan_licences(documents(spark, enumerate(texts))).collect():
         added = set(row.labels.split(",")) - set(row.base_labels.split(","))
         assert (added, row.score) == ({TEMPLATES[row.doc_id].label}, 1.0)
