@@ -3,8 +3,8 @@
 Texts and questions are canonicalised alike: numbers, units and capitalised words become typed
 slots, and other words are lower-cased. Windows of these templates are hashed and joined. Matches
 at one alignment must fill their slots consistently: where a question names the same person twice,
-so must the text. Windows are also hashed with names left as plain words, so that a copy in other
-capitals is still found.
+so must the text. Windows are also hashed without slots, so that a plain copy is found even in other
+capitals or if it is mostly numbers.
 
 A bit set of fixed size stops nearly all windows of the corpus before they leave their task. The
 join behind it is exact, so the benchmark may have any size.
@@ -47,7 +47,7 @@ _WINDOW_SCHEMA = (
 class LeakRule(NamedTuple):
     """When a text holds a question.
 
-    Windows have `window` tokens, at least half of them not slots; a shorter question of at least
+    Windows have `window` tokens, at most half of them slots; a shorter question of at least
     `min_window` tokens is one window. Matches must cover `min_coverage` of the question or
     `min_tokens` of its tokens. Consistency is the number of different slot values, on the side that
     has fewer, over the number of different pairings; 1 is a one-to-one renaming. `sieve_bits` only
@@ -92,14 +92,15 @@ def _windows(
         text_starts = starts_of(tokens.lengths)
         for size in sizes:
             whole = ranges(text_starts, np.maximum(tokens.lengths - size + 1, 0))
-            for slots in (np.where(typed == _NAME, _LITERAL, typed), typed):
+            for slots in (np.full_like(typed, _LITERAL), typed):
                 hashes, firsts = _template_hashes(words, slots, size), whole
                 if sieve is not None:
                     bits = hashes[whole] % (8 * len(sieve.value))
                     firsts = whole[sieve.value[bits >> 3] >> (bits & 7) & 1 == 1]
                 places = firsts[:, None] + np.arange(size)
-                is_new = slots is not typed or (slots[places] == _NAME).any(axis=1)
-                places = places[is_new & (2 * (slots[places] == _LITERAL).sum(axis=1) >= size)]
+                if slots is typed:
+                    slot_counts = (slots[places] != _LITERAL).sum(axis=1)
+                    places = places[(slot_counts > 0) & (2 * slot_counts <= size)]
                 rows = tokens.rows[places[:, 0]]
                 yield pa.record_batch(
                     {

@@ -28,8 +28,10 @@ def test_other_values_are_caught_if_they_are_used_consistently(spark, rule):
         QUESTION.format("Cy", 4, "km", "Di", "Ed", 5, "feet", "Flo"): CLEAN,
         "Ada walks 3 miles to work and Bo waits for the bus": CLEAN,
         "Tell me, why is the sky blue today?": (True, 1, 8, 1.0, False),
+        "Add 1, 20, 3, 40 and 5": (True, 1, 10, 1.0, False),
+        "Sort 6, 7, 8, 9 and 10": CLEAN,
     }
-    items = benchmark(spark, [(7, ORIGINAL), (8, "Why is the sky blue?"), (9, "the bus")])
+    items = benchmark(spark, enumerate([ORIGINAL, "Why is the sky blue?", "the bus", "Add 1, 20, 3, 40 and 5"], 7))
     report = report_contamination(documents(spark, enumerate(cases)), items, rule)
     assert_same_rows(report, [(doc_id, *outcome) for doc_id, outcome in enumerate(cases.values())])
 
