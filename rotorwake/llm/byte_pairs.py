@@ -6,6 +6,7 @@ off. The model is serialised straight from the vocabulary; nothing is trained. E
 need no shuffle, and the broadcast model grows with the vocabulary only.
 
 Ids are stored as training shards hold them: little-endian unsigned 32-bit integers in one binary value.
+Which characters are letters and digits follows the Unicode version of the `regex` package.
 """
 
 import base64

@@ -40,6 +40,15 @@ def without_documents(docs: DataFrame, listed: DataFrame) -> DataFrame:
     return _filtered_by_id(docs, listed, "left_anti")
 
 
+def join_totals(rows: DataFrame, totals: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join aggregates by `key` back onto rows of which one key may hold a large share.
+
+    Adaptive execution splits a hot key only where both sides come straight from a shuffle, which the
+    result of an aggregation does not. So the totals are dealt anew first.
+    """
+    return rows.join(totals.hint("rebalance"), key, how)
+
+
 def store(rows: DataFrame, label: str) -> DataFrame:
     """Write `rows` as Parquet to the shared folder, where they outlive any executor, and read them back.
 

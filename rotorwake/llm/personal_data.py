@@ -13,8 +13,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rotorwake.llm.corpus import KEY, keyed_texts, store
-from rotorwake.llm.spans import locate, rewrite_documents, span_report
+from rotorwake.llm.corpus import KEY, join_totals, keyed_texts, store
+from rotorwake.llm.spans import cut_stretches, locate, rewrite_documents, span_report
 from rotorwake.operators.skew import join_lookup
 
 # Possessive repeats and anchored starts keep Java's matcher linear, and off its stack, on very long runs.
@@ -28,6 +28,7 @@ TERM_CHARACTER = r"[\p{L}\p{N}]"
 
 # Terms pass a broadcast set of at most this many hash values before any is shuffled.
 _SIEVE_SLOTS = 1 << 22
+_STRETCH_CHARS = 8192
 
 
 class DisclosureRule(NamedTuple):
@@ -93,7 +94,8 @@ def _disclosures(texts: DataFrame, neighbours: DataFrame, rule: DisclosureRule)
     # One more document than there are keeps the information of an omnipresent entity above zero.
     information = F.ln((texts.count() + 1) / F.col("with_entity"))
     disclosure = 1 + F.ln(F.col("with_both") / F.col("with_term")) / information
-    scored = pairs.join(entity_counts, "entity").join(term_counts, "term")
+    term_counts = term_counts.join(neighbours.select("term").distinct(), "term", "left_semi")
+    scored = join_totals(join_totals(pairs, entity_counts, "entity"), term_counts, "term")
     scored = scored.select("entity", "term", F.round(disclosure, 9).alias("disclosure"), "wordings")
     return store(scored.where(F.col("disclosure") >= rule.generalise_at), "disclosures")
 
@@ -107,11 +109,27 @@ def _risky_forms(texts: DataFrame, entities: DataFrame, rule: DisclosureRule) ->
     slot = F.pmod(F.xxhash64("term"), F.lit(_SIEVE_SLOTS)).alias("slot")
     forms = texts.select(*KEY, F.explode(_forms(F.col("text"))).alias("form")).withColumn("term", F.lower("form"))
     sieved = forms.select("*", slot).join(F.broadcast(attested.select(slot).distinct()), "slot", "left_semi")
-    anywhere = sieved.join(attested, "term").select(*KEY, "form", "disclosure")
+    anywhere = join_totals(sieved, attested, "term").select(*KEY, "form", "disclosure")
     beside = neighbours.join(disclosures, ["entity", "term"]).select(*KEY, "form", "disclosure")
     return store(beside.union(anywhere).groupBy(*KEY, "form").agg(strongest), "risky-terms")
 
 
+def _locate_forms(texts: DataFrame, risky: DataFrame) -> DataFrame:
+    """Where each document's risky forms stand.
+
+    A long text is searched in stretches, each only for the forms that it holds, so that a directory
+    with very many names is not compared word by word with all of them.
+    """
+    stretches = F.transform(
+        cut_stretches(F.col("text"), f"(?s).{{1,{_STRETCH_CHARS}}}+{TERM_CHARACTER}*+"),
+        lambda stretch: stretch.withField("forms", F.array_intersect(_forms(stretch["text"]), "forms")),
+    )
+    affected = join_lookup(texts, risky.groupBy(*KEY).agg(F.collect_list("form").alias("forms")), KEY)
+    searched = affected.select(*KEY, F.inline(stretches)).where(F.size("forms") > 0)
+    pattern = F.concat(F.lit(f"(?<!{TERM_CHARACTER})(?:"), F.array_join("forms", "|"), F.lit(f")(?!{TERM_CHARACTER})"))
+    return locate(searched, {"term": pattern}).join(risky.withColumnRenamed("form", "value"), [*KEY, "value"])
+
+
 def find_personal_data(docs: DataFrame, rule: DisclosureRule = DisclosureRule()) -> DataFrame:
     """One row per span to sanitise, as `locate` gives it, with its `disclosure` and `replacement`.
 
@@ -125,12 +143,7 @@ def find_personal_data(docs: DataFrame, rule: DisclosureRule = DisclosureRule())
     """
     texts = keyed_texts(docs)
     entities = store(_protected_entities(texts, rule.context_chars), "entities")
-    risky = _risky_forms(texts, entities, rule)
-
-    choices = F.array_join(F.sort_array(F.collect_list("form")), "|")
-    pattern = F.concat(F.lit(f"(?<!{TERM_CHARACTER})(?:"), choices, F.lit(f")(?!{TERM_CHARACTER})"))
-    affected = join_lookup(texts, risky.groupBy(*KEY).agg(pattern.alias("pattern")), KEY)
-    terms = locate(affected, {"term": F.col("pattern")}).join(risky.withColumnRenamed("form", "value"), [*KEY, "value"])
+    terms = _locate_forms(texts, _risky_forms(texts, entities, rule))
     spans = entities.drop("before", "after").withColumn("disclosure", F.lit(1.0)).unionByName(terms)
 
     is_term = F.col("kind") == "term"

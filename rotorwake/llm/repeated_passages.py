@@ -20,7 +20,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rotorwake.arrow_groups import whole_groups
@@ -55,8 +55,8 @@ class PassageRule(NamedTuple):
 def _slices(texts: DataFrame, rule: PassageRule) -> DataFrame:
     """Overlapping stretches of bytes, so that each window lies in one and no row is long."""
 
-    def cut(data):
-        def piece(start):
+    def cut(data: Column) -> Column:
+        def piece(start: Column) -> Column:
             stretch = F.substring(data, start + 1, F.lit(rule.slice_windows + rule.min_bytes - 1))
             return F.struct(start.alias("slice_start"), stretch.alias("data"))
 

@@ -1,6 +1,6 @@
 """Finding where patterns match and replacing those spans, in Spark SQL and in time linear in the text."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,23 +29,42 @@ def _matches(kind: str, pattern: Column, context_chars: int) -> Column:
     return let(F.regexp_extract_all("text", pattern, 0), with_gaps)
 
 
+def cut_stretches(text: Column, pattern: str) -> Column:
+    """The matches of a pattern that leaves no gaps, as an array of `text` with its `offset` and `byte_offset`."""
+
+    def totals_before(sizes: Column) -> Column:
+        return F.transform(sizes, lambda _, i: F.aggregate(F.slice(sizes, 1, i), F.lit(0), lambda total, n: total + n))
+
+    def offsets(stretches: Column, measure: Callable[[Column], Column]) -> Column:
+        return let(F.transform(stretches, measure), totals_before)
+
+    placed = let(
+        F.regexp_extract_all(text, F.lit(pattern), 0),
+        lambda stretches: F.arrays_zip(stretches, offsets(stretches, F.length), offsets(stretches, F.octet_length)),
+    )
+    return placed.cast("array<struct<text:string, offset:long, byte_offset:long>>")
+
+
 def locate(texts: DataFrame, patterns: Mapping[str, str | Column], context_chars: int = 0) -> DataFrame:
     """One row for each leftmost, non-overlapping match of each pattern in `keyed_texts`.
 
     Rows hold the `KEY`, `kind`, `value`, and the span from 0 with its end excluded, in code points
     (`start`, `end`) and bytes (`start_byte`, `end_byte`). With `context_chars`, `before` and `after`
     hold the whole words within that distance, up to the neighbouring match of the same kind.
+    The texts may also be rows of `cut_stretches`, whose offsets are then added.
 
     Spark has no function for the offsets of all matches, so they are summed from the lengths of the
     matches and of the gaps between them. Only those short rows are shuffled.
     """
     found = F.concat(*(_matches(kind, F.lit(pattern), context_chars) for kind, pattern in patterns.items()))
-    matches = texts.select(*KEY, F.inline(found)).distinct()
-    so_far = Window.partitionBy(*KEY, "kind").orderBy("number").rowsBetween(Window.unboundedPreceding, 0)
+    offsets = [F.col(name) if name in texts.columns else F.lit(0).alias(name) for name in ("offset", "byte_offset")]
+    matches = texts.select(*KEY, *offsets, F.inline(found)).distinct()
+    so_far = Window.partitionBy(*KEY, "offset", "kind").orderBy("number").rowsBetween(Window.unboundedPreceding, 0)
     chars, size = F.length("value"), F.octet_length("value")
-    end, end_byte = F.sum(F.col("gap_chars") + chars).over(so_far), F.sum(F.col("gap_bytes") + size).over(so_far)
+    end = F.col("offset") + F.sum(F.col("gap_chars") + chars).over(so_far)
+    end_byte = F.col("byte_offset") + F.sum(F.col("gap_bytes") + size).over(so_far)
     spans = {"start": end - chars, "end": end, "start_byte": end_byte - size, "end_byte": end_byte}
-    return matches.withColumns(spans).drop("number", "gap_chars", "gap_bytes")
+    return matches.withColumns(spans).drop("number", "offset", "byte_offset", "gap_chars", "gap_bytes")
 
 
 def merge_edits(edits: DataFrame) -> DataFrame:

@@ -45,6 +45,12 @@ def test_terms_are_removed_or_generalised_by_how_much_they_disclose(spark):
     assert_same_rows(clean.select("doc_id", "text"), list(enumerate(text for _, text in cases)))
 
 
+def test_a_long_directory_loses_every_name_and_address(spark):
+    entries = "".join(f"😀 ask Näme{n} at p{n}@example.org\n" for n in range(3_000))
+    clean = sanitise(documents(spark, enumerate([entries, *[EVERYDAY] * 9])))
+    assert clean.where("doc_id = 0").first().text == "😀 ask  at [email]\n" * 3_000
+
+
 def test_disclosure_is_mutual_information_over_information_content(spark):
     texts = ["Vex 10.0.0.1", "10.0.0.1", "Vex", "Vex", *[EVERYDAY] * 95]
     spans = find_personal_data(documents(spark, enumerate(texts)), DisclosureRule(generalise_at=0.5))
