@@ -12,7 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rotorwake.operators.skew import join_lookup
+from rotorwake.operators.skew import join_lookup, task_rows
 from rotorwake.storage import materialise
 
 CELL_CAPACITY = 2_048
@@ -70,7 +70,7 @@ def _search_cells(searches: DataFrame, points: DataFrame, axes: Sequence[str], c
     def search(visitors: pd.DataFrame, residents: pd.DataFrame) -> pd.DataFrame:
         targets, last = residents[columns].to_numpy(), min(count, len(residents)) - 1
         found = []
-        for start in range(0, len(visitors), _SEARCHES_PER_CHUNK):
+        for start in range(0, max(len(visitors), 1), _SEARCHES_PER_CHUNK):
             chunk = visitors.iloc[start : start + _SEARCHES_PER_CHUNK]
             squared = sum((chunk[[axis]].to_numpy() - targets[:, place]) ** 2 for place, axis in enumerate(columns))
             visitor, resident = np.nonzero(squared <= np.partition(squared, last, axis=1)[:, [last]])
@@ -82,10 +82,17 @@ def _search_cells(searches: DataFrame, points: DataFrame, axes: Sequence[str], c
         return pd.concat(found)
 
     schema = points.select(*axes, "radius", "id", F.lit(0.0).alias("distance")).schema.toNullable()
+    # A cell with many visitors is searched by several tasks, each with a copy of its residents.
+    visitors = materialise(searches.select("cell", "radius", *axes))
+    shares = visitors.groupBy("cell").agg(F.ceil(F.count("*") / task_rows(points.sparkSession)).alias("shares"))
+    share = F.pmod(F.xxhash64(*axes), "shares").alias("share")
+    visitors = join_lookup(visitors, shares, ["cell"]).select("cell", share, "radius", *axes)
     # The aliases give the two sides distinct attributes, although they stem from the same rows.
-    residents = points.select(*(F.col(name).alias(name) for name in ("cell", "id", *axes)))
-    visitors = searches.select("cell", "radius", *axes)
-    return visitors.groupBy("cell").cogroup(residents.groupBy("cell")).applyInPandas(search, schema)
+    residents = points.join(shares, "cell").select(
+        *(F.col(name).alias(name) for name in ("cell", "id", *axes)),
+        F.expr("explode(sequence(0L, shares - 1)) AS share"),
+    )
+    return visitors.groupBy("cell", "share").cogroup(residents.groupBy("cell", "share")).applyInPandas(search, schema)
 
 
 def _descend(searches: DataFrame, boxes: DataFrame, axes: Sequence[str]) -> DataFrame:

@@ -132,7 +132,8 @@ def test_similar_flights_are_the_true_nearest(archive, cell_capacity):
 
 
 @pytest.mark.parametrize("count", [900, 4, 1])
-def test_nearest_neighbours_among_twins_ties_and_outliers(spark, count):
+def test_nearest_neighbours_among_twins_ties_and_outliers(spark, limit_task_rows, count):
+    limit_task_rows(40)
     chance = random.Random(9)
     shapes = [
         lambda: (1.0, 1.0, 0.0),
