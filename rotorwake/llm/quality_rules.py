@@ -76,11 +76,15 @@ def _measures(texts: DataFrame, rules: QualityRules) -> DataFrame:
 
 
 def _hashed_grams(texts: DataFrame, buckets: int) -> DataFrame:
-    """One row with the `bucket` of each unigram and bigram. The last token pairs with the end of the text."""
+    """One row with the `bucket` of each unigram and bigram. The last token pairs with the end of the text.
+
+    All bigrams of a token with itself share one bucket, since each alone is too rare to tell of stuttering.
+    """
     split = texts.select(*KEY, once(F.regexp_extract_all("text", F.lit(WORD_OR_PUNCTUATION), 0)).alias("tokens"))
     neighbours = F.arrays_zip("tokens", F.slice("tokens", 2, F.size("tokens")))
     pairs = split.select(*KEY, F.inline(neighbours).alias("token", "next_token"))
-    hashes = [F.xxhash64("token"), F.xxhash64("token", F.coalesce("next_token", F.lit(" ")))]
+    bigram = F.xxhash64("token", F.coalesce("next_token", F.lit(" ")))
+    hashes = [F.xxhash64("token"), F.when(F.col("token") == F.col("next_token"), 0).otherwise(bigram)]
     return pairs.select(*KEY, F.explode(F.array(*(F.pmod(value, F.lit(buckets)) for value in hashes))).alias("bucket"))
 
 

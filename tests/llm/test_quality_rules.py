@@ -28,7 +28,7 @@ def test_measures_of_odd_rows_without_any_trusted_text(spark):
 def test_the_score_is_the_mean_log_ratio_and_rejects_what_the_fixed_rules_pass(spark):
     def grams(text):
         tokens = re.findall(r"\w+|[^\w\s]+", text)
-        return [*tokens, *zip(tokens, [*tokens[1:], None])]
+        return [*tokens, *((a, b) if a != b else () for a, b in zip(tokens, [*tokens[1:], None]))]
 
     # The last text is deliberately corrupted.
     texts = {n: prose(n % 3, 30) for n in range(9)} | {9: prose(1, 30).replace(" ", "$$$ ")}
