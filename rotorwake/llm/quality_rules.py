@@ -40,6 +40,19 @@ def _repeated_lines(text: Column) -> Column:
     return let(lines, lambda worded: F.size(worded) - F.size(F.array_distinct(worded)))
 
 
+def _window_hashes(words: Column, width: int) -> Column:
+    """A 64-bit hash of each window of `width` words, built from those of two windows half as wide."""
+    if width == 1:
+        return words
+    shift = width // 2
+
+    def combine(halves: Column) -> Column:
+        later = F.slice(halves, shift + 1, F.size(halves))
+        return F.transform(later, lambda half, i: F.xxhash64(halves[i], half))
+
+    return let(_window_hashes(words, width - shift), combine)
+
+
 def _repeated_words(words: Column, width: int) -> Column:
     """How many words lie in a window of `width` words that occurs more than once."""
 
@@ -58,8 +71,7 @@ def _repeated_words(words: Column, width: int) -> Column:
         has_repeats = F.size(F.array_distinct(windows)) < F.size(windows)
         return F.when(has_repeats, let(let(F.sort_array(placed), starts_of_repeats), covered)).otherwise(0)
 
-    firsts = F.slice(words, 1, F.greatest(F.size(words) - width + 1, F.lit(0)))
-    return let(F.transform(firsts, lambda _, i: F.concat_ws(" ", *(words[i + step] for step in range(width)))), count)
+    return let(_window_hashes(words, width), count)
 
 
 def _measures(texts: DataFrame, rules: QualityRules) -> DataFrame:
