@@ -65,12 +65,14 @@ def start_log_ingest(
         load(newer_logs(with_sizes(arrived), batch_id), batch_id)
 
     def load_folder(*_: object) -> None:
-        load_no = flights.next_batch_id()
-        logs = newer_logs(list_files(spark, log_path), load_no)
+        nonlocal next_load_no
+        logs = newer_logs(list_files(spark, log_path, file_names.is_log()), next_load_no)
         if not logs.isEmpty():
-            load(logs, load_no)
+            load(logs, next_load_no)
+            next_load_no += 1
 
     if not is_file_table(log_path):
+        next_load_no = flights.next_batch_id()
         return [start_batches(ticks(spark), load_folder, checkpoint_path, every)]
     arriving = read_table_stream(spark, log_path, FILE_SCHEMA, files_per_batch)
     return [start_batches(arriving, load_rows, checkpoint_path, every)]
