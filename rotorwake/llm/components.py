@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rotorwake.llm.corpus import store
+from rotorwake.llm.corpus import join_totals, store
 
 
 def _edges(rows: DataFrame, node: str, root: str) -> DataFrame:
@@ -12,7 +12,7 @@ def _edges(rows: DataFrame, node: str, root: str) -> DataFrame:
 
 def _with_least_neighbour(edges: DataFrame) -> DataFrame:
     least = edges.groupBy("node").agg(F.least(F.min("root"), "node").alias("least"))
-    return edges.join(least, "node")
+    return join_totals(edges, least, "node")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

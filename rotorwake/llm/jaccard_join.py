@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from rotorwake.arrow_groups import whole_groups
 from rotorwake.llm.components import connected_components
-from rotorwake.llm.corpus import KEY, keyed_texts, only_documents, store, without_documents
+from rotorwake.llm.corpus import KEY, join_totals, keyed_texts, only_documents, store, without_documents
 from rotorwake.llm.tokens import flatten_tokens, fold, hash_strings, ranges, small_batches, starts_of
 from rotorwake.session import shuffle_partitions
 
@@ -99,7 +99,7 @@ def _sketch(batches: Iterable[pa.RecordBatch], rule: JaccardRule, bands: int, ro
 
 
 def _collapse_copies(texts: DataFrame, rule: JaccardRule) -> tuple[DataFrame, DataFrame]:
-    """The sketch of each different text under its least id, and every id with that text's `copy_of` and `copies`."""
+    """The sketch of each different text under its least id with its `copies`, and every id with its `digest`."""
     bands, rows = choose_banding(rule)
     schema = "doc_id LONG, text_hash INT, digest BINARY, n_grams LONG, buckets ARRAY<LONG>"
     sketch = F.min(F.struct(*KEY, "digest", "n_grams", "buckets")).alias("sketch")
@@ -107,17 +107,14 @@ def _collapse_copies(texts: DataFrame, rule: JaccardRule) -> tuple[DataFrame, Da
     sketches = store(sketches.groupBy("doc_id").agg(sketch).select("sketch.*"), "sketches")
     worded = sketches.where(F.col("digest").isNotNull())
     originals = worded.groupBy("digest").agg(sketch, F.count("*").alias("copies")).select("sketch.*", "copies")
-    originals = store(originals, "originals")
-    members = worded.join(originals.select("digest", F.col("doc_id").alias("copy_of"), "copies"), "digest")
-    wordless = sketches.where(F.col("digest").isNull()).select("doc_id", "doc_id", F.lit(1))
-    return originals, members.select("doc_id", "copy_of", "copies").union(wordless)
+    return store(originals, "originals"), sketches.select("doc_id", "digest")
 
 
 def _shared_buckets(originals: DataFrame) -> DataFrame:
     """(bucket, doc_id, hub) for the buckets with several texts; `hub` is the bucket's least id."""
     postings = originals.select("doc_id", F.explode("buckets").alias("bucket"))
     sizes = postings.groupBy("bucket").agg(F.count("*").alias("size"), F.min("doc_id").alias("hub"))
-    return store(postings.join(sizes.where(F.col("size") > 1).drop("size"), "bucket"), "buckets")
+    return store(join_totals(postings, sizes.where(F.col("size") > 1).drop("size"), "bucket"), "buckets")
 
 
 def _blocks(originals: DataFrame, postings: DataFrame, rule: JaccardRule) -> DataFrame:
@@ -129,12 +126,12 @@ def _blocks(originals: DataFrame, postings: DataFrame, rule: JaccardRule) -> Dat
     least = F.min("hub").alias("hub")
     places = postings.drop("hub")
     bucket_hubs = places.join(postings.groupBy("doc_id").agg(least), "doc_id").groupBy("bucket").agg(least)
-    hubs = places.join(bucket_hubs, "bucket").groupBy("doc_id").agg(least)
+    hubs = join_totals(places, bucket_hubs, "bucket").groupBy("doc_id").agg(least)
     members = store(originals.select(*KEY, "copies", "n_grams").join(hubs, "doc_id"), "hubs")
     load = F.greatest("n_grams", F.lit(rule.block_grams // rule.block_texts))
     widths = members.groupBy("hub").agg(F.ceil(F.sum(load) / rule.block_grams).alias("n_blocks"))
     block = F.xxhash64("hub", F.pmod(F.xxhash64("doc_id"), "n_blocks"))
-    return members.join(widths, "hub").select(*KEY, "copies", block.alias("block"))
+    return join_totals(members, widths, "hub").select(*KEY, "copies", block.alias("block"))
 
 
 def _tiles(texts: DataFrame, originals: DataFrame, rule: JaccardRule) -> DataFrame:
@@ -143,7 +140,7 @@ def _tiles(texts: DataFrame, originals: DataFrame, rule: JaccardRule) -> DataFra
     placed = store(postings.drop("hub").join(_blocks(originals, postings, rule), "doc_id"), "blocks")
     present = placed.select("bucket", F.col("block").alias("other")).distinct()
     tile = [F.least("block", "other").alias("low_block"), F.greatest("block", "other").alias("high_block")]
-    visits = placed.join(present, "bucket").select(*KEY, "copies", "block", *tile).distinct()
+    visits = join_totals(placed, present, "bucket").select(*KEY, "copies", "block", *tile).distinct()
     tiles = texts.join(visits, KEY).repartition(shuffle_partitions(texts.sparkSession), *_TILE)
     return tiles.sortWithinPartitions(*_TILE)
 
@@ -229,11 +226,12 @@ def similarity_classes(docs: DataFrame, rule: JaccardRule = JaccardRule()) -> Da
     links = store(_tiles(texts, originals, rule).mapInArrow(partial(_summarise_links, rule=rule), schema), "tiles")
     roots = connected_components(links.select("copy_of", "root")).withColumnRenamed("node", "copy_of")
     linked = links.groupBy("copy_of").agg(F.sum("n_links").alias("n_links")).join(roots, "copy_of", "left")
-    return members.join(linked, "copy_of", "left").select(
+    classes = originals.select("digest", F.col("doc_id").alias("copy_of"), "copies").join(linked, "copy_of", "left")
+    return members.join(classes, "digest", "left").select(
         "doc_id",
-        F.coalesce("root", "copy_of").alias("class_id"),
-        (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-        "copy_of",
+        F.coalesce("root", "copy_of", "doc_id").alias("class_id"),
+        (F.zeroifnull("n_links") + F.zeroifnull(F.col("copies") - 1)).alias("n_links"),
+        F.coalesce("copy_of", "doc_id").alias("copy_of"),
     )
 
 
