@@ -10,7 +10,9 @@ from pyspark import TaskContext
 from pyspark.sql import datasource
 
 from rotorwake.jobs.chains import logs_to_windows
+from rotorwake.jobs.publishing import replay_logs
 from rotorwake.sources import topics
+from rotorwake.streaming.progress import monitor_window_averages
 from rotorwake.streaming.running import wait_for
 from rotorwake.streaming.windows import read_window_averages, start_window_averages
 from tests.building import save_files
@@ -96,3 +98,12 @@ def test_replayed_logs_come_back_from_a_broker_in_batch_and_as_a_stream(spark, t
     assert options_of("Writer") >= {"kafka.bootstrap.servers": brokers, "topic": "fleet"}.items()
     assert options_of("Reader") >= (reading | {"endingoffsets": "latest"}).items()
     assert options_of("StreamReader") >= (reading | {"maxoffsetspertrigger": "500"}).items()
+
+
+def test_the_progress_report_takes_its_backlog_from_the_brokers_offsets(spark, tmp_path, options_of, monkeypatch):
+    monkeypatch.setattr(topics.KafkaTopic, "backlog", lambda topic, progress: 7)
+    logs = save_files(tmp_path / "logs", {"capture.csv": "timestamp\n2024-11-03 06:00:00\n"})
+    replay_logs(spark, logs, "kafka://one:9092")
+    paths = (f"{tmp_path}/{name}" for name in ("live", "checkpoint", "report"))
+    report = monitor_window_averages(spark, "kafka://one:9092", *paths)
+    assert_same_rows(report.select("batch_id", "messages_read", "backlog", "is_behind"), [(0, 1, 7, True)])
