@@ -8,18 +8,19 @@ windows are dealt to shards in such a way that equal ones always meet:
 2. Windows whose anchor occurs once cannot repeat. All others go to their anchor's home, which is
    named after the first place where it occurs. A copied passage thus travels in long pieces.
 3. Each shard finds its repeated windows from its Burrows-Wheeler transform.
-4. An anchor too frequent for one shard is salted over several. These report a 128-bit digest of
-   each of their different windows, and an aggregation finds those that recur between them.
+4. An anchor too frequent for one shard is salted over several. Each of these passes one of every
+   different window on to a further pass, whose longer anchors tell more windows apart. The last
+   passes take the whole window as its anchor, and by then few copies of any are left.
 """
 
+import sys
 from collections.abc import Iterable, Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,7 +36,7 @@ _BATCH_BYTES = 1 << 16
 _HASH_BASE = 0x9E3779B97F4A7C15
 _POSITION_MASK = np.uint64((1 << 24) - 1)
 _RUN_SCHEMA = "doc_id LONG, text_hash INT, slice_start INT, first INT, n_windows INT, anchor LONG, hits INT"
-_FINDING_SCHEMA = "doc_id LONG, text_hash INT, start_byte LONG, end_byte LONG, repeated BOOLEAN, digest BINARY"
+_FINDING_SCHEMA = "doc_id LONG, text_hash INT, start_byte LONG, end_byte LONG, data BINARY"
 
 
 class PassageRule(NamedTuple):
@@ -82,9 +83,8 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def _anchor_runs(batches: Iterable[pa.RecordBatch], rule: PassageRule) -> Iterator[pa.RecordBatch]:
-    """Runs of windows with one anchor. `hits` counts the places of the anchor that they use."""
-    length = (rule.min_bytes + 1) // 2
+def _anchor_runs(batches: Iterable[pa.RecordBatch], rule: PassageRule, length: int) -> Iterator[pa.RecordBatch]:
+    """Runs of windows with one anchor of that length. `hits` counts the places of the anchor that they use."""
     longest = _BATCH_BYTES + rule.slice_windows + rule.min_bytes
     powers = np.cumprod(np.full(longest, _HASH_BASE, np.uint64))
     inverse_powers = np.cumprod(np.full(longest, pow(_HASH_BASE, -1, 1 << 64), np.uint64)) * np.uint64(_HASH_BASE)
@@ -109,9 +109,9 @@ def _anchor_runs(batches: Iterable[pa.RecordBatch], rule: PassageRule) -> Iterat
         )
 
 
-def _pieces(slices: DataFrame, rule: PassageRule) -> DataFrame:
+def _pieces(slices: DataFrame, rule: PassageRule, anchor_length: int) -> DataFrame:
     """The stretches of windows that may repeat, each with its `home` and whether that is `salted`."""
-    runs = store(slices.mapInArrow(partial(_anchor_runs, rule=rule), _RUN_SCHEMA), "anchors")
+    runs = store(slices.mapInArrow(partial(_anchor_runs, rule=rule, length=anchor_length), _RUN_SCHEMA), "anchors")
     slice_hash = F.xxhash64(*_SLICE)
     place = F.shiftleft(slice_hash, 24).bitwiseOR(F.floor(F.col("first") / rule.home_windows))
     anchors = runs.groupBy("anchor").agg(
@@ -136,31 +136,31 @@ def _pieces(slices: DataFrame, rule: PassageRule) -> DataFrame:
 
 
 def _search_shard(shard: pa.RecordBatch, min_bytes: int) -> Iterator[pa.RecordBatch]:
-    """The shard's runs of repeated windows, then one digest for each different window of its salted pieces."""
+    """The shard's runs of repeated windows; then, with their `data`, those of the salted windows to pass on."""
     text, starts, places, rows = _windows(shard, min_bytes)
     classes = equal_strings(text, min_bytes)[places]
-    repeated = np.bincount(classes)[classes] > 1
     offsets = shard["start_byte"].to_numpy() - starts
 
-    def findings(firsts: np.ndarray, lasts: np.ndarray, digests: pa.Array) -> pa.RecordBatch:
+    def runs_of(chosen: np.ndarray, with_data: bool) -> pa.RecordBatch:
+        continues = chosen[1:] & chosen[:-1] & (rows[1:] == rows[:-1])
+        opens, closes = chosen & ~np.append(False, continues), chosen & ~np.append(continues, False)
+        firsts, ends = places[opens], places[closes] + min_bytes
+        data = [text[first:end].tobytes() if with_data else None for first, end in zip(firsts, ends)]
         return pa.record_batch(
             {
-                **{name: shard[name].take(rows[firsts]) for name in KEY},
-                "start_byte": offsets[rows[firsts]] + places[firsts],
-                "end_byte": offsets[rows[firsts]] + places[lasts] + min_bytes,
-                "repeated": repeated[firsts],
-                "digest": digests,
+                **{name: shard[name].take(rows[opens]) for name in KEY},
+                "start_byte": offsets[rows[opens]] + firsts,
+                "end_byte": offsets[rows[opens]] + ends,
+                "data": pa.array(data, pa.binary()),
             }
         )
 
-    continues = repeated[1:] & repeated[:-1] & (rows[1:] == rows[:-1])
-    firsts = np.flatnonzero(repeated & ~np.append(False, continues))
-    yield findings(firsts, np.flatnonzero(repeated & ~np.append(continues, False)), pa.nulls(len(firsts), pa.binary()))
+    yield runs_of(np.bincount(classes)[classes] > 1, with_data=False)
 
     salted = np.flatnonzero(shard["salted"].to_numpy(zero_copy_only=False)[rows])
-    different = salted[np.unique(classes[salted], return_index=True)[1]]
-    digests = [xxhash.xxh3_128_digest(text[place : place + min_bytes]) for place in places[different].tolist()]
-    yield findings(different, different, pa.array(digests, pa.binary()))
+    passed_on = np.zeros(len(places), bool)
+    passed_on[salted[np.unique(classes[salted], return_index=True)[1]]] = True
+    yield runs_of(passed_on, with_data=True)
 
 
 def _search_shards(batches: Iterable[pa.RecordBatch], rule: PassageRule) -> Iterator[pa.RecordBatch]:
@@ -170,22 +170,32 @@ def _search_shards(batches: Iterable[pa.RecordBatch], rule: PassageRule) -> Iter
             yield from _search_shard(batch[first:last], rule.min_bytes)
 
 
-def _repeated_spans(texts: DataFrame, rule: PassageRule) -> DataFrame:
-    """(KEY, start_byte, end_byte) for spans that together cover just the repeated windows."""
-    slices = _slices(texts, rule)
-    pieces = slices.join(_pieces(slices, rule), _SLICE).select(
+def _search(slices: DataFrame, rule: PassageRule, anchor_length: int) -> DataFrame:
+    """One pass: deal the windows of `slices` to shards and store what these find."""
+    pieces = slices.join(_pieces(slices, rule, anchor_length), _SLICE).select(
         *KEY,
         "home",
         "salted",
         (F.col("slice_start") + F.col("first")).alias("start_byte"),
         F.substring("data", F.col("first") + 1, F.col("n_windows") + (rule.min_bytes - 1)).alias("data"),
     )
-    homes = pieces.repartition(shuffle_partitions(texts.sparkSession), "home").sortWithinPartitions("home")
-    found = store(homes.mapInArrow(partial(_search_shards, rule=rule), _FINDING_SCHEMA), "repeats")
-    reported = found.where(F.col("digest").isNotNull())
-    recurring = reported.groupBy("digest").count().where(F.col("count") > 1)
-    between_shards = reported.where(~F.col("repeated")).join(recurring, "digest", "left_semi")
-    return found.where(F.col("digest").isNull()).unionByName(between_shards).select(*KEY, "start_byte", "end_byte")
+    homes = pieces.repartition(shuffle_partitions(slices.sparkSession), "home").sortWithinPartitions("home")
+    return store(homes.mapInArrow(partial(_search_shards, rule=rule), _FINDING_SCHEMA), "repeats")
+
+
+def _repeated_spans(texts: DataFrame, rule: PassageRule) -> DataFrame:
+    """(KEY, start_byte, end_byte) for spans that together cover just the repeated windows."""
+    whole, unsalted = rule.min_bytes, rule._replace(anchor_bytes=sys.maxsize)
+    passes = [(rule, whole - whole // 2), (rule, whole - whole // 16), (rule, whole), (unsalted, whole)]
+    slices, spans = _slices(texts, rule), []
+    for pass_rule, anchor_length in passes:
+        found = _search(slices, pass_rule, anchor_length)
+        spans.append(found.where(F.col("data").isNull()).drop("data"))
+        slice_start = F.col("start_byte").cast("int").alias("slice_start")
+        slices = found.where(F.col("data").isNotNull()).select(*KEY, slice_start, "data")
+        if slices.isEmpty():
+            break
+    return reduce(DataFrame.union, spans)
 
 
 def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
