@@ -137,10 +137,17 @@ def _blocks(originals: DataFrame, postings: DataFrame, rule: JaccardRule) -> Dat
 def _tiles(texts: DataFrame, originals: DataFrame, rule: JaccardRule) -> DataFrame:
     """Each text once for every block that it shares a bucket with, sorted into tiles."""
     postings = _shared_buckets(originals)
-    placed = store(postings.drop("hub").join(_blocks(originals, postings, rule), "doc_id"), "blocks")
-    present = placed.select("bucket", F.col("block").alias("other")).distinct()
-    tile = [F.least("block", "other").alias("low_block"), F.greatest("block", "other").alias("high_block")]
-    visits = join_totals(placed, present, "bucket").select(*KEY, "copies", "block", *tile).distinct()
+    placed = postings.drop("hub").join(_blocks(originals, postings, rule), "doc_id")
+    # Buckets pair up blocks, not texts. The lists hold one block's texts, at most once for each band.
+    placed = placed.groupBy("bucket", "block").agg(F.collect_list(F.struct(*KEY, "copies")).alias("members"))
+    placed = store(placed, "blocks")
+    meetings = placed.join(placed.select("bucket", F.col("block").alias("other")), "bucket").groupBy("block", "other")
+    visits = meetings.agg(F.array_distinct(F.flatten(F.collect_list("members"))).alias("members")).select(
+        F.inline("members"),
+        "block",
+        F.least("block", "other").alias("low_block"),
+        F.greatest("block", "other").alias("high_block"),
+    )
     tiles = texts.join(visits, KEY).repartition(shuffle_partitions(texts.sparkSession), *_TILE)
     return tiles.sortWithinPartitions(*_TILE)
 
