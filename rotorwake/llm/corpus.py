@@ -14,7 +14,13 @@ KEY = ["doc_id", "text_hash"]
 # A run of letters and digits, or a run of other visible characters.
 WORD_OR_PUNCTUATION = r"[\p{L}\p{N}]++|[^\p{L}\p{N}\s]++"
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# These hold while an intermediate table is written, unless the session has chosen values of its own.
+_STORE_SETTINGS = {
+    # The table replaces its lineage, so an operator needs the disk of its largest step, not the sum of all.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Tasks work on about a megabyte of text at a time; larger batches only cost memory on both sides.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 def keyed_texts(docs: DataFrame, *more: Column) -> DataFrame:
@@ -50,21 +56,17 @@ def join_totals(rows: DataFrame, totals: DataFrame, key: str, how: str = "inner"
 
 
 def store(rows: DataFrame, label: str) -> DataFrame:
-    """Write `rows` as Parquet to the shared folder, where they outlive any executor, and read them back.
-
-    The table replaces its lineage, so Spark is told to release the shuffle files behind it at once.
-    An operator then needs the disk of its largest step instead of the sum of all.
-    """
+    """Write `rows` as Parquet to the shared folder, where they outlive any executor, and read them back."""
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, label)}/rows"
-    chosen = spark.conf.get(_SHUFFLE_CLEANUP, None) is not None
-    if not chosen:
-        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    unchosen = [key for key in _STORE_SETTINGS if spark.conf.get(key, None) is None]
     try:
+        for key in unchosen:
+            spark.conf.set(key, _STORE_SETTINGS[key])
         rows.write.parquet(path)
     finally:
-        if not chosen:
-            spark.conf.unset(_SHUFFLE_CLEANUP)
+        for key in unchosen:
+            spark.conf.unset(key)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -178,7 +178,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
     )
     coverage = F.col("n_covered") / F.col("item_tokens")
     leaks = totals.where((coverage >= rule.min_coverage) | (F.col("n_covered") >= rule.min_tokens))
-    return leaks.select(*KEY, "item_id", coverage.alias("coverage"), "reparameterised")
+    return store(leaks.select(*KEY, "item_id", coverage.alias("coverage"), "reparameterised"), "leaks")
 
 
 def report_contamination(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
