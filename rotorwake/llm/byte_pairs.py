@@ -6,7 +6,7 @@ off. The model is serialised straight from the vocabulary; nothing is trained. E
 need no shuffle, and the broadcast model grows with the vocabulary only.
 
 Ids are stored as training shards hold them: little-endian unsigned 32-bit integers in one binary value.
-Which characters are letters and digits follows the Unicode version of the `regex` package.
+Letters and digits are those of Unicode 16, as in tiktoken, although the `regex` package knows later ones.
 """
 
 import base64
@@ -35,6 +35,14 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 ID_TYPE = np.dtype("<u4")
 
+# The code points that Unicode 17 and 18 made letters or digits.
+_LATER_LETTERS = """0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D
+    107BB-107BF 10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686
+    16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2
+    1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5
+    1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F"""
+_LATER_LETTER = "[" + regex.sub(r"(\w+)\s*", r"\\x{\1}", _LATER_LETTERS) + "]"
+
 # Byte b is the character U+0100 + b. That block has no space or marker that SentencePiece treats specially.
 _BYTE_TO_CHARACTER = {byte: 0x100 + byte for byte in range(256)}
 _CHARACTER_TO_BYTE = {character: byte for byte, character in _BYTE_TO_CHARACTER.items()}
@@ -113,7 +121,7 @@ class _Codec:
 
     def __init__(self, model: bytes, split_pattern: str):
         self._processor = sentencepiece.SentencePieceProcessor(model_proto=model)
-        self._split = regex.compile(split_pattern).findall
+        self._pattern = regex.compile(split_pattern)
         pieces = self._processor.id_to_piece(list(range(len(self._processor))))
         self._ids = {piece: i for i, piece in enumerate(pieces) if not piece.isascii()}
         entries = [p.translate(_CHARACTER_TO_BYTE).encode("latin-1") if p in self._ids else None for p in pieces]
@@ -132,8 +140,17 @@ class _Codec:
             self._cache[pre_token] = struct.pack(f"<{len(ids)}I", *ids)
         self._cached_characters += sum(map(len, mapped))
 
+    def _split(self, texts: pa.Array) -> Iterator[list[str]]:
+        """The pre-tokens of each text. While they are sought, a symbol stands in for each of the later letters."""
+        masked_texts = pc.replace_substring_regex(texts, _LATER_LETTER, "\N{REPLACEMENT CHARACTER}")
+        for text, masked in zip(texts.to_pylist(), masked_texts.to_pylist()):
+            if masked == text:
+                yield self._pattern.findall(text)
+            else:
+                yield [text[match.start() : match.end()] for match in self._pattern.finditer(masked)]
+
     def encode(self, texts: pa.Array) -> pa.Array:
-        split = [self._split(text) for text in texts.to_pylist()]
+        split = list(self._split(texts))
         self._learn(set(chain.from_iterable(split)))
         return pa.array([b"".join(map(self._cache.__getitem__, pre_tokens)) for pre_tokens in split], pa.binary())
 

@@ -2,8 +2,10 @@
 
 import random
 import struct
+import sys
 
 import pytest
+import regex
 from pyspark.errors import PythonException
 
 from rotorwake.llm.byte_pairs import build_tokenizer, decode_documents, encode_documents, load_tokenizer
@@ -35,6 +37,15 @@ def test_odd_rows_encode_like_tiktoken_and_decode_exactly(spark, monkeypatch):
     assert_same_rows(decode_documents(encoded, load_tokenizer()), originals)
 
 
+def test_every_letter_and_digit_is_split_like_tiktoken(spark):
+    # An ending stays one token after a letter or digit, but loses its apostrophe to any other character.
+    characters = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(sys.maxunicode + 1))))
+    texts = ["'s".join([*characters[first : first + 1_000], ""]) for first in range(0, len(characters), 1_000)]
+    expected = map(packed, map(brute_force.rank_encoder().encode_ordinary, texts))
+    encoded = encode_documents(documents(spark, enumerate(texts)), load_tokenizer())
+    assert_same_rows(encoded.drop("n_tokens"), list(enumerate(expected)))
+
+
 def test_lower_ranks_merge_first_and_an_entry_needs_no_merges(spark):
     tokenizer = build_tokenizer(SINGLE_BYTES | {b"bc": 300, b"ab": 301, b"aa": 302, b"xyz": 303})
     cases = {"abc": [97, 300], "aaa": [302, 97], "xyz": [303], "xyzx": [120, 121, 122, 120]}
