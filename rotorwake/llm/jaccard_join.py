@@ -6,8 +6,10 @@
    form a tile, so any two texts meet in at most one tile and a bucket never has to fit one task.
 4. Each tile compares the full n-gram sets of its texts.
 
-Candidate pairs are never rows. A group of m different but mutually similar texts still takes m²
-comparisons, as counting its links must, but these are matrix products spread over many tasks.
+Candidate pairs are never rows. Nor is a crowd of near copies compared pair by pair: each is
+measured against the n-grams that most of them have. Jaccard distance obeys the triangle inequality,
+so those within half the allowed distance of that centre, its core, are all linked to each other,
+and their links are counted by a sum. Only pairs with a text outside the core are left to the tiles.
 """
 
 import math
@@ -39,6 +41,7 @@ class JaccardRule(NamedTuple):
 
     A pair exactly at `threshold` shares a band with probability `recall`; more similar pairs do so
     more often. A block holds about `block_texts` texts or `block_grams` n-grams, whichever is less.
+    Near copies that fill more than `crowd_blocks` blocks are searched for a core.
     """
 
     words_per_gram: int = 5
@@ -47,6 +50,7 @@ class JaccardRule(NamedTuple):
     max_hashes: int = 128
     block_texts: int = 256
     block_grams: int = 1 << 18
+    crowd_blocks: int = 4
 
 
 def choose_banding(rule: JaccardRule) -> tuple[int, int]:
@@ -117,31 +121,89 @@ def _shared_buckets(originals: DataFrame) -> DataFrame:
     return store(join_totals(postings, sizes.where(F.col("size") > 1).drop("size"), "bucket"), "buckets")
 
 
-def _blocks(originals: DataFrame, postings: DataFrame, rule: JaccardRule) -> DataFrame:
-    """The block of every text that shares a bucket.
+def _families(originals: DataFrame, postings: DataFrame) -> DataFrame:
+    """The `family` of every text that shares a bucket. So far none is `in_core`.
 
-    Texts gather around the least id within two steps from bucket to bucket, which keeps a family of
-    near copies together. A gathering that is too large for one block is salted into several.
+    Texts gather around the least id within two steps from bucket to bucket, which keeps near copies together.
     """
     least = F.min("hub").alias("hub")
     places = postings.drop("hub")
     bucket_hubs = places.join(postings.groupBy("doc_id").agg(least), "doc_id").groupBy("bucket").agg(least)
     hubs = join_totals(places, bucket_hubs, "bucket").groupBy("doc_id").agg(least)
-    members = store(originals.select(*KEY, "copies", "n_grams").join(hubs, "doc_id"), "hubs")
+    members = originals.select(*KEY, "copies", "n_grams", F.lit(False).alias("in_core"))
+    return store(members.join(hubs.withColumnRenamed("hub", "family"), "doc_id"), "families")
+
+
+def _texts_of(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """The text of each member, once. This is the only shuffle of the whole corpus."""
+    return store(texts.join(members, KEY, "left_semi").dropDuplicates(KEY), "candidate-texts")
+
+
+def _in_blocks(members: DataFrame, rule: JaccardRule) -> DataFrame:
+    """Add each text's `block`. A family that is too large for one is salted into `n_blocks`."""
     load = F.greatest("n_grams", F.lit(rule.block_grams // rule.block_texts))
-    widths = members.groupBy("hub").agg(F.ceil(F.sum(load) / rule.block_grams).alias("n_blocks"))
-    block = F.xxhash64("hub", F.pmod(F.xxhash64("doc_id"), "n_blocks"))
-    return join_totals(members, widths, "hub").select(*KEY, "copies", block.alias("block"))
+    widths = members.groupBy("family").agg(F.ceil(F.sum(load) / rule.block_grams).alias("n_blocks"))
+    block = F.xxhash64("family", F.pmod(F.xxhash64("doc_id"), "n_blocks"))
+    return join_totals(members, widths, "family").withColumn("block", block)
 
 
-def _tiles(texts: DataFrame, originals: DataFrame, rule: JaccardRule) -> DataFrame:
-    """Each text once for every block that it shares a bucket with, sorted into tiles."""
-    postings = _shared_buckets(originals)
-    placed = postings.drop("hub").join(_blocks(originals, postings, rule), "doc_id")
+def _gram_sets(texts: pa.Array, words_per_gram: int) -> list[np.ndarray]:
+    grams, counts = _grams(texts, words_per_gram)
+    return [np.unique(own) for own in np.split(grams.view(np.int64), starts_of(counts)[1:])]
+
+
+def _core_ids(crowds: DataFrame, texts: DataFrame, rule: JaccardRule) -> DataFrame:
+    """The ids within half the allowed distance of their family's centre, judged a block at a time.
+
+    The centre is taken from one block. Any set would give true links; a poor one only gives fewer.
+    """
+
+    def find_centre(block: pa.Table) -> pa.Table:
+        sets = _gram_sets(block["text"].combine_chunks(), rule.words_per_gram)
+        grams, holders = np.unique(np.concatenate(sets), return_counts=True)
+        centre = pa.array([grams[2 * holders > len(sets)]], pa.list_(pa.int64()))
+        return pa.table({"family": block["family"][:1], "centre": centre})
+
+    def keep_close(block: pa.Table, centres: pa.Table) -> pa.Table:
+        sets = _gram_sets(block["text"].combine_chunks(), rule.words_per_gram)
+        sizes, centre = np.array([len(own) for own in sets]), centres["centre"][0].values.to_numpy()
+        common = np.add.reduceat(np.isin(np.concatenate(sets), centre), starts_of(sizes), dtype=np.int64)
+        return block.select(["doc_id"]).filter(common / (sizes + len(centre) - common) > (1 + rule.threshold) / 2)
+
+    texts, blocks = store(texts.join(crowds, KEY), "crowd-texts"), crowds.select("family", "block").distinct()
+    first_blocks = texts.join(blocks.groupBy("family").agg(F.min("block").alias("block")), "block", "left_semi")
+    centres = first_blocks.groupBy("family").applyInArrow(find_centre, "family LONG, centre ARRAY<LONG>")
+    with_centres = texts.groupBy("block").cogroup(join_totals(blocks, centres, "family").groupBy("block"))
+    return with_centres.applyInArrow(keep_close, "doc_id LONG")
+
+
+def _split_off_cores(members: DataFrame, texts: DataFrame, rule: JaccardRule) -> DataFrame:
+    """`members` with the core of each crowded family as a family of its own."""
+    crowds = _in_blocks(members, rule).where(F.col("n_blocks") > rule.crowd_blocks)
+    crowds = store(crowds.select(*KEY, "family", "block"), "crowds")
+    if crowds.isEmpty():
+        return members
+    cores = _core_ids(crowds, texts, rule).withColumn("in_core", F.lit(True))
+    marked = members.drop("in_core").join(cores, "doc_id", "left").fillna({"in_core": False})
+    return store(marked.withColumn("family", F.xxhash64("family", "in_core")), "cores")
+
+
+def _core_links(members: DataFrame) -> DataFrame:
+    """What `_summarise_links` would find if each core were a tile."""
+    cores = members.where("in_core")
+    totals = cores.groupBy("family").agg(F.min("doc_id").alias("root"), F.sum("copies").alias("n_docs"))
+    return join_totals(cores, totals, "family").selectExpr("doc_id AS copy_of", "root", "n_docs - copies AS n_links")
+
+
+def _tiles(texts: DataFrame, postings: DataFrame, members: DataFrame, rule: JaccardRule) -> DataFrame:
+    """Each text once for every block outside its own core that it shares a bucket with, sorted into tiles."""
+    placed = postings.join(_in_blocks(members, rule), "doc_id").groupBy("bucket", "family", "in_core", "block")
     # Buckets pair up blocks, not texts. The lists hold one block's texts, at most once for each band.
-    placed = placed.groupBy("bucket", "block").agg(F.collect_list(F.struct(*KEY, "copies")).alias("members"))
-    placed = store(placed, "blocks")
-    meetings = placed.join(placed.select("bucket", F.col("block").alias("other")), "bucket").groupBy("block", "other")
+    placed = store(placed.agg(F.collect_list(F.struct(*KEY, "copies")).alias("members")), "blocks")
+    hosts = placed.selectExpr("bucket", "family AS host", "block AS other")
+    # Families are met before their blocks, so that the pairs of blocks within a core never arise.
+    guests = join_totals(placed, hosts.drop("other").distinct(), "bucket").where("NOT in_core OR family <> host")
+    meetings = guests.join(hosts, ["bucket", "host"]).groupBy("block", "other")
     visits = meetings.agg(F.array_distinct(F.flatten(F.collect_list("members"))).alias("members")).select(
         F.inline("members"),
         "block",
@@ -206,6 +268,17 @@ def _summarise_links(batches: Iterable[pa.RecordBatch], rule: JaccardRule) -> It
         yield pa.record_batch({"copy_of": ids, "root": ids[roots], "n_links": n_links}).filter(n_links > 0)
 
 
+def _links(texts: DataFrame, originals: DataFrame, rule: JaccardRule) -> DataFrame:
+    """(copy_of, root, n_links) from all cores and tiles. Each link is counted in just one of them."""
+    postings = _shared_buckets(originals)
+    families = _families(originals, postings)
+    texts = _texts_of(families, texts)
+    members = _split_off_cores(families, texts, rule)
+    schema = "copy_of LONG, root LONG, n_links LONG"
+    tiled = _tiles(texts, postings, members, rule).mapInArrow(partial(_summarise_links, rule=rule), schema)
+    return store(tiled.union(_core_links(members)), "linked-texts")
+
+
 def similar_pairs(docs: DataFrame, rule: JaccardRule = JaccardRule()) -> DataFrame:
     """(doc_id, other_id, jaccard) for every link between different texts, each named by its least id.
 
@@ -213,7 +286,10 @@ def similar_pairs(docs: DataFrame, rule: JaccardRule = JaccardRule()) -> DataFra
     the better choice where one text may have very many near copies.
     """
     texts = keyed_texts(docs)
-    tiles = _tiles(texts, _collapse_copies(texts, rule)[0], rule)
+    originals, _ = _collapse_copies(texts, rule)
+    postings = _shared_buckets(originals)
+    members = _families(originals, postings)
+    tiles = _tiles(_texts_of(members, texts), postings, members, rule)
     return tiles.mapInArrow(partial(_list_pairs, rule=rule), "doc_id LONG, other_id LONG, jaccard DOUBLE")
 
 
@@ -229,8 +305,7 @@ def similarity_classes(docs: DataFrame, rule: JaccardRule = JaccardRule()) -> Da
     """
     texts = keyed_texts(docs)
     originals, members = _collapse_copies(texts, rule)
-    schema = "copy_of LONG, root LONG, n_links LONG"
-    links = store(_tiles(texts, originals, rule).mapInArrow(partial(_summarise_links, rule=rule), schema), "tiles")
+    links = _links(texts, originals, rule)
     roots = connected_components(links.select("copy_of", "root")).withColumnRenamed("node", "copy_of")
     linked = links.groupBy("copy_of").agg(F.sum("n_links").alias("n_links")).join(roots, "copy_of", "left")
     classes = originals.select("digest", F.col("doc_id").alias("copy_of"), "copies").join(linked, "copy_of", "left")

@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from rotorwake.llm import jaccard_join
 from rotorwake.llm.components import connected_components
 from rotorwake.llm.jaccard_join import JaccardRule, choose_banding, similar_pairs, similarity_classes
 from rotorwake.llm.queries import near_duplicate_classes
@@ -35,6 +36,23 @@ def test_odd_rows_and_a_family_that_spans_many_blocks(spark):
     assert_same_rows(classes.drop("copy_of"), brute_force.similarity_classes(dict(named(rows))))
 
 
+def test_a_crowd_of_near_copies_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    deal, dealt = jaccard_join._tiles, []
+
+    def deal_and_remember(*arguments):
+        dealt.append(deal(*arguments))
+        return dealt[-1]
+
+    monkeypatch.setattr(jaccard_join, "_tiles", deal_and_remember)
+    words = prose(5, 150).split()
+    crowd = [" ".join([*words[: n % 150], f"x{n}", *words[n % 150 + 1 :]]) for n in range(400)]
+    fringe = [f"{' '.join(words)} {prose(6, length)}" for length in (22, 30)]
+    texts = dict(enumerate([*fringe, *crowd, *crowd[:7]]))
+    classes = similarity_classes(documents(spark, texts), JaccardRule(block_texts=16))
+    assert_same_rows(classes.drop("copy_of"), brute_force.similarity_classes(texts))
+    assert dealt[0].count() < 2 * len(texts)
+
+
 def test_pairs_name_different_texts_and_include_the_threshold_itself(spark):
     words = [f"w{n}" for n in range(14)]
     texts = {doc_id: " ".join(words[:length]) for doc_id, length in {1: 14, 2: 12, 3: 11, 4: 14}.items()}
