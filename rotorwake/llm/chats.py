@@ -34,6 +34,7 @@ MAXIMAL_CHATS_SQL = """
 
 _PART = ["conv_id", "part"]
 _TURN_ORDER = ["unnumbered", "turn", "digest"]
+_DIGEST_BYTES = 16
 
 
 class ChatTemplate(NamedTuple):
@@ -45,18 +46,22 @@ class ChatTemplate(NamedTuple):
 
 
 def _turns(conversations: DataFrame, turns_per_part: int) -> DataFrame:
+    """`conv_id`, `part` and the `message`, a struct of turn, role and text."""
     role, text = F.coalesce("role", F.lit(UNKNOWN_ROLE)), F.coalesce("text", F.lit(""))
     return conversations.where(F.col("conv_id").isNotNull()).select(
         "conv_id",
         F.greatest(F.floor(F.col("turn") / turns_per_part), F.lit(0)).alias("part"),
-        F.col("turn").isNull().alias("unnumbered"),
-        "turn",
-        F.unhex(F.sha2(F.concat_ws(":", F.length(role), role, text), 256)).alias("digest"),
-        role.alias("role"),
-        text.alias("text"),
+        F.struct("turn", role.alias("role"), text.alias("text")).alias("message"),
     )
 
 
+def _order_of(message: Column) -> list[Column]:
+    """The `_TURN_ORDER` of a message. Its digest stands for role and text."""
+    content = F.concat_ws(":", F.length(message["role"]), message["role"], message["text"])
+    digest = F.substring(F.unhex(F.sha2(content, 256)), 1, _DIGEST_BYTES)
+    return [message["turn"].isNull().alias("unnumbered"), message["turn"].alias("turn"), digest.alias("digest")]
+
+
 def _with_running_sum(turns: DataFrame, value: Column, name: str) -> DataFrame:
     """Add the sum of `value` from a conversation's start to each turn; earlier parts enter by their totals."""
     earlier = Window.partitionBy("conv_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
@@ -67,24 +72,27 @@ def _with_running_sum(turns: DataFrame, value: Column, name: str) -> DataFrame:
 
 
 def _prefix_hashes(turns: DataFrame) -> DataFrame:
-    """Each distinct turn's `position`, and the hash of its conversation `before` it and `through` it.
+    """Each distinct turn's `position`, and the hash of the `prefix` of its conversation that it ends.
 
     A prefix's hash is the sum of a 94-bit hash of every turn together with its position.
     """
-    digests = store(turns.select(*_PART, *_TURN_ORDER).distinct(), "turn-digests")
+    digests = store(turns.select(*_PART, *_order_of(F.col("message"))).distinct(), "turn-digests")
     high, low = F.xxhash64("position", "digest").cast("decimal(19,0)"), F.hash("position", "digest")
     own = high * (1 << 30) + F.pmod(low, F.lit(1 << 30))
-    rolled = _with_running_sum(_with_running_sum(digests, F.lit(1), "position"), own, "through")
-    return store(rolled.select(*_PART, "position", "through", (F.col("through") - own).alias("before")), "prefixes")
+    rolled = _with_running_sum(_with_running_sum(digests, F.lit(1), "position"), own, "prefix")
+    return store(rolled.select(*_PART, "position", "prefix"), "prefixes")
 
 
 def _maximal_parts(turns: DataFrame) -> DataFrame:
     """The parts of the conversations that no other continues, each with its conversation's `n_copies`."""
     prefixes = _prefix_hashes(turns)
-    wholes = prefixes.groupBy("conv_id").agg(F.max_by("through", "position").alias("prefix"))
+    wholes = prefixes.groupBy("conv_id").agg(F.max_by("prefix", "position").alias("prefix"))
     different = wholes.groupBy("prefix").agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
-    maximal = different.join(prefixes.select(F.col("before").alias("prefix")).distinct(), "prefix", "left_anti")
-    return prefixes.select(*_PART).distinct().join(maximal.drop("prefix"), "conv_id")
+    # A prefix is continued if more conversations reach it than end with it.
+    reached = prefixes.groupBy(F.col("prefix").alias("reached")).agg(F.count("*").alias("n_reaching"))
+    is_continued = (F.col("prefix") == F.col("reached")) & (F.col("n_reaching") > F.col("n_copies"))
+    maximal = different.join(reached, is_continued, "left_anti").drop("prefix")
+    return store(prefixes.select(*_PART).distinct().join(maximal, "conv_id"), "maximal-parts")
 
 
 def _defused(text: Column, template: ChatTemplate) -> Column:
@@ -94,6 +102,15 @@ def _defused(text: Column, template: ChatTemplate) -> Column:
     return text
 
 
+def _rendered_turn(message: Column, template: ChatTemplate) -> Column:
+    return F.struct(
+        *_order_of(message),
+        F.concat(F.lit(template.opening), _defused(message["role"], template), F.lit("\n")).alias("head"),
+        F.concat(_defused(message["text"], template), F.lit(template.closing)).alias("body"),
+        (message["role"] == template.trained_role).alias("trained"),
+    )
+
+
 def _trained_spans(turns: Column) -> Column:
     def advance(state: Column, turn: Column) -> Column:
         start = state["length"] + F.length(turn["head"])
@@ -122,14 +139,9 @@ def format_chats(
     `unknown`, a null text is empty, and rows without a `conv_id` are left out.
     """
     turns = _turns(conversations, turns_per_part)
-    turn = F.struct(
-        *_TURN_ORDER,
-        F.concat(F.lit(template.opening), _defused(F.col("role"), template), F.lit("\n")).alias("head"),
-        F.concat(_defused(F.col("text"), template), F.lit(template.closing)).alias("body"),
-        (F.col("role") == template.trained_role).alias("trained"),
-    )
+    rendered = F.transform(F.collect_set("message"), lambda message: _rendered_turn(message, template))
     kept = turns.join(_maximal_parts(turns), _PART).groupBy(*_PART, "n_copies")
-    return kept.agg(F.sort_array(F.collect_set(turn)).alias("turns")).select(
+    return kept.agg(F.sort_array(rendered).alias("turns")).select(
         *_PART,
         "n_copies",
         F.size("turns").cast("long").alias("n_turns"),
