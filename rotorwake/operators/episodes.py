@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rotorwake.functions.readings import finite, positive, true_distance, vector_length
 from rotorwake.operators.samples import ordered_samples
-from rotorwake.operators.surroundings import drop_margin, greatest_within, samples_with_margin
+from rotorwake.operators.surroundings import greatest_within, only_around, samples_with_margin
 from rotorwake.operators.timeline import latest, previous, run_no
 from rotorwake.schemas import ACCELERATION, FLYING, LANDING, READY
 
@@ -87,9 +87,12 @@ def touchdowns(archive: DataFrame, reach_ms: int = 1_000) -> DataFrame:
     """Each change from landing to ready, with the greatest acceleration within `reach_ms` of it."""
     samples = samples_with_margin(archive, reach_ms, "state", accel=vector_length(map(finite, ACCELERATION)))
     states = samples.scan(was_landing=previous(F.when(~F.col("in_margin"), F.col("state") == LANDING)))
+    is_touchdown = (F.col("state") == READY) & F.col("was_landing") & ~F.col("in_margin")
+    # Peaks take a second sort, so they are sought only where they are needed.
+    around = only_around(samples.with_rows(states), is_touchdown, reach_ms)
     return (
-        drop_margin(greatest_within(samples.with_rows(states), "accel", reach_ms, "peak"))
-        .where((F.col("state") == READY) & F.col("was_landing") & F.isnotnull("peak"))
+        greatest_within(around, "accel", reach_ms, "peak")
+        .where(is_touchdown & F.isnotnull("peak"))
         .selectExpr("flight_id", "elapsed_s AS touchdown_s", "round(peak, 6) AS peak_accel")
     )
 

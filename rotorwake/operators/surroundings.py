@@ -46,6 +46,13 @@ def drop_margin(samples: DataFrame) -> DataFrame:
     return samples.where("NOT in_margin").drop("in_margin")
 
 
+def only_around(samples: Timeline, is_marked: Column, reach_ms: int) -> Timeline:
+    """Only the samples at most `reach_ms` before or after one that `is_marked`. This needs no further sort."""
+    within_sight = samples.in_block.rangeBetween(Window.unboundedPreceding, reach_ms)
+    marked = samples.rows.withColumn("_mark_ms", F.max(F.when(is_marked, F.col("ms"))).over(within_sight))
+    return samples.with_rows(marked.where(f"ms - _mark_ms <= {reach_ms}").drop("_mark_ms"))
+
+
 def nearby(samples: Timeline, column: str, later: int, reach_ms: int) -> Column:
     """`column` that many samples `later`, or earlier if negative; null if that is beyond `reach_ms`."""
     distance_ms = F.abs(F.lead("ms", later).over(samples.in_block) - F.col("ms"))

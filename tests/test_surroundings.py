@@ -4,6 +4,7 @@ import random
 import statistics
 
 import pytest
+from pyspark.sql import functions as F
 
 from rotorwake.operators import surroundings
 from tests.building import flights_of, frame
@@ -48,6 +49,18 @@ def test_greatest_value_skips_nulls(samples, rows):
     assert_each_sample_has(surroundings.greatest_within(samples, "temp_c", REACH_MS, "peak"), ["peak"], rows, greatest)
 
 
+def test_samples_around_marked_ones_need_no_further_sort(samples, rows):
+    wanted = [
+        (flight_id, now["ms"])
+        for flight_id, flight in flights_of(rows)
+        for now in flight
+        if any(other["height_cm"] == 7 and abs(other["ms"] - now["ms"]) <= REACH_MS for other in flight)
+    ]
+    result = surroundings.only_around(samples, F.col("height_cm") == 7, REACH_MS).rows
+    assert wanted and plan_of(result).count("Sort ") == plan_of(samples.rows).count("Sort ")
+    assert_same_rows(surroundings.drop_margin(result).select("flight_id", "ms"), wanted)
+
+
 def test_median_needs_no_further_shuffle(samples, rows):
     def median(_, around):
         return statistics.median(other["height_cm"] for other in around), len(around)
