@@ -96,17 +96,36 @@ def lateness_profile(events: DataFrame, allowances_s: Sequence[int] = ALLOWANCES
     )
 
 
+def _reading_runs(samples: Timeline) -> DataFrame:
+    """One row for each run of equal readings in a block: how many samples are `sendable`, and its `first_s`.
+
+    Runs are read off the order that the samples already have. Grouping by reading would fill a
+    task's memory with hash tables, as nearly every sample has a reading of its own.
+    """
+    in_block, reading = samples.in_block, F.col("reading")
+    edges = samples.rows.withColumns(
+        {
+            "place": F.row_number().over(in_block),
+            "opens": ~F.lag(reading).over(in_block).eqNullSafe(reading),
+            "closes": ~F.lead(reading).over(in_block).eqNullSafe(reading),
+        }
+    ).where("opens OR closes")
+    length = F.when(F.col("closes"), 1).otherwise(F.lead("place").over(in_block) - F.col("place") + 1)
+    return (
+        edges.withColumn("sendable", F.when(F.isnull("reading.event_time"), 0).otherwise(length))
+        .where("opens")
+        .selectExpr("flight_id", "reading", "sendable", "elapsed_s AS first_s")
+    )
+
+
 def replay_delivery(archive: DataFrame, messages: DataFrame) -> DataFrame:
     """Per flight, how many of its samples reached the topic as a keyless event with the same values."""
     sent = F.struct(
         parse_instant("ts_iso").alias("event_time"),
         *(finite(LOG_COLUMN_OF_MEASURE[name]).alias(name) for name in MEASURES),
     )
-    # Equal readings of a block, as from a frozen logger, are counted before the join shuffles them.
-    samples = ordered_samples(archive, reading=sent)
-    readings = samples.rows.groupBy(*samples.block_keys, "reading").agg(
-        F.count("reading.event_time").alias("sendable"), F.min("elapsed_s").alias("first_s")
-    )
+    # Repeats of a reading, as from a frozen logger, are counted before the join shuffles them.
+    readings = _reading_runs(ordered_samples(archive, reading=sent))
     received = (
         decode_events(messages.where("msg_key IS NULL"))
         .select("event_time", *MEASURES)

@@ -66,6 +66,13 @@ def test_lateness_is_profiled_from_one_decoding_of_the_topic(spark, small_data):
     assert final_plan.count("FileScan") == 1 and re.search(r"ReusedExchange \[partition_id#\w+, block", final_plan)
 
 
+def test_delivery_is_audited_without_a_hash_table_or_second_sort_of_the_samples(spark, awkward_data):
+    plan = plan_of(topic.replay_delivery_audit(spark, awkward_data))
+    grouped_by = [re.findall(r"(\w+)#", keys) for keys in re.findall(r"HashAggregate\(keys=\[(.*?)\]", plan)]
+    assert [keys for keys in grouped_by if "flight_id" in keys] == [["flight_id"]] * 2
+    assert plan.count("Sort [flight_id") == 1
+
+
 def test_file_bodies_are_neither_shuffled_to_pick_copies_nor_joined_to_find_repeats(spark, small_data):
     files = with_sizes(spark.read.parquet(table_path(small_data, LOG_FILES)))
     assert "Exchange hashpartitioning" not in plan_of(logs.newest_copies(files))

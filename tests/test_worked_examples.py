@@ -198,6 +198,17 @@ def test_replay_delivery_audit(spark, data_with):
     assert_same_rows(result, expected)
 
 
+def test_replay_delivery_audit_counts_every_repeat_of_a_reading(spark, data_with, limit_task_rows):
+    now = instant(EPOCH).isoformat()
+    elapsed_s = [0, 1, 2, 3, 4, 598, 599, 600, 601, 602, 603, 604]
+    heights = [0.0, -0.0, 0.0, 2, 2, 0.0, 0.0, -0.0, 0.0, 0.0, 0.0, 2]
+    rows = flight("frozen", elapsed_s, ts_iso=[*[now] * 9, None, None, now], height_cm=heights)
+    data = data_with(flight_samples=rows, topic_messages=[event(0, 0, None, height=0)])
+    for limit in (100, 8, 2):
+        limit_task_rows(limit)
+        assert_same_rows(topic.replay_delivery_audit(spark, data), [("frozen", 10, 7, 3.0, "partial")])
+
+
 def test_window_coverage_gaps(spark, data_with):
     files = [window_file("part-0.csv", {0: 1, 10: "", 31: 1}), window_file("part-1.csv", {10: 2, 51: 1, 61: 1})]
     result = charts.window_coverage_gaps(spark, data_with(window_files=files))
