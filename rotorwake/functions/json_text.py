@@ -1,6 +1,6 @@
 """JSON text as expressions."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,6 +10,8 @@ REJECTED = "_rejected"
 _STRICT = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": REJECTED}
 _END_KEY = "_end_of_text"
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
+# Hex digits for all that a list of JSON numbers has besides digits and `E`. Both directions apply them in this order.
+_HEX_OF_PIECE = {"null": "ED", "E-": "EE", ".0,-": "A", ".0,": "B", ",-": "C", ".": "D", ",": "F"}
 
 
 def json_object(fields: Sequence[Column | str]) -> Column:
@@ -17,6 +19,34 @@ def json_object(fields: Sequence[Column | str]) -> Column:
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
 
 
+def json_values(*values: Column | str) -> Column:
+    """Strings, numbers or nulls as `json_object` writes them, with commas between them."""
+    return F.btrim(F.to_json(F.array(*values)), F.lit("[]"))
+
+
+def json_object_of_texts(texts: Mapping[str, Column]) -> Column:
+    """`json_object` for values that are JSON text already. The keys must need no escaping."""
+    members = [part for key, text in texts.items() for part in (F.lit(","), F.lit(f'"{key}":'), text)]
+    return F.concat(F.lit("{"), *members[1:], F.lit("}"))
+
+
+def pack_numbers(numbers: Sequence[Column]) -> Column:
+    """The JSON text of finite or null doubles as bytes, less than half as many as it usually has characters."""
+    text = F.concat(F.lit(","), json_values(*numbers), F.lit(","))
+    for piece, digits in _HEX_OF_PIECE.items():
+        text = F.replace(text, F.lit(piece), F.lit(digits))
+    return F.unhex(text)
+
+
+def unpack_numbers(packed: str, count: int) -> Column:
+    """The exact JSON text of each of the `count` numbers that went into `pack_numbers`, as an array."""
+    text = F.hex(F.expr(packed))
+    for piece, digits in _HEX_OF_PIECE.items():
+        text = F.replace(text, F.lit(digits), F.lit(piece))
+    # Before the first comma there is at most the zero that filled up an odd number of digits.
+    return F.slice(F.split(text, ","), 2, count)
+
+
 def parse_flat_numbers(text: str, keys: Sequence[str]) -> Column:
     """The quick way to read an object of numbers: a struct of doubles and the field `REJECTED`.
 

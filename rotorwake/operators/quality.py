@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rotorwake.functions.json_text import json_object
+from rotorwake.functions.evaluation import once
+from rotorwake.functions.json_text import json_object_of_texts, json_values, pack_numbers, unpack_numbers
 from rotorwake.functions.readings import (
     finite,
     first_available,
@@ -14,7 +15,7 @@ from rotorwake.functions.readings import (
     true_distance,
     valid,
 )
-from rotorwake.functions.times import parse_instant, utc_day, utc_offset_minutes
+from rotorwake.functions.times import milliseconds, parse_instant, utc_day, utc_offset_minutes
 from rotorwake.operators.samples import distinct_samples, ordered_samples, whole_samples
 from rotorwake.operators.surroundings import drop_margin, median_within, samples_with_margin
 from rotorwake.operators.timeline import previous, row_no, run_start
@@ -42,11 +43,22 @@ def json_lines(archive: DataFrame, every_n: int = 1) -> DataFrame:
     """Every Nth sample of each flight as a compact JSON object of the 22 log columns, nulls included."""
     if every_n < 1:
         raise ValueError(f"every_n must be at least 1, not {every_n}")
-    samples = ordered_samples(archive, *TEXT_COLUMNS, **{name: finite(name) for name in SENSORS})
+    # Numbering shuffles every sample, so readings travel packed, and `elapsed_s` only where `ms` does not give it back.
+    elapsed_s = F.col("elapsed_s")
+    samples = ordered_samples(
+        archive,
+        *TEXT_COLUMNS,
+        packed=pack_numbers([finite(name) for name in SENSORS]),
+        exact_s=F.when((elapsed_s != milliseconds("elapsed_s") / 1000) | (elapsed_s == 0), elapsed_s),
+    )
+    readings = F.col("readings")
+    texts = {name: readings[SENSORS.index(name)] if name in SENSORS else json_values(name) for name in LOG_COLUMNS}
     return (
         samples.scan(row_no=row_no())
         .where(F.col("row_no") % every_n == 0)
-        .select("flight_id", "row_no", "elapsed_s", json_object(LOG_COLUMNS).alias("json_line"))
+        .withColumn("elapsed_s", F.expr("coalesce(exact_s, ms / 1000)"))
+        .withColumn("readings", once(unpack_numbers("packed", len(SENSORS))))
+        .select("flight_id", "row_no", "elapsed_s", json_object_of_texts(texts).alias("json_line"))
     )
 
 

@@ -9,12 +9,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from rotorwake.arrow_groups import whole_groups
-from rotorwake.operators import logs, recording, skew
+from rotorwake.operators import logs, quality, recording, skew
 from rotorwake.operators.csv_records import to_pages
 from rotorwake.operators.events import drone_events
 from rotorwake.operators.windows import window_averages
 from rotorwake.plans import flights, topic
-from rotorwake.plans.data_folder import LOG_FILES, MESSAGES, POLLS, table_path
+from rotorwake.plans.data_folder import LOG_FILES, MESSAGES, POLLS, archive, table_path
+from rotorwake.schemas import TEXT_COLUMNS
 from rotorwake.sources.files import with_sizes
 from rotorwake.sources.tables import read_polls
 from tests.comparing import assert_same_rows, plan_of
@@ -73,6 +74,12 @@ def test_delivery_is_audited_without_a_hash_table_or_second_sort_of_the_samples(
     assert plan.count("Sort [flight_id") == 1
 
 
+def test_an_export_shuffles_its_readings_packed(spark, awkward_data):
+    details = plan_of(quality.json_lines(archive(spark, awkward_data)), "formatted")
+    (shuffled,) = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", details)
+    assert set(re.findall(r"(\w+)#", shuffled)) == {"flight_id", "ms", "exact_s", "packed", *TEXT_COLUMNS}
+
+
 def test_file_bodies_are_neither_shuffled_to_pick_copies_nor_joined_to_find_repeats(spark, small_data):
     files = with_sizes(spark.read.parquet(table_path(small_data, LOG_FILES)))
     assert "Exchange hashpartitioning" not in plan_of(logs.newest_copies(files))
