Licence scan: split each text into words once, and cheaply

Symptom: licence_findings (op3) took 538 CPU seconds per GB of documents, nearly all of it to turn texts into words.
Evidence: Three stages of 79, 92 and 96 JVM seconds on 0.51 GB each read and split every text: for word weights, base phrases and templates. Each split paid for translate() and a negated character class.
Fix: One pass splits the texts, with lower() wherever that gives the same matches, and stores a narrow summary per file. Weights and phrases come from the summaries, and only files that hold all key words of a template go on to the positional index and its join.
Effect: at 0.6 GB of input CPU 1008 -> 275 s, shuffle 0.01 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 0.62 GB, longest task 28 -> 14 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 8150 -> 1036 s, shuffle 0.07 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 18.13 -> 6.23 GB, longest task 66 -> 26 s, peak JVM execution memory of a task 76 -> 69 MB; with hot keys, at 0.6 GB of input CPU 316 -> 206 s, shuffle 0.01 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.19 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -5,7 +5,7 @@ highest-IDF words of a template are indexed: just so many that a passage without
 reach the minimum score. Where a file holds such a word, the template's other postings are
 intersected with the file at their relative positions, and its key phrases are verified there.
 
-Texts are never shuffled, and the broadcast index grows with the templates only.
+Texts are read and split once and never shuffled. The broadcast index grows with the templates only.
 """
 
 import math
@@ -18,10 +18,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rotorwake.functions.evaluation import once
-from rotorwake.llm.corpus import KEY, keyed_texts, let
+from rotorwake.llm.corpus import KEY, keyed_texts, let, store
 from rotorwake.sources.tables import literal_table
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+WORD = "[a-z0-9\x80-\U0010ffff]+"
 MAX_TEMPLATE_WORDS = 20_000
 
 # Phrases that give a label wherever their words stand in a row.
@@ -32,6 +32,7 @@ _INDEX_SCHEMA = (
 )
 _SLACK_WORDS = 3
 _BLOCK_WORDS = 512
+_OTHER_WORD = "-"
 
 
 class Template(NamedTuple):
@@ -100,15 +101,53 @@ def _template_words(text: str) -> list[str]:
     return re.findall(WORD, text.translate(str.maketrans(string.ascii_uppercase, string.ascii_lowercase)))
 
 
-def _split(docs: DataFrame) -> DataFrame:
-    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
-    return keyed_texts(docs).select(*KEY, once(F.regexp_extract_all(lowered, F.lit(WORD), 0)).alias("words"))
+def _lowered(vocabulary: Sequence[str]) -> Column:
+    """The text, with the `vocabulary` in just those places where lower-casing A to Z gives it.
+
+    `translate` costs ten times as much as `lower`. To ASCII words the two are the same, except that
+    `lower` makes a k of the Kelvin sign. The collation keeps the machine's locale out of it.
+    """
+    translated = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    if not all(word.isascii() for word in vocabulary):
+        return translated
+    lowered = F.collate(F.lower(F.collate("text", "UNICODE")), "UTF8_BINARY")
+    return F.when(F.col("text").contains("\N{KELVIN SIGN}"), translated).otherwise(lowered)
+
+
+def _split(docs: DataFrame, vocabulary: list[str]) -> DataFrame:
+    """Each file's `words`, and which of the vocabulary are `held` among them."""
+    words = F.regexp_extract_all(_lowered(vocabulary), F.lit(WORD), 0)
+    files = keyed_texts(docs).select(*KEY, once(words).alias("words"))
+    return files.withColumn("held", once(F.array_intersect("words", F.lit(vocabulary))))
+
+
+def _holds_all(words: Column) -> Column:
+    return F.forall(words, lambda word: F.array_contains("held", word))
+
+
+def _summaries(docs: DataFrame, templates: Sequence[Template]) -> DataFrame:
+    """All that the scan needs of a file: `n_words`, the `places` of base phrases, the `held` words and an `outline`.
+
+    The outline is the file's words with `_OTHER_WORD` for each that is not sought. It is null unless
+    the file holds every word of some template's key phrases, since no other file can match.
+    """
+    key_words = [_template_words(" ".join(template.key_phrases)) for template in templates]
+    wordings = [*BASE_PHRASES, *(template.notice for template in templates)]
+    vocabulary = sorted(set().union(*key_words, *map(_template_words, wordings)))
+    may_match = F.exists(F.lit(key_words).cast("array<array<string>>"), _holds_all)
+    outline = F.transform("words", lambda word: F.when(word.isin(vocabulary), word).otherwise(_OTHER_WORD))
+    return _split(docs, vocabulary).select(
+        *KEY,
+        F.size("words").alias("n_words"),
+        F.concat(*(_phrase_places(F.col("words"), *entry) for entry in BASE_PHRASES.items())).alias("places"),
+        "held",
+        F.when(may_match, F.array_join(outline, " ")).alias("outline"),
+    )
 
 
 def _inverse_frequencies(files: DataFrame, vocabulary: Sequence[str]) -> dict[str, float]:
     """The IDF of each word over all files. The empty word, given to every file, counts the files."""
-    held = F.array_append(F.array_intersect("words", F.lit(list(vocabulary))), "")
-    counts = dict(files.select(F.explode(held).alias("word")).groupBy("word").count().collect())
+    counts = dict(files.select(F.explode(F.array_append("held", "")).alias("word")).groupBy("word").count().collect())
     return {word: math.log1p((counts.get("", 0) + 1) / (counts.get(word, 0) + 1)) for word in vocabulary}
 
 
@@ -151,12 +190,11 @@ def _rare_places(files: DataFrame, rare_words: list[str], reach: int) -> DataFra
 def _template_matches(files: DataFrame, templates: Sequence[Template], min_score: float) -> DataFrame:
     """Per file that holds a notice: the `found` labels and the best `score`."""
     notices = [_template_words(template.notice) for template in templates]
-    if not 0 < min_score <= 1 or not 0 < sum(map(len, notices)) <= MAX_TEMPLATE_WORDS:
-        raise ValueError(f"min_score must lie in (0, 1], and the templates must have 1 to {MAX_TEMPLATE_WORDS} words")
     idf = _inverse_frequencies(files, sorted({word for notice in notices for word in notice}))
     postings = [row for template in templates for row in _postings(template, idf, min_score)]
     reach = max(map(len, notices)) + _SLACK_WORDS
-    places = _rare_places(files, sorted({row[0] for row in postings}), reach)
+    candidates = files.where("outline IS NOT NULL").select(*KEY, once(F.split("outline", " ")).alias("words"))
+    places = _rare_places(candidates, sorted({row[0] for row in postings}), reach)
     hits = places.join(F.broadcast(literal_table(files.sparkSession, postings, _INDEX_SCHEMA)), "word")
 
     start = reach - F.col("offset")
@@ -175,11 +213,11 @@ def _phrase_places(words: Column, phrase: str, label: str) -> Column:
     """An array of (start, label) for each place where the phrase's words stand in a row."""
     wanted = phrase.split()
 
-    def place(_: Column, i: Column) -> Column:
-        stands_here = F.slice(words, i + 1, len(wanted)) == F.lit(wanted)
+    def place(word: Column, i: Column) -> Column:
+        stands_here = (word == wanted[0]) & (F.slice(words, i + 1, len(wanted)) == F.lit(wanted))
         return F.when(stands_here, F.struct(i.alias("start"), F.lit(label).alias("label")))
 
-    return F.when(F.array_contains(words, wanted[0]), F.array_compact(F.transform(words, place))).otherwise(F.array())
+    return F.when(_holds_all(F.lit(wanted)), F.array_compact(F.transform(words, place))).otherwise(F.array())
 
 
 def _joined(labels: Column) -> Column:
@@ -199,10 +237,12 @@ def scan_licences(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, mi
 
     A null or empty text has no words and empty labels. Repeated rows all count, and each gets its row.
     """
-    files = _split(docs)
-    places = F.concat(*(_phrase_places(F.col("words"), *entry) for entry in BASE_PHRASES.items()))
-    base = files.select(*KEY, F.size("words").alias("n_words"), once(places).alias("places"))
-    return base.join(_template_matches(files, templates, min_score), KEY, "left").select(
+    template_words = sum(len(_template_words(template.notice)) for template in templates)
+    if not 0 < min_score <= 1 or not 0 < template_words <= MAX_TEMPLATE_WORDS:
+        raise ValueError(f"min_score must lie in (0, 1], and the templates must have 1 to {MAX_TEMPLATE_WORDS} words")
+    files = store(_summaries(docs, templates), "licences")
+    candidates = files.where("outline IS NOT NULL").join(_template_matches(files, templates, min_score), KEY, "left")
+    return candidates.unionByName(files.where("outline IS NULL"), allowMissingColumns=True).select(
         "doc_id",
         F.col("n_words").cast("long"),
         F.size("places").cast("long").alias("n_base"),

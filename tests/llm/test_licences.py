@@ -1,6 +1,9 @@
 """Licence phrases and templates."""
 
 import re
+import sys
+
+from pyspark.sql import functions as F
 
 from rotorwake.llm.licences import TEMPLATES, Template, scan_licences
 from rotorwake.llm.queries import licence_findings
@@ -43,6 +46,48 @@ def test_a_missing_rare_word_costs_more_than_a_missing_common_one(spark):
     assert scores[0] > 0.85 and 0.5 < scores[1] < 0.6 and scores[2] == 0
 
 
+def test_each_text_is_read_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def text_of(doc_id):
+        reads.add(1)
+        return "Released under the MIT License" if doc_id % 2 else "All rights reserved"
+
+    docs = spark.range(6).select(F.col("id").alias("doc_id"), text_of("id").alias("text"))
+    assert_same_rows(scan_licences(docs).select("labels"), [("mit",), ("reserved",)] * 3)
+    assert reads.value == 6
+
+
+def test_no_other_letter_passes_for_one_of_a_to_z(spark):
+    letters = [letter for letter in map(chr, range(128, sys.maxunicode + 1)) if letter.lower() != letter]
+    templates = [Template(letter, letter, (letter,)) for letter in "abcdefghijklmnopqrstuvwxyz"]
+    scanned = scan_licences(documents(spark, enumerate(f"{letter} Q" for letter in letters)), templates)
+    assert_same_rows(scanned.select("n_words", "labels"), [(2, "q")] * len(letters))
+
+
+def test_letters_beyond_ascii_keep_their_case_in_a_notice(spark):
+    texts = ["LICENCE État", "licence état"]
+    scanned = scan_licences(documents(spark, enumerate(texts)), [Template("own", "Licence État", ("État",))])
+    assert_same_rows(scanned.select("doc_id", "labels"), [(0, "own"), (1, "")])
+
+
+def test_key_phrases_may_be_absent_or_stand_beside_the_notice(spark):
+    docs = documents(spark, enumerate(["free to use", "free to use x y Gladly", "free to use x y z gladly"]))
+    bare, keyed = Template("bare", "free to use", ()), Template("keyed", "free to use", ("gladly",))
+    assert_same_rows(scan_licences(docs, [bare]).select("labels"), [("bare",)] * 3)
+    scanned = scan_licences(docs, [bare, keyed])
+    assert_same_rows(scanned.select("doc_id", "labels"), [(0, "bare"), (1, "bare,keyed"), (2, "bare")])
+
+
+def test_a_notice_stays_with_its_own_text_where_ids_repeat(spark):
+    notice = "Released under the MIT License"
+    rows = [(1, notice), (1, notice), (1, "MIT"), (1, None), (2, ""), (None, notice)]
+    scanned = scan_licences(documents(spark, rows)).select("doc_id", "n_words", "labels", "score")
+    assert_same_rows(scanned, [*[(1, 5, "mit", 1.0)] * 2, (1, 1, "", 0.0), (1, 0, "", 0.0), (2, 0, "", 0.0)])
+    assert scan_licences(documents(spark, [])).isEmpty()
+
+
 def test_stored_documents_are_scanned_without_python(spark, sample_data):
     findings = licence_findings(spark, sample_data)
     assert not re.search("Python|Pandas|Arrow", plan_of(findings))
