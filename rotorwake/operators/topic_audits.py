replay_delivery_audit: keep unmatched samples out of the join

Symptom: replay_delivery_audit shuffled 145 MB for 0.07 GB of input.
Evidence: Nearly every sample crossed two shuffles with its whole reading, 65 MB by flight to drop copies and 64 MB by reading to meet the events, whether or not any event was near it.
Fix: A per-minute summary of each flight is joined with the events first, without a broadcast, and a stretch that no event can match enters the join as one row. elapsed_s is shuffled only where its milliseconds do not give it back.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 508 -> 448 s, shuffle 1.49 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.45 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 342 -> 302 MB; at 6 GB of input CPU 1520 -> 1597 s, shuffle 9.55 -> 5.90 GB, spill 0.00 -> 0.00 GB, read 2.14 -> 2.69 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 336 -> 403 MB; with hot keys, at 1 GB of input CPU 446 -> 543 s, shuffle 1.48 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.45 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 342 -> 302 MB.

@@ -2,17 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rotorwake.functions.readings import finite, true_distance
-from rotorwake.functions.times import MICROS_PER_SECOND, parse_instant, period_start, utc_day
+from rotorwake.functions.times import MICROS_PER_SECOND, milliseconds, parse_instant, period_start, utc_day
 from rotorwake.operators.events import decode_events, delay_micros, inspect_messages, value_bytes
 from rotorwake.operators.replay import LOG_COLUMN_OF_MEASURE
-from rotorwake.operators.samples import ordered_samples
+from rotorwake.operators.samples import BLOCK_MS, ordered_samples, timed_rows
 from rotorwake.operators.skew import task_rows
 from rotorwake.operators.timeline import BLOCK, Timeline, previous_max
 from rotorwake.schemas import MEASURES
+from rotorwake.storage import materialise
 
 ALLOWANCES_S = (1, 10, 60, 600, 3_600, 86_400)
 
@@ -96,25 +97,76 @@ def lateness_profile(events: DataFrame, allowances_s: Sequence[int] = ALLOWANCES
     )
 
 
+def _battery_level(reading: str) -> Column:
+    """Whole percent, and -1 for a missing reading."""
+    return F.coalesce(F.rint(finite(reading)), F.lit(-1.0))
+
+
+def _minute_text(text: str) -> Column:
+    """A readable time with its seconds set to 00. It is ASCII, and bytes are much cheaper to cut than characters."""
+    time = F.col(text).cast("binary")
+    offset = F.when(F.substring(time, -6, 1).isin(b"+", b"-"), F.substring(time, -6, 6)).otherwise(b"")
+    return F.concat(F.substring(time, 1, len("YYYY-MM-DDTHH:MM:")), F.lit(b"00"), offset)
+
+
+def _heard_spans(rows: DataFrame, block_keys: Sequence[str], events: DataFrame) -> DataFrame:
+    """Per block, `from_ms` and `to_ms` around all samples that may equal an event. Other blocks are left out.
+
+    Each minute of a flight is summed up before anything is shuffled. It can hold such a sample only
+    if an event of that minute has a battery level within its range.
+    """
+    level = _battery_level("battery_percent")
+    minutes = (
+        rows.groupBy(*block_keys, _minute_text("ts_iso"))
+        .agg(F.min("ms"), F.max("ms"), F.min(level), F.max(level))
+        .toDF(*block_keys, "minute_text", "from_ms", "to_ms", "lowest", "highest")
+        .withColumn("minute", F.unix_seconds(parse_instant("string(minute_text)")))
+    )
+    heard = events.select(
+        F.unix_seconds(period_start("event_time", 60)).alias("heard_minute"), _battery_level("battery").alias("level")
+    ).distinct()
+    return (
+        minutes.join(heard.hint("merge"), F.expr("minute = heard_minute AND level BETWEEN lowest AND highest"), "semi")
+        .groupBy(*block_keys)
+        .agg(F.expr("min(from_ms) AS from_ms"), F.expr("max(to_ms) AS to_ms"))
+    )
+
+
+def _mark_unheard(samples: Timeline, archive: DataFrame, events: DataFrame) -> Timeline:
+    """Add `unheard`, which holds for the sendable samples outside the `_heard_spans`."""
+    rows = timed_rows(archive, "ts_iso", "battery_percent")
+    # Samples that the spans do not reach, as in blocks that were cut by row count, are never marked.
+    is_reached = F.isnotnull("flight_id") & F.isnotnull("ms")
+    if samples.is_split is not None:
+        block_by_time = F.when(samples.is_split, F.expr(f"ms DIV {BLOCK_MS}")).otherwise(0)
+        rows, is_reached = rows.withColumn(BLOCK, block_by_time), is_reached & (F.col(BLOCK) == block_by_time)
+    # Finished beforehand, the spans need no aggregation in the tasks that sort the samples.
+    spans = materialise(_heard_spans(rows, samples.block_keys, events))
+    unheard = is_reached & F.expr("reading.event_time IS NOT NULL AND (ms BETWEEN from_ms AND to_ms) IS NOT TRUE")
+    return samples.with_rows(samples.attach(spans).withColumn("unheard", unheard))
+
+
 def _reading_runs(samples: Timeline) -> DataFrame:
     """One row for each run of equal readings in a block: how many samples are `sendable`, and its `first_s`.
 
     Runs are read off the order that the samples already have. Grouping by reading would fill a
-    task's memory with hash tables, as nearly every sample has a reading of its own.
+    task's memory with hash tables, as nearly every sample has a reading of its own. Samples that
+    are `unheard` all count as equal, since the first one's reading finds no more events than theirs.
     """
-    in_block, reading = samples.in_block, F.col("reading")
+    in_block, reading, unheard = samples.in_block, F.col("reading"), F.col("unheard")
+
+    def differs_from(rows_back: int) -> Column:
+        both_unheard = unheard & F.lag(unheard, rows_back, False).over(in_block)
+        return ~(both_unheard | F.lag(reading, rows_back).over(in_block).eqNullSafe(reading))
+
     edges = samples.rows.withColumns(
-        {
-            "place": F.row_number().over(in_block),
-            "opens": ~F.lag(reading).over(in_block).eqNullSafe(reading),
-            "closes": ~F.lead(reading).over(in_block).eqNullSafe(reading),
-        }
+        {"place": F.row_number().over(in_block), "opens": differs_from(1), "closes": differs_from(-1)}
     ).where("opens OR closes")
     length = F.when(F.col("closes"), 1).otherwise(F.lead("place").over(in_block) - F.col("place") + 1)
     return (
         edges.withColumn("sendable", F.when(F.isnull("reading.event_time"), 0).otherwise(length))
         .where("opens")
-        .selectExpr("flight_id", "reading", "sendable", "elapsed_s AS first_s")
+        .selectExpr("flight_id", "reading", "sendable", "coalesce(exact_s, ms / 1000) AS first_s")
     )
 
 
@@ -124,14 +176,14 @@ def replay_delivery(archive: DataFrame, messages: DataFrame) -> DataFrame:
         parse_instant("ts_iso").alias("event_time"),
         *(finite(LOG_COLUMN_OF_MEASURE[name]).alias(name) for name in MEASURES),
     )
-    # Repeats of a reading, as from a frozen logger, are counted before the join shuffles them.
-    readings = _reading_runs(ordered_samples(archive, reading=sent))
-    received = (
-        decode_events(messages.where("msg_key IS NULL"))
-        .select("event_time", *MEASURES)
-        .distinct()
-        .select(F.struct("*").alias("reading"), F.lit(True).alias("received"))
-    )
+    events = materialise(decode_events(messages.where("msg_key IS NULL")).select("event_time", *MEASURES).distinct())
+    # The elapsed time is shuffled only where its milliseconds do not give it back.
+    elapsed_s = F.col("elapsed_s")
+    exact_s = F.when((elapsed_s == 0) | (elapsed_s != milliseconds("elapsed_s") / 1000), elapsed_s)
+    samples = ordered_samples(archive, reading=sent, exact_s=exact_s)
+    # Unheard stretches and repeats of a reading, as from a frozen logger, are counted before the join shuffles them.
+    readings = _reading_runs(_mark_unheard(samples, archive, events))
+    received = events.select(F.struct("*").alias("reading"), F.lit(True).alias("received"))
     return (
         readings.join(received.hint("merge"), "reading", "left")
         .groupBy("flight_id")
