@@ -40,35 +40,38 @@ def number_files(files: DataFrame) -> DataFrame:
     return number_rows(files.orderBy(file_names.file_name(), "file_path"), "file_no")
 
 
-def replay_messages(pages: DataFrame) -> DataFrame:
+def replay_messages(pages: DataFrame, *kept: str) -> DataFrame:
     """One message per record with a readable time; `send_no` counts by file name, path and record.
 
     Pages are sorted while they are still compact text. Their records then come out in sending order
-    and are parsed once, so the messages themselves are never shuffled.
+    and are parsed once, so the messages themselves are never shuffled. `kept` names further columns
+    to return: those of the pages, or `event_time`.
     """
     order = (file_names.file_name(), "file_path", "records_before")
     in_order = pages.repartitionByRange(shuffle_partitions(pages.sparkSession), *order).sortWithinPartitions(*order)
     events = (
         _timed_records(in_order, _MEASURE_BINDINGS)
         .where("event_time IS NOT NULL")
-        .select("file_path", "record_no", epoch_seconds("event_time").alias("epoch_s"), *MEASURES)
+        .select("file_path", "record_no", epoch_seconds("event_time").alias("epoch_s"), *MEASURES, *kept)
     )
     return number_rows(events, "send_no").select(
-        "file_path", "record_no", "send_no", "epoch_s", *MEASURES, event_payload().alias("payload")
+        "file_path", "record_no", "send_no", "epoch_s", *MEASURES, event_payload().alias("payload"), *kept
     )
 
 
-def replay_counts(pages: DataFrame) -> DataFrame:
-    """Per numbered file: the records that a replay sends and skips, and the span of the times it sends."""
+def replay_counts(pages: DataFrame, messages: DataFrame) -> DataFrame:
+    """Per numbered file: the records that a replay sends and skips, and the span of the times it sends.
+
+    `messages` are the pages' `replay_messages` with `file_no` and `event_time`, so nothing is parsed again.
+    """
     # Each page adds a row of its own, so that a file without records is listed too.
     return (
-        _timed_records(pages, {})
-        .select("file_path", "file_no", "record_no", "event_time")
-        .unionByName(pages.select("file_path", "file_no"), allowMissingColumns=True)
+        messages.select("file_path", "file_no", "event_time")
+        .unionByName(pages.selectExpr("file_path", "file_no", "size(lines) AS record_count"), allowMissingColumns=True)
         .groupBy("file_path", "file_no")
         .agg(
             F.expr("count(event_time) AS sent_count"),
-            F.expr("count(record_no) - count(event_time) AS skipped_count"),
+            F.expr("sum(record_count) - count(event_time) AS skipped_count"),
             F.expr("min(event_time) AS first_time"),
             F.expr("max(event_time) AS last_time"),
         )

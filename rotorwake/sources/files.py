@@ -12,7 +12,7 @@ from collections.abc import Iterator, Sequence
 from functools import cache, partial, reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rotorwake.operators.csv_records import cut_pages, pages_of_pieces, place_pieces, to_pages
@@ -162,10 +162,17 @@ def read_listed_pages(spark: SparkSession, path: str, listed: DataFrame) -> Data
     """The pages of some rows of `list_files(spark, path)`, with any further columns that these have."""
     if not is_file_table(path):
         return pages_of(listed)
-    # A few paths are named in the scan, which lets it skip the row groups of all others.
-    paths = [row.file_path for row in listed.select("file_path").take(MAX_NAMED_KEYS + 1)]
-    files = _table_files(spark, path, len(paths) > MAX_NAMED_KEYS or F.col("file_path").isin(paths))
-    return to_pages(join_lookup(files, listed.drop("modified_at", "size_bytes", "root", "name"), ["file_path"]))
+    file_path, extent = F.col("file_path"), Observation()
+    lookup = listed.drop("modified_at", "size_bytes", "root", "name").observe(
+        extent, F.count("*").alias("count"), F.min(file_path).alias("least"), F.max(file_path).alias("greatest")
+    )
+    files = join_lookup(_table_files(spark, path, True), lookup, ["file_path"])
+    # A few paths are named in the scan, and many by their range, which lets it skip the row groups of all others.
+    if extent.get["count"] <= MAX_NAMED_KEYS:
+        wanted = file_path.isin([row.file_path for row in listed.select(file_path).collect()])
+    else:
+        wanted = file_path.between(extent.get["least"], extent.get["greatest"])
+    return to_pages(files.where(wanted))
 
 
 def read_pages(

@@ -21,13 +21,23 @@ from rotorwake.sources.tables import (
     require_columns,
     spread,
 )
-from rotorwake.storage import count_numbered, exists, is_complete, make_folder, numbered_folders, path_digest
+from rotorwake.storage import (
+    count_numbered,
+    exists,
+    is_complete,
+    make_folder,
+    numbered_folders,
+    path_digest,
+    read_note,
+    write_note,
+)
 
 DEFAULT_TOPIC = "drone_telemetry"  # the topic that stock senders publish to
 KAFKA_SCHEME = "kafka://"
 KAFKA_FORMAT = "kafka"
 
 _DELIVERY = "delivery"
+_LAST_OFFSET_NOTE = "_last_offset"
 _ROW_GROUP_BYTES = 8 * 2**20
 _KEPT_TOGETHER = 256
 
@@ -49,7 +59,7 @@ def _header(key: str, value: Column) -> Column:
 def _counted(messages: DataFrame) -> tuple[DataFrame, Observation]:
     require_columns(messages, ["partition_id", "send_no", "payload"])
     sent = Observation()
-    return messages.observe(sent, F.count("*").alias("messages")), sent
+    return messages.observe(sent, F.count("*").alias("messages"), F.max("send_no").alias("last_send_no")), sent
 
 
 def from_kafka_columns(records: DataFrame) -> DataFrame:
@@ -128,7 +138,7 @@ class KafkaTopic:
 
 @dataclass(frozen=True)
 class TableTopic:
-    """A topic kept as a Parquet table. Each publication adds one folder to it."""
+    """A topic kept as a Parquet table. Each publication adds one folder to it, with a note of its last offset."""
 
     spark: SparkSession
     path: str
@@ -163,15 +173,19 @@ class TableTopic:
         make_folder(self.spark, self._folder(number))
         make_folder(self.spark, f"{self._receipt(delivery)}/{_DELIVERY}={number}")
         messages, sent = _counted(messages)
+        offset_before = self._last_offset(number)
         messages.select(
             F.col("partition_id").cast("long"),
-            (F.col("send_no") + self._last_offset(number)).cast("long").alias("msg_offset"),
+            (F.col("send_no") + offset_before).cast("long").alias("msg_offset"),
             F.lit(self.name).alias("topic"),
             F.lit(None).cast("string").alias("msg_key"),
             F.col("payload").cast("binary").alias("msg_value"),
             F.current_timestamp().alias("record_time"),
             F.lit(1).alias("timestamp_type"),
         ).write.mode("overwrite").parquet(self._folder(number))
+        if (last_send_no := sent.get["last_send_no"]) is not None:
+            last_offset = int(last_send_no + offset_before)
+            write_note(self.spark, f"{self._folder(number)}/{_LAST_OFFSET_NOTE}", str(last_offset))
         return sent.get["messages"]
 
     def count(self) -> int:
@@ -196,9 +210,14 @@ class TableTopic:
         return read_table_tree(self.spark, path, MESSAGE_SCHEMA)
 
     def _last_offset(self, own_number: int) -> int:
-        """Offsets only rise, so the whole table is searched only if no other delivery has a message."""
+        """Offsets only rise, so the whole table is searched only if no other delivery has a message.
+
+        A delivery's messages are read only if it has no note, as after a crash just behind their write.
+        """
         numbers = reversed(range(count_numbered(self.spark, self.path, _DELIVERY)))
         for path in chain((self._folder(number) for number in numbers if number != own_number), [self.path]):
+            if exists(self.spark, note := f"{path}/{_LAST_OFFSET_NOTE}"):
+                return int(read_note(self.spark, note))
             stored = self._stored(path)
             (offset,) = stored.agg(F.max("msg_offset")).first() if stored.inputFiles() else (None,)
             if offset is not None:

@@ -19,6 +19,7 @@ from rotorwake.sinks.incremental import AppendTable
 from rotorwake.sources.files import LISTING_SCHEMA, list_files, read_listed_pages
 from rotorwake.sources.tables import read_table_stream
 from rotorwake.sources.topics import DEFAULT_TOPIC, batch_delivery, open_topic
+from rotorwake.storage import materialise_and_measure
 from rotorwake.streaming.running import cached, start_batches, wait_for
 
 log = logging.getLogger(__name__)
@@ -41,8 +42,12 @@ def _enqueue(queue: AppendTable, files: DataFrame, files_per_batch: int) -> int:
     """Add the files that the queue lacks to its end, in name order; return its number of batches."""
     queued = queue.read()
     file_count, batch_count = queued.selectExpr("count(*)", "coalesce(max(batch_no) + 1, 0)").first()
-    added = number_files(files.join(queued.select("file_path"), "file_path", "left_anti"))
-    if added_count := added.count():
+    # Sorting reads its input twice, so the new files are found beforehand.
+    new_files, measured = materialise_and_measure(
+        files.join(queued.select("file_path"), "file_path", "left_anti"), count=F.count("*")
+    )
+    if added_count := measured["count"]:
+        added = number_files(new_files)
         batch_no = F.expr(f"{batch_count} + (file_no - 1) DIV {files_per_batch}")
         queue.append(added.withColumns({"batch_no": batch_no, "file_no": F.col("file_no") + file_count}), batch_count)
     return batch_count + math.ceil(added_count / files_per_batch)
@@ -85,9 +90,9 @@ def replay_in_batches(
             return
         started = monotonic()
         with cached(read_listed_pages(spark, log_path, queued.where(F.col("batch_no") == batch_id))) as pages:
-            messages = replay_messages(pages).withColumn("partition_id", F.lit(0))
+            messages = replay_messages(pages, "file_no", "event_time").withColumn("partition_id", F.lit(0))
             sent = destination.publish(messages, batch_delivery(spark, work_path, batch_id))
-            ledger.append(replay_counts(pages), batch_id)
+            ledger.append(replay_counts(pages, messages), batch_id)
         log.info("batch %d replayed %d messages to topic %s", batch_id, sent, topic)
         if rate_hz is not None:
             sleep(max(0.0, started + sent / max(rate_hz, SLOWEST_RATE_HZ) - monotonic()))
